@@ -1,4 +1,4 @@
-"""Schemas of the input tables. Declaring them saves an inference job on every read and is needed for streams."""
+"""Schemas of the main tables. Declaring them saves an inference job on every read and is needed for streams."""
 
 # The header of a delivered CSV file, in order, with the column that each field is loaded into.
 COLUMN_OF_HEADER = {
@@ -50,3 +50,19 @@ VIEWS = """
     domains array<string>, languages array<string>, star_tiers array<string>, owner_types array<string>,
     year_from int, year_to int, is_active boolean, is_stale boolean, top_n int
 """
+
+PROCESSED = """
+    row_id bigint, domain string, repository_name string, full_name string, description string,
+    primary_language string, stars bigint, forks bigint, watchers bigint, open_issues bigint,
+    has_wiki boolean, has_pages boolean, has_projects boolean, size_kb bigint,
+    created_at timestamp_ltz, updated_at timestamp_ltz, pushed_at timestamp_ltz,
+    default_branch string, owner_login string, owner_type string, license string, topics string,
+    source_file string, extracted_at timestamp_ltz,
+    created_year int, created_month int, created_quarter string,
+    age_days bigint, age_years double, days_since_update bigint, days_since_push bigint,
+    fork_ratio double, issues_per_star double, stars_per_day double, forks_per_day double,
+    is_active boolean, is_recently_updated boolean, is_stale boolean, star_tier string, size_tier string,
+    topics_list array<string>, topics_count int, has_topics boolean,
+    is_org boolean, has_license boolean, is_open_source_friendly boolean, popularity_score double
+"""
+PROCESSED_COLUMNS = tuple(field.split()[0] for field in PROCESSED.split(","))
