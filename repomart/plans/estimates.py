@@ -68,13 +68,14 @@ def top_topics(repos: DataFrame, n: int = 100, tracked: int = _TRACKED_TOPICS) -
     sketches = entries.groupBy(F.expr(f"spark_partition_id() div {_SKETCHES_PER_MERGE}")).agg(
         F.expr(f"approx_top_k_accumulate(topic, {tracked}) AS sketch"), F.expr("count(*) AS entries")
     )
+    # Sketches cannot be combined if there are none. Grouped by a constant, no input gives no row instead.
     summary = materialize(
-        sketches.selectExpr(
-            f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {n}) AS found",
-            "sum(entries) AS total_entries",
+        sketches.groupBy(F.lit("all").alias("scope")).agg(
+            F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {n}) AS found"),
+            F.expr("sum(entries) AS total_entries"),
         )
     )
-    found, total_entries = summary.first()
+    found, total_entries = summary.drop("scope").first() or ([], 0)
     if len(found) == n or sum(count for _, count in found) == total_entries:
         counts = summary.selectExpr("inline(found)")
     else:

@@ -39,6 +39,11 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tab
         assert got == wanted or all(map(_agree, got, wanted)), f"{got} instead of {wanted}"
 
 
+def plan_of(table: DataFrame) -> str:
+    """The physical plan as text; after an action, the one that was run."""
+    return table._jdf.queryExecution().executedPlan().toString()
+
+
 def _as_arrow(table: DataFrame | pa.Table) -> pa.Table:
     return table.toArrow() if isinstance(table, DataFrame) else table
 

@@ -4,14 +4,16 @@ from pathlib import Path
 import pytest
 
 from repomart.session import build_session
+from repomart.sources.tables import DELIVERIES, LISTINGS, SNAPSHOTS, VIEWS
 from repomart.sources.warehouse import Warehouse
+from tests import samples
 
 
 @pytest.fixture(scope="session")
 def spark():
     settings = {
         "spark.master": "local[*]",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
@@ -21,12 +23,64 @@ def spark():
     return session
 
 
+@pytest.fixture
+def configure(spark):
+    """A function that changes a setting of the session until the end of the test."""
+    originals = {}
+
+    def change(name: str, value) -> None:
+        originals.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in originals.items():
+        spark.conf.set(name, value)
+
+
+@pytest.fixture(params=["small_tables", "large_tables"])
+def any_table_size(request, configure):
+    """Runs a test twice, the second time as if no table were small enough to broadcast."""
+    if request.param == "large_tables":
+        configure("spark.sql.autoBroadcastJoinThreshold", -1)
+
+
+@pytest.fixture
+def warehouse(spark, tmp_path) -> Warehouse:
+    return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample catalogues sf0.001, sf0.01 and sf0.1."""
     return Path(os.environ["TEST_DATA_DIR"])
 
 
-@pytest.fixture
-def warehouse(spark, tmp_path) -> Warehouse:
-    return Warehouse(spark, str(tmp_path / "warehouse"))
+@pytest.fixture(scope="session")
+def sample_dir(data_root) -> str:
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory) -> str:
+    """A data folder with the awkward rows, two files to a table."""
+    folder = tmp_path_factory.mktemp("awkward")
+    contents = {
+        LISTINGS: samples.awkward_listings(),
+        SNAPSHOTS: samples.awkward_snapshots(),
+        DELIVERIES: samples.awkward_files(),
+        VIEWS: samples.awkward_views(),
+    }
+    for table, rows in contents.items():
+        samples.add_file(folder, table, rows[::2])
+        samples.add_file(folder, table, rows[1::2])
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    """A data folder with saved views but nothing to view."""
+    folder = tmp_path_factory.mktemp("empty")
+    for table in (LISTINGS, SNAPSHOTS, DELIVERIES):
+        samples.add_file(folder, table, [])
+    samples.add_file(folder, VIEWS, samples.awkward_views())
+    return str(folder)
