@@ -1,10 +1,10 @@
-"""Number parsing, rounding and the aggregates that have to give the same result under any partitioning."""
+"""Number parsing, rounding and division."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The exponent is bounded because a longer one reads as 0 anyway and would be very slow to expand.
-_DECIMAL_NUMBER = r"^\s*[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?0*\d{1,3})?\s*\z"
+_DECIMAL_NUMBER = r"^\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?0*\d{1,3})?\s*+\z"
 
 
 def parse_count(text: Column) -> Column:
@@ -31,22 +31,3 @@ def per_unit(amount: Column, units: Column) -> Column:
 def percent(part: Column | str, whole: Column | str) -> Column:
     """``part`` as a percentage of ``whole``; null if the whole is 0."""
     return F.try_divide(part, whole) * 100
-
-
-def mean(column: str, decimals: int = 0) -> Column:
-    """Aggregate: the mean of the non-null values of a column that holds at most ``decimals`` decimals.
-
-    The values are added as whole numbers of their last decimal. Unlike a sum of fractions, that does
-    not depend on the order of the rows, and it costs far less than decimal arithmetic.
-    """
-    return F.expr(f"try_divide(sum(rint({column} * 1e{decimals})) / 1e{decimals}, count({column}))")
-
-
-def fraction(flag: str) -> Column:
-    """Aggregate: the share of rows, from 0 to 1, for which a flag is true."""
-    return F.expr(f"try_divide(count_if({flag}), count(*))")
-
-
-def total(column: Column | str) -> Column:
-    """Aggregate: a sum that is 0, not null, without rows."""
-    return F.coalesce(F.sum(column), F.lit(0))

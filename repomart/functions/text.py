@@ -11,7 +11,6 @@ WHITE_SPACE = (
 )
 
 _WITHOUT_WHITE_SPACE = r"^[!-~]*+\z"
-_STRIPPED_ENTRY = r"(?U)[^,\s](?:[^,]*[^,\s])?"
 
 
 def strip(text: Column | str) -> Column:
@@ -22,11 +21,10 @@ def strip(text: Column | str) -> Column:
 def split_entries(text: Column) -> Column:
     """Split comma-separated text into its stripped, non-empty entries, keeping order and repeats.
 
-    Nearly all lists hold nothing to strip, and for those a plain split is much cheaper than the pattern.
+    Nearly all lists hold nothing to strip, and one test of the whole text spares them the work per entry.
     """
-    plain = F.array_remove(F.split(text, ","), "")
-    stripped = F.regexp_extract_all(text, F.lit(_STRIPPED_ENTRY), 0)
-    return F.when(text.rlike(_WITHOUT_WHITE_SPACE), plain).otherwise(stripped)
+    pieces = F.split(text, ",")
+    return F.when(text.rlike(_WITHOUT_WHITE_SPACE), F.array_remove(pieces, "")).otherwise(clean_entries(pieces))
 
 
 def clean_entries(entries: Column | str) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
+_SECONDS_PER_DAY = 86_400
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 _DATE = r"^(?!0000)\d{4}-\d\d-\d\d"
 _TIME = r"[T ]\d\d:\d\d:\d\d(?:\.\d++)?"
@@ -40,13 +41,14 @@ def micros_between(start: Column | str, end: Column | str) -> Column:
 
 def whole_days_between(start: Column | str, end: Column | str) -> Column:
     """Elapsed 24-hour periods, rounded down: a start one second after the end gives -1."""
-    return _floor_days(micros_between(start, end))
+    return _days_since_epoch(F.timestamp_micros(micros_between(start, end)))
 
 
 def utc_date(moment: Column | str) -> Column:
     """The calendar day of an instant in UTC."""
-    return F.date_from_unix_date(_floor_days(F.unix_micros(moment)).cast("int"))
+    return F.date_from_unix_date(_days_since_epoch(moment).cast("int"))
 
 
-def _floor_days(micros: Column) -> Column:
-    return ((micros - F.pmod(micros, F.lit(MICROS_PER_DAY))) / MICROS_PER_DAY).cast("bigint")
+def _days_since_epoch(moment: Column | str) -> Column:
+    """Seconds are divided rather than microseconds, since only they always fit a double exactly."""
+    return F.floor(F.unix_seconds(moment) / _SECONDS_PER_DAY)

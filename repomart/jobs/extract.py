@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from repomart.functions.times import instant
 from repomart.jobs.parallel import for_each
-from repomart.operators.joins import join_hot_keys_apart
+from repomart.operators.joins import join_lookup
 from repomart.operators.order_statistics import value_positions
 from repomart.sources import schemas
 from repomart.sources.deliveries import Delivery
@@ -46,5 +46,5 @@ def as_listings(raw: DataFrame) -> DataFrame:
     else:
         lengths = raw.groupBy("file_id").agg(F.max("record_no").alias("length"))
         files = materialize(value_positions(lengths, [], "file_id", weight="length"))
-        placed = join_hot_keys_apart(raw, files, "file_id", "rows_equal")
+        placed = join_lookup(raw, files, "file_id", "rows_equal")
     return placed.selectExpr("rows_below + record_no AS row_id", *raw.drop("file_id", "record_no").columns)

@@ -1,104 +1,129 @@
 """Jobs that bring stored tables up to date with new listings or snapshots instead of rebuilding them."""
 
-from collections.abc import Callable
+import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repomart.operators.ranking import first_per_group
-from repomart.plans.features import with_parsed_text
-from repomart.plans.feed import clean_snapshots, domain_movements, newest_first
-from repomart.plans.measures import share_of_total
+from repomart.plans.features import with_instants, with_topics
+from repomart.plans.feed import clean_snapshots, domain_movements
+from repomart.plans.measures import share_of_total, summarize
 from repomart.sources import schemas
-from repomart.sources.merge_table import MergeTable, summed_by
+from repomart.sources.merge_table import MergeTable
+from repomart.sources.storage import materialize
 from repomart.sources.warehouse import Warehouse
 
+TOTALS_TABLE = "domain_totals"
 
-class FirstListings:
-    """The first listing of each name, in source order, over all extracts merged so far."""
+logger = logging.getLogger(__name__)
 
-    def __init__(self, warehouse: Warehouse):
-        self.table = MergeTable(
-            warehouse,
-            "first_listings",
-            f"{schemas.LISTINGS}, merged_in int",
-            lambda rows: first_per_group(rows, ["full_name"], ["row_id", "merged_in"]),
-        )
 
-    def merge(self, listings: DataFrame) -> None:
-        """Insert new names, and replace a stored listing only by one with a lower ``row_id``. Safe to repeat."""
-        _merge_stamped(self.table, listings.where("full_name IS NOT NULL"))
-
-    def read(self) -> DataFrame:
-        """The stored listings. ``action`` tells whether the last merge kept, replaced or inserted each."""
-        return _with_action(self.table, untouched="kept", changed="replaced")
+class _TableByName:
+    """One row per ``full_name``: of all rows merged so far, the one with the greatest ``precedence``.
 
+    Each row remembers the merge that brought it, and the merge that first brought its name.
+    """
 
-class CurrentRepos:
-    """The cleaned repositories as the live feed last saw them, and their totals per domain."""
+    name: str
+    schema: str
+    precedence: str
+    # The ``action`` of a row that the last merge left alone, and of one that it exchanged.
+    untouched: str
+    changed: str
 
     def __init__(self, warehouse: Warehouse):
-        self.warehouse = warehouse
-        self.table = MergeTable(
-            warehouse,
-            "current_repos",
-            f"{schemas.SNAPSHOTS}, merged_in int",
-            lambda rows: first_per_group(rows, ["full_name"], [*newest_first(), F.desc("merged_in")]),
-        )
-        self.totals = MergeTable(
-            warehouse, "domain_totals", "domain string, nb_repos bigint, total_stars bigint", summed_by(["domain"])
+        self.table = MergeTable(warehouse, self.name, f"{self.schema}, merged_in int, known_since int", self._winners)
+
+    def read(self) -> DataFrame:
+        """The stored rows, each with the ``action`` that the last merge took on it."""
+        version = self.table.version()
+        action = (
+            F.when(F.col("merged_in") < version, self.untouched)
+            .when(F.col("known_since") < version, self.changed)
+            .otherwise("inserted")
         )
+        return self.table.read(version).withColumn("action", action).drop("merged_in", "known_since")
 
-    def add_cleaned(self, repos: DataFrame) -> None:
-        """Store cleaned listings. They count as older than any snapshot."""
-        states = with_parsed_text(repos).withColumn("topics", F.col("topics_list")).select(*schemas.SOURCE_COLUMNS)
-        _merge_stamped(self.table, self.table.parts(0).unionByName(states, allowMissingColumns=True))
+    def _merge(self, rows: DataFrame) -> None:
+        version = self.table.version() + 1
+        self.table.merge(rows.selectExpr("*", f"{version} AS merged_in", f"{version} AS known_since"), version)
+        logger.info("%s: now at version %d", self.name, version)
 
-    def upsert(self, snapshots: DataFrame) -> None:
-        """Replace or insert each repository by its latest valid snapshot. Nothing is deleted. Safe to repeat."""
-        _merge_stamped(self.table, clean_snapshots(snapshots).drop("is_active"))
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        values = ", ".join(name for name in rows.columns if name not in ("full_name", "known_since"))
+        winner = F.expr(f"max_by(struct({values}), {self.precedence}) AS winner")
+        winners = rows.groupBy(F.hash("full_name"), "full_name").agg(winner, F.expr("min(known_since) AS known_since"))
+        return winners.selectExpr("full_name", "winner.*", "known_since").selectExpr(*self.table.columns)
 
-    def read(self) -> DataFrame:
-        """The stored repositories. ``action`` tells whether the last merge updated or inserted each, or neither."""
-        return _with_action(self.table, untouched="unchanged", changed="updated")
 
-    def refresh_totals(self) -> DataFrame:
-        """Carry the last merge over to the stored totals, looking only at the repositories that it touched.
+class FirstListings(_TableByName):
+    """The first listing of each name, in source order, over all extracts merged so far."""
 
-        Returns each domain's totals before and after, and how many repositories moved in, moved out or are new.
-        """
-        version = self.table.version()
-        touched = self.table.parts(version).where(f"merged_in = {version}")
-        before, after = self.table.before_and_after(touched, "full_name", version)
-        movements = self.warehouse.replace("domain_movements", domain_movements(before, after))
-        self.totals.merge(movements.select("domain", "nb_repos", "total_stars"), version)
-        return (
-            self.totals.read(version - 1)
-            .toDF("domain", "repos_before", "stars_before")
-            .join(self.totals.read(version).toDF("domain", "repos_after", "stars_after"), "domain", "full")
-            .join(movements.drop("nb_repos", "total_stars"), "domain", "left")
-            .fillna(0)
-            .withColumn("stars_share_pct", share_of_total("stars_after"))
-        )
+    name = "first_listings"
+    schema = schemas.LISTINGS
+    precedence = "struct(~row_id, ~merged_in)"
+    untouched = "kept"
+    changed = "replaced"
+
+    def merge(self, listings: DataFrame) -> None:
+        """Insert new names, and replace a stored listing only by one with a lower ``row_id``. Safe to repeat."""
+        self._merge(listings.where("full_name IS NOT NULL"))
 
-    def with_totals(self, change: Callable[[DataFrame], None], rows: DataFrame) -> DataFrame:
-        """Apply ``add_cleaned`` or ``upsert`` and refresh the totals, first finishing a run that stopped between."""
-        if self.totals.version() < self.table.version():
-            self.refresh_totals()
-        change(rows)
-        return self.refresh_totals()
 
+class CurrentRepos(_TableByName):
+    """The cleaned repositories as the live feed last saw them."""
 
-def _merge_stamped(table: MergeTable, rows: DataFrame) -> None:
-    version = table.version() + 1
-    table.merge(rows.withColumn("merged_in", F.lit(version)), version)
+    name = "current_repos"
+    schema = schemas.SNAPSHOTS
+    precedence = "struct(fetched_at, snapshot_id, merged_in)"
+    untouched = "unchanged"
+    changed = "updated"
 
+    def add_cleaned(self, repos: DataFrame) -> None:
+        """Store cleaned listings. Having no time of fetching, they count as older than any snapshot."""
+        typed = with_topics(with_instants(repos)).withColumn("topics", F.col("topics_list"))
+        no_snapshot = ("bigint(NULL) AS snapshot_id", "timestamp(NULL) AS fetched_at", "timestamp(NULL) AS received_at")
+        self._merge(typed.selectExpr(*no_snapshot, *schemas.SOURCE_COLUMNS))
+
+    def upsert(self, snapshots: DataFrame) -> None:
+        """Replace or insert each repository by its latest valid snapshot. Nothing is deleted. Safe to repeat."""
+        self._merge(clean_snapshots(snapshots).drop("is_active"))
 
-def _with_action(table: MergeTable, untouched: str, changed: str) -> DataFrame:
-    """Only the rows of the last merge are looked up in the version before it."""
+
+def refresh_totals(repos: CurrentRepos) -> DataFrame:
+    """Carry the last merge over to the stored totals per domain, looking only at the repositories that it touched.
+
+    Returns each domain's totals before and after, and how many repositories moved in, moved out or are new.
+    """
+    table = repos.table
     version = table.version()
-    rows = table.read(version)
-    known = table.parts(max(version - 1, 0)).select("full_name", F.lit(changed).alias("action")).distinct()
-    merged = rows.where(f"merged_in = {version}").join(known, "full_name", "left").fillna({"action": "inserted"})
-    older = rows.where(f"merged_in < {version}").withColumn("action", F.lit(untouched))
-    return older.unionByName(merged).drop("merged_in")
+    touched = table.parts(version).where(f"merged_in = {version}")
+    movements = domain_movements(*table.before_and_after(touched, "full_name", version))
+    totals = (
+        _totals_at(table, version - 1)
+        .toDF("domain", "repos_before", "stars_before")
+        .join(movements, "domain", "full")
+        .fillna(0)
+        .selectExpr(
+            "domain",
+            "repos_before",
+            "stars_before",
+            "repos_before + nb_repos AS repos_after",
+            "stars_before + total_stars AS stars_after",
+            "moved_in",
+            "moved_out",
+            "inserted",
+        )
+        .where("repos_before > 0 OR repos_after > 0")
+        .withColumns({"stars_share_pct": share_of_total("stars_after"), "version": F.lit(version)})
+    )
+    return table.warehouse.replace(TOTALS_TABLE, materialize(totals)).drop("version")
+
+
+def _totals_at(table: MergeTable, version: int) -> DataFrame:
+    """The stored totals if they are of this version. After a missed, failed or repeated refresh, a full count."""
+    if table.warehouse.has(TOTALS_TABLE):
+        stored = table.warehouse.read(TOTALS_TABLE).where(f"version = {version}")
+        if not stored.isEmpty():
+            return stored.select("domain", "repos_after", "stars_after")
+    return summarize(table.read(version), ["domain"], ["nb_repos", "total_stars"])

@@ -1,7 +1,10 @@
-"""Load: build the staging table, two intermediate tables and 13 marts from the processed table."""
+"""Load: build the staging table, two intermediate tables and 13 marts from the processed table.
+
+Ten of the tables come from two small presums, so the processed table is not scanned again for each of them.
+"""
 
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -11,7 +14,9 @@ from repomart.jobs.parallel import for_each
 from repomart.jobs.transform import read_processed
 from repomart.plans import marts, topics
 from repomart.plans.matrix import StarMatrix
+from repomart.plans.measures import presum
 from repomart.sources.csv_exchange import quoted
+from repomart.sources.storage import materialize
 from repomart.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -19,12 +24,21 @@ logger = logging.getLogger(__name__)
 ALL_CELLS = "*"
 LAYER_OF_PREFIX = {"stg": "staging", "int": "intermediate", "mart": "mart"}
 
+_PRESUMS = {
+    "sums": lambda repos: presum(repos, ["domain", "primary_language", "owner_type", "star_tier"]),
+    "star_counts": lambda repos: presum(repos, ["primary_language", "stars"], ["nb_repos"]),
+}
+_DETAIL = ("repos",)
+_SUMS = ("sums",)
+_SUMS_AND_STARS = ("sums", "star_counts")
+
 
 @dataclass(frozen=True)
 class Output:
-    """How a table is built, the order of its CSV export, and the column whose sum is its control total."""
+    """How a table is built and from what, the order of its export, and the column whose sum is its control total."""
 
-    build: Callable[[DataFrame], DataFrame]
+    build: Callable[..., DataFrame]
+    inputs: tuple[str, ...]
     order: tuple[str, ...] = ()
     control: str | None = "nb_repos"
 
@@ -41,34 +55,33 @@ class Loaded(NamedTuple):
 LOADED_SCHEMA = "table_name string, layer string, n_rows bigint, control_total bigint"
 
 OUTPUTS = {
-    "stg_repos": Output(marts.staging, control="stars"),
-    "int_language_stats": Output(marts.language_stats, ("-total_stars", "primary_language")),
-    "int_domain_language": Output(marts.by_domain_and_language, ("domain", "-nb_repos", "primary_language")),
-    "mart_kpis": Output(marts.kpis, control="total_repos"),
-    "mart_domain": Output(marts.by_domain, ("-total_stars", "domain")),
-    "mart_language": Output(marts.by_language, ("-nb_repos", "primary_language")),
+    "stg_repos": Output(marts.staging, _DETAIL, control="stars"),
+    "int_language_stats": Output(marts.language_stats, _SUMS_AND_STARS, ("-total_stars", "primary_language")),
+    "int_domain_language": Output(marts.by_domain_and_language, _SUMS, ("domain", "-nb_repos", "primary_language")),
+    "mart_kpis": Output(marts.kpis, _SUMS_AND_STARS, control="total_repos"),
+    "mart_domain": Output(marts.by_domain, _SUMS, ("-total_stars", "domain")),
+    "mart_language": Output(marts.by_language, _SUMS_AND_STARS, ("-nb_repos", "primary_language")),
     "mart_domain_language_matrix": Output(
-        lambda repos: StarMatrix.of_all_languages(repos).wide(), ("domain",), control=ALL_CELLS
+        lambda sums: StarMatrix.of_all_languages(sums).wide(), _SUMS, ("domain",), control=ALL_CELLS
     ),
-    "mart_topics_frequency": Output(topics.top_topics, ("rank",), control="frequency"),
-    "mart_top_repos": Output(marts.top_repos, ("rank",), control="stars"),
-    "mart_owner_type": Output(marts.by_owner_type, ("owner_type",)),
-    "mart_license": Output(marts.top_licenses, ("-nb_repos", "license")),
-    "mart_star_tier": Output(marts.by_star_tier, ("star_tier",)),
-    "mart_creation_trend": Output(marts.creation_trend, marts.QUARTER),
-    "mart_activity_by_domain": Output(marts.activity_by_domain, ("domain",), control="nb_total"),
-    "mart_engagement": Output(marts.engagement, ("domain",), control=None),
-    "mart_default_branch": Output(marts.top_branches, ("-nb_repos", "default_branch")),
+    "mart_topics_frequency": Output(topics.top_topics, _DETAIL, ("rank",), control="frequency"),
+    "mart_top_repos": Output(marts.top_repos, _DETAIL, ("rank",), control="stars"),
+    "mart_owner_type": Output(marts.by_owner_type, _SUMS, ("owner_type",)),
+    "mart_license": Output(marts.top_licenses, _DETAIL, ("-nb_repos", "license")),
+    "mart_star_tier": Output(marts.by_star_tier, _SUMS, ("star_tier",)),
+    "mart_creation_trend": Output(marts.creation_trend, _DETAIL, marts.QUARTER),
+    "mart_activity_by_domain": Output(marts.activity_by_domain, _SUMS, ("domain",), control="nb_total"),
+    "mart_engagement": Output(marts.engagement, _SUMS, ("domain",), control=None),
+    "mart_default_branch": Output(marts.top_branches, _DETAIL, ("-nb_repos", "default_branch")),
 }
 
 
-def run_load(warehouse: Warehouse, names: Iterable[str] = OUTPUTS) -> list[Loaded]:
+def run_load(warehouse: Warehouse, names: Collection[str] = tuple(OUTPUTS)) -> list[Loaded]:
     """Replace the named tables, by default all 16, and their CSV exports."""
-    repos = read_processed(warehouse)
+    store = _storing(warehouse, names)
 
     def load(name: str) -> Loaded:
-        output = OUTPUTS[name]
-        table = warehouse.replace(name, output.build(repos))
+        table, output = store(name), OUTPUTS[name]
         n_rows, control_total = table.selectExpr("count(*)", _control_sum(table, output.control)).first()
         warehouse.export(name, table, output.order, n_rows)
         logger.info("%s: %d rows", name, n_rows)
@@ -77,10 +90,18 @@ def run_load(warehouse: Warehouse, names: Iterable[str] = OUTPUTS) -> list[Loade
     return for_each(warehouse.spark, load, names)
 
 
-def store_tables(warehouse: Warehouse, repos: DataFrame, names: list[str]) -> dict[str, DataFrame]:
-    """Build some of the tables from the given processed rows, without exports, and return them as stored."""
-    tables = for_each(warehouse.spark, lambda name: warehouse.replace(name, OUTPUTS[name].build(repos)), names)
-    return dict(zip(names, tables))
+def store_tables(warehouse: Warehouse, names: Collection[str]) -> None:
+    """Replace the named tables without counting or exporting them."""
+    for_each(warehouse.spark, _storing(warehouse, names), names)
+
+
+def _storing(warehouse: Warehouse, names: Collection[str]) -> Callable[[str], DataFrame]:
+    """Compute the presums that the tables need, and return a function that builds and stores one of them."""
+    repos = read_processed(warehouse)
+    needed = [each for each in _PRESUMS if any(each in OUTPUTS[name].inputs for name in names)]
+    presums = for_each(warehouse.spark, lambda each: materialize(_PRESUMS[each](repos)), needed)
+    inputs = {"repos": repos, **dict(zip(needed, presums))}
+    return lambda name: warehouse.replace(name, OUTPUTS[name].build(*(inputs[each] for each in OUTPUTS[name].inputs)))
 
 
 def _control_sum(table: DataFrame, control: str | None) -> str:

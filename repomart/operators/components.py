@@ -1,55 +1,50 @@
 """Connected components by alternating large-star and small-star steps.
 
 The method is that of Kiveris et al., "Connected components in MapReduce and beyond" (2014). The number of
-edges never grows, and long chains need only a logarithmic number of passes in practice. No neighbourhood
-is ever gathered: a step is a minimum per node, which tasks pre-aggregate, and a join back to the edges.
+edges never grows, and long chains need only a logarithmic number of passes in practice. Every pass is stored,
+which cuts the lineage and limits what a lost executor costs.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from repomart.operators.joins import HOT_KEYS, join_hot_keys_apart
+from repomart.operators.joins import join_lookup
 from repomart.sources.storage import materialize
 
+# Up to this many edges, even a node that has them all fits in one task.
+FEW_EDGES = 1_000_000
 
-def connected_components(links: DataFrame) -> DataFrame:
+
+def connected_components(links: DataFrame, few_edges: int = FEW_EDGES) -> DataFrame:
     """From pairs of different nodes to one row per ``node`` with its ``component``, the smallest node in it."""
-    edges = materialize(links.toDF("a", "b").selectExpr("greatest(a, b) AS node", "least(a, b) AS neighbour"))
+    edges = materialize(links.toDF("node", "neighbour"))
+    with_lowest = _lowest_by_window if edges.count() <= few_edges else _lowest_by_join
     while True:
-        nb_nodes, nb_unsettled = _progress(edges)
-        if nb_unsettled == 0:
-            centres = edges.selectExpr("neighbour AS node", "neighbour").distinct()
-            return edges.unionByName(centres).toDF("node", "component")
-        edges = materialize(_small_star(_large_star(edges, nb_nodes), nb_nodes))
-
-
-def _progress(edges: DataFrame) -> tuple[int, int]:
-    """Count all nodes, and those that are neither the centre of a star nor a leaf with a single edge."""
-    return _lowest_neighbours(_both_ways(edges)).selectExpr("count(*)", "count_if(lowest < node AND degree > 1)").first()
+        both_ways = edges.selectExpr("stack(2, node, neighbour, neighbour, node) AS (node, neighbour)")
+        known = materialize(with_lowest(both_ways))
+        # In a star, every node but the centre has a single neighbour.
+        if known.where("lowest < node AND neighbour <> lowest").isEmpty():
+            return known.where("neighbour = lowest").selectExpr("node", "least(node, lowest) AS component")
+        edges = _small_star(with_lowest(_large_star(known)))
 
 
-def _large_star(edges: DataFrame, nb_nodes: int) -> DataFrame:
+def _large_star(known: DataFrame) -> DataFrame:
     """Every node hands its greater neighbours to the smallest node that it knows."""
-    known = _with_lowest(_both_ways(edges), nb_nodes)
     return known.where("neighbour > node").selectExpr("neighbour AS node", "least(node, lowest) AS neighbour")
 
 
-def _small_star(edges: DataFrame, nb_nodes: int) -> DataFrame:
+def _small_star(known: DataFrame) -> DataFrame:
     """Every node hands itself and its smaller neighbours to the smallest of them."""
-    known = _with_lowest(edges, nb_nodes)
-    return known.selectExpr("IF(neighbour = lowest, node, neighbour) AS node", "lowest AS neighbour").distinct()
-
-
-def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.selectExpr("stack(2, node, neighbour, neighbour, node) AS (node, neighbour)")
+    return known.selectExpr("IF(neighbour = lowest, node, neighbour) AS node", "lowest AS neighbour")
 
 
-def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.expr("min(neighbour) AS lowest"), F.expr("count(*) AS degree"))
+def _lowest_by_window(edges: DataFrame) -> DataFrame:
+    """The distinct edges with their node's ``lowest`` neighbour, in a single shuffle."""
+    return edges.withColumn("lowest", F.min("neighbour").over(Window.partitionBy("node"))).distinct()
 
 
-def _with_lowest(edges: DataFrame, nb_nodes: int) -> DataFrame:
-    lowest = _lowest_neighbours(edges)
-    if nb_nodes <= HOT_KEYS:
-        return edges.join(F.broadcast(lowest), "node")
-    return join_hot_keys_apart(edges, materialize(lowest), "node", "degree")
+def _lowest_by_join(edges: DataFrame) -> DataFrame:
+    """The same without gathering any neighbourhood: a minimum that tasks pre-aggregate, joined back to the edges."""
+    edges = materialize(edges.distinct())
+    lowest = edges.groupBy("node").agg(F.min("neighbour").alias("lowest"), F.count("*").alias("degree"))
+    return join_lookup(edges, materialize(lowest), "node", "degree").drop("degree")

@@ -1,11 +1,14 @@
-"""Many-to-one joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+Both joins broadcast the smaller side if it measures small enough. They differ in what they do beyond that.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Keys that bypass the shuffle in ``join_hot_keys_apart``. Every other key holds less than 1 / HOT_KEYS of the rows.
+# Keys that bypass the shuffle in ``join_lookup``. Every other key holds less than 1 / HOT_KEYS of the rows.
 HOT_KEYS = 10_000
 SALTS = 64
 
@@ -25,8 +28,8 @@ def join_small(
 ) -> DataFrame:
     """Inner or left join to a table that is expected to be small.
 
-    It is broadcast if it measures small enough. Otherwise its rows are repeated once per salt, and the
-    facts of each key are spread over the salts by the columns ``salt_by``.
+    If it is not, its rows are repeated once per salt, and the facts of each key are spread over the salts
+    by the columns ``salt_by``.
     """
     if fits_broadcast(small):
         return facts.join(F.broadcast(small), list(keys), how)
@@ -35,23 +38,18 @@ def join_small(
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def join_hot_keys_apart(
-    facts: DataFrame, lookup: DataFrame, key: str, frequency: str, how: str = "inner", hot_keys: int = HOT_KEYS
-) -> DataFrame:
-    """Inner or left join to a lookup that has one row per key and grows with the facts.
+def join_lookup(facts: DataFrame, lookup: DataFrame, key: str, frequency: str, hot_keys: int = HOT_KEYS) -> DataFrame:
+    """Inner join to a lookup that has one row per key and grows with the facts. Both tables should be stored.
 
-    The lookup's column ``frequency`` tells how many facts have each key. A fixed number of the most
-    frequent keys is broadcast, so their facts are never shuffled; all others meet in an ordinary join.
-    Both tables are read twice and should be stored.
+    The lookup's column ``frequency`` tells how many facts have each key. Of a large lookup, only a fixed number
+    of the most frequent keys is broadcast, so their facts are never shuffled; all others meet in an ordinary join.
     """
-    hot = lookup.orderBy(F.desc(frequency), key).limit(hot_keys)
-    common = facts.join(F.broadcast(hot), key)
-    rare = facts.join(F.broadcast(hot), key, "left_anti").join(lookup, key, how)
-    return common.unionByName(rare)
+    if fits_broadcast(lookup):
+        return facts.join(F.broadcast(lookup), key)
+    hot = F.broadcast(lookup.orderBy(F.desc(frequency), key).limit(hot_keys))
+    return facts.join(hot, key).unionByName(facts.join(hot, key, "left_anti").join(lookup, key))
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Inner or left join of two aggregates in which a null key matches a null key."""
-    renamed = {key: f"_right_{key}" for key in keys}
-    same_keys = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
-    return left.join(right.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
+def null_safe_key(*columns: str) -> Column:
+    """The columns as a single join key, in which null matches null."""
+    return F.struct(*columns)

@@ -1,54 +1,34 @@
 """Exact quantiles and ranks of whole numbers, without sorting a group in one task.
 
-Rows are first counted per value, which tasks do before the shuffle. The distinct values are then cut
-into blocks of 4,096 neighbours. A value's position in its group is the running count inside its block
-plus the totals of the blocks before it, so a task sees either one block or one total per block.
+Rows are counted per value, which tasks do before the shuffle, and values are cut into blocks of at most
+4,096 neighbours. A value's position in its group is the running count inside its block plus the totals of
+the blocks before it, so a task sees either one block or one total per block.
+
+Null values are ignored, and null keys form a group like any other. If the rows are already counted,
+``weight`` names the column with the counts.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from repomart.operators.joins import join_hot_keys_apart, join_null_safe
+from repomart.operators.joins import join_lookup, join_small, null_safe_key
 from repomart.sources.storage import materialize
 
-_BLOCK_BITS = 12
+# Counts crowd near zero, so blocks are narrow there: 2 ** 3 to each doubling, until they are 2 ** 12 values wide.
+_LEADING_BITS = 3
+_WIDEST_BLOCK_BITS = 12
 
 
 def value_positions(rows: DataFrame, keys: Sequence[str], value: str, weight: str = "1") -> DataFrame:
-    """One row per group and non-null value, which tells where the value stands in its sorted group.
+    """One row per group and value, which tells where the value stands in its sorted group.
 
     ``rows_below`` and ``rows_equal`` count the group's rows with a smaller and with the same value, and
-    ``group_rows`` all of them. If the rows are already counted, ``weight`` names the column with the counts.
+    ``group_rows`` all of them.
     """
-    counts = (
-        rows.where(f"{value} IS NOT NULL")
-        .groupBy(*keys, value)
-        .agg(F.expr(f"sum({weight}) AS rows_equal"))
-        .withColumn("_block", F.expr(f"shiftright({value}, {_BLOCK_BITS})"))
-    )
-    group = Window.partitionBy(*keys).orderBy("_block")
-    block_rows = F.expr("sum(_block_rows)")
-    blocks = (
-        counts.groupBy(*keys, "_block")
-        .agg(F.expr("sum(rows_equal) AS _block_rows"))
-        .withColumns(
-            {
-                "_through_block": block_rows.over(group),
-                "group_rows": block_rows.over(group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
-            }
-        )
-    )
-    block = Window.partitionBy(*keys, "_block").orderBy(value)
-    running = counts.withColumn("_through_value", F.expr("sum(rows_equal)").over(block))
-    return join_null_safe(running, blocks, [*keys, "_block"]).selectExpr(
-        *keys,
-        value,
-        "(_through_block - _block_rows) + (_through_value - rows_equal) AS rows_below",
-        "rows_equal",
-        "group_rows",
-    )
+    counts = _in_blocks(_counted(rows, [*keys, value], weight), keys, value)
+    return _placed(counts.join(_block_positions(counts, keys), "_group_block"), keys, value)
 
 
 def quantiles(
@@ -59,9 +39,9 @@ def quantiles(
     The quantile is the value at zero-based position ``level * (group_rows - 1)``, interpolated linearly
     between its two neighbours. Without keys there is always one row, which is null for an empty input.
     """
-    measures = [F.expr(f"{_interpolated(value, level)} AS {name}") for name, level in levels.items()]
-    positions = value_positions(rows, keys, value, weight)
-    return positions.groupBy(*keys).agg(F.expr("max(group_rows) AS group_rows"), *measures)
+    counts = _in_blocks(_counted(rows, [*keys, value], weight), keys, value)
+    deciding = _deciding_blocks(counts, keys, levels.values())
+    return _interpolated(counts.join(deciding, "_group_block"), keys, value, levels)
 
 
 def medians(rows: DataFrame, keys: Sequence[str], value: str, weight: str = "1") -> DataFrame:
@@ -69,19 +49,73 @@ def medians(rows: DataFrame, keys: Sequence[str], value: str, weight: str = "1")
     return quantiles(rows, keys, value, {f"median_{value}": 0.5}, weight).drop("group_rows")
 
 
+def medians_in_two_passes(rows: DataFrame, keys: Sequence[str], value: str, weight: str = "1") -> DataFrame:
+    """Like ``medians``, for rows that are cheap to read again but have too many pairs of group and value to shuffle.
+
+    The first pass only counts per block. The second one drops all values outside each group's middle blocks.
+    """
+    values = _in_blocks(rows.selectExpr(*keys, value, f"{weight} AS rows_equal"), keys, value)
+    deciding = materialize(_deciding_blocks(values, keys, [0.5]))
+    near = join_small(values, deciding, ["_group_block"], salt_by=[value])
+    counts = _counted(near, [*keys, value, "_block", "_rows_before", "group_rows"], "rows_equal")
+    return _interpolated(counts, keys, value, {f"median_{value}": 0.5}).drop("group_rows")
+
+
 def with_rank_from_top(rows: DataFrame, value: str, rank: str) -> DataFrame:
     """Add 1 plus the number of rows with a greater value; ties share a rank and the next ranks are skipped.
 
-    The value must not be null. The rows are read several times and should be stored.
+    The rows are read several times and should be stored.
     """
     ranks = value_positions(rows, [], value).selectExpr(
         value, "rows_equal", f"group_rows - rows_below - rows_equal + 1 AS {rank}"
     )
-    return join_hot_keys_apart(rows, materialize(ranks), value, "rows_equal").select(*rows.columns, rank)
+    return join_lookup(rows, materialize(ranks), value, "rows_equal").select(*rows.columns, rank)
+
+
+def _counted(rows: DataFrame, columns: Sequence[str], weight: str) -> DataFrame:
+    return rows.groupBy(*columns).agg(F.expr(f"sum({weight}) AS rows_equal"))
+
+
+def _in_blocks(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Add each value's block, named after the lowest value that it can hold."""
+    bits = f"least(greatest(int(log2(abs(double({value})))) - {_LEADING_BITS}, 0), {_WIDEST_BLOCK_BITS})"
+    blocked = counts.where(f"{value} IS NOT NULL").selectExpr("*", f"{value} & shiftleft(-1L, {bits}) AS _block")
+    return blocked.withColumn("_group_block", null_safe_key(*keys, "_block"))
+
+
+def _block_positions(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    so_far = Window.partitionBy(*keys).orderBy("_block")
+    whole_group = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return _counted(counts, [*keys, "_block"], "rows_equal").select(
+        null_safe_key(*keys, "_block").alias("_group_block"),
+        (F.sum("rows_equal").over(so_far) - F.col("rows_equal")).alias("_rows_before"),
+        F.sum("rows_equal").over(so_far).alias("_rows_through"),
+        F.sum("rows_equal").over(whole_group).alias("group_rows"),
+    )
+
+
+def _deciding_blocks(counts: DataFrame, keys: Sequence[str], levels: Iterable[float]) -> DataFrame:
+    """The blocks that hold one of the two neighbours of a quantile."""
+    holds = (f"_rows_before <= ceil({at}) AND floor({at}) < _rows_through" for at in map(_position, levels))
+    return _block_positions(counts, keys).where(" OR ".join(holds))
+
+
+def _placed(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    in_block = F.sum("rows_equal").over(Window.partitionBy(*keys, "_block").orderBy(value))
+    return counts.withColumn("_in_block", in_block).selectExpr(
+        *keys, value, "_rows_before + _in_block - rows_equal AS rows_below", "rows_equal", "group_rows"
+    )
+
+
+def _interpolated(counts: DataFrame, keys: Sequence[str], value: str, levels: Mapping[str, float]) -> DataFrame:
+    measures = [F.expr("max(group_rows) AS group_rows")]
+    for name, level in levels.items():
+        position = _position(level)
+        lower = f"max(IF(rows_below <= floor({position}), {value}, NULL))"
+        upper = f"max(IF(rows_below <= ceil({position}), {value}, NULL))"
+        measures.append(F.expr(f"{lower} + (double({upper}) - {lower}) * max({position} % 1) AS {name}"))
+    return _placed(counts, keys, value).groupBy(*keys).agg(*measures)
 
 
-def _interpolated(value: str, level: float) -> str:
-    position = f"({level!r}D * (group_rows - 1))"
-    lower = f"max(IF(rows_below <= floor{position}, {value}, NULL))"
-    upper = f"max(IF(rows_below <= ceil{position}, {value}, NULL))"
-    return f"{lower} + (double({upper}) - {lower}) * max({position} % 1)"
+def _position(level: float) -> str:
+    return f"({level!r}D * (group_rows - 1))"

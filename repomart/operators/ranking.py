@@ -30,7 +30,8 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, n: int, ra
 
 def first_per_group(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """The first row of each group. Unlike ``dropDuplicates``, it does not depend on where the rows lie."""
-    return top_per_group(rows, keys, order, 1, rank="_place").drop("_place")
+    # With a hash in front, the sorts on both sides of the shuffle mostly compare one number instead of text.
+    return _numbered_up_to(rows, [F.hash(*keys), *keys], order, 1, "_place").drop("_place")
 
 
 def _numbered_up_to(rows: DataFrame, keys: Sequence[Column | str], order: Order, n: int, rank: str) -> DataFrame:

@@ -1,9 +1,11 @@
 """An exact similarity join: which items lie in mostly the same baskets?
 
 The overlap of two items is the number of baskets with both over the number with either (Jaccard).
-Pairs are never formed blindly. An item that is too rare is dropped first, and an item is only paired
-with items of comparable frequency, since the overlap cannot exceed the ratio of the two frequencies
+Two filters keep the candidates few without losing a pair. An item that is too rare is dropped first, and an item
+is only paired with items of comparable frequency, since the overlap cannot exceed the ratio of the two frequencies
 (the size filter of Bayardo, Ma and Srikant, "Scaling up all pairs similarity search", 2007).
+
+Baskets are rows with a unique ``basket`` id and an array of distinct ``items``. They should be stored.
 """
 
 from fractions import Fraction
@@ -11,95 +13,43 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repomart.operators.joins import join_hot_keys_apart, join_small
+from repomart.operators.joins import join_lookup
 from repomart.sources.storage import materialize
 
-# Baskets with more items than this are never gathered in one row.
-LARGE_BASKET = 64
-
-_PAIR = ("item", "item_size", "partner", "partner_size")
+# A longer basket is cut into parts of this many items, and each two parts are compared under a key of their own.
+ITEMS_PER_PART = 64
 
 
 def frequent_items(baskets: DataFrame, min_baskets: int) -> DataFrame:
-    """From ``basket`` ids with arrays of ``items`` to stored entries, one per basket and distinct item.
-
-    Only items in at least ``min_baskets`` baskets are kept. ``item_size`` is that number, and
-    ``basket_size`` is the number of distinct items in the basket.
-    """
-    stored = materialize(baskets.selectExpr("basket", "array_distinct(items) AS items"))
-    entries = stored.selectExpr("basket", "size(items) AS basket_size", "explode(items) AS item")
-    sizes = entries.groupBy("item").agg(F.count("*").alias("item_size")).where(f"item_size >= {min_baskets}")
-    return materialize(join_hot_keys_apart(entries, materialize(sizes), "item", "item_size"))
+    """Each ``item`` in at least ``min_baskets`` baskets, stored with that number as ``size`` and a numeric ``id``."""
+    sizes = baskets.selectExpr("explode(items) AS item").groupBy("item").agg(F.count("*").alias("size"))
+    return materialize(sizes.where(f"size >= {min_baskets}").withColumn("id", F.monotonically_increasing_id()))
 
 
 def similar_items(
-    entries: DataFrame, min_shared: int, min_overlap: Fraction, large_basket: int = LARGE_BASKET
+    baskets: DataFrame, items: DataFrame, min_shared: int, min_overlap: Fraction, per_part: int = ITEMS_PER_PART
 ) -> DataFrame:
-    """Each pair of ``item`` and ``partner`` with at least ``min_shared`` common baskets and ``min_overlap``."""
-    in_large = entries.where(f"basket_size > {large_basket}")
-    shared = _shared_small_baskets(entries.where(f"basket_size <= {large_basket}"), min_overlap)
-    if not in_large.isEmpty():
-        shared = _add_large_baskets(shared, in_large, min_shared, min_overlap)
-    return shared.where(_suffices("shared", min_shared, min_overlap)).select("item", "partner")
-
-
-def _suffices(shared: str, min_shared: int, min_overlap: Fraction) -> str:
-    either = f"item_size + partner_size - ({shared})"
-    return f"{shared} >= {min_shared} AND {_at_least(shared, min_overlap, either)}"
-
-
-def _at_least(part: str, share: Fraction, whole: str) -> str:
-    return f"({part}) * {share.denominator} >= ({whole}) * {share.numerator}"
-
-
-def _shared_small_baskets(entries: DataFrame, min_overlap: Fraction) -> DataFrame:
-    """Count common baskets, pairing each item with those that follow it closely in frequency."""
-    comparable = _at_least("own.item_size", min_overlap, "other.item_size")
-    return (
-        entries.groupBy("basket")
-        .agg(F.expr("sort_array(collect_list(struct(item_size, item))) AS items"))
-        .selectExpr("items", "posexplode(items) AS (place, own)")
-        .selectExpr("own", f"explode(filter(slice(items, place + 2, size(items)), other -> {comparable})) AS other")
-        .selectExpr("own.item", "own.item_size", "other.item AS partner", "other.item_size AS partner_size")
-        .groupBy(*_PAIR)
-        .agg(F.count("*").alias("shared"))
+    """The pairs of frequent items, as ``id`` and ``partner_id``, that share enough baskets and overlap enough."""
+    entries = baskets.selectExpr("basket", "size(items) AS length", "posexplode(items) AS (place, item)")
+    own = (
+        join_lookup(entries, items, "item", "size")
+        .selectExpr("*", f"place div {per_part} AS part", f"explode(sequence(0, (length - 1) div {per_part})) AS other")
+        .selectExpr("basket", "least(part, other) AS low", "greatest(part, other) AS high", "part", "id", "size")
     )
-
-
-def _add_large_baskets(shared: DataFrame, entries: DataFrame, min_shared: int, min_overlap: Fraction) -> DataFrame:
-    """Complete the counts of all pairs that could still qualify by looking them up in the large baskets."""
-    in_large = materialize(entries.groupBy("item").agg(F.count("*").alias("large"), F.max("item_size").alias("size")))
-    unseen = _pairs_within_large_baskets(entries, in_large, min_shared, min_overlap).withColumn("shared", F.lit(0))
-    best_case = "shared + least(coalesce(large, 0), coalesce(partner_large, 0))"
-    candidates = materialize(
-        shared.unionByName(unseen)
-        .groupBy(*_PAIR)
-        .agg(F.sum("shared").alias("shared"))
-        .join(in_large.select("item", "large"), "item", "left")
-        .join(in_large.selectExpr("item AS partner", "large AS partner_large"), "partner", "left")
-        .where(_suffices(best_case, min_shared, min_overlap))
-        .select(*_PAIR, "shared")
+    partners = own.withColumnsRenamed({"part": "partner_part", "id": "partner_id", "size": "partner_size"})
+    # The planner does not count exploded rows and could take a side for small enough to broadcast.
+    candidates = (
+        own.join(partners.hint("merge"), ["basket", "low", "high"])
+        .where("id < partner_id AND (low = high OR part <> partner_part)")
+        .where(_at_least("least(size, partner_size)", min_overlap, "greatest(size, partner_size)"))
     )
-    held = entries.select("basket", "item")
-    found = join_small(held, candidates.drop("shared"), ["item"], salt_by=["basket"]).join(
-        held.toDF("basket", "partner"), ["basket", "partner"], "left_semi"
+    return (
+        candidates.groupBy("id", "partner_id", F.expr("size + partner_size AS sizes"))
+        .agg(F.count("*").alias("shared"))
+        .where(f"shared >= {min_shared} AND {_at_least('shared', min_overlap, 'sizes - shared')}")
+        .select("id", "partner_id")
     )
-    counts = candidates.unionByName(found.select(*_PAIR, F.lit(1).alias("shared")))
-    return counts.groupBy(*_PAIR).agg(F.sum("shared").alias("shared"))
 
 
-def _pairs_within_large_baskets(
-    entries: DataFrame, in_large: DataFrame, min_shared: int, min_overlap: Fraction
-) -> DataFrame:
-    """Pairs that could qualify without any small basket: both items must lie mostly in large ones."""
-    mostly_large = in_large.where(f"large >= {min_shared} AND {_at_least('large', min_overlap, 'size')}")
-    items = materialize(
-        join_hot_keys_apart(entries, mostly_large, "item", "large").select("basket", "item", "item_size")
-    )
-    partners = items.toDF("basket", "partner", "partner_size")
-    return (
-        join_small(items.repartition("basket", "item"), partners, ["basket"], salt_by=["item"])
-        .where("item_size < partner_size OR item_size = partner_size AND item < partner")
-        .where(_at_least("item_size", min_overlap, "partner_size"))
-        .select(*_PAIR)
-    )
+def _at_least(part: str, share: Fraction, whole: str) -> str:
+    return f"({part}) * {share.denominator} >= ({whole}) * {share.numerator}"

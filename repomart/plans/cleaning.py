@@ -9,9 +9,9 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from repomart.functions.numbers import parse_count, total
+from repomart.functions.numbers import parse_count
 from repomart.functions.text import parse_flag, strip
-from repomart.operators.joins import join_hot_keys_apart
+from repomart.operators.joins import join_lookup, null_safe_key
 from repomart.operators.ranking import first_per_group
 from repomart.sources.storage import materialize
 
@@ -27,8 +27,11 @@ IS_COMPLETE = " AND ".join(f"{name} IS NOT NULL" for name in CRITICAL_COLUMNS)
 
 
 def clean(listings: DataFrame) -> DataFrame:
-    """One row per repository whose first listing is valid, with typed counts and flags and tidy labels."""
-    return keep_valid(first_listings(listings))
+    """One row per repository whose first listing is valid, with typed counts and flags and tidy labels.
+
+    Listings are checked before they are deduplicated, so columns that only decide on validity are not shuffled.
+    """
+    return tidy(first_listings(checked(listings)).where("is_valid").drop("is_complete", "is_valid"))
 
 
 def first_listings(listings: DataFrame) -> DataFrame:
@@ -36,14 +39,18 @@ def first_listings(listings: DataFrame) -> DataFrame:
     return first_per_group(listings, ["full_name"], ["row_id"])
 
 
-def keep_valid(listings: DataFrame) -> DataFrame:
-    """Type the listings, and drop those that lack a critical value or have negative stars or forks."""
-    return typed(listings.where(IS_COMPLETE)).where("stars >= 0 AND forks >= 0")
+def checked(listings: DataFrame) -> DataFrame:
+    """Parse the counts, and add two flags.
+
+    A listing ``is_complete`` if it has all critical values, and ``is_valid`` if besides neither its stars
+    nor its forks are negative.
+    """
+    return listings.withColumns(_checked_columns()).selectExpr("*", "is_complete AND stars >= 0 AND forks >= 0 AS is_valid")
 
 
-def typed(listings: DataFrame) -> DataFrame:
-    """Parse counts and flags, fill in defaults and strip labels, without dropping any row."""
-    return listings.withColumns(_typed_columns())
+def tidy(listings: DataFrame) -> DataFrame:
+    """Parse the flags, fill in defaults and strip labels."""
+    return listings.withColumns(_tidy_columns())
 
 
 @cache
@@ -57,62 +64,59 @@ def tidy_labels() -> dict[str, Column]:
     }
 
 
-@cache
-def defect() -> Column:
-    """Why a raw listing is invalid; null if it is sound."""
-    return (
-        F.when(~F.expr(IS_COMPLETE), "missing_critical")
-        .when(parse_count(F.col("stars")) < 0, "negative_stars")
-        .when(parse_count(F.col("forks")) < 0, "negative_forks")
-    )
-
-
 def counted_first_listings(listings: DataFrame, *columns: str) -> DataFrame:
     """Per name, the ``row_id`` and the given columns of its first listing, and ``times_listed``."""
+    firsts = (F.expr(f"min_by({name}, row_id) AS {name}") for name in columns)
     return (
-        listings.groupBy("full_name")
-        .agg(F.min_by(F.struct("row_id", *columns), "row_id").alias("first"), F.count("*").alias("times_listed"))
-        .select("first.row_id", "full_name", *(f"first.{name}" for name in columns), "times_listed")
+        listings.groupBy(F.hash("full_name"), "full_name")
+        .agg(F.min("row_id").alias("row_id"), *firsts, F.count("*").alias("times_listed"))
+        .select("row_id", "full_name", *columns, "times_listed")
     )
 
 
 def rejected_listings(listings: DataFrame) -> DataFrame:
     """Every listing that cleaning removes, with the ``reason`` and, for a duplicate, the ``first_row_id``."""
-    # Wrapped in a struct, the null name can be joined like any other.
-    name = F.struct("full_name").alias("name")
-    firsts = counted_first_listings(listings.withColumn("reason", defect()), "source_file", "reason")
-    noteworthy = materialize(firsts.where("times_listed > 1 OR reason IS NOT NULL"))
-    repeated = noteworthy.where("times_listed > 1").select(name, F.col("row_id").alias("first_row_id"), "times_listed")
-    duplicates = (
-        join_hot_keys_apart(listings.select(name, "row_id", "source_file"), repeated, "name", "times_listed")
-        .where("row_id > first_row_id")
-        .selectExpr("row_id", "name.full_name", "source_file", "'duplicate' AS reason", "first_row_id")
+    named = listings.withColumn("name", null_safe_key("full_name"))
+    firsts = counted_first_listings(checked(listings), "is_valid").where("times_listed > 1 OR NOT is_valid")
+    affected = materialize(
+        firsts.select(null_safe_key("full_name").alias("name"), F.col("row_id").alias("first_row_id"), "times_listed")
+    )
+    reason = """
+        CASE WHEN row_id > first_row_id THEN 'duplicate'
+             WHEN NOT is_complete THEN 'missing_critical'
+             WHEN stars < 0 THEN 'negative_stars'
+             WHEN forks < 0 THEN 'negative_forks'
+        END AS reason
+    """
+    return (
+        join_lookup(checked(named), affected, "name", "times_listed")
+        .selectExpr("row_id", "name.full_name", "source_file", reason, "nullif(first_row_id, row_id) AS first_row_id")
+        .where("reason IS NOT NULL")
     )
-    invalid = noteworthy.where("reason IS NOT NULL").drop("times_listed")
-    return duplicates.unionByName(invalid, allowMissingColumns=True)
 
 
 def row_audit(listings: DataFrame) -> DataFrame:
     """One row that accounts for all listings: read, removed as duplicates, dropped as invalid and kept."""
-    return audit_of(counted_first_listings(listings.withColumn("reason", defect()), "reason"))
+    return audit_of(counted_first_listings(checked(listings), "is_complete", "is_valid"))
 
 
 def audit_of(firsts: DataFrame) -> DataFrame:
-    """The row audit, from first listings that already have their ``times_listed`` and defect as ``reason``."""
-    return firsts.agg(
-        total("times_listed").alias("rows_read"),
-        total(F.col("times_listed") - 1).alias("duplicates_removed"),
-        F.expr("count_if(reason = 'missing_critical') AS missing_dropped"),
-        F.expr("count_if(reason IN ('negative_stars', 'negative_forks')) AS negative_dropped"),
-        F.expr("count_if(reason IS NULL) AS rows_kept"),
+    """The row audit, from checked first listings with their ``times_listed``."""
+    return firsts.selectExpr(
+        "coalesce(sum(times_listed), 0) AS rows_read",
+        "coalesce(sum(times_listed), 0) - count(*) AS duplicates_removed",
+        "count_if(NOT is_complete) AS missing_dropped",
+        "count_if(is_complete AND NOT is_valid) AS negative_dropped",
+        "count_if(is_valid) AS rows_kept",
     ).selectExpr("*", "rows_read - rows_kept AS rows_removed")
 
 
 @cache
-def _typed_columns() -> dict[str, Column]:
-    return {
-        **{name: parse_count(F.col(name)) for name in COUNT_COLUMNS},
-        **{name: parse_flag(name) for name in FLAG_COLUMNS},
-        **tidy_labels(),
-        "topics": F.coalesce("topics", F.lit("")),
-    }
+def _checked_columns() -> dict[str, Column]:
+    return {**{name: parse_count(F.col(name)) for name in COUNT_COLUMNS}, "is_complete": F.expr(IS_COMPLETE)}
+
+
+@cache
+def _tidy_columns() -> dict[str, Column]:
+    flags = {name: parse_flag(name) for name in FLAG_COLUMNS}
+    return {**flags, **tidy_labels(), "topics": F.coalesce("topics", F.lit(""))}

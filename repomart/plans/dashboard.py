@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from repomart.operators.joins import join_null_safe
-from repomart.operators.order_statistics import medians
+from repomart.operators.joins import null_safe_key
+from repomart.operators.order_statistics import medians_in_two_passes
 from repomart.operators.ranking import top_per_group
-from repomart.plans.marts import QUARTER, quarter_label
-from repomart.plans.measures import measure, summarize
+from repomart.plans.marts import QUARTER, SEGMENT, quarter_label
+from repomart.plans.measures import REPO_COUNT, SHORT_PERCENTAGE_NAMES, measure, presum, summarize
+from repomart.sources.storage import materialize
 
 CUBE_COLUMNS = ("domain", "primary_language", "star_tier", "owner_type")
 
@@ -35,15 +36,9 @@ def stars_drilldown(repos: DataFrame) -> DataFrame:
 
     The repositories are their own leaves, so only the three upper levels are aggregated.
     """
-    subtotals = (
-        summarize(repos, ["domain", "primary_language"], ["nb_repos", "total_stars"])
-        .rollup("domain", "primary_language")
-        .agg(
-            F.expr("2 - bit_count(grouping_id()) AS depth"),
-            F.expr("sum(nb_repos) AS nb_repos"),
-            F.expr("sum(total_stars) AS total_stars"),
-        )
-    )
+    measures = ["nb_repos", "total_stars"]
+    depth = F.expr("2 - bit_count(grouping_id()) AS depth")
+    subtotals = presum(repos, SEGMENT, measures).rollup(*SEGMENT).agg(depth, *map(measure, measures))
     leaves = repos.selectExpr(
         "3 AS depth", "domain", "primary_language", "full_name", "1L AS nb_repos", "stars AS total_stars"
     )
@@ -52,7 +47,7 @@ def stars_drilldown(repos: DataFrame) -> DataFrame:
 
 def stars_vs_forks(repos: DataFrame) -> DataFrame:
     """Every point of the scatter plot, with the number of repositories on it."""
-    return repos.groupBy("stars", "forks").agg(measure("nb_repos"))
+    return summarize(repos, ["stars", "forks"], ["nb_repos"])
 
 
 def scatter_sample(repos: DataFrame, per_tier: int = 1_000, seed: int = 0) -> DataFrame:
@@ -76,35 +71,26 @@ def measures_cube(repos: DataFrame) -> DataFrame:
     ``grouped_by`` names the filters that are set, which tells a null value from an unset filter. The rows are
     aggregated at the finest grain before they are repeated for the 16 combinations.
     """
-    cells = repos.groupBy(*CUBE_COLUMNS).agg(
-        *map(measure, ("nb_repos", "total_stars", "nb_active", "nb_stale")),
-        F.expr("count_if(has_license) AS nb_licensed"),
-    )
-    totals = cells.cube(*CUBE_COLUMNS).agg(
-        F.expr("int(grouping_id()) AS unset"),
-        *(F.expr(f"sum({name}) AS {name}") for name in cells.columns if name not in CUBE_COLUMNS),
-    )
-    stars = (
-        repos.groupBy(*CUBE_COLUMNS, "stars")
-        .count()
-        .selectExpr("*", f"explode(sequence(0, {2 ** len(CUBE_COLUMNS) - 1})) AS unset")
-        .withColumns({name: F.when(_is_set(name), F.col(name)) for name in CUBE_COLUMNS})
+    sizes = ["total_repos", "total_stars", "avg_stars"]
+    rates = ["pct_active_repos", "pct_stale_repos", "pct_with_license"]
+    cells = materialize(presum(repos, [*CUBE_COLUMNS, "stars"], sizes + rates))
+    totals = (
+        presum(cells, CUBE_COLUMNS, sizes + rates)
+        .cube(*CUBE_COLUMNS)
+        .agg(F.expr("int(grouping_id()) AS unset"), *map(measure, sizes + rates))
     )
+
     keys = ["unset", *CUBE_COLUMNS]
+    repeated = cells.selectExpr("*", f"explode(sequence(0, {2 ** len(CUBE_COLUMNS) - 1})) AS unset").withColumns(
+        {name: F.when(_is_set(name), F.col(name)) for name in CUBE_COLUMNS}
+    )
+    middle = medians_in_two_passes(repeated, keys, "stars", weight=REPO_COUNT)
+    grouped_by = F.concat_ws(",", *(F.when(_is_set(name), name) for name in CUBE_COLUMNS)).alias("grouped_by")
     return (
-        join_null_safe(totals, medians(stars, keys, "stars", weight="count"), keys)
-        .withColumn("grouped_by", F.concat_ws(",", *(F.when(_is_set(name), name) for name in CUBE_COLUMNS)))
-        .selectExpr(
-            "grouped_by",
-            *CUBE_COLUMNS,
-            "nb_repos AS total_repos",
-            "total_stars",
-            "total_stars / nb_repos AS avg_stars",
-            "median_stars",
-            "nb_active / nb_repos * 100 AS pct_active",
-            "nb_stale / nb_repos * 100 AS pct_stale",
-            "nb_licensed / nb_repos * 100 AS pct_with_license",
-        )
+        totals.withColumn("cell", null_safe_key(*keys))
+        .join(middle.select(null_safe_key(*keys).alias("cell"), "median_stars"), "cell")
+        .select(grouped_by, *CUBE_COLUMNS, *sizes, "median_stars", *rates)
+        .withColumnsRenamed(SHORT_PERCENTAGE_NAMES)
     )
 
 

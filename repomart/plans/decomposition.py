@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repomart.operators.ranking import first_per_group
-from repomart.plans.measures import measure
 from repomart.sources.storage import materialize
 
 FIELDS = ("primary_language", "license", "owner_type", "size_tier", "created_year")
@@ -23,7 +22,7 @@ def best_path(repos: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
     values = ", ".join(f"string({field})" for field in fields)
     cells = materialize(
         repos.groupBy("domain", *fields)
-        .agg(measure("nb_repos"), measure("total_stars"))
+        .agg(F.count("*").alias("nb_repos"), F.sum("stars").alias("total_stars"))
         .selectExpr("domain", f"array({values}) AS cell", "nb_repos", "total_stars")
     )
     paths = _extended(cells.withColumn("path", F.array().cast(f"array<{_STEP}>")))

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from repomart.functions.text import split_entries, strip
 from repomart.operators.ranking import top
-from repomart.plans.measures import measure
 from repomart.sources.storage import materialize
 
 # A HyperLogLog sketch with 2 ** 14 registers has a standard error below 1 %.
@@ -51,8 +50,8 @@ def distinct_counts(listings: DataFrame) -> DataFrame:
 def language_medians(repos: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Median stars per language and, under null, overall; off by at most ``1 / accuracy`` of the rows."""
     return repos.rollup("primary_language").agg(
-        measure("nb_repos"),
-        measure("total_stars"),
+        F.count("*").alias("nb_repos"),
+        F.sum("stars").alias("total_stars"),
         F.expr(f"double(percentile_approx(stars, 0.5, {accuracy})) AS median_stars"),
     )
 

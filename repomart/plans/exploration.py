@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from repomart.functions.tiers import STAR_TIERS
 from repomart.operators.histograms import histogram, log_histogram
 from repomart.plans.cleaning import UNKNOWN_LANGUAGE
-from repomart.plans.marts import most_common, most_starred_first
+from repomart.plans.marts import SEGMENT, most_common, most_starred_first
 from repomart.plans.matrix import StarMatrix
-from repomart.plans.measures import measure, percentage, share_of_total, summarize
+from repomart.plans.measures import SHORT_PERCENTAGE_NAMES, share_of_total, summarize
 
 # Trends start here; earlier years hold too few repositories to be worth drawing.
 FIRST_TREND_YEAR = 2010
@@ -16,8 +16,8 @@ FIRST_TREND_YEAR = 2010
 
 def overview(repos: DataFrame) -> DataFrame:
     """One row: the catalogue's size, its domains, its number of languages and its ranges of stars and years."""
-    segments = repos.groupBy("domain", "primary_language").agg(
-        measure("nb_repos"),
+    segments = repos.groupBy(*SEGMENT).agg(
+        F.expr("count(*) AS nb_repos"),
         F.expr("min(stars) AS min_stars"),
         F.expr("max(stars) AS max_stars"),
         F.expr("min(created_year) AS min_year"),
@@ -87,19 +87,14 @@ def tier_counts(repos: DataFrame) -> DataFrame:
 
 def activity_rates(repos: DataFrame) -> DataFrame:
     """The percentages of active and of stale repositories per domain."""
-    return repos.groupBy("domain").agg(percentage("is_active", "pct_active"), percentage("is_stale", "pct_stale"))
+    rates = summarize(repos, ["domain"], ["pct_active_repos", "pct_stale_repos"])
+    return rates.withColumnsRenamed(SHORT_PERCENTAGE_NAMES)
 
 
 def insights(repos: DataFrame) -> DataFrame:
     """One row with the leading repository, domain and language and the key rates; all null without rows."""
-    rates = repos.agg(
-        percentage("is_active", "pct_active"),
-        percentage("is_stale", "pct_stale"),
-        percentage("is_org", "pct_org"),
-        measure("avg_stars"),
-        measure("avg_fork_ratio"),
-        measure("avg_age_years"),
-    )
+    measures = ["pct_active_repos", "pct_stale_repos", "pct_org_repos", "avg_stars", "avg_fork_ratio", "avg_age_years"]
+    rates = summarize(repos, [], measures).withColumnsRenamed(SHORT_PERCENTAGE_NAMES)
     leaders = {
         "repo": _first(repos, most_starred_first(), "struct(full_name AS top_repo, stars AS top_repo_stars)"),
         "top_domain": _first(stars_by_domain(repos), [F.desc("total_stars"), F.asc("domain")], "domain"),

@@ -26,12 +26,18 @@ ORGANIZATION = "Organization"
 
 def enrich(repos: DataFrame, as_of: datetime) -> DataFrame:
     """Add every derived column but the popularity score, which depends on the whole catalogue."""
-    return with_ages(with_parsed_text(repos).withColumns(_timeless_columns()), as_of)
+    return with_ages(with_topics(with_instants(repos)).withColumns(_timeless_columns()), as_of)
 
 
-def with_parsed_text(repos: DataFrame) -> DataFrame:
-    """Turn the three times into UTC instants, null where unreadable, and add the topics as ``topics_list``."""
-    return repos.withColumns(_parsed_columns())
+def with_instants(repos: DataFrame) -> DataFrame:
+    """Turn the three times from text into UTC instants; null where they are unreadable."""
+    return repos.withColumns(_instants())
+
+
+def with_topics(repos: DataFrame) -> DataFrame:
+    """Add the comma-separated topics as ``topics_list``, with ``topics_count`` and ``has_topics``."""
+    listed = repos.withColumn("topics_list", _topics_list())
+    return listed.selectExpr("*", "size(topics_list) AS topics_count", "size(topics_list) > 0 AS has_topics")
 
 
 def with_ages(repos: DataFrame, as_of: datetime) -> DataFrame:
@@ -40,16 +46,19 @@ def with_ages(repos: DataFrame, as_of: datetime) -> DataFrame:
 
 
 @cache
-def _parsed_columns() -> dict[str, Column]:
-    times = {name: parse_instant(F.col(name)) for name in ("created_at", "updated_at", "pushed_at")}
-    return {**times, "topics_list": split_entries(F.col("topics"))}
+def _instants() -> dict[str, Column]:
+    return {name: parse_instant(F.col(name)) for name in ("created_at", "updated_at", "pushed_at")}
+
+
+@cache
+def _topics_list() -> Column:
+    return split_entries(F.col("topics"))
 
 
 @cache
 def _timeless_columns() -> dict[str, Column]:
     created_on = utc_date("created_at")
     stars = F.col("stars")
-    topics_count = F.size("topics_list")
     has_license = F.col("license") != NO_LICENSE
     return {
         "created_year": F.year(created_on),
@@ -59,8 +68,6 @@ def _timeless_columns() -> dict[str, Column]:
         "issues_per_star": round_half_even(per_unit(F.col("open_issues"), stars), 6),
         "star_tier": STAR_TIERS.label_of(stars),
         "size_tier": SIZE_TIERS.label_of(F.col("size_kb")),
-        "topics_count": topics_count,
-        "has_topics": topics_count > 0,
         "is_org": F.col("owner_type").eqNullSafe(ORGANIZATION),
         "has_license": has_license,
         "is_open_source_friendly": has_license & F.col("has_wiki"),

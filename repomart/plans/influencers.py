@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from repomart.operators.least_squares import fit_least_squares
-from repomart.plans.measures import measure
 from repomart.sources.literals import literal_table
 
-FACTORS = """
-    domain primary_language license owner_type size_tier has_wiki has_pages has_projects has_topics is_active is_stale
-""".split()
+FACTORS = (
+    "domain", "primary_language", "license", "owner_type", "size_tier",
+    "has_wiki", "has_pages", "has_projects", "has_topics", "is_active", "is_stale",
+)
 
 MODEL_FLAGS = ("is_org", "has_license", "has_wiki", "has_pages", "has_projects", "is_active", "is_stale")
 MODEL_NUMBERS = ("topics_count", "age_years")
@@ -17,11 +17,10 @@ MODEL_NUMBERS = ("topics_count", "age_years")
 
 def lift(repos: DataFrame) -> DataFrame:
     """For each value of each factor, its repositories' mean stars against the mean of all other repositories."""
-    values = repos.groupingSets([[factor] for factor in FACTORS], *FACTORS).agg(
-        F.expr(f"CASE {' '.join(f'WHEN grouping({name}) = 0 THEN {name!r}' for name in FACTORS)} END AS factor"),
-        F.expr(f"coalesce({', '.join(f'string({name})' for name in FACTORS)}) AS value"),
-        measure("nb_repos"),
-        measure("total_stars"),
+    values = (
+        repos.unpivot(["stars"], [F.col(name).cast("string") for name in FACTORS], "factor", "value")
+        .groupBy("factor", "value")
+        .agg(F.count("*").alias("nb_repos"), F.sum("stars").alias("total_stars"))
     )
     factor = Window.partitionBy("factor")
     others = {name: F.sum(name).over(factor) - F.col(name) for name in ("total_stars", "nb_repos")}

@@ -7,43 +7,38 @@ from repomart.functions.numbers import percent
 from repomart.functions.text import strip
 from repomart.operators.order_statistics import with_rank_from_top
 from repomart.operators.ranking import top_per_group
-from repomart.plans.cleaning import clean
-from repomart.plans.marts import most_starred_first
-from repomart.plans.measures import measure, summarize
+from repomart.plans.cleaning import checked, counted_first_listings
+from repomart.plans.marts import SEGMENT, most_starred_first
+from repomart.plans.measures import summarize
 from repomart.sources.storage import materialize
 
-SEGMENT = ["domain", "primary_language"]
-
 
 def top_repos_per_segment(repos: DataFrame, n: int = 10) -> DataFrame:
     """The most starred repositories of each domain and language, with their share of its stars."""
     leaders = top_per_group(repos, SEGMENT, most_starred_first(), n)
-    return leaders.join(summarize(repos, SEGMENT, ["total_stars"]), SEGMENT).select(
+    return leaders.join(summarize(repos, SEGMENT, ["total_stars"]), list(SEGMENT)).select(
         *SEGMENT, "rank", "full_name", "stars", "popularity_score", percent("stars", "total_stars").alias("share_pct")
     )
 
 
 def owner_leaderboard(repos: DataFrame) -> DataFrame:
     """Every owner with its totals and its most starred repository, ranked by total stars."""
-    sums = ("nb_repos", "nb_active", "total_stars", "total_forks")
-    per_domain = (
-        repos.dropna(subset=["owner_login"])
-        .groupBy("owner_login", "domain")
-        .agg(*map(measure, sums), F.expr("min(struct(-stars, row_id, full_name)) AS best"))
-    )
-    owners = per_domain.groupBy("owner_login").agg(
-        *(F.expr(f"sum({name}) AS {name}") for name in sums),
-        F.expr("count(*) AS nb_domains"),
-        F.expr("min(best).full_name AS top_repo"),
-    )
-    return with_rank_from_top(materialize(owners), "total_stars", rank="stars_rank").select(
-        "owner_login", "nb_repos", "nb_active", "nb_domains", "total_stars", "total_forks", "top_repo", "stars_rank"
+    owned = repos.dropna(subset=["owner_login"])
+    owners = owned.groupBy("owner_login").agg(
+        F.count("*").alias("nb_repos"),
+        F.count_if("is_active").alias("nb_active"),
+        F.count_distinct("domain").alias("nb_domains"),
+        F.sum("stars").alias("total_stars"),
+        F.sum("forks").alias("total_forks"),
+        F.expr("min_by(full_name, struct(-stars, row_id)) AS top_repo"),
     )
+    return with_rank_from_top(materialize(owners), "total_stars", rank="stars_rank")
 
 
 def domain_overlap(listings: DataFrame) -> DataFrame:
     """Repositories and stars per credited domain and other domain under which they were listed too."""
-    credited = clean(listings).selectExpr("full_name", "domain AS credited_domain", "stars")
+    repeated = counted_first_listings(checked(listings), "is_valid", "domain", "stars").where("times_listed > 1")
+    credited = repeated.where("is_valid").select("full_name", strip("domain").alias("credited_domain"), "stars")
     listed = listings.select("full_name", strip("domain").alias("other_domain")).distinct()
     elsewhere = credited.join(listed, "full_name").where("other_domain <> credited_domain")
     return summarize(elsewhere, ["credited_domain", "other_domain"], ["nb_repos", "total_stars"])

@@ -1,32 +1,57 @@
 """The staging table, the intermediate tables and the marts, each a function of the processed table.
 
+Those that only aggregate also take a presum of it (see ``measures``). A median cannot be taken from sums, so they
+then need ``star_counts`` too, a presum by language and number of stars.
+
 In the marts a ``pct_`` column is a fraction from 0 to 1, except in the KPIs and the activity mart.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repomart.functions.numbers import round_half_even
-from repomart.operators.order_statistics import medians
 from repomart.operators.ranking import top
-from repomart.plans.measures import measure, percentage, share_of_total, summarize
+from repomart.plans.measures import SHORT_PERCENTAGE_NAMES, median_stars, presum, rounded, share_of_total, summarize
 
 # The columns of the dashboard's detail table, in their published order.
-STAGING_COLUMNS = """
-    full_name repository_name domain primary_language stars forks watchers open_issues size_kb
-    owner_login owner_type license has_wiki has_pages has_projects created_at updated_at pushed_at
-    default_branch topics_count has_topics created_year created_month created_quarter
-    age_days age_years days_since_update days_since_push fork_ratio issues_per_star stars_per_day forks_per_day
-    is_active is_recently_updated is_stale star_tier size_tier is_org has_license is_open_source_friendly
-    popularity_score
-""".split()
+STAGING_COLUMNS = (
+    "full_name", "repository_name", "domain", "primary_language", "stars", "forks", "watchers", "open_issues",
+    "size_kb", "owner_login", "owner_type", "license", "has_wiki", "has_pages", "has_projects", "created_at",
+    "updated_at", "pushed_at", "default_branch", "topics_count", "has_topics", "created_year", "created_month",
+    "created_quarter", "age_days", "age_years", "days_since_update", "days_since_push", "fork_ratio",
+    "issues_per_star", "stars_per_day", "forks_per_day", "is_active", "is_recently_updated", "is_stale",
+    "star_tier", "size_tier", "is_org", "has_license", "is_open_source_friendly", "popularity_score",
+)
 
 # The columns of the list of top repositories, in their published order.
-TOP_REPO_COLUMNS = """
-    full_name repository_name domain primary_language stars forks open_issues license owner_type
-    age_years days_since_push fork_ratio stars_per_day topics_count is_active popularity_score star_tier
-""".split()
-
+TOP_REPO_COLUMNS = (
+    "full_name", "repository_name", "domain", "primary_language", "stars", "forks", "open_issues", "license",
+    "owner_type", "age_years", "days_since_push", "fork_ratio", "stars_per_day", "topics_count", "is_active",
+    "popularity_score", "star_tier",
+)
+
+# The headline figures in their published order, with the decimals of those that are not whole numbers.
+KPI_DECIMALS = {
+    "total_repos": None,
+    "total_stars": None,
+    "total_forks": None,
+    "avg_stars": 0,
+    "median_stars": 0,
+    "max_stars": None,
+    "avg_age_years": 1,
+    "pct_active_repos": 1,
+    "pct_org_repos": 1,
+    "pct_with_license": 1,
+    "avg_fork_ratio": 4,
+    "total_open_issues": None,
+    "unique_languages": None,
+    "unique_domains": None,
+    "avg_popularity_score": 1,
+}
+
+SEGMENT = ("domain", "primary_language")
 QUARTER = ("created_year", "created_quarter")
 
 
@@ -35,100 +60,90 @@ def staging(repos: DataFrame) -> DataFrame:
     return repos.selectExpr(*STAGING_COLUMNS)
 
 
-def language_stats(repos: DataFrame) -> DataFrame:
+def language_stats(repos: DataFrame, star_counts: DataFrame | None = None) -> DataFrame:
     """Full statistics per language."""
-    measures = """
-        nb_repos total_stars total_forks avg_stars median_stars avg_fork_ratio avg_age_years
-        pct_active avg_topics avg_score
-    """
-    return summarize(repos, ["primary_language"], measures.split(), decimals=2)
+    columns = [
+        "nb_repos", "total_stars", "total_forks", "avg_stars", "median_stars", "avg_fork_ratio", "avg_age_years",
+        "pct_active", "avg_topics", "avg_score",
+    ]
+    return _per_language(repos, star_counts, columns)
 
 
 def by_domain_and_language(repos: DataFrame) -> DataFrame:
     """Repositories and mean stars for each pair of domain and language that occurs."""
-    return summarize(repos, ["domain", "primary_language"], ["nb_repos", "avg_stars"], decimals=1)
+    return summarize(repos, SEGMENT, ["nb_repos", "avg_stars"], decimals=1)
 
 
-def kpis(repos: DataFrame) -> DataFrame:
+def kpis(repos: DataFrame, star_counts: DataFrame | None = None) -> DataFrame:
     """One row with the headline figures of the whole catalogue."""
-    headline = repos.agg(
-        F.count("*").alias("total_repos"),
-        measure("total_stars"),
-        measure("total_forks"),
-        measure("avg_stars", 0),
-        F.lit(None).alias("median_stars"),
-        measure("max_stars"),
-        measure("avg_age_years", 1),
-        percentage("is_active", "pct_active_repos", 1),
-        percentage("is_org", "pct_org_repos", 1),
-        percentage("has_license", "pct_with_license", 1),
-        measure("avg_fork_ratio", 4),
-        measure("total_open_issues"),
-        measure("unique_languages"),
-        measure("unique_domains"),
-        measure("avg_popularity_score", 1),
+    measures = _without_median(KPI_DECIMALS)
+    # Two distinct counts make Spark repeat every row three times, so it gets one row per segment.
+    figures = summarize(presum(repos, SEGMENT, measures), [], measures).withColumn(
+        "median_stars", median_stars(repos if star_counts is None else star_counts, []).scalar()
     )
-    return headline.withColumn("median_stars", round_half_even(medians(repos, [], "stars").scalar(), 0))
+    decimals = {name: places for name, places in KPI_DECIMALS.items() if places is not None}
+    return rounded(figures, decimals).selectExpr(*KPI_DECIMALS)
 
 
 def by_domain(repos: DataFrame) -> DataFrame:
     """Statistics per domain, with each domain's share of all stars."""
-    measures = """
-        nb_repos total_stars total_forks avg_stars max_stars avg_age_years pct_active avg_score avg_topics pct_org
-    """
-    summary = summarize(repos, ["domain"], measures.split(), decimals=2)
-    return summary.withColumn("stars_share_pct", share_of_total("total_stars", 2))
+    measures = [
+        "nb_repos", "total_stars", "total_forks", "avg_stars", "max_stars", "avg_age_years", "pct_active",
+        "avg_score", "avg_topics", "pct_org",
+    ]
+    summary = summarize(repos, ["domain"], measures, decimals=2)
+    return summary.withColumn("stars_share_pct", round_half_even(share_of_total("total_stars"), 2))
 
 
-def by_language(repos: DataFrame) -> DataFrame:
+def by_language(repos: DataFrame, star_counts: DataFrame | None = None) -> DataFrame:
     """Popularity and activity per language."""
-    measures = "nb_repos total_stars avg_stars median_stars avg_forks avg_fork_ratio pct_active avg_score"
-    return summarize(repos, ["primary_language"], measures.split(), decimals=2)
+    columns = [
+        "nb_repos", "total_stars", "avg_stars", "median_stars", "avg_forks", "avg_fork_ratio", "pct_active", "avg_score"
+    ]
+    return _per_language(repos, star_counts, columns)
 
 
 def by_owner_type(repos: DataFrame) -> DataFrame:
     """Repositories of organizations next to those of individual users."""
-    measures = "nb_repos total_stars avg_stars avg_score pct_active pct_licensed"
-    return summarize(repos, ["owner_type"], measures.split(), decimals=2)
+    measures = ["nb_repos", "total_stars", "avg_stars", "avg_score", "pct_active", "pct_licensed"]
+    return summarize(repos, ["owner_type"], measures, decimals=2)
 
 
 def top_licenses(repos: DataFrame, n: int = 20) -> DataFrame:
     """The most used licenses. Their shares are of these rows only, so they add up to 100."""
     summary = summarize(repos, ["license"], ["nb_repos", "total_stars", "avg_stars", "avg_score"], decimals=2)
-    return most_common(summary, "license", n).drop("rank").withColumn("repos_share_pct", share_of_total("nb_repos", 2))
+    share = round_half_even(share_of_total("nb_repos"), 2)
+    return most_common(summary, "license", n).drop("rank").withColumn("repos_share_pct", share)
 
 
 def by_star_tier(repos: DataFrame) -> DataFrame:
     """Statistics per popularity tier. Repositories without stars have no tier."""
-    measures = "nb_repos total_stars avg_stars avg_forks avg_fork_ratio avg_score pct_active pct_org"
-    return summarize(repos, ["star_tier"], measures.split(), decimals=2)
+    measures = [
+        "nb_repos", "total_stars", "avg_stars", "avg_forks", "avg_fork_ratio", "avg_score", "pct_active", "pct_org"
+    ]
+    return summarize(repos, ["star_tier"], measures, decimals=2)
 
 
 def creation_trend(repos: DataFrame) -> DataFrame:
     """Repositories created per quarter, with their popularity, ownership and licensing."""
-    measures = "nb_repos avg_stars avg_forks avg_score pct_org pct_licensed"
-    return summarize(repos, QUARTER, measures.split(), decimals=2).withColumn("label", quarter_label())
+    measures = ["nb_repos", "avg_stars", "avg_forks", "avg_score", "pct_org", "pct_licensed"]
+    return summarize(repos, QUARTER, measures, decimals=2).withColumn("label", quarter_label())
 
 
 def activity_by_domain(repos: DataFrame) -> DataFrame:
     """Active and stale repositories per domain, as counts and as percentages."""
-    return repos.groupBy("domain").agg(
-        measure("nb_active"),
-        measure("nb_stale"),
-        F.count("*").alias("nb_total"),
-        measure("avg_days_push", 1),
-        percentage("is_active", "pct_active", 1),
-        percentage("is_stale", "pct_stale", 1),
-    )
+    measures = ["nb_active", "nb_stale", "nb_repos", "avg_days_push", "pct_active_repos", "pct_stale_repos"]
+    summary = summarize(repos, ["domain"], measures, decimals=1)
+    return summary.withColumnsRenamed({"nb_repos": "nb_total", **SHORT_PERCENTAGE_NAMES})
 
 
 def engagement(repos: DataFrame) -> DataFrame:
     """Means of the repositories' own ratios, and the use of wiki, pages and projects, per domain."""
-    measures = """
-        avg_fork_ratio avg_issues_per_star avg_stars_per_day avg_topics_count
-        pct_has_wiki pct_has_pages pct_has_projects
-    """
-    return summarize(repos, ["domain"], measures.split(), decimals=4)
+    measures = [
+        "avg_fork_ratio", "avg_issues_per_star", "avg_stars_per_day", "avg_topics", "pct_has_wiki", "pct_has_pages",
+        "pct_has_projects",
+    ]
+    return summarize(repos, ["domain"], measures, decimals=4).withColumnRenamed("avg_topics", "avg_topics_count")
 
 
 def top_branches(repos: DataFrame, n: int = 10) -> DataFrame:
@@ -160,3 +175,13 @@ def most_starred_first() -> list[Column]:
 def quarter_label() -> Column:
     """The quarter of creation, like ``2015 Q4``."""
     return F.concat_ws(" ", *QUARTER)
+
+
+def _per_language(repos: DataFrame, star_counts: DataFrame | None, columns: Sequence[str]) -> DataFrame:
+    key = ["primary_language"]
+    middle = median_stars(repos if star_counts is None else star_counts, key)
+    return summarize(repos, key, _without_median(columns), decimals=2).join(middle, key).select(*key, *columns)
+
+
+def _without_median(columns: Sequence[str]) -> list[str]:
+    return [name for name in columns if name != "median_stars"]

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repomart.plans.cleaning import UNKNOWN_LANGUAGE
-from repomart.plans.marts import most_common
+from repomart.plans.marts import SEGMENT, most_common
 from repomart.plans.measures import summarize
 from repomart.sources.storage import materialize
 
@@ -58,7 +58,7 @@ class StarMatrix:
 
 
 def _stored_totals(repos: DataFrame) -> DataFrame:
-    return materialize(summarize(repos, ["domain", "primary_language"], ["nb_repos", "total_stars"]))
+    return materialize(summarize(repos, SEGMENT, ["nb_repos", "total_stars"]))
 
 
 def _sorted_languages(bounded: DataFrame) -> list[str]:

@@ -1,80 +1,157 @@
-"""The aggregate measures of the catalogue, each defined once and referred to by name."""
+"""The aggregate measures of the catalogue, each defined once and referred to by name.
 
-from collections.abc import Sequence
+Every measure is a formula over amounts that add up, such as a sum and a count for a mean. It can therefore be
+taken from the repositories themselves or from their ``presum``, a far smaller table that many summaries can share.
+"""
+
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from repomart.functions.numbers import fraction, mean, percent, round_half_even
+from repomart.functions.numbers import percent, round_half_even
 from repomart.operators.order_statistics import medians
 
-_WHOLE_NUMBERS = {
-    "nb_repos": "count(*)",
-    "nb_active": "count_if(is_active)",
-    "nb_stale": "count_if(is_stale)",
-    "total_stars": "coalesce(sum(stars), 0)",
-    "total_forks": "coalesce(sum(forks), 0)",
-    "total_open_issues": "coalesce(sum(open_issues), 0)",
-    "max_stars": "max(stars)",
-    "unique_languages": "count(DISTINCT primary_language)",
-    "unique_domains": "count(DISTINCT domain)",
-}
+# The amount that tells how many repositories a row stands for.
+REPO_COUNT = "n_repos"
 
-# The column that each mean is taken of, with the number of decimals that the column holds.
-_MEANS = {
-    "avg_stars": ("stars", 0),
-    "avg_forks": ("forks", 0),
-    "avg_topics": ("topics_count", 0),
-    "avg_topics_count": ("topics_count", 0),
-    "avg_days_push": ("days_since_push", 0),
-    "avg_age_years": ("age_years", 1),
-    "avg_score": ("popularity_score", 1),
-    "avg_popularity_score": ("popularity_score", 1),
-    "avg_stars_per_day": ("stars_per_day", 2),
-    "avg_fork_ratio": ("fork_ratio", 4),
-    "avg_issues_per_star": ("issues_per_star", 6),
-}
 
-# Despite their published names these run from 0 to 1; ``percentage`` gives 0 to 100.
-_FRACTIONS = {
-    "pct_active": "is_active",
-    "pct_org": "is_org",
-    "pct_licensed": "has_license",
-    "pct_has_wiki": "has_wiki",
-    "pct_has_pages": "has_pages",
-    "pct_has_projects": "has_projects",
+@dataclass(frozen=True)
+class Amount:
+    """What a single repository contributes, as SQL, and the aggregate function that combines contributions."""
+
+    name: str
+    of_repo: str
+    combined_by: str = "sum"
+
+
+@dataclass(frozen=True)
+class Measure:
+    """An SQL aggregate over amounts."""
+
+    formula: str
+    amounts: tuple[Amount, ...] = ()
+    is_whole: bool = False
+
+
+_REPOS = Amount(REPO_COUNT, "1")
+
+
+def _sum(amount: Amount) -> Measure:
+    return Measure(f"coalesce(sum({amount.name}), 0)", (amount,), is_whole=True)
+
+
+def _values(column: str) -> Amount:
+    return Amount(f"sum_{column}", column)
+
+
+def _flagged(flag: str) -> Amount:
+    return Amount(f"n_{flag}", f"int({flag})")
+
+
+def _mean(column: str, decimals: int = 0) -> Measure:
+    """The mean of the non-null values of a column that holds at most ``decimals`` decimals.
+
+    The values are added as whole numbers of their last decimal. Unlike a sum of fractions, that does not depend
+    on the order of the rows, and it costs far less than decimal arithmetic.
+    """
+    units = Amount(f"units_{column}", f"rint({column} * 1e{decimals})")
+    known = Amount(f"n_{column}", f"int({column} IS NOT NULL)")
+    return Measure(f"try_divide(sum({units.name}) / 1e{decimals}, sum({known.name}))", (units, known))
+
+
+def _fraction(flag: str) -> Measure:
+    flagged = _flagged(flag)
+    return Measure(f"try_divide(sum({flagged.name}), sum({REPO_COUNT}))", (flagged, _REPOS))
+
+
+def _percentage(flag: str) -> Measure:
+    fraction = _fraction(flag)
+    return replace(fraction, formula=f"{fraction.formula} * 100")
+
+
+MEASURES = {
+    "nb_repos": _sum(_REPOS),
+    "total_repos": _sum(_REPOS),
+    "nb_active": _sum(_flagged("is_active")),
+    "nb_stale": _sum(_flagged("is_stale")),
+    "total_stars": _sum(_values("stars")),
+    "total_forks": _sum(_values("forks")),
+    "total_open_issues": _sum(_values("open_issues")),
+    "max_stars": Measure("max(most_stars)", (Amount("most_stars", "stars", "max"),), is_whole=True),
+    "unique_languages": Measure("count(DISTINCT primary_language)", is_whole=True),
+    "unique_domains": Measure("count(DISTINCT domain)", is_whole=True),
+    "avg_stars": _mean("stars"),
+    "avg_forks": _mean("forks"),
+    "avg_topics": _mean("topics_count"),
+    "avg_days_push": _mean("days_since_push"),
+    "avg_age_years": _mean("age_years", 1),
+    "avg_score": _mean("popularity_score", 1),
+    "avg_popularity_score": _mean("popularity_score", 1),
+    "avg_stars_per_day": _mean("stars_per_day", 2),
+    "avg_fork_ratio": _mean("fork_ratio", 4),
+    "avg_issues_per_star": _mean("issues_per_star", 6),
+    # Despite their published names, these run from 0 to 1.
+    "pct_active": _fraction("is_active"),
+    "pct_org": _fraction("is_org"),
+    "pct_licensed": _fraction("has_license"),
+    "pct_has_wiki": _fraction("has_wiki"),
+    "pct_has_pages": _fraction("has_pages"),
+    "pct_has_projects": _fraction("has_projects"),
+    # These run from 0 to 100.
+    "pct_active_repos": _percentage("is_active"),
+    "pct_stale_repos": _percentage("is_stale"),
+    "pct_org_repos": _percentage("is_org"),
+    "pct_recently_updated": _percentage("is_recently_updated"),
+    "pct_with_license": _percentage("has_license"),
 }
 
+# Outside the KPI mart, the percentages are published under these shorter names.
+SHORT_PERCENTAGE_NAMES = {"pct_active_repos": "pct_active", "pct_stale_repos": "pct_stale", "pct_org_repos": "pct_org"}
 
-@cache
-def measure(name: str, decimals: int | None = None) -> Column:
-    """The named aggregate. Means and fractions are rounded if ``decimals`` is given."""
-    if name in _WHOLE_NUMBERS:
-        return F.expr(f"{_WHOLE_NUMBERS[name]} AS {name}")
-    value = mean(*_MEANS[name]) if name in _MEANS else fraction(_FRACTIONS[name])
-    return _rounded(value, decimals).alias(name)
 
+def summarize(rows: DataFrame, keys: Sequence[str], measures: Sequence[str], decimals: int | None = None) -> DataFrame:
+    """The named measures per group, from repositories or from a presum. Rows with a null key are left out."""
+    known = rows.dropna(subset=list(keys)) if keys else rows
+    return with_amounts(known, measures).groupBy(*keys).agg(*(measure(name, decimals) for name in measures))
 
-@cache
-def percentage(flag: str, name: str, decimals: int | None = None) -> Column:
-    """Aggregate: the share of repositories with the flag, from 0 to 100."""
-    return _rounded(fraction(flag) * 100, decimals).alias(name)
 
+def presum(rows: DataFrame, keys: Sequence[str], measures: Iterable[str] = MEASURES) -> DataFrame:
+    """The amounts of the measures per group, null keys included. It serves summaries by any subset of the keys."""
+    combined = (F.expr(f"{each.combined_by}({each.name}) AS {each.name}") for each in _amounts_of(measures))
+    return with_amounts(rows, measures).groupBy(*keys).agg(*combined)
 
-def summarize(repos: DataFrame, keys: Sequence[str], measures: Sequence[str], decimals: int | None = None) -> DataFrame:
-    """The named measures, and the exact ``median_stars``, per group. Rows with a null key are left out."""
-    known = repos.dropna(subset=list(keys))
-    summary = known.groupBy(*keys).agg(*(measure(name, decimals) for name in measures if name != "median_stars"))
-    if "median_stars" in measures:
-        summary = summary.join(medians(known, keys, "stars"), list(keys)).select(*keys, *measures)
-    return summary
 
+def median_stars(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The exact ``median_stars`` per group, from repositories or from a presum that has ``stars`` among its keys."""
+    return medians(with_amounts(rows, ["nb_repos"]), keys, "stars", weight=REPO_COUNT)
 
-def share_of_total(column: str, decimals: int | None = None) -> Column:
+
+def with_amounts(rows: DataFrame, measures: Iterable[str]) -> DataFrame:
+    """Add the amounts that the measures need. A presum has them already."""
+    missing = [each for each in _amounts_of(measures) if each.name not in rows.columns]
+    return rows.selectExpr("*", *(f"{each.of_repo} AS {each.name}" for each in missing)) if missing else rows
+
+
+@cache
+def measure(name: str, decimals: int | None = None) -> Column:
+    """The named aggregate, for rows that have its amounts. It is rounded if ``decimals`` is given."""
+    definition = MEASURES[name]
+    value = F.expr(definition.formula)
+    return (value if decimals is None or definition.is_whole else round_half_even(value, decimals)).alias(name)
+
+
+def share_of_total(column: str) -> Column:
     """A value as a percentage of its column's sum. Meant for summaries with one row per label."""
-    return _rounded(percent(column, F.sum(column).over(Window.partitionBy())), decimals)
+    return percent(column, F.sum(column).over(Window.partitionBy()))
+
+
+def rounded(table: DataFrame, decimals: Mapping[str, int]) -> DataFrame:
+    """Round each named column to its own number of decimals."""
+    return table.withColumns({name: round_half_even(F.col(name), places) for name, places in decimals.items()})
 
 
-def _rounded(value: Column, decimals: int | None) -> Column:
-    return value if decimals is None else round_half_even(value, decimals)
+def _amounts_of(measures: Iterable[str]) -> list[Amount]:
+    return list(dict.fromkeys(amount for name in measures for amount in MEASURES[name].amounts))

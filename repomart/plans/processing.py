@@ -1,12 +1,16 @@
-"""The processed table: one cleaned, enriched and scored row per repository."""
+"""The processed table: one cleaned, enriched and scored row per repository.
+
+The score depends on caps from the whole catalogue. They come from a first, narrow pass over the listings,
+so the wide rows are shuffled and written only once.
+"""
 
 from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from repomart.plans.cleaning import audit_of, clean, counted_first_listings, defect, typed
-from repomart.plans.features import enrich
+from repomart.plans.cleaning import audit_of, checked, clean, counted_first_listings
+from repomart.plans.features import enrich, with_topics
 from repomart.plans.score import SCORE_INPUTS, exact_caps, with_score
 from repomart.sources.schemas import PROCESSED_COLUMNS
 from repomart.sources.storage import materialize
@@ -14,25 +18,33 @@ from repomart.sources.storage import materialize
 
 def process(listings: DataFrame, as_of: datetime) -> DataFrame:
     """The processed table as a lazy plan. Spark reads, shuffles and derives only the columns that are used."""
-    return with_score(enrich(clean(listings), as_of)).selectExpr(*PROCESSED_COLUMNS)
+    return _scored(listings, _first_pass(listings), as_of)
 
 
 def process_audited(listings: DataFrame, as_of: datetime) -> tuple[DataFrame, DataFrame]:
-    """The processed table and its row audit. One narrow pass over the listings yields both the audit and the caps."""
-    parsed = enrich(typed(listings.withColumn("reason", defect())), as_of)
-    firsts = materialize(counted_first_listings(parsed, "reason", *SCORE_INPUTS).drop("full_name", "row_id"))
-    scored = with_score(enrich(clean(listings), as_of), exact_caps(firsts.where("reason IS NULL")))
-    return scored.selectExpr(*PROCESSED_COLUMNS), audit_of(firsts)
+    """The processed table and its row audit, which share the first pass."""
+    firsts = materialize(_first_pass(listings))
+    return _scored(listings, firsts, as_of), audit_of(firsts)
 
 
 def process_columns(listings: DataFrame, as_of: datetime, columns: Sequence[str]) -> DataFrame:
-    """Some columns of the processed table, stored for a plan that reads them more than once.
+    """A few columns of the processed table, stored for a plan that reads them more than once.
 
     Deduplication is by far the dearest step. This runs it once, and the score's caps are then taken
-    from the narrow stored copy.
+    from the stored copy.
     """
     repos = enrich(clean(listings), as_of)
     if "popularity_score" not in columns:
         return materialize(repos.selectExpr(*columns))
     stored = {*columns, *SCORE_INPUTS} - {"popularity_score"}
     return with_score(materialize(repos.selectExpr(*sorted(stored)))).selectExpr(*columns)
+
+
+def _first_pass(listings: DataFrame) -> DataFrame:
+    firsts = counted_first_listings(with_topics(checked(listings)), "is_complete", "is_valid", *SCORE_INPUTS)
+    return firsts.drop("full_name", "row_id")
+
+
+def _scored(listings: DataFrame, firsts: DataFrame, as_of: datetime) -> DataFrame:
+    caps = exact_caps(firsts.where("is_valid"))
+    return with_score(enrich(clean(listings), as_of), caps).selectExpr(*PROCESSED_COLUMNS)

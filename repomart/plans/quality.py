@@ -24,11 +24,6 @@ ROW_RULES = {
     "quarter_valid": "created_quarter IN ('Q1', 'Q2', 'Q3', 'Q4')",
 }
 
-CHECKED_COLUMNS = """
-    full_name repository_name domain primary_language license stars forks open_issues has_wiki has_pages has_projects
-    is_active star_tier fork_ratio stars_per_day age_days created_quarter popularity_score
-""".split()
-
 
 def quality_report(repos: DataFrame, rules: Mapping[str, str] = ROW_RULES) -> DataFrame:
     """One row per rule, and one for the uniqueness of names, with the number of rows that break it.

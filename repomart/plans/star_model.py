@@ -19,6 +19,11 @@ class Relationship:
     keys: tuple[str, ...]
     lends: Mapping[str, str]
 
+    @property
+    def columns(self) -> list[str]:
+        """The columns of the mart that the model uses."""
+        return [*self.keys, *self.lends]
+
 
 RELATIONSHIPS = (
     Relationship(
@@ -39,9 +44,9 @@ RELATIONSHIPS = (
 
 
 def join_marts(detail: DataFrame, marts: Mapping[str, DataFrame]) -> DataFrame:
-    """Each repository with the figures of its row in every related mart, or nulls where it has none."""
+    """Each repository with the figures of its row in every related, stored mart; null where it has none."""
     for relation in RELATIONSHIPS:
-        lent = marts[relation.mart].select(*relation.keys, *relation.lends).withColumnsRenamed(dict(relation.lends))
+        lent = marts[relation.mart].select(relation.columns).withColumnsRenamed(dict(relation.lends))
         detail = join_small(detail, lent, relation.keys, salt_by=["full_name"], how="left")
     return detail.select("full_name", "stars", *(name for each in RELATIONSHIPS for name in each.lends.values()))
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repomart.operators.components import connected_components
-from repomart.operators.joins import join_hot_keys_apart
+from repomart.operators.joins import join_lookup
 from repomart.operators.ranking import top, top_per_group
 from repomart.operators.similarity import frequent_items, similar_items
 from repomart.sources.storage import materialize
@@ -31,18 +31,20 @@ def topic_families(repos: DataFrame, min_shared: int = 3, min_overlap: Fraction
     ``min_overlap`` of the repositories that hold either. A family is everything connected by links and is
     named after its first topic.
     """
-    entries = frequent_items(repos.selectExpr("row_id AS basket", "topics_list AS items"), min_shared)
-    links = similar_items(entries, min_shared, min_overlap)
-    sizes = entries.select("item", "item_size").distinct()
-    members = materialize(connected_components(links).toDF("item", "family").join(sizes, "item"))
-    holders = join_hot_keys_apart(entries.select("basket", "item"), members, "item", "item_size")
+    baskets = materialize(repos.selectExpr("row_id AS basket", "array_distinct(topics_list) AS items"))
+    topics = frequent_items(baskets, min_shared)
+    linked = connected_components(similar_items(baskets, topics, min_shared, min_overlap))
+    members = materialize(topics.join(linked.withColumnRenamed("node", "id"), "id").drop("id"))
+
+    entries = baskets.selectExpr("basket", "explode(items) AS item")
+    holders = join_lookup(entries, members, "item", "size").groupBy("component")
     families = (
-        members.groupBy("family")
-        .agg(F.count("*").alias("family_size"))
-        .join(holders.groupBy("family").agg(F.count_distinct("basket").alias("family_repos")), "family")
+        members.groupBy("component")
+        .agg(F.min("item").alias("family"), F.count("*").alias("family_size"))
+        .join(holders.agg(F.count_distinct("basket").alias("family_repos")), "component")
     )
-    return join_hot_keys_apart(members, materialize(families), "family", "family_size").selectExpr(
-        "item AS topic", "item_size AS nb_repos", "family", "family_size", "family_repos"
+    return join_lookup(members, materialize(families), "component", "family_size").selectExpr(
+        "item AS topic", "size AS nb_repos", "family", "family_size", "family_repos"
     )
 
 

@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from repomart.operators.joins import join_small
-from repomart.operators.order_statistics import medians, value_positions
-from repomart.plans.features import ORGANIZATION
-from repomart.plans.measures import measure
+from repomart.operators.order_statistics import value_positions
+from repomart.plans.measures import MEASURES, SHORT_PERCENTAGE_NAMES, median_stars, presum, summarize
 from repomart.sources.storage import materialize
 
 DEFAULT_TOP_N = 10
@@ -34,11 +33,21 @@ _FILTERS = {
 }
 SLICERS = ("domain", *_FILTERS)
 
+CARDS = (
+    "total_repos", "total_stars", "avg_stars", "median_stars", "avg_fork_ratio", "avg_popularity_score",
+    "pct_active_repos", "pct_stale_repos", "pct_recently_updated", "pct_org_repos", "pct_with_license",
+)
+
+# The filter that the numerator of a percentage ignores, because it has its own condition on that column.
+_IGNORED_FILTERS = {"pct_active_repos": "is_active", "pct_stale_repos": "is_stale", "pct_org_repos": "owner_type"}
+
 
 def slice_repos(repos: DataFrame, views: DataFrame) -> DataFrame:
     """One row per view and repository that passes all its filters."""
-    shown = "full_name domain primary_language star_tier owner_type created_year stars is_active is_stale"
-    return _selected(repos, views, salt_by=["full_name"]).select("view_id", *shown.split())
+    return _selected(repos, views, salt_by=["full_name"]).select(
+        "view_id", "full_name", "domain", "primary_language", "star_tier", "owner_type", "created_year", "stars",
+        "is_active", "is_stale",
+    )
 
 
 def measures_by_view(repos: DataFrame, views: DataFrame) -> DataFrame:
@@ -47,45 +56,28 @@ def measures_by_view(repos: DataFrame, views: DataFrame) -> DataFrame:
     As on the dashboard, a percentage's own condition replaces the view's filter on the same column, so a
     view of inactive repositories can have a ``pct_active`` above 0 and even above 100.
     """
-    cells = repos.groupBy(*SLICERS).agg(
-        measure("nb_repos"),
-        measure("total_stars"),
-        F.expr("sum(fork_ratio) AS fork_ratios"),
-        F.expr("count(fork_ratio) AS nb_fork_ratios"),
-        F.expr("sum(popularity_score) AS scores"),
-        F.expr("count(popularity_score) AS nb_scores"),
-        F.expr("count_if(is_recently_updated) AS nb_recently_updated"),
-        F.expr("count_if(has_license) AS nb_licensed"),
+    summed = [name for name in CARDS if name != "median_stars"]
+    cells = presum(repos, SLICERS, summed)
+    ignored = {MEASURES[name].amounts[0].name: column for name, column in _IGNORED_FILTERS.items()}
+    passing = _tested(cells, views).selectExpr(
+        "view_id",
+        *(f"IF({_passes(ignored.get(name))}, {name}, 0) AS {name}" for name in cells.columns if name not in SLICERS),
     )
-    nb_repos = _sum_passing("nb_repos")
-    numerators = {
-        "pct_active": _sum_passing("IF(is_active, nb_repos, 0)", ignoring="is_active"),
-        "pct_stale": _sum_passing("IF(is_stale, nb_repos, 0)", ignoring="is_stale"),
-        "pct_recently_updated": _sum_passing("nb_recently_updated"),
-        "pct_org": _sum_passing(f"IF(owner_type = '{ORGANIZATION}', nb_repos, 0)", ignoring="owner_type"),
-        "pct_with_license": _sum_passing("nb_licensed"),
-    }
-    cards = {
-        "total_repos": nb_repos,
-        "total_stars": _sum_passing("total_stars"),
-        "avg_stars": f"{_sum_passing('total_stars')} / {nb_repos}",
-        "avg_fork_ratio": f"try_divide({_sum_passing('fork_ratios')}, {_sum_passing('nb_fork_ratios')})",
-        "avg_popularity_score": f"try_divide({_sum_passing('scores')}, {_sum_passing('nb_scores')})",
-        **{name: f"{numerator} / {nb_repos} * 100" for name, numerator in numerators.items()},
-    }
-    totals = _tested(cells, views).groupBy("view_id").agg(*(F.expr(f"{sql} AS {name}") for name, sql in cards.items()))
-    middle = medians(_selected(repos, views, salt_by=[*SLICERS, "stars"]), ["view_id"], "stars")
+    middle = median_stars(_selected(repos, views, salt_by=[*SLICERS, "stars"]), ["view_id"])
+    # A view that nothing passes has no median, so it drops out here and comes back with nulls.
+    cards = summarize(passing, ["view_id"], summed).join(middle, "view_id")
     return (
         views.select("view_id")
-        .join(totals.join(middle, "view_id"), "view_id", "left")
+        .join(cards, "view_id", "left")
         .fillna({"total_repos": 0})
-        .select("view_id", *list(cards)[:3], "median_stars", *list(cards)[3:])
+        .select("view_id", *CARDS)
+        .withColumnsRenamed(SHORT_PERCENTAGE_NAMES)
     )
 
 
 def domain_rank(repos: DataFrame, views: DataFrame) -> DataFrame:
     """Every domain of the catalogue, ranked within each view by the stars that pass its filters."""
-    cells = materialize(repos.groupBy(*SLICERS).agg(measure("total_stars")))
+    cells = materialize(repos.groupBy(*SLICERS).agg(F.sum("stars").alias("total_stars")))
     # With the domain among the tests and not in the join, domains that a view leaves out stay in with 0 stars.
     passes = f"({_listed('domain', 'domains')}) AND {_passes()}"
     totals = (

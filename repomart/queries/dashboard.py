@@ -2,15 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from repomart.jobs.load import store_tables
+from repomart.jobs.load import OUTPUTS
+from repomart.jobs.parallel import for_each
 from repomart.plans import dashboard, decomposition, exploration, influencers, marts, segments, site, star_model, views
+from repomart.plans.measures import presum
 from repomart.plans.narrative import narrative
 from repomart.queries.inputs import cleaned, enriched, stored
 from repomart.sources.storage import materialize
 from repomart.sources.tables import VIEWS
-from repomart.sources.warehouse import Warehouse
-
-_SLICERS = " ".join(views.SLICERS)
 
 
 def bi_slice_repos(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,8 +19,8 @@ def bi_slice_repos(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bi_measures_by_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eleven card measures under the filters of each saved view."""
-    repos = stored(spark, data_dir, f"{_SLICERS} stars fork_ratio is_recently_updated has_license popularity_score")
-    return views.measures_by_view(repos, VIEWS.read(spark, data_dir))
+    columns = [*views.SLICERS, "stars", "fork_ratio", "is_recently_updated", "is_org", "has_license", "popularity_score"]
+    return views.measures_by_view(stored(spark, data_dir, columns), VIEWS.read(spark, data_dir))
 
 
 def bi_domain_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,13 +30,13 @@ def bi_domain_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bi_top_n_dense(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each saved view's top repositories by stars, with all ties."""
-    return views.top_n_dense(stored(spark, data_dir, f"{_SLICERS} full_name stars"), VIEWS.read(spark, data_dir))
+    repos = stored(spark, data_dir, [*views.SLICERS, "full_name", "stars"])
+    return views.top_n_dense(repos, VIEWS.read(spark, data_dir))
 
 
 def bi_measures_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main measures for every combination of the domain, language, tier and owner-type filters."""
-    columns = "domain primary_language star_tier owner_type stars is_active is_stale has_license"
-    return dashboard.measures_cube(stored(spark, data_dir, columns))
+    return dashboard.measures_cube(enriched(spark, data_dir))
 
 
 def bi_yoy_created(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,13 +51,14 @@ def bi_cumulative_repos(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bi_star_model_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each repository with the figures of its domain, language, owner type, license, tier and quarter."""
-    columns = """
-        full_name domain primary_language owner_type license star_tier created_year created_quarter
-        stars forks fork_ratio age_years topics_count is_active is_org has_license popularity_score
-    """
-    repos = materialize(stored(spark, data_dir, columns))
-    related = store_tables(Warehouse.scratch(spark), repos, [each.mart for each in star_model.RELATIONSHIPS])
-    return star_model.join_marts(repos, related)
+    columns = [
+        "full_name", "domain", "primary_language", "owner_type", "license", "star_tier", "created_year",
+        "created_quarter", "stars", "forks", "fork_ratio", "age_years", "topics_count", "is_active", "is_org",
+        "has_license", "popularity_score",
+    ]
+    repos = stored(spark, data_dir, columns)
+    related = {each.mart: OUTPUTS[each.mart].build(repos).select(each.columns) for each in star_model.RELATIONSHIPS}
+    return star_model.join_marts(repos, dict(zip(related, for_each(spark, materialize, related.values()))))
 
 
 def bi_stars_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,26 +93,27 @@ def key_influencers_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def key_influencers_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each repository's learned segment, with its rule in words and the log stars that it predicts."""
-    return segments.segment_repos(stored(spark, data_dir, f"row_id full_name stars {' '.join(segments.FEATURES)}"))
+    return segments.segment_repos(stored(spark, data_dir, ["row_id", "full_name", "stars", *segments.FEATURES]))
 
 
 def kpi_narrative(spark: SparkSession, data_dir: str) -> DataFrame:
     """A summary in words of the headline figures."""
-    columns = """
-        row_id full_name domain primary_language stars forks open_issues age_years fork_ratio
-        is_active is_stale is_org has_license popularity_score
-    """
+    columns = [
+        "row_id", "full_name", "domain", "primary_language", "stars", "forks", "open_issues", "age_years",
+        "fork_ratio", "is_active", "is_stale", "is_org", "has_license", "popularity_score",
+    ]
     repos = stored(spark, data_dir, columns)
     return narrative(marts.kpis(repos), exploration.insights(repos))
 
 
 def site_domain_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten domains with the most stars, also ranked by mean stars and by activity."""
-    repos = stored(spark, data_dir, "domain stars days_since_push is_active is_stale")
-    return site.domain_leaderboard(exploration.stars_by_domain(repos), marts.activity_by_domain(repos))
+    measures = ["total_stars", "avg_days_push", "pct_active_repos", "pct_stale_repos"]
+    domains = materialize(presum(enriched(spark, data_dir), ["domain"], measures))
+    return site.domain_leaderboard(exploration.stars_by_domain(domains), marts.activity_by_domain(domains))
 
 
 def site_top_repos_card(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top 15 repositories, with their size against the leader, their status and their score band."""
-    repos = stored(spark, data_dir, "row_id full_name domain primary_language stars is_active popularity_score")
-    return site.top_repos_card(marts.most_starred(repos, site.CARD_LENGTH))
+    columns = ["row_id", "full_name", "domain", "primary_language", "stars", "is_active", "popularity_score"]
+    return site.top_repos_card(marts.most_starred(stored(spark, data_dir, columns), site.CARD_LENGTH))

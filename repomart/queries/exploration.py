@@ -70,7 +70,10 @@ def eda_activity_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def eda_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leading repository, domain and language and the key rates, in one row."""
-    columns = "row_id full_name domain primary_language stars fork_ratio age_years is_active is_stale is_org"
+    columns = [
+        "row_id", "full_name", "domain", "primary_language", "stars", "fork_ratio", "age_years", "is_active",
+        "is_stale", "is_org",
+    ]
     return exploration.insights(stored(spark, data_dir, columns))
 
 
@@ -81,7 +84,7 @@ def domain_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_repos_per_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most starred repositories of each domain and language, with their share of its stars."""
-    columns = "row_id full_name domain primary_language stars popularity_score"
+    columns = ["row_id", "full_name", "domain", "primary_language", "stars", "popularity_score"]
     return leaderboards.top_repos_per_segment(stored(spark, data_dir, columns))
 
 
@@ -107,7 +110,7 @@ def observed_star_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_popularity_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each repository's score under estimated instead of exact caps."""
-    repos = stored(spark, data_dir, "full_name stars forks topics_count")
+    repos = stored(spark, data_dir, ["full_name", "stars", "forks", "topics_count"])
     return score.with_score(repos, score.estimated_caps(repos))
 
 

@@ -1,5 +1,6 @@
 """The starting points of the ready-made queries: a data folder's listings at each stage of processing."""
 
+from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,9 +39,9 @@ def processed(spark: SparkSession, data_dir: str) -> DataFrame:
     return process(LISTINGS.read(spark, data_dir), AS_OF)
 
 
-def stored(spark: SparkSession, data_dir: str, columns: str) -> DataFrame:
-    """The named processed columns, separated by blanks, for queries that need the score or several passes."""
-    return process_columns(LISTINGS.read(spark, data_dir), AS_OF, columns.split())
+def stored(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
+    """A stored copy of some processed columns, for queries that need the score or several passes."""
+    return process_columns(LISTINGS.read(spark, data_dir), AS_OF, columns)
 
 
 def processed_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:

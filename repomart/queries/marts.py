@@ -14,7 +14,10 @@ def stg_repos(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def int_language_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full statistics per language."""
-    columns = "primary_language stars forks fork_ratio age_years is_active topics_count popularity_score"
+    columns = [
+        "primary_language", "stars", "forks", "fork_ratio", "age_years", "is_active", "topics_count",
+        "popularity_score",
+    ]
     return marts.language_stats(stored(spark, data_dir, columns))
 
 
@@ -25,44 +28,45 @@ def int_domain_language(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 headline figures of the whole catalogue."""
-    columns = """
-        domain primary_language stars forks open_issues age_years fork_ratio is_active is_org has_license
-        popularity_score
-    """
+    columns = [
+        "domain", "primary_language", "stars", "forks", "open_issues", "age_years", "fork_ratio", "is_active",
+        "is_org", "has_license", "popularity_score",
+    ]
     return marts.kpis(stored(spark, data_dir, columns))
 
 
 def mart_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics per domain, with each domain's share of all stars."""
-    columns = "domain stars forks age_years topics_count is_active is_org popularity_score"
+    columns = ["domain", "stars", "forks", "age_years", "topics_count", "is_active", "is_org", "popularity_score"]
     return marts.by_domain(stored(spark, data_dir, columns))
 
 
 def mart_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Popularity and activity per language."""
-    columns = "primary_language stars forks fork_ratio is_active popularity_score"
+    columns = ["primary_language", "stars", "forks", "fork_ratio", "is_active", "popularity_score"]
     return marts.by_language(stored(spark, data_dir, columns))
 
 
 def mart_owner_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repositories of organizations next to those of individual users."""
-    return marts.by_owner_type(stored(spark, data_dir, "owner_type stars is_active has_license popularity_score"))
+    columns = ["owner_type", "stars", "is_active", "has_license", "popularity_score"]
+    return marts.by_owner_type(stored(spark, data_dir, columns))
 
 
 def mart_license(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 most used licenses, and how their repositories are divided among them."""
-    return marts.top_licenses(stored(spark, data_dir, "license stars popularity_score"))
+    return marts.top_licenses(stored(spark, data_dir, ["license", "stars", "popularity_score"]))
 
 
 def mart_star_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics per popularity tier."""
-    columns = "star_tier stars forks fork_ratio is_active is_org popularity_score"
+    columns = ["star_tier", "stars", "forks", "fork_ratio", "is_active", "is_org", "popularity_score"]
     return marts.by_star_tier(stored(spark, data_dir, columns))
 
 
 def mart_creation_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repositories created per quarter, with their popularity, ownership and licensing."""
-    columns = "created_year created_quarter stars forks is_org has_license popularity_score"
+    columns = ["created_year", "created_quarter", "stars", "forks", "is_org", "has_license", "popularity_score"]
     return marts.creation_trend(stored(spark, data_dir, columns))
 
 

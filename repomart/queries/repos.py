@@ -40,11 +40,12 @@ def row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repo_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each repository's three times, its period of creation, its age and its activity flags."""
-    columns = """
-        full_name created_at updated_at pushed_at created_year created_month created_quarter
-        age_days age_years days_since_update days_since_push is_active is_recently_updated is_stale
-    """
-    return enriched(spark, data_dir).select(columns.split())
+    columns = [
+        "full_name", "created_at", "updated_at", "pushed_at", "created_year", "created_month", "created_quarter",
+        "age_days", "age_years", "days_since_update", "days_since_push", "is_active", "is_recently_updated",
+        "is_stale",
+    ]
+    return enriched(spark, data_dir).select(columns)
 
 
 def repo_engagement_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,4 +72,4 @@ def score_caps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repo_popularity_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each repository's score from 0 to 100, with the stars, forks and topics that it comes from."""
-    return stored(spark, data_dir, "full_name stars forks topics_count popularity_score")
+    return stored(spark, data_dir, ["full_name", "stars", "forks", "topics_count", "popularity_score"])

@@ -9,7 +9,7 @@ from repomart.functions.times import instant
 from repomart.jobs import reports
 from repomart.jobs.elt import run_elt
 from repomart.jobs.extract import read_raw, run_extract
-from repomart.jobs.incremental import CurrentRepos, FirstListings
+from repomart.jobs.incremental import CurrentRepos, FirstListings, refresh_totals
 from repomart.jobs.load import LOADED_SCHEMA, run_load, store_tables
 from repomart.jobs.transform import PROCESSED_TABLE, read_processed, run_reage, run_transform
 from repomart.queries.inputs import AS_OF, MIDDAY, cleaned, delivery, processed, processed_warehouse
@@ -71,8 +71,11 @@ def export_processed_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     repos = processed(spark, data_dir)
     warehouse.export(PROCESSED_TABLE, repos)
-    shown = "row_id full_name description license topics_list created_at pushed_at stars has_wiki is_active"
-    return import_csv_as_text(spark, warehouse.export_path(PROCESSED_TABLE), repos.columns).select(shown.split())
+    shown = [
+        "row_id", "full_name", "description", "license", "topics_list", "created_at", "pushed_at", "stars", "has_wiki",
+        "is_active",
+    ]
+    return import_csv_as_text(spark, warehouse.export_path(PROCESSED_TABLE), repos.columns).select(shown)
 
 
 def eda_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +98,7 @@ def bi_import_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def site_summary_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """The result page's headline numbers, languages, creation years and topics, as the site job stores them."""
     warehouse = processed_warehouse(spark, data_dir)
-    store_tables(warehouse, read_processed(warehouse), reports.SITE_MARTS)
+    store_tables(warehouse, reports.SITE_MARTS)
     return reports.run_site(warehouse)["site_summary_data"]
 
 
@@ -114,21 +117,25 @@ def upsert_repo_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     repos = CurrentRepos(Warehouse.scratch(spark))
     repos.add_cleaned(cleaned(spark, data_dir))
     repos.upsert(SNAPSHOTS.read(spark, data_dir))
-    shown = "full_name domain primary_language license stars forks open_issues snapshot_id action"
-    return repos.read().select(shown.split())
+    shown = [
+        "full_name", "domain", "primary_language", "license", "stars", "forks", "open_issues", "snapshot_id", "action",
+    ]
+    return repos.read().select(shown)
 
 
 def refresh_domain_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored totals per domain before and after the live feed has changed, moved and added repositories."""
     repos = CurrentRepos(Warehouse.scratch(spark))
-    repos.with_totals(repos.add_cleaned, cleaned(spark, data_dir))
-    return repos.with_totals(repos.upsert, SNAPSHOTS.read(spark, data_dir))
+    repos.add_cleaned(cleaned(spark, data_dir))
+    refresh_totals(repos)
+    repos.upsert(SNAPSHOTS.read(spark, data_dir))
+    return refresh_totals(repos)
 
 
 def reage_processed_repos(spark: SparkSession, data_dir: str) -> DataFrame:
     """The processed table's ages on the first of the next month, and who went inactive or stale by then."""
-    shown = """
-        full_name age_days age_years days_since_update days_since_push stars_per_day forks_per_day
-        is_active is_recently_updated is_stale went_inactive went_stale
-    """
-    return run_reage(processed_warehouse(spark, data_dir), NEXT_MONTH).select(shown.split())
+    shown = [
+        "full_name", "age_days", "age_years", "days_since_update", "days_since_push", "stars_per_day", "forks_per_day",
+        "is_active", "is_recently_updated", "is_stale", "went_inactive", "went_stale",
+    ]
+    return run_reage(processed_warehouse(spark, data_dir), NEXT_MONTH).select(shown)

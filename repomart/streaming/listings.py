@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from repomart.jobs.extract import RAW_TABLE, REFUSED_TABLE, read_raw
-from repomart.plans.cleaning import defect, first_listings, typed
+from repomart.plans.cleaning import checked, first_listings, tidy
 from repomart.sources.deliveries import Delivery
 from repomart.sources.merge_table import MergeTable
 from repomart.sources.warehouse import Warehouse
@@ -53,7 +53,7 @@ class CleanRepos(LiveTable):
         self.firsts = MergeTable(warehouse, self.name, schema, first_listings)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return typed(stream.withColumn("is_valid", defect().isNull())).select(self.firsts.columns)
+        return tidy(checked(stream)).select(self.firsts.columns)
 
     def apply(self, batch: DataFrame, version: int) -> None:
         self.firsts.merge(batch, version)
