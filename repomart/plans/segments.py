@@ -27,7 +27,7 @@ _HIGHEST_CUT = 20
 # MLlib picks its cuts from a sample once the rows exceed the square of this. The profiles never do.
 _MAX_BINS = 2_048
 
-_SPLIT = re.compile(r"If \(feature (\d+) (?:<= (\S+)|in \{(.*)\})\)")
+_SPLIT = re.compile(r"If \(feature (?P<feature>\d+) (?:<= (?P<threshold>\S+)|in \{(?P<categories>.*)\})\)")
 
 
 @dataclass(frozen=True)
@@ -75,7 +75,8 @@ def learn_segments(training: DataFrame, depth: int) -> list[Segment]:
     # The last category stands for all domains that are not named, including those unseen in training.
     named = domains[:-1]
     category = F.pmod(F.array_position(F.lit(named).cast("array<string>"), F.col("domain")) - 1, F.lit(len(domains)))
-    indexed = profiles.withColumn("domain", category).withMetadata(
+    # The assembler passes the mark of a categorical feature on only for a column of doubles.
+    indexed = profiles.withColumn("domain", category.cast("double")).withMetadata(
         "domain", {"ml_attr": {"type": "nominal", "num_vals": len(domains)}}
     )
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(indexed)
@@ -94,22 +95,23 @@ def _leaves(lines: Iterator[str], domains: list[str], path: list[_Condition]) ->
         holds = reduce(lambda both, condition: both & condition.holds, path, F.lit(True))
         yield Segment(rule, holds, float(line.removeprefix("Predict:")))
         return
-    left, right = _sides(FEATURES[int(split[1])], split[2] or split[3], domains)
+    left, right = _sides(split, domains)
     yield from _leaves(lines, domains, [*path, left])
     next(lines)
     yield from _leaves(lines, domains, [*path, right])
 
 
-def _sides(feature: str, operand: str, domains: list[str]) -> tuple[_Condition, _Condition]:
+def _sides(split: re.Match, domains: list[str]) -> tuple[_Condition, _Condition]:
     """The conditions of the left and the right branch of a split."""
+    feature = FEATURES[int(split["feature"])]
     value = F.col(feature)
     if feature in MODEL_FLAGS:
         return _Condition(f"not {feature}", ~value), _Condition(feature, value)
     if feature in MODEL_NUMBERS:
-        cut = math.floor(float(operand))
+        cut = math.floor(float(split["threshold"]))
         return _Condition(f"{feature} <= {cut}", value <= cut), _Condition(f"{feature} > {cut}", value > cut)
 
-    on_left = {int(float(category)) for category in operand.split(",")}
+    on_left = {int(float(category)) for category in split["categories"].split(",")}
     others_on_left = len(domains) in on_left
     listed = sorted(name for category, name in enumerate(domains) if (category in on_left) != others_on_left)
     inside = _Condition(f"domain in ({', '.join(listed)})", value.isin(listed))
