@@ -50,6 +50,8 @@ def step(name: str) -> Iterator[None]:
     started = time.monotonic()
     try:
         yield
+    except StepFailed:
+        raise
     except Exception as error:
         logger.error("%s failed after %.1f s: %s", name, time.monotonic() - started, error)
         raise StepFailed(name) from error

@@ -11,7 +11,6 @@ from repomart.plans import exploration, site
 from repomart.plans.figures import FIGURES, POINTS
 from repomart.plans.quality import quality_report
 from repomart.plans.star_model import RELATIONSHIPS, check_relationships
-from repomart.sources.csv_exchange import import_csv
 from repomart.sources.storage import materialize
 from repomart.sources.warehouse import Warehouse
 
@@ -32,6 +31,10 @@ SITE_MARTS = [mart for _, marts, _ in _SITE_TABLES.values() for mart in marts]
 logger = logging.getLogger(__name__)
 
 
+class BrokenRules(Exception):
+    """Rows of the processed table break data-quality rules."""
+
+
 class BrokenModel(Exception):
     """A mart holds a key twice, so the dashboard could not relate the detail table to it many-to-one."""
 
@@ -56,25 +59,26 @@ def run_exploration(warehouse: Warehouse) -> DataFrame:
     return warehouse.spark.read.schema(POINTS).parquet(*map(warehouse.table_path, figures))
 
 
-def run_quality_check(warehouse: Warehouse) -> DataFrame:
-    """Check the processed table and store the report. Broken rules are logged; they remove no rows."""
+def run_quality_check(warehouse: Warehouse, strict: bool = False) -> DataFrame:
+    """Check the processed table and store the report. Broken rules remove no rows, and only fail a strict check."""
     report = warehouse.replace("quality_report", quality_report(read_processed(warehouse)))
-    for broken in report.where("NOT passed").collect():
-        logger.warning("%d of %d rows break the rule %s", broken.violations, broken.rows_checked, broken.rule)
+    broken = report.where("NOT passed").collect()
+    for each in broken:
+        logger.warning("%d of %d rows break the rule %s", each.violations, each.rows_checked, each.rule)
+    if broken and strict:
+        raise BrokenRules(f"Broken rules: {', '.join(sorted(each.rule for each in broken))}.")
     return report
 
 
 def run_model_check(warehouse: Warehouse) -> DataFrame:
     """Import the CSV exports as the dashboard does, with the tables' own types, and check its six relationships."""
-    spark = warehouse.spark
-
-    def imported(name: str) -> DataFrame:
-        return import_csv(spark, warehouse.export_path(name), warehouse.read(name).schema)
-
-    tables = dict(zip(DASHBOARD_TABLES, for_each(spark, imported, DASHBOARD_TABLES)))
+    tables = dict(zip(DASHBOARD_TABLES, for_each(warehouse.spark, warehouse.read_export, DASHBOARD_TABLES)))
     detail = materialize(tables["stg_repos"].select("stars", *(key for each in RELATIONSHIPS for key in each.keys)))
     report = warehouse.replace("model_relationships", check_relationships(detail, tables))
-    broken = [row.mart for row in report.where("repeated_keys > 0").collect()]
+    checks = report.collect()
+    for each in checks:
+        logger.info("%s: %d of %d detail rows matched", each.mart, each.matched_rows, each.detail_rows)
+    broken = [each.mart for each in checks if each.repeated_keys]
     if broken:
         raise BrokenModel(f"Keys repeat in {', '.join(sorted(broken))}.")
     return report.drop("repeated_keys")

@@ -45,7 +45,8 @@ def checked(listings: DataFrame) -> DataFrame:
     A listing ``is_complete`` if it has all critical values, and ``is_valid`` if besides neither its stars
     nor its forks are negative.
     """
-    return listings.withColumns(_checked_columns()).selectExpr("*", "is_complete AND stars >= 0 AND forks >= 0 AS is_valid")
+    parsed = listings.withColumns(_checked_columns())
+    return parsed.selectExpr("*", "is_complete AND stars >= 0 AND forks >= 0 AS is_valid")
 
 
 def tidy(listings: DataFrame) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from repomart.operators.joins import null_safe_key
 from repomart.operators.order_statistics import medians_in_two_passes
 from repomart.operators.ranking import top_per_group
-from repomart.plans.marts import QUARTER, SEGMENT, quarter_label
-from repomart.plans.measures import REPO_COUNT, SHORT_PERCENTAGE_NAMES, measure, presum, summarize
+from repomart.plans.marts import QUARTER, SEGMENT, most_common, quarter_label
+from repomart.plans.measures import REPO_COUNT, SHORT_PERCENTAGE_NAMES, measure, presum, share_of_total, summarize
 from repomart.sources.storage import materialize
 
 CUBE_COLUMNS = ("domain", "primary_language", "star_tier", "owner_type")
@@ -31,6 +31,18 @@ def cumulative_repos(repos: DataFrame) -> DataFrame:
     )
 
 
+def license_distribution(repos: DataFrame, n: int = 20) -> DataFrame:
+    """The slices of the license donut: the most used licenses and, under a null name, all others together.
+
+    Unlike in the license mart, the shares are of the whole catalogue.
+    """
+    sizes = materialize(summarize(repos, ["license"], ["nb_repos"]))
+    named = most_common(sizes, "license", n)
+    others = sizes.join(named, "license", "left_anti").selectExpr(f"{n + 1} AS rank", "sum(nb_repos) AS nb_repos")
+    slices = named.unionByName(others.where("nb_repos > 0"), allowMissingColumns=True)
+    return slices.select("rank", "license", "nb_repos", share_of_total("nb_repos").alias("share_pct"))
+
+
 def stars_drilldown(repos: DataFrame) -> DataFrame:
     """Stars as a tree: the total at depth 0, then domains, their languages and, at depth 3, repositories.
 

@@ -6,12 +6,14 @@ or an empty list is no filter. Values compare exactly, and null never passes a f
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from repomart.operators.joins import join_small
 from repomart.operators.order_statistics import value_positions
 from repomart.plans.measures import MEASURES, SHORT_PERCENTAGE_NAMES, median_stars, presum, summarize
+from repomart.sources import schemas
 from repomart.sources.storage import materialize
 
 DEFAULT_TOP_N = 10
@@ -42,6 +44,11 @@ CARDS = (
 _IGNORED_FILTERS = {"pct_active_repos": "is_active", "pct_stale_repos": "is_stale", "pct_org_repos": "owner_type"}
 
 
+def unfiltered_view(spark: SparkSession) -> DataFrame:
+    """A table with one view, which sets no filter."""
+    return spark.range(1).toDF("view_id").to(StructType.fromDDL(schemas.VIEWS))
+
+
 def slice_repos(repos: DataFrame, views: DataFrame) -> DataFrame:
     """One row per view and repository that passes all its filters."""
     return _selected(repos, views, salt_by=["full_name"]).select(

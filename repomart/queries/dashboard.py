@@ -19,8 +19,8 @@ def bi_slice_repos(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bi_measures_by_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eleven card measures under the filters of each saved view."""
-    columns = [*views.SLICERS, "stars", "fork_ratio", "is_recently_updated", "is_org", "has_license", "popularity_score"]
-    return views.measures_by_view(stored(spark, data_dir, columns), VIEWS.read(spark, data_dir))
+    columns = ["stars", "fork_ratio", "is_recently_updated", "is_org", "has_license", "popularity_score"]
+    return views.measures_by_view(stored(spark, data_dir, [*views.SLICERS, *columns]), VIEWS.read(spark, data_dir))
 
 
 def bi_domain_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +49,11 @@ def bi_cumulative_repos(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.cumulative_repos(enriched(spark, data_dir))
 
 
+def bi_license_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 most used licenses and all others together, as shares of the whole catalogue."""
+    return dashboard.license_distribution(cleaned(spark, data_dir))
+
+
 def bi_star_model_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each repository with the figures of its domain, language, owner type, license, tier and quarter."""
     columns = [

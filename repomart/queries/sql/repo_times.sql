@@ -2,8 +2,9 @@ WITH parsed AS (
     SELECT
         full_name,
         list_transform([created_at, updated_at, pushed_at], lambda text: try_cast(CASE
-            WHEN NOT regexp_full_match(text, '\d{4}-\d\d-\d\d([T ]([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)?)?')
-                THEN NULL
+            WHEN NOT regexp_full_match(
+                text, '\d{4}-\d\d-\d\d([T ]([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)?)?'
+            ) THEN NULL
             WHEN length(text) = 10 THEN text || ' 00:00:00Z'
             WHEN regexp_matches(text, '(Z|[+-]\d\d:\d\d)$') THEN text
             ELSE text || 'Z'

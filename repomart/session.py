@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A whole run has more stages than the default cache of generated classes holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM does not compile a longer method, and would interpret it row by row.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 

@@ -2,16 +2,18 @@
 
 Spark's CSV source can neither number records nor refuse single files, so the text is first cut into
 records, which ``from_csv`` then parses. Everything here works on streams too.
+
+Quoted fields may hold commas, line breaks and doubled quotes; a quote inside an unquoted field and a backslash
+are ordinary characters. LF or CRLF ends a record. Empty lines and a leading byte-order mark are ignored.
 """
 
 import re
 from dataclasses import dataclass
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from repomart.sources.schemas import COLUMN_OF_HEADER, SOURCE_COLUMNS
+from repomart.sources.schemas import COLUMN_OF_HEADER, SOURCE_COLUMNS, SOURCE_FIELDS
 
 # The words that stand for a missing value, as in pandas' CSV reader.
 NULL_WORDS = (
@@ -21,16 +23,15 @@ NULL_WORDS = (
 
 NB_FIELDS = len(SOURCE_COLUMNS)
 
-# The records of a file larger than this are spread over all tasks before they are parsed.
-LARGE_FILE_BYTES = 4 * 2**20
-
-# All repetitions are possessive, so matching takes linear time and no stack, however long a field is.
-_QUOTED = r'(?:"[^"]*+")'
-_FIELD = rf"{_QUOTED}*+(?:[^,\r\n]++|\r(?!\n))*+"
-_RECORD = rf"(?!\r?\n|\z|\A\uFEFF){_FIELD}(?:,{_FIELD})*+"
-_QUOTED_FIELD = rf"(?<![^,]){_QUOTED}++"
-_LEAD_IN = r"\A\uFEFF?+(?:\r?\n)*+"
+# No group below is ever matched a second way, so matching takes linear time and no stack, however long a field is.
+QUOTED = r'(?:"[^"]*")'
+FIELD = rf'{QUOTED}*+(?!")(?>[^,]*)'
 HEADER = ",".join(f'(?:{name}|"{name}")' for name in map(re.escape, COLUMN_OF_HEADER))
+_RECORD = rf'(?!\A\ufeff)(?:[^"\r\n]+|(?<![^,\n]){QUOTED}++|"|\r(?!\n))++'
+_LEAD_IN = r"\A\ufeff?+(?:\r?\n)*+"
+
+# With fewer input splits per core than this, a single large file or row group would hold up the whole job.
+_SPLITS_PER_CORE = 4
 
 
 @dataclass(frozen=True)
@@ -47,24 +48,36 @@ class Delivery:
 
     @classmethod
     def of_texts(cls, files: DataFrame) -> "Delivery":
-        """From one row per file: ``file_id``, ``file_name``, ``landed_at`` and the whole ``csv_text``."""
+        """From one row per file: ``file_id``, ``file_name``, ``landed_at`` and the whole ``csv_text``.
+
+        A delivery that keeps all cores busy as it lies is parsed without a shuffle. The records of a smaller one,
+        as the batches of a stream usually are, are first spread evenly.
+        """
+        records = (
+            files.where(_status() == "ok")
+            .select("file_id", "file_name", "landed_at", F.posexplode(_records()).alias("record_no", "record"))
+            .where("record_no > 0")
+            .withColumn("record_no", F.expr("bigint(record_no)"))
+        )
+        cores = files.sparkSession.sparkContext.defaultParallelism
+        if files.isStreaming or files.rdd.getNumPartitions() < _SPLITS_PER_CORE * cores:
+            records = records.repartition("file_id", "record_no")
         refused = files.select("file_id", "file_name", _status().alias("reason"), F.col("csv_text").alias("text"))
-        return cls(_split_records(files), refused.where("reason <> 'ok'"))
+        return cls(records, refused.where("reason <> 'ok'"))
 
     def raw_rows(self, extracted_at: Column) -> DataFrame:
         """The rows of the raw table. Values stay text, short records are filled with nulls, long ones left out."""
-        schema = ", ".join(f"{name} string" for name in SOURCE_COLUMNS)
         null_words = ", ".join(f"'{word}'" for word in NULL_WORDS)
         values = (f"IF(fields.{name} IN ({null_words}), NULL, fields.{name}) AS {name}" for name in SOURCE_COLUMNS)
         return (
-            self.records.where(~_is_too_long())
-            .withColumns({"fields": F.from_csv("record", schema, {"escape": '"'}), "extracted_at": extracted_at})
+            self.records.where(~_is_long(F.col("record")))
+            .withColumns({"fields": F.from_csv("record", SOURCE_FIELDS, {"escape": '"'}), "extracted_at": extracted_at})
             .selectExpr("file_id", "record_no", *values, "file_name AS source_file", "extracted_at")
         )
 
     def refusals(self) -> DataFrame:
         """All that is not loaded, with the reason and the text. A refused file has no ``record_no``."""
-        too_long = self.records.where(_is_too_long()).selectExpr(
+        too_long = self.records.where(_is_long(F.col("record"))).selectExpr(
             "file_id", "file_name", "record_no", "'too_many_fields' AS reason", "record AS text"
         )
         return too_long.unionByName(self.refused_files, allowMissingColumns=True)
@@ -72,35 +85,20 @@ class Delivery:
 
 def file_checks(files: DataFrame) -> DataFrame:
     """One row per file with its ``status`` and, if that is ``ok``, its numbers of sound, short and long records."""
-    statuses = files.select("file_id", "file_name", _status().alias("status"))
-    records = _split_records(files).select(
-        "file_id", "file_name", F.lit("ok").alias("status"), _nb_fields().alias("nb_fields")
-    )
-    return (
-        statuses.unionByName(records, allowMissingColumns=True)
-        .groupBy("file_id", "file_name", "status")
-        .agg(
-            F.expr("count(nb_fields) AS records"),
-            F.expr(f"count_if(nb_fields < {NB_FIELDS}) AS short_records"),
-            F.expr(f"count_if(nb_fields > {NB_FIELDS}) AS long_records"),
-            F.expr(f"count_if(nb_fields <= {NB_FIELDS}) AS loaded_records"),
-        )
-    )
-
-
-def _split_records(files: DataFrame) -> DataFrame:
-    accepted = files.where(_status() == "ok")
-    small, large = (
-        accepted.where(f"octet_length(csv_text) {comparison} {LARGE_FILE_BYTES}")
-        .select("file_id", "file_name", "landed_at", F.posexplode(_records()).alias("record_no", "record"))
-        .where("record_no > 0")
-        .withColumn("record_no", F.expr("bigint(record_no)"))
-        for comparison in ("<=", ">")
+    # The header of an accepted file is neither short nor long, so only the count of all records must leave it out.
+    cut = files.withColumn("status", _status()).withColumn(
+        "with_header", F.when(F.col("status") == "ok", _records()).otherwise(F.array())
     )
-    return small.unionByName(large.repartition("file_id", "record_no"))
+    return cut.select(
+        "file_id",
+        "file_name",
+        "status",
+        F.expr("greatest(size(with_header) - 1L, 0) AS records"),
+        F.size(F.filter("with_header", _is_short)).cast("bigint").alias("short_records"),
+        F.size(F.filter("with_header", _is_long)).cast("bigint").alias("long_records"),
+    ).selectExpr("*", "records - long_records AS loaded_records")
 
 
-@cache
 def _status() -> Column:
     text = F.col("csv_text")
     return (
@@ -110,21 +108,13 @@ def _status() -> Column:
     )
 
 
-@cache
 def _records() -> Column:
     return F.regexp_extract_all("csv_text", F.lit(_RECORD), 0)
 
 
-@cache
-def _nb_fields() -> Column:
-    return _nb_commas(F.regexp_replace("record", _QUOTED_FIELD, "")) + 1
-
-
-@cache
-def _is_too_long() -> Column:
-    """Only a record with enough commas needs the pattern that tells separators from quoted commas."""
-    return (_nb_commas(F.col("record")) >= NB_FIELDS) & (_nb_fields() > NB_FIELDS)
+def _is_short(record: Column) -> Column:
+    return ~record.rlike(rf"\A(?:{FIELD},){{{NB_FIELDS - 1}}}")
 
 
-def _nb_commas(text: Column) -> Column:
-    return F.size(F.split(text, ",")) - 1
+def _is_long(record: Column) -> Column:
+    return record.rlike(rf"\A(?:{FIELD},){{{NB_FIELDS}}}")

@@ -24,14 +24,15 @@ COLUMN_OF_HEADER = {
     "License": "license",
     "Topics": "topics",
 }
-SOURCE_COLUMNS = tuple(COLUMN_OF_HEADER.values())
+HEADER_OF_COLUMN = {column: header for header, column in COLUMN_OF_HEADER.items()}
+SOURCE_COLUMNS = tuple(HEADER_OF_COLUMN)
 
-_SOURCE_FIELDS = ", ".join(f"{name} string" for name in SOURCE_COLUMNS)
+SOURCE_FIELDS = ", ".join(f"{name} string" for name in SOURCE_COLUMNS)
 
-LISTINGS = f"row_id bigint, {_SOURCE_FIELDS}, source_file string, extracted_at timestamp_ltz"
+LISTINGS = f"row_id bigint, {SOURCE_FIELDS}, source_file string, extracted_at timestamp_ltz"
 
 EXTRACTED_RECORDS = (
-    f"file_id bigint, record_no bigint, {_SOURCE_FIELDS}, source_file string, extracted_at timestamp_ltz"
+    f"file_id bigint, record_no bigint, {SOURCE_FIELDS}, source_file string, extracted_at timestamp_ltz"
 )
 
 DELIVERIES = "file_id bigint, file_name string, landed_at timestamp_ltz, csv_text string"

@@ -1,6 +1,6 @@
-"""The input tables of a data folder, as batch and as streaming DataFrames.
+"""The input tables, as batch and as streaming DataFrames.
 
-Each table is a Parquet file, or a folder of such files, named ``<table>.parquet``.
+In a data folder, each table is a Parquet file, or a folder of such files, named ``<table>.parquet``.
 """
 
 from dataclasses import dataclass
@@ -15,6 +15,8 @@ BYTES_PER_BATCH = 256 * 2**30
 
 @dataclass(frozen=True)
 class InputTable:
+    """A kind of input, with its name in a data folder and its schema."""
+
     name: str
     schema: str
 
@@ -23,14 +25,23 @@ class InputTable:
         return f"{data_dir}/{self.name}.parquet"
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """All rows of the table."""
-        return spark.read.schema(self.schema).parquet(self.path_in(data_dir))
+        """All rows of the table in a data folder."""
+        return self.read_path(spark, self.path_in(data_dir))
 
-    def stream(self, spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
-        """The table's files as they arrive, in batches limited by size or by a number of files."""
-        limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
+    def read_path(self, spark: SparkSession, path: str) -> DataFrame:
+        """All rows of such a table at any path."""
+        return spark.read.schema(self.schema).parquet(path)
+
+    def stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """The table in a data folder as a stream."""
         # The file source wants a folder or a pattern; as a pattern, the name can also match a single file.
-        return spark.readStream.schema(self.schema).options(**limit).parquet(f"{data_dir}/{{{self.name}}}.parquet")
+        return self.stream_path(spark, f"{data_dir}/{{{self.name}}}.parquet")
+
+    def stream_path(self, spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+        """The files of a folder as they arrive, in batches limited by size or by a number of files."""
+        limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
+        # By default, Spark would ignore a file that was written over a week before the newest one.
+        return spark.readStream.schema(self.schema).options(**limit, maxFileAge="36500d").parquet(path)
 
 
 LISTINGS = InputTable("repo_listings", schemas.LISTINGS)

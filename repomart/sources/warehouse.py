@@ -5,10 +5,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from repomart.sources import storage
-from repomart.sources.csv_exchange import export_csv
+from repomart.sources.csv_exchange import export_csv, import_csv
+from repomart.sources.schemas import HEADER_OF_COLUMN
 
 # An export of up to this many rows is a single file; a larger one is a series of files in order.
 SINGLE_FILE_ROWS = 1_000_000
@@ -20,10 +21,14 @@ class MissingTable(Exception):
 
 @dataclass(frozen=True)
 class Warehouse:
-    """A folder on any Hadoop file system, with Parquet under ``tables`` and CSV under ``exports``."""
+    """A folder on any Hadoop file system, with Parquet under ``tables`` and CSV under ``exports``.
+
+    With ``source_headers``, exports name their columns as the delivered files do: ``Stars Count`` for ``stars``.
+    """
 
     spark: SparkSession
     root: str
+    source_headers: bool = False
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -69,4 +74,13 @@ class Warehouse:
             columns = [F.desc(key[1:]) if key.startswith("-") else F.asc(key) for key in order]
             is_small = (table.count() if nb_rows is None else nb_rows) <= SINGLE_FILE_ROWS
             table = table.coalesce(1).sortWithinPartitions(*columns) if is_small else table.orderBy(*columns)
-        export_csv(table, self.export_path(name))
+        export_csv(table.toDF(*map(self._header, table.columns)), self.export_path(name))
+
+    def read_export(self, name: str) -> DataFrame:
+        """A table as its CSV files hold it, with the names and types of the stored table."""
+        schema = self.read(name).schema
+        exported = StructType([StructField(self._header(field.name), field.dataType) for field in schema])
+        return import_csv(self.spark, self.export_path(name), exported).toDF(*schema.names)
+
+    def _header(self, column: str) -> str:
+        return HEADER_OF_COLUMN.get(column, column) if self.source_headers else column
