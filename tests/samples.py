@@ -51,9 +51,9 @@ _TIMES = [
     "2026-03-14T12:00:00Z", "2026-03-15T00:00:01Z", "2021-02-30", "14/03/2021", "2021", None,
 ]
 _AWKWARD = {
-    "domain": ["Robotics"] * 4 + [" Robotics\t", "robotics", "Maps", "e-Learning", "Écologie", "*", " ", None],
+    "domain": ["Robotics"] * 4 + ["\u00a0Robotics\t", "robotics", "Maps", "e-Learning", "Écologie", "*", " ", None],
     "description": ['say "hi", twice', "two\nlines", "crlf\r\n\r\nend", "back\\slash\\", " padded ", "#1", "地図", None],
-    "primary_language": ["Quill", "Quill", "quill", "T++", "a.b", "x`y'z", "domain", "Élan　", "Zed", " ", None],
+    "primary_language": ["Quill", "Quill", "quill", "T++", "a.b", "x`y'z", "domain", "Élan\u3000", "Zed", " ", None],
     "stars": _COUNTS + ["5000", "5001", "20000", "50001", "100000", "100001", "400000", "400000"],
     "forks": _COUNTS + ["30", "45", "900"],
     "open_issues": _COUNTS,
@@ -67,7 +67,7 @@ _AWKWARD = {
     "owner_login": ["big", "big", "big", "Big", "big ", None, *(f"owner-{no}" for no in range(12))],
     "owner_type": ["Organization", " Organization", "User", "user", "Bot", None],
     "license": ['The "Fair", Use', "No License", " ", None, *(f"Open {no}.0" for no in range(21))],
-    "topics": ["a, b,,a ,", "a,b", "b,c", "c,d", "A, e f\t", "x,y,z", "y,z", "ü,😀", ",", None],
+    "topics": ["a, b,,a ,", "a,b", "b,c", "c,d", "A,\u2003e f\t", "x,y,z", "y,z", "ü,😀", ",", None],
 }
 
 
@@ -93,7 +93,7 @@ def delivered_file(file_id: int, csv_text: str, landed_at: datetime = MORNING) -
 def csv_text(listings: Iterable[Mapping], line_end: str = "\n") -> str:
     """Listings as a delivered file, header first."""
     text = io.StringIO()
-    csv.writer(text, lineterminator=line_end).writerows([row[name] for name in schemas.SOURCE_COLUMNS] for row in listings)
+    csv.DictWriter(text, schemas.SOURCE_COLUMNS, extrasaction="ignore", lineterminator=line_end).writerows(listings)
     return HEADER + line_end + text.getvalue()
 
 
@@ -125,7 +125,7 @@ def awkward_snapshots(count: int = 400, seed: int = 2) -> list[dict]:
         row["pushed_at"] = draw.choice([None, row["fetched_at"], row["fetched_at"] - timedelta(days=91), AS_OF])
         row["stars"] = draw.choice([None, -1, 0, 1, 5_000, 5_001, 20_001, 100_000, 100_001])
         row["forks"] = draw.choice([None, -1, 0, 5, 60, 700])
-        row["topics"] = draw.choice([None, [], ["a", " a", None, ""], ["b", "B"], ["c ", "a"]])
+        row["topics"] = draw.choice([None, [], ["a", " a", None, ""], ["b", "B"], ["c\u00a0", "a"]])
         rows.append(row | {name: draw.choice(_AWKWARD[name]) for name in ("domain", "primary_language", "license")})
     rows += draw.sample(rows, count // 10)
     draw.shuffle(rows)
@@ -138,7 +138,7 @@ def awkward_files() -> list[dict]:
     uneven = 'Maps,short,owner/short,"None",NA,12\n\n' + "x," * 21 + "\n" + '"a,b",' * 24 + "end"
     return [
         delivered_file(1, csv_text(first), EVENING),
-        delivered_file(2, "﻿" + csv_text(second, "\r\n") + "\r\n"),
+        delivered_file(2, "\ufeff" + csv_text(second, "\r\n") + "\r\n"),
         delivered_file(4, "\n" + csv_text(third) + uneven),
         delivered_file(5, csv_text(first)),
         delivered_file(6, HEADER),
