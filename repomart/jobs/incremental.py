@@ -2,11 +2,13 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from repomart.operators.ranking import first_per_group
+from repomart.plans.cleaning import first_listings
 from repomart.plans.features import with_instants, with_topics
-from repomart.plans.feed import clean_snapshots, domain_movements
+from repomart.plans.feed import clean_snapshots, domain_movements, latest_per_repo, newest_first
 from repomart.plans.measures import share_of_total, summarize
 from repomart.sources import schemas
 from repomart.sources.merge_table import MergeTable
@@ -19,66 +21,70 @@ logger = logging.getLogger(__name__)
 
 
 class _TableByName:
-    """One row per ``full_name``: of all rows merged so far, the one with the greatest ``precedence``.
+    """One row per ``full_name``: of all rows merged so far, the first in a given order.
 
-    Each row remembers the merge that brought it, and the merge that first brought its name.
+    Each row remembers the merge that brought it, and whether its name was known before that.
     """
 
-    name: str
-    schema: str
-    precedence: str
     # The ``action`` of a row that the last merge left alone, and of one that it exchanged.
     untouched: str
     changed: str
 
-    def __init__(self, warehouse: Warehouse):
-        self.table = MergeTable(warehouse, self.name, f"{self.schema}, merged_in int, known_since int", self._winners)
+    def __init__(self, warehouse: Warehouse, name: str, schema: str, order: list[Column]):
+        self.table = MergeTable(
+            warehouse,
+            name,
+            f"{schema}, merged_in int, was_known boolean",
+            ["full_name"],
+            lambda rows: first_per_group(rows, ["full_name"], order),
+        )
 
     def read(self) -> DataFrame:
         """The stored rows, each with the ``action`` that the last merge took on it."""
         version = self.table.version()
         action = (
             F.when(F.col("merged_in") < version, self.untouched)
-            .when(F.col("known_since") < version, self.changed)
+            .when(F.col("was_known"), self.changed)
             .otherwise("inserted")
         )
-        return self.table.read(version).withColumn("action", action).drop("merged_in", "known_since")
+        return self.table.read(version).withColumn("action", action).drop("merged_in", "was_known")
 
-    def _merge(self, rows: DataFrame) -> None:
-        version = self.table.version() + 1
-        self.table.merge(rows.selectExpr("*", f"{version} AS merged_in", f"{version} AS known_since"), version)
-        logger.info("%s: now at version %d", self.name, version)
-
-    def _winners(self, rows: DataFrame) -> DataFrame:
-        values = ", ".join(name for name in rows.columns if name not in ("full_name", "known_since"))
-        winner = F.expr(f"max_by(struct({values}), {self.precedence}) AS winner")
-        winners = rows.groupBy(F.hash("full_name"), "full_name").agg(winner, F.expr("min(known_since) AS known_since"))
-        return winners.selectExpr("full_name", "winner.*", "known_since").selectExpr(*self.table.columns)
+    def _merge(self, one_per_name: DataFrame) -> None:
+        stored_version = self.table.version()
+        rows = one_per_name.withColumn("merged_in", F.lit(stored_version + 1))
+        if stored_version:
+            rows = materialize(rows)
+            known = self.table.lookup(rows, stored_version).selectExpr("full_name", "true AS was_known")
+            rows = rows.join(known, "full_name", "left").fillna({"was_known": False})
+        else:
+            rows = rows.withColumn("was_known", F.lit(False))
+        self.table.merge(rows, stored_version + 1, is_combined=True)
+        logger.info("%s: now at version %d", self.table.name, stored_version + 1)
 
 
 class FirstListings(_TableByName):
     """The first listing of each name, in source order, over all extracts merged so far."""
 
-    name = "first_listings"
-    schema = schemas.LISTINGS
-    precedence = "struct(~row_id, ~merged_in)"
     untouched = "kept"
     changed = "replaced"
 
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse, "first_listings", schemas.LISTINGS, [F.asc("row_id"), F.asc("merged_in")])
+
     def merge(self, listings: DataFrame) -> None:
         """Insert new names, and replace a stored listing only by one with a lower ``row_id``. Safe to repeat."""
-        self._merge(listings.where("full_name IS NOT NULL"))
+        self._merge(first_listings(listings.where("full_name IS NOT NULL")))
 
 
 class CurrentRepos(_TableByName):
     """The cleaned repositories as the live feed last saw them."""
 
-    name = "current_repos"
-    schema = schemas.SNAPSHOTS
-    precedence = "struct(fetched_at, snapshot_id, merged_in)"
     untouched = "unchanged"
     changed = "updated"
 
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse, "current_repos", schemas.SNAPSHOTS, [*newest_first(), F.desc("merged_in")])
+
     def add_cleaned(self, repos: DataFrame) -> None:
         """Store cleaned listings. Having no time of fetching, they count as older than any snapshot."""
         typed = with_topics(with_instants(repos)).withColumn("topics", F.col("topics_list"))
@@ -87,7 +93,7 @@ class CurrentRepos(_TableByName):
 
     def upsert(self, snapshots: DataFrame) -> None:
         """Replace or insert each repository by its latest valid snapshot. Nothing is deleted. Safe to repeat."""
-        self._merge(clean_snapshots(snapshots).drop("is_active"))
+        self._merge(latest_per_repo(clean_snapshots(snapshots)).drop("is_active"))
 
 
 def refresh_totals(repos: CurrentRepos) -> DataFrame:
@@ -97,8 +103,8 @@ def refresh_totals(repos: CurrentRepos) -> DataFrame:
     """
     table = repos.table
     version = table.version()
-    touched = table.parts(version).where(f"merged_in = {version}")
-    movements = domain_movements(*table.before_and_after(touched, "full_name", version))
+    touched = table.uncombined(version).where(f"merged_in = {version}")
+    movements = domain_movements(*table.before_and_after(touched, version))
     totals = (
         _totals_at(table, version - 1)
         .toDF("domain", "repos_before", "stars_before")

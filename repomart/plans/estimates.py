@@ -20,25 +20,21 @@ def distinct_counts(listings: DataFrame) -> DataFrame:
 
     The overall row merges the domains' sketches, so each listing is sketched only once.
     """
-    entries = listings.select(
-        strip("domain").alias("domain"),
-        "full_name",
-        "owner_login",
-        F.posexplode_outer(split_entries(F.col("topics"))).alias("place", "topic"),
-    )
-    once_per_listing = "coalesce(place, 0) = 0"
-    counted = {
-        "distinct_repos": ("full_name", once_per_listing),
-        "distinct_owners": ("owner_login", once_per_listing),
-        "distinct_topics": ("topic", "true"),
-    }
-    sketches = entries.groupBy("domain").agg(
-        F.expr(f"count_if({once_per_listing}) AS nb_listings"),
-        *(
-            F.expr(f"hll_sketch_agg(IF({wanted}, {column}, NULL), {_HLL_BITS}) AS {name}")
-            for name, (column, wanted) in counted.items()
-        ),
+    labelled = listings.withColumn("domain", strip("domain"))
+    topics = labelled.select("domain", F.explode(split_entries(F.col("topics"))).alias("topic"))
+    sketches = (
+        labelled.groupBy("domain")
+        .agg(
+            F.count("*").alias("nb_listings"),
+            F.hll_sketch_agg("full_name", _HLL_BITS).alias("distinct_repos"),
+            F.hll_sketch_agg("owner_login", _HLL_BITS).alias("distinct_owners"),
+        )
+        .unionByName(
+            topics.groupBy("domain").agg(F.hll_sketch_agg("topic", _HLL_BITS).alias("distinct_topics")),
+            allowMissingColumns=True,
+        )
     )
+    counted = ("distinct_repos", "distinct_owners", "distinct_topics")
     merged = sketches.rollup("domain").agg(
         F.expr("grouping(domain) = 1 AS is_overall"),
         F.expr("sum(nb_listings) AS nb_listings"),

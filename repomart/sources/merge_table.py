@@ -1,39 +1,61 @@
-"""A Parquet table that takes small changes without being rewritten each time.
+"""A Parquet table that takes small changes without being rewritten or shuffled each time.
 
-Plain Parquet has no ``MERGE``. Instead, the table has a rule that combines rows, such as "the newest per
-name" or "the sum per key", and its content is that rule applied to everything merged so far.
+Plain Parquet has no ``MERGE``. Instead, the table has a rule that combines the rows of a key, such as "the newest"
+or "the sum", and its content is that rule applied to everything merged so far.
 
-Merges are numbered from 1 and laid out like a binary counter: folder ``level-k`` holds ``2 ** k`` merges,
-combined, and version ``n`` consists of the levels whose bit is set in ``n``. A merge writes one level that
-the version before it does not use, then marks it. So a failed merge leaves the table as it was, a repeated
-one has no further effect, and over ``n`` merges a row is rewritten only ``log2(n)`` times.
+A merge writes its rows to a folder that the table is not using, and then marks that folder with the new version.
+So a failed merge leaves the table as it was, and a repeated one has no further effect. An older folder is folded
+into the new one only when those after it have reached half its size, which keeps both folders and rewrites few.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from repomart.operators.joins import fits_broadcast
 from repomart.sources import storage
 from repomart.sources.literals import literal_table
-from repomart.sources.warehouse import Warehouse
+from repomart.sources.warehouse import MissingTable, Warehouse
 
 Combine = Callable[[DataFrame], DataFrame]
 
-_MARKER = "_version-"
+_MARKER = "/_versions-"
+
+
+class _Part(NamedTuple):
+    """A folder with the combined rows of the merges from ``first`` to ``last``."""
+
+    folder: str
+    first: int
+    last: int
 
 
 @dataclass(frozen=True)
 class MergeTable:
-    """``combine`` must give the same result whether it sees all rows at once or already combined parts."""
+    """``combine`` must give the same result whether it sees all rows of a key at once or already combined parts."""
 
     warehouse: Warehouse
     name: str
     schema: str
+    keys: Sequence[str]
     combine: Combine
 
+    @classmethod
+    def of_sums(cls, warehouse: Warehouse, name: str, keys: str, amounts: Sequence[str]) -> "MergeTable":
+        """Totals per key, where ``keys`` is a schema. Negative rows withdraw, and rows of zeros vanish."""
+        key_names = StructType.fromDDL(keys).names
+
+        def add_up(rows: DataFrame) -> DataFrame:
+            sums = rows.groupBy(*key_names).agg(*(F.expr(f"sum({amount}) AS {amount}") for amount in amounts))
+            return sums.where(" OR ".join(f"{amount} <> 0" for amount in amounts))
+
+        return cls(warehouse, name, ", ".join([keys, *(f"{amount} bigint" for amount in amounts)]), key_names, add_up)
+
     @property
     def columns(self) -> list[str]:
         """The names of the columns."""
@@ -41,53 +63,74 @@ class MergeTable:
 
     def version(self) -> int:
         """The number of finished merges."""
-        markers = storage.names_matching(self.warehouse.spark, f"{self._folder('*')}/{_MARKER}*")
-        return max((int(marker.removeprefix(_MARKER)) for marker in markers), default=0)
+        return max(self._marked_parts(), default=0)
 
     def read(self, version: int | None = None) -> DataFrame:
-        """The table at its latest version or the one before; older versions may be gone."""
-        version = self.version() if version is None else version
-        return self.combine(self.parts(version)) if version.bit_count() > 1 else self.parts(version)
-
-    def parts(self, version: int) -> DataFrame:
+        """The table at its latest version or the one before; older versions may be gone.
+
+        If the changes since the oldest folder are few, its other rows are passed on without a shuffle.
+        """
+        parts = self._parts_of(self.version() if version is None else version)
+        if len(parts) <= 1:
+            return self._rows(parts)
+        bulk, changes = self._rows(parts[:1]), self._rows(parts[1:])
+        changed = changes.select(F.xxhash64(*self.keys).alias("changed"))
+        if not fits_broadcast(changed):
+            return self.combine(self._rows(parts))
+        is_changed = F.xxhash64(*self.keys) == F.col("changed")
+        touched, untouched = (bulk.join(F.broadcast(changed), is_changed, how) for how in ("left_semi", "left_anti"))
+        return untouched.unionByName(self.combine(touched.unionByName(changes)))
+
+    def uncombined(self, version: int) -> DataFrame:
         """The stored rows before they are combined, for readers that narrow them down by key first."""
-        spark = self.warehouse.spark
-        folders = [self._folder(level) for level in range(version.bit_length()) if version >> level & 1]
-        return spark.read.schema(self.schema).parquet(*folders) if folders else literal_table(spark, [], self.schema)
-
-    def lookup(self, keys: DataFrame, version: int) -> DataFrame:
-        """The rows with the given keys. If the planner finds the keys few, the table is scanned but not shuffled."""
-        return self.combine(self.parts(version).join(keys, keys.columns, "left_semi"))
-
-    def before_and_after(self, rows: DataFrame, key: str, version: int) -> tuple[DataFrame, DataFrame]:
-        """What the table holds for the keys of ``rows`` before and after they are merged as ``version``."""
-        before = self.lookup(rows.select(key), version - 1)
-        return before, self.combine(before.unionByName(rows))
-
-    def merge(self, rows: DataFrame, version: int | None = None) -> int:
-        """Merge rows as the next version and return its number. Naming the latest version does it over."""
-        latest = self.version()
-        version = latest + 1 if version is None else version
+        return self._rows(self._parts_of(version))
+
+    def lookup(self, rows: DataFrame, version: int) -> DataFrame:
+        """What the table holds for the keys of some stored or cached rows. For a few keys, it is only scanned."""
+        wanted = rows.select(*self.keys)
+        wanted = F.broadcast(wanted) if version and fits_broadcast(wanted) else wanted
+        return self.combine(self.uncombined(version).join(wanted, list(self.keys), "left_semi"))
+
+    def before_and_after(self, rows: DataFrame, version: int) -> tuple[DataFrame, DataFrame]:
+        """What the table holds for the keys of combined rows before and after they are merged as ``version``."""
+        before = self.lookup(rows, version - 1)
+        return before, self.combine(before.unionByName(rows)) if version > 1 else rows
+
+    def merge(self, rows: DataFrame, version: int, is_combined: bool = False) -> None:
+        """Merge rows as the next version, or do the latest one over. Rows that are combined already need no shuffle."""
+        spark, latest = self.warehouse.spark, self.version()
         if not max(latest, 1) <= version <= latest + 1:
             raise ValueError(f"Table {self.name} is at version {latest} and cannot take version {version}.")
-        merges_held = version & -version
-        if merges_held > 1:
-            rows = self.parts(merges_held - 1).unionByName(rows)
-        folder = self._folder(merges_held.bit_length() - 1)
-        self.combine(rows).write.mode("overwrite").parquet(folder)
-        storage.touch(self.warehouse.spark, f"{folder}/{_MARKER}{version}")
-        return version
-
-    def _folder(self, level: int | str) -> str:
-        return f"{self.warehouse.table_path(self.name)}/level-{level}"
-
-
-def summed_by(keys: Sequence[str]) -> Combine:
-    """The rule for totals: add up all other columns per key. Negative rows withdraw, and rows of zeros vanish."""
-
-    def combine(rows: DataFrame) -> DataFrame:
-        amounts = [name for name in rows.columns if name not in keys]
-        sums = rows.groupBy(*keys).agg(*(F.expr(f"sum({name}) AS {name}") for name in amounts))
-        return sums.where(" OR ".join(f"{name} <> 0" for name in amounts))
-
-    return combine
+        parts = self._parts_of(version - 1)
+        folded = self._due_for_folding(parts)
+        if folded or not is_combined:
+            rows = self.combine(self._rows(folded).unionByName(rows))
+        in_use = {part.folder.rpartition("/")[2] for part in parts}
+        name = next(name for name in map("part-{}".format, count()) if name not in in_use)
+        folder = f"{self.warehouse.table_path(self.name)}/{name}"
+        rows.write.mode("overwrite").parquet(folder)
+        storage.touch(spark, f"{folder}{_MARKER}{folded[0].first if folded else version}-{version}")
+
+    def _marked_parts(self) -> dict[int, _Part]:
+        parts = []
+        for path in storage.matching(self.warehouse.spark, f"{self.warehouse.table_path(self.name)}/*{_MARKER}*"):
+            folder, _, versions = path.rpartition(_MARKER)
+            parts.append(_Part(folder, *map(int, versions.split("-"))))
+        return {part.last: part for part in parts}
+
+    def _parts_of(self, version: int) -> list[_Part]:
+        """The parts of a version, oldest first."""
+        marked, parts = self._marked_parts(), []
+        while (last := parts[0].first - 1 if parts else version) > 0:
+            if last not in marked:
+                raise MissingTable(f"Table {self.name} has no version {version}.")
+            parts.insert(0, marked[last])
+        return parts
+
+    def _due_for_folding(self, parts: list[_Part]) -> list[_Part]:
+        sizes = [storage.size_of(self.warehouse.spark, part.folder) for part in parts]
+        return next((parts[no:] for no, size in enumerate(sizes) if 2 * sum(sizes[no + 1 :]) >= size), [])
+
+    def _rows(self, parts: list[_Part]) -> DataFrame:
+        spark, folders = self.warehouse.spark, [part.folder for part in parts]
+        return spark.read.schema(self.schema).parquet(*folders) if folders else literal_table(spark, [], self.schema)

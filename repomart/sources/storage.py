@@ -54,10 +54,16 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location).close()
 
 
-def names_matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The base names of the files and folders that match a glob pattern."""
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths of the files and folders that match a glob pattern."""
     file_system, location = _locate(spark, pattern)
-    return [status.getPath().getName() for status in file_system.globStatus(location) or []]
+    return [status.getPath().toString() for status in file_system.globStatus(location) or []]
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of all files under a path."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
 
 
 def _locate(spark: SparkSession, path: str):

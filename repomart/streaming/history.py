@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from repomart.functions.times import MICROS_PER_HOUR, micros_between, utc_date
 from repomart.operators.joins import join_small
 from repomart.plans.feed import clean_snapshots, latest_per_repo, tier_changes, tier_history
-from repomart.sources.merge_table import MergeTable, summed_by
+from repomart.sources.merge_table import MergeTable
 from repomart.sources.warehouse import Warehouse
 from repomart.streaming.live_table import LiveTable, cached
 
@@ -30,11 +30,16 @@ class DailyActivity(LiveTable):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        counted = "day date, domain string, counted_in string, member string"
-        counts = "day date, domain string, " + ", ".join(f"{name} bigint" for name in self.members)
+        group = "day date, domain string"
         # Only new members are ever merged in, so there is nothing to combine.
-        self.counted = MergeTable(warehouse, f"{self.name}_members", counted, lambda rows: rows)
-        self.counts = MergeTable(warehouse, self.name, counts, summed_by(["day", "domain"]))
+        self.counted = MergeTable(
+            warehouse,
+            f"{self.name}_members",
+            f"{group}, counted_in string, member string",
+            ["day", "domain", "counted_in", "member"],
+            lambda rows: rows,
+        )
+        self.counts = MergeTable.of_sums(warehouse, self.name, group, list(self.members))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         snapshots = clean_snapshots(stream).withColumns(
@@ -49,8 +54,8 @@ class DailyActivity(LiveTable):
 
     def apply(self, batch: DataFrame, version: int) -> None:
         with cached(batch.distinct()) as offered:
-            stored = self.counted.parts(version - 1).where(F.col("day") >= offered.selectExpr("min(day)").scalar())
-            known = stored.join(offered, offered.columns, "left_semi")
+            first_day = offered.selectExpr("min(day)").scalar()
+            known = self.counted.lookup(offered, version - 1).where(F.col("day") >= first_day)
             new = offered.join(known, offered.columns, "left_anti")
             raised = (f"bigint(counted_in = '{name}') AS {name}" for name in self.members)
             self.counts.merge(new.selectExpr("day", "domain", *raised), version)
@@ -72,14 +77,11 @@ class TierChanges(LiveTable):
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
         snapshot = "snapshot_id bigint, full_name string, fetched_at timestamp_ltz, stars bigint"
-        change = ["snapshot_id", "full_name", "fetched_at", "stars", "from_tier", "to_tier", "direction"]
-        self.history = MergeTable(warehouse, f"{self.name}_history", snapshot, lambda rows: rows.distinct())
-        self.changes = MergeTable(
-            warehouse,
-            self.name,
-            f"{snapshot}, from_tier string, to_tier string, direction string, sign bigint",
-            summed_by(change),
+        change = f"{snapshot}, from_tier string, to_tier string, direction string"
+        self.history = MergeTable(
+            warehouse, f"{self.name}_history", snapshot, ["snapshot_id"], lambda rows: rows.distinct()
         )
+        self.changes = MergeTable.of_sums(warehouse, self.name, change, ["sign"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return tier_history(clean_snapshots(stream))
@@ -97,7 +99,7 @@ class TierChanges(LiveTable):
 
     def _corrections(self, batch: DataFrame, reach: DataFrame, stored_version: int) -> DataFrame:
         history, changes = (
-            join_small(table.parts(stored_version), reach, ["full_name"], salt_by=["snapshot_id"])
+            join_small(table.uncombined(stored_version), reach, ["full_name"], salt_by=["snapshot_id"])
             for table in (self.history, self.changes)
         )
         last_before = latest_per_repo(history.where("fetched_at < since"))

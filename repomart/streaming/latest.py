@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from repomart.operators.ranking import top
 from repomart.plans.feed import clean_snapshots, latest_per_repo
 from repomart.plans.measures import share_of_total
-from repomart.sources.merge_table import MergeTable, summed_by
+from repomart.sources.merge_table import MergeTable
 from repomart.sources.warehouse import Warehouse
 from repomart.streaming.live_table import LiveTable, cached
 
@@ -25,7 +25,7 @@ class LatestSnapshots(LiveTable):
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
         schema = f"full_name string, snapshot_id bigint, fetched_at timestamp_ltz, {self.state}"
-        self.states = MergeTable(warehouse, f"{self.name}_states", schema, latest_per_repo)
+        self.states = MergeTable(warehouse, f"{self.name}_states", schema, ["full_name"], latest_per_repo)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return clean_snapshots(stream).select(self.states.columns)
@@ -44,12 +44,12 @@ class _SummaryOfLatest(LatestSnapshots):
     withdrawn.
     """
 
-    sum_keys: list[str]
-    sum_schema: str
+    sum_keys: str
+    amounts: tuple[str, ...]
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.sums = MergeTable(warehouse, f"{self.name}_sums", self.sum_schema, summed_by(self.sum_keys))
+        self.sums = MergeTable.of_sums(warehouse, f"{self.name}_sums", self.sum_keys, self.amounts)
 
     @abstractmethod
     def contribution(self, states: DataFrame, sign: int) -> DataFrame:
@@ -61,9 +61,9 @@ class _SummaryOfLatest(LatestSnapshots):
 
     def apply(self, batch: DataFrame, version: int) -> None:
         with cached(latest_per_repo(batch)) as newest:
-            before, after = self.states.before_and_after(newest, "full_name", version)
+            before, after = self.states.before_and_after(newest, version)
             self.sums.merge(self.contribution(after, 1).unionByName(self.contribution(before, -1)), version)
-            self.states.merge(newest, version)
+            self.states.merge(newest, version, is_combined=True)
         self.warehouse.replace(self.name, self.summary(self.sums.read(version)))
 
     def read(self) -> DataFrame:
@@ -76,12 +76,12 @@ class DomainKpis(_SummaryOfLatest):
 
     name = "live_domain_kpis"
     state = "domain string, stars bigint, forks bigint, is_active boolean"
-    sum_keys = ["domain", "stars"]
-    sum_schema = "domain string, stars bigint, repos bigint, active bigint, forks bigint"
+    sum_keys = "domain string, stars bigint"
+    amounts = ("repos", "active", "forks")
 
     def contribution(self, states: DataFrame, sign: int) -> DataFrame:
-        amounts = {"repos": "1", "active": "int(is_active)", "forks": "forks"}
-        return states.selectExpr(*self.sum_keys, *(f"{sign}L * {value} AS {name}" for name, value in amounts.items()))
+        amounts = (f"{sign}L AS repos", f"{sign}L * int(is_active) AS active", f"{sign}L * forks AS forks")
+        return states.selectExpr("domain", "stars", *amounts)
 
     def summary(self, sums: DataFrame) -> DataFrame:
         domains = sums.groupBy("domain").agg(
@@ -101,8 +101,8 @@ class TopicRanking(_SummaryOfLatest):
 
     name = "live_topics_frequency"
     state = "topics array<string>"
-    sum_keys = ["topic"]
-    sum_schema = "topic string, frequency bigint"
+    sum_keys = "topic string"
+    amounts = ("frequency",)
     length = 100
 
     def contribution(self, states: DataFrame, sign: int) -> DataFrame:

@@ -50,7 +50,7 @@ class CleanRepos(LiveTable):
             full_name string, row_id bigint, domain string, primary_language string, owner_type string, license string,
             stars bigint, forks bigint, open_issues bigint, has_wiki boolean, is_valid boolean
         """
-        self.firsts = MergeTable(warehouse, self.name, schema, first_listings)
+        self.firsts = MergeTable(warehouse, self.name, schema, ["full_name"], first_listings)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return tidy(checked(stream)).select(self.firsts.columns)

@@ -65,9 +65,8 @@ def await_all(queries: list[StreamingQuery], poll_seconds: int = 5) -> None:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows for the length of a batch. Counting them fills the cache and tells the planner their size."""
+    """Keep rows for the length of a batch. What a lost executor held is computed again from the batch's files."""
     try:
-        rows.persist().count()
-        yield rows
+        yield rows.persist()
     finally:
         rows.unpersist()

@@ -11,9 +11,9 @@ from repomart.jobs.incremental import TOTALS_TABLE, CurrentRepos, FirstListings,
 from repomart.plans.cleaning import clean
 from repomart.sources import schemas, storage
 from repomart.sources.literals import literal_table
-from repomart.sources.merge_table import MergeTable, summed_by
+from repomart.sources.merge_table import MergeTable
 from repomart.sources.tables import LISTINGS, SNAPSHOTS
-from tests.compare import rows_of
+from tests.compare import plan_of, rows_of
 from tests.samples import add_file, frame, listing, snapshot
 
 TOTALS = "key string, amount bigint"
@@ -21,10 +21,10 @@ TOTALS = "key string, amount bigint"
 
 @pytest.fixture
 def totals(warehouse) -> MergeTable:
-    return MergeTable(warehouse, "totals", TOTALS, summed_by(["key"]))
+    return MergeTable.of_sums(warehouse, "totals", "key string", ["amount"])
 
 
-def test_a_merge_table_holds_the_combination_of_all_merges(spark, totals):
+def test_a_merge_table_holds_the_combination_of_all_merges(spark, totals, any_table_size):
     draw, expected = random.Random(10), Counter()
     before = rows_of(totals.read())
     assert before == []
@@ -32,17 +32,30 @@ def test_a_merge_table_holds_the_combination_of_all_merges(spark, totals):
         rows = [(draw.choice("abcd"), draw.choice([-1, 1, 2])) for _ in range(4)]
         for key, amount in rows:
             expected[key] += amount
-        assert totals.merge(literal_table(spark, rows, TOTALS)) == version
+        totals.merge(literal_table(spark, rows, TOTALS), version)
+        assert totals.version() == version
         assert rows_of(totals.read(version - 1)) == before
         before = rows_of(totals.read())
         assert before == sorted((key, amount) for key, amount in expected.items() if amount)
 
 
+def test_small_changes_leave_the_bulk_of_a_table_where_it_is(spark, totals):
+    totals.merge(spark.range(50_000).selectExpr("nullif(string(id), '0') AS key", "1L AS amount"), 1)
+    bulk = set(totals.read().inputFiles())
+    for version in range(2, 9):
+        totals.merge(literal_table(spark, [(None, 1), (str(version), -1)], TOTALS), version)
+    table = totals.read()
+    assert bulk < set(table.inputFiles()) and len(table.inputFiles()) <= len(bulk) + 3
+    assert rows_of(table.groupBy("amount").count()) == [(1, 49_992), (8, 1)]
+    assert "LeftAnti, BuildRight" in plan_of(table)
+
+
 def test_a_failed_or_repeated_merge_changes_nothing(spark, totals):
     one = literal_table(spark, [("a", 1)], TOTALS)
+    failing = one.repartition(2).withColumn("amount", F.raise_error("made-up outage").cast("bigint"))
     for version in range(1, 5):
         with pytest.raises(Exception, match="outage"):
-            totals.merge(one.repartition(2).withColumn("amount", F.raise_error("made-up outage").cast("bigint")))
+            totals.merge(failing, version)
         assert totals.version() == version - 1
         totals.merge(one, version)
         totals.merge(one, version)

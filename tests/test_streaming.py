@@ -50,8 +50,8 @@ def test_a_crash_after_any_write_loses_and_doubles_nothing(spark, warehouse, tmp
         source = add_file(tmp_path, table, rows[part::2])
     merge, crashed = MergeTable.merge, set()
 
-    def merge_then_crash_once(self, batch, version):
-        merge(self, batch, version)
+    def merge_then_crash_once(self, batch, version, **options):
+        merge(self, batch, version, **options)
         if version == 2 and self.name not in crashed:
             crashed.add(self.name)
             raise OSError("made-up crash")
