@@ -5,7 +5,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from repomart.jobs import reports
 from repomart.jobs.dashboard import VISUALS, run_dashboard
@@ -119,7 +119,15 @@ def _stream(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def _query(spark: SparkSession, arguments: Arguments) -> None:
-    result = all_queries()[arguments.name](spark, arguments.data)
+    _hand_over(all_queries()[arguments.name](spark, arguments.data), arguments)
+
+
+def _sql(spark: SparkSession, arguments: Arguments) -> None:
+    _warehouse(spark, arguments).create_views()
+    _hand_over(spark.sql(arguments.statement), arguments)
+
+
+def _hand_over(result: DataFrame, arguments: Arguments) -> None:
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
@@ -145,7 +153,7 @@ def _start_logging(log_file: str | None) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="repomart", description="Analytics for catalogues of code repositories.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    stored, dated, delivered = _shared_options()
+    stored, dated, delivered, shown = _shared_options()
 
     def add(name: str, handler: Handler, summary: str, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
         command = commands.add_parser(name, parents=shared, help=summary, description=summary)
@@ -183,11 +191,11 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="an interval like '1 minute' (default: take in what has arrived, then stop)")
     stream.add_argument("--files-per-batch", type=int, help="limit batches by number of files instead of by size")
 
-    query = add("query", _query, "run one ready-made query on a data folder")
+    query = add("query", _query, "run one ready-made query on a data folder", shown)
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="one of %(choices)s")
     query.add_argument("--data", required=True, help="the folder with the input tables")
-    query.add_argument("--output", help="write the result as Parquet to this new folder instead of showing it")
-    query.add_argument("--show", type=int, default=50, help="the number of rows to show (default: 50)")
+    sql = add("sql", _sql, "run a Spark SQL statement on the stored tables", stored, shown)
+    sql.add_argument("statement")
     return parser
 
 
@@ -197,7 +205,7 @@ def _add_table_choice(command: argparse.ArgumentParser, names: Sequence[str]) ->
 
 
 def _shared_options() -> tuple[argparse.ArgumentParser, ...]:
-    stored, dated, delivered = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    stored, dated, delivered, shown = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     stored.add_argument("--warehouse", required=True, help="the folder that holds the tables and exports")
     stored.add_argument(
         "--source-headers", action="store_true", help="name columns in CSV exports as the delivered files do"
@@ -211,4 +219,6 @@ def _shared_options() -> tuple[argparse.ArgumentParser, ...]:
     source = delivered.add_mutually_exclusive_group(required=True)
     source.add_argument("--csv", help="a CSV file, a folder of them or a pattern")
     source.add_argument("--deliveries", help="a Parquet table with one row per delivered file")
-    return stored, dated, delivered
+    shown.add_argument("--output", help="write the result as Parquet to this new folder instead of showing it")
+    shown.add_argument("--show", type=int, default=50, help="the number of rows to show (default: 50)")
+    return stored, dated, delivered, shown

@@ -72,9 +72,14 @@ def run_quality_check(warehouse: Warehouse, strict: bool = False) -> DataFrame:
 
 def run_model_check(warehouse: Warehouse) -> DataFrame:
     """Import the CSV exports as the dashboard does, with the tables' own types, and check its six relationships."""
-    tables = dict(zip(DASHBOARD_TABLES, for_each(warehouse.spark, warehouse.read_export, DASHBOARD_TABLES)))
-    detail = materialize(tables["stg_repos"].select("stars", *(key for each in RELATIONSHIPS for key in each.keys)))
-    report = warehouse.replace("model_relationships", check_relationships(detail, tables))
+    detail_columns = ["stars", *(key for each in RELATIONSHIPS for key in each.keys)]
+
+    def imported(name: str) -> DataFrame:
+        table = warehouse.read_export(name)
+        return materialize(table.select(detail_columns) if name == "stg_repos" else table)
+
+    tables = dict(zip(DASHBOARD_TABLES, for_each(warehouse.spark, imported, DASHBOARD_TABLES)))
+    report = warehouse.replace("model_relationships", check_relationships(tables["stg_repos"], tables))
     checks = report.collect()
     for each in checks:
         logger.info("%s: %d of %d detail rows matched", each.mart, each.matched_rows, each.detail_rows)

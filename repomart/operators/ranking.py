@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from repomart.operators.fan_in import with_bounded_fan_in
+
 Order = Sequence[Column | str]
 
 _PRESELECTION_SALTS = 256
@@ -12,7 +14,8 @@ _PRESELECTION_SALTS = 256
 
 def top(rows: DataFrame, order: Order, n: int, rank: str = "rank") -> DataFrame:
     """The first ``n`` rows, numbered from 1. Each task keeps its own best ``n``; nothing is sorted as a whole."""
-    return rows.orderBy(*order).limit(n).withColumn(rank, F.row_number().over(Window.orderBy(*order)))
+    best = with_bounded_fan_in(rows, n).orderBy(*order).limit(n)
+    return best.withColumn(rank, F.row_number().over(Window.orderBy(*order)))
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, n: int, rank: str = "rank") -> DataFrame:
@@ -25,7 +28,7 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, n: int, ra
     if n > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         salt = F.pmod(F.xxhash64(*rows.columns), F.lit(_PRESELECTION_SALTS))
         rows = _numbered_up_to(rows, [*keys, salt], order, n, rank).drop(rank)
-    return _numbered_up_to(rows, keys, order, n, rank)
+    return _numbered_up_to(with_bounded_fan_in(rows, n), keys, order, n, rank)
 
 
 def first_per_group(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:

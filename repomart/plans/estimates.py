@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repomart.functions.text import split_entries, strip
+from repomart.operators.fan_in import with_bounded_fan_in
 from repomart.operators.ranking import top
 from repomart.sources.storage import materialize
 
@@ -20,7 +21,7 @@ def distinct_counts(listings: DataFrame) -> DataFrame:
 
     The overall row merges the domains' sketches, so each listing is sketched only once.
     """
-    labelled = listings.withColumn("domain", strip("domain"))
+    labelled = with_bounded_fan_in(listings, 2**_HLL_BITS).withColumn("domain", strip("domain"))
     topics = labelled.select("domain", F.explode(split_entries(F.col("topics"))).alias("topic"))
     sketches = (
         labelled.groupBy("domain")
@@ -45,7 +46,7 @@ def distinct_counts(listings: DataFrame) -> DataFrame:
 
 def language_medians(repos: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Median stars per language and, under null, overall; off by at most ``1 / accuracy`` of the rows."""
-    return repos.rollup("primary_language").agg(
+    return with_bounded_fan_in(repos, accuracy).rollup("primary_language").agg(
         F.count("*").alias("nb_repos"),
         F.sum("stars").alias("total_stars"),
         F.expr(f"double(percentile_approx(stars, 0.5, {accuracy})) AS median_stars"),
@@ -58,7 +59,7 @@ def top_topics(repos: DataFrame, n: int = 100, tracked: int = _TRACKED_TOPICS) -
     The sketch only names topics that stand out from its error. If those are fewer than ``n`` and there are
     others, no topic dominates, and the topics are counted exactly instead.
     """
-    entries = repos.selectExpr("explode(topics_list) AS topic")
+    entries = with_bounded_fan_in(repos, tracked).selectExpr("explode(topics_list) AS topic")
     # Sketches are large, so those of the tasks are merged in groups before the last merge.
     sketches = entries.groupBy(F.expr(f"spark_partition_id() div {_SKETCHES_PER_MERGE}")).agg(
         F.expr(f"approx_top_k_accumulate(topic, {tracked}) AS sketch"), F.expr("count(*) AS entries")

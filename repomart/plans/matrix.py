@@ -39,22 +39,23 @@ class StarMatrix:
 
     def wide(self) -> DataFrame:
         """``domain``, then one column per language in code-point order, named after it."""
-        return self._pivoted().toDF(*_column_names(["domain", *self.languages]))
+        pivoted = self.totals.groupBy("domain").pivot("primary_language", self.languages).sum("total_stars")
+        return self._numbered(pivoted).fillna(0).toDF(*_column_names(["domain", *self.languages]))
 
-    def cells(self) -> DataFrame:
-        """The wide table with one row per cell, so that its schema does not depend on the data."""
-        pivoted = self._pivoted()
-        row = F.expr(f"cast(array({', '.join(pivoted.columns[1:])}) AS array<bigint>)")
-        return pivoted.select("domain", F.posexplode(row).alias("position", "total_stars")).select(
+    def cells(self, wide: DataFrame | None = None) -> DataFrame:
+        """The wide table, or a stored copy of it, with one row per cell, so that its schema is always the same."""
+        numbered = self._numbered(self.wide() if wide is None else wide)
+        row = F.expr(f"cast(array({', '.join(numbered.columns[1:])}) AS array<bigint>)")
+        return numbered.select("domain", F.posexplode(row).alias("position", "total_stars")).select(
             "domain",
             F.get(F.lit(self.languages).cast("array<string>"), "position").alias("primary_language"),
             F.expr("position + 1 AS column_no"),
             "total_stars",
         )
 
-    def _pivoted(self) -> DataFrame:
-        pivoted = self.totals.groupBy("domain").pivot("primary_language", self.languages).sum("total_stars")
-        return pivoted.toDF("domain", *(f"column_{no}" for no in range(len(self.languages)))).fillna(0)
+    def _numbered(self, wide: DataFrame) -> DataFrame:
+        """Under plain names, since those of languages can hold dots and backticks."""
+        return wide.toDF("domain", *(f"column_{no}" for no in range(len(self.languages))))
 
 
 def _stored_totals(repos: DataFrame) -> DataFrame:

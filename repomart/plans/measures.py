@@ -47,7 +47,8 @@ def _values(column: str) -> Amount:
     return Amount(f"sum_{column}", column)
 
 
-def _flagged(flag: str) -> Amount:
+def flagged(flag: str) -> Amount:
+    """The amount that counts the repositories with a flag."""
     return Amount(f"n_{flag}", f"int({flag})")
 
 
@@ -63,8 +64,8 @@ def _mean(column: str, decimals: int = 0) -> Measure:
 
 
 def _fraction(flag: str) -> Measure:
-    flagged = _flagged(flag)
-    return Measure(f"try_divide(sum({flagged.name}), sum({REPO_COUNT}))", (flagged, _REPOS))
+    part = flagged(flag)
+    return Measure(f"try_divide(sum({part.name}), sum({REPO_COUNT}))", (part, _REPOS))
 
 
 def _percentage(flag: str) -> Measure:
@@ -75,8 +76,8 @@ def _percentage(flag: str) -> Measure:
 MEASURES = {
     "nb_repos": _sum(_REPOS),
     "total_repos": _sum(_REPOS),
-    "nb_active": _sum(_flagged("is_active")),
-    "nb_stale": _sum(_flagged("is_stale")),
+    "nb_active": _sum(flagged("is_active")),
+    "nb_stale": _sum(flagged("is_stale")),
     "total_stars": _sum(_values("stars")),
     "total_forks": _sum(_values("forks")),
     "total_open_issues": _sum(_values("open_issues")),

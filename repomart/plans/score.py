@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repomart.functions.numbers import round_half_even
+from repomart.operators.fan_in import with_bounded_fan_in
 from repomart.operators.order_statistics import quantiles
 
 SCORE_INPUTS = ("stars", "forks", "topics_count")
@@ -30,7 +31,7 @@ def exact_caps(repos: DataFrame) -> DataFrame:
 
 def estimated_caps(repos: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Like ``exact_caps``, from one pass with sketches that are off by at most ``1 / accuracy`` of the rows."""
-    return repos.selectExpr(
+    return with_bounded_fan_in(repos, accuracy).selectExpr(
         "count(*) AS nb_repos",
         f"double(percentile_approx(stars, {CAP_LEVEL}, {accuracy})) AS star_cap",
         f"double(percentile_approx(forks, {CAP_LEVEL}, {accuracy})) AS fork_cap",

@@ -24,7 +24,7 @@ HOLD_OUT_EVERY = 5
 _NAMED_DOMAINS = 63
 _HIGHEST_CUT = 20
 
-# MLlib picks its cuts from a sample once the rows exceed the square of this. The profiles never do.
+# MLlib looks for cuts in all rows as long as they are fewer than the square of this, and else in a sample.
 _MAX_BINS = 2_048
 
 _SPLIT = re.compile(r"If \(feature (?P<feature>\d+) (?:<= (?P<threshold>\S+)|in \{(?P<categories>.*)\})\)")

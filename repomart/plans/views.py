@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from repomart.operators.joins import join_small
 from repomart.operators.order_statistics import value_positions
-from repomart.plans.measures import MEASURES, SHORT_PERCENTAGE_NAMES, median_stars, presum, summarize
+from repomart.plans.measures import SHORT_PERCENTAGE_NAMES, flagged, median_stars, presum, summarize
 from repomart.sources import schemas
 from repomart.sources.storage import materialize
 
@@ -41,7 +41,11 @@ CARDS = (
 )
 
 # The filter that the numerator of a percentage ignores, because it has its own condition on that column.
-_IGNORED_FILTERS = {"pct_active_repos": "is_active", "pct_stale_repos": "is_stale", "pct_org_repos": "owner_type"}
+_IGNORED_FILTER = {
+    flagged("is_active").name: "is_active",
+    flagged("is_stale").name: "is_stale",
+    flagged("is_org").name: "owner_type",
+}
 
 
 def unfiltered_view(spark: SparkSession) -> DataFrame:
@@ -65,10 +69,9 @@ def measures_by_view(repos: DataFrame, views: DataFrame) -> DataFrame:
     """
     summed = [name for name in CARDS if name != "median_stars"]
     cells = presum(repos, SLICERS, summed)
-    ignored = {MEASURES[name].amounts[0].name: column for name, column in _IGNORED_FILTERS.items()}
+    amounts = [name for name in cells.columns if name not in SLICERS]
     passing = _tested(cells, views).selectExpr(
-        "view_id",
-        *(f"IF({_passes(ignored.get(name))}, {name}, 0) AS {name}" for name in cells.columns if name not in SLICERS),
+        "view_id", *(f"IF({_passes(_IGNORED_FILTER.get(name))}, {name}, 0) AS {name}" for name in amounts)
     )
     middle = median_stars(_selected(repos, views, salt_by=[*SLICERS, "stars"]), ["view_id"])
     # A view that nothing passes has no median, so it drops out here and comes back with nulls.
@@ -131,7 +134,3 @@ def _tested(rows: DataFrame, views: DataFrame, salt_by: Sequence[str] = SLICERS,
 
 def _passes(ignoring: str | None = None) -> str:
     return " AND ".join(f"passes_{column}" for column in _FILTERS if column != ignoring)
-
-
-def _sum_passing(value: str, ignoring: str | None = None) -> str:
-    return f"sum({value}) FILTER (WHERE {_passes(ignoring)})"

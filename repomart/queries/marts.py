@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from repomart.plans import marts, topics
 from repomart.plans.matrix import StarMatrix
 from repomart.queries.inputs import cleaned, enriched, processed, stored
+from repomart.sources.warehouse import Warehouse
 
 
 def stg_repos(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,8 +92,9 @@ def mart_default_branch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mart_domain_language_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cells of the matrix of stars by domain and language, which the load job stores as a wide table."""
-    return StarMatrix.of_all_languages(cleaned(spark, data_dir)).cells()
+    """The matrix of stars by domain and language, stored as a wide table and read back cell by cell."""
+    matrix = StarMatrix.of_all_languages(cleaned(spark, data_dir))
+    return matrix.cells(Warehouse.scratch(spark).replace("mart_domain_language_matrix", matrix.wide()))
 
 
 def mart_top_repos(spark: SparkSession, data_dir: str) -> DataFrame:

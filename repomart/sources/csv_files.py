@@ -14,6 +14,7 @@ from repomart.sources.deliveries import FIELD, HEADER, QUOTED, Delivery
 from repomart.sources.storage import materialize
 
 _ENDS_IN_QUOTES = rf'\A(?:{FIELD},)*+{QUOTED}*+"'
+_FILE = ["file_id", "file_name", "landed_at", "status"]
 _SPLIT = ["path", "offset"]
 
 
@@ -25,8 +26,8 @@ def read_csv_files(spark: SparkSession, path: str) -> Delivery:
     lines = _chained(_lines(spark, path), _within_split())
     splits = materialize(_locate_splits(lines))
     records = _records(lines.drop("file_name", "landed_at").join(splits.where("status = 'ok'"), _SPLIT))
-    refused = splits.where("status <> 'ok'").selectExpr("file_id", "file_name", "status AS reason", "path AS text")
-    return Delivery(materialize(records), refused.distinct())
+    refused = splits.where("status <> 'ok'").selectExpr(*_FILE, "path AS text").distinct()
+    return Delivery(materialize(records.unionByName(refused, allowMissingColumns=True)))
 
 
 def _within_split() -> WindowSpec:
@@ -105,11 +106,11 @@ def _records(lines: DataFrame) -> DataFrame:
         )
         .where("record_no > 0")
     )
-    record = ["file_id", "file_name", "landed_at", "record_no"]
+    record = [*_FILE, "record_no"]
     whole = numbered.where("NOT (was_open OR is_open OR is_blank)").select(*record, "line")
     joined = (
         numbered.where("was_open OR is_open")
         .groupBy(*record)
         .agg(F.expr(r"array_join(sort_array(collect_list(struct(offset, position, line))).line, '\n') AS line"))
     )
-    return whole.unionByName(joined).select(*record, F.regexp_replace("line", r"\r\z", "").alias("record"))
+    return whole.unionByName(joined).select(*record, F.regexp_replace("line", r"\r\z", "").alias("text"))

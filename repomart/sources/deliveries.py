@@ -38,13 +38,12 @@ _SPLITS_PER_CORE = 4
 class Delivery:
     """Delivered files after the check of their headers.
 
-    ``records`` holds what follows the header of each accepted file: ``file_id``, ``file_name``, ``landed_at``,
-    ``record_no`` from 1 and the ``record`` as text. ``refused_files`` holds ``file_id``, ``file_name``, the
-    ``reason`` and the ``text`` that was refused.
+    ``entries`` has the columns ``file_id``, ``file_name``, ``landed_at``, the file's ``status``, ``record_no`` and
+    ``text``. A file that is ``ok`` has an entry for each record after its header, numbered from 1. Any other file
+    has a single entry without a number.
     """
 
-    records: DataFrame
-    refused_files: DataFrame
+    entries: DataFrame
 
     @classmethod
     def of_texts(cls, files: DataFrame) -> "Delivery":
@@ -53,34 +52,32 @@ class Delivery:
         A delivery that keeps all cores busy as it lies is parsed without a shuffle. The records of a smaller one,
         as the batches of a stream usually are, are first spread evenly.
         """
-        records = (
-            files.where(_status() == "ok")
-            .select("file_id", "file_name", "landed_at", F.posexplode(_records()).alias("record_no", "record"))
-            .where("record_no > 0")
-            .withColumn("record_no", F.expr("bigint(record_no)"))
+        pieces = F.when(F.col("status") == "ok", _records()).otherwise(F.array("csv_text"))
+        entries = (
+            files.withColumn("status", _status())
+            .select("file_id", "file_name", "landed_at", "status", F.posexplode(pieces).alias("record_no", "text"))
+            .where("record_no > 0 OR status <> 'ok'")
+            .withColumn("record_no", F.expr("bigint(nullif(record_no, 0))"))
         )
         cores = files.sparkSession.sparkContext.defaultParallelism
         if files.isStreaming or files.rdd.getNumPartitions() < _SPLITS_PER_CORE * cores:
-            records = records.repartition("file_id", "record_no")
-        refused = files.select("file_id", "file_name", _status().alias("reason"), F.col("csv_text").alias("text"))
-        return cls(records, refused.where("reason <> 'ok'"))
+            entries = entries.repartition("file_id", "record_no")
+        return cls(entries)
 
     def raw_rows(self, extracted_at: Column) -> DataFrame:
         """The rows of the raw table. Values stay text, short records are filled with nulls, long ones left out."""
         null_words = ", ".join(f"'{word}'" for word in NULL_WORDS)
         values = (f"IF(fields.{name} IN ({null_words}), NULL, fields.{name}) AS {name}" for name in SOURCE_COLUMNS)
         return (
-            self.records.where(~_is_long(F.col("record")))
-            .withColumns({"fields": F.from_csv("record", SOURCE_FIELDS, {"escape": '"'}), "extracted_at": extracted_at})
+            self.entries.where(_is_loaded())
+            .withColumns({"fields": F.from_csv("text", SOURCE_FIELDS, {"escape": '"'}), "extracted_at": extracted_at})
             .selectExpr("file_id", "record_no", *values, "file_name AS source_file", "extracted_at")
         )
 
     def refusals(self) -> DataFrame:
         """All that is not loaded, with the reason and the text. A refused file has no ``record_no``."""
-        too_long = self.records.where(_is_long(F.col("record"))).selectExpr(
-            "file_id", "file_name", "record_no", "'too_many_fields' AS reason", "record AS text"
-        )
-        return too_long.unionByName(self.refused_files, allowMissingColumns=True)
+        reason = "IF(status = 'ok', 'too_many_fields', status) AS reason"
+        return self.entries.where(~_is_loaded()).selectExpr("file_id", "file_name", "record_no", reason, "text")
 
 
 def file_checks(files: DataFrame) -> DataFrame:
@@ -112,6 +109,10 @@ def _records() -> Column:
     return F.regexp_extract_all("csv_text", F.lit(_RECORD), 0)
 
 
+def _is_loaded() -> Column:
+    return (F.col("status") == "ok") & ~_is_long(F.col("text"))
+
+
 def _is_short(record: Column) -> Column:
     return ~record.rlike(rf"\A(?:{FIELD},){{{NB_FIELDS - 1}}}")
 

@@ -14,6 +14,9 @@ from repomart.sources.schemas import HEADER_OF_COLUMN
 # An export of up to this many rows is a single file; a larger one is a series of files in order.
 SINGLE_FILE_ROWS = 1_000_000
 
+# A complete table is recognized by its _SUCCESS file, which some clusters switch off.
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+
 
 class MissingTable(Exception):
     """A job needs a table that was never written, or whose last write did not finish."""
@@ -63,9 +66,16 @@ class Warehouse:
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.parquet(self.table_path(name))
 
+    def create_views(self) -> None:
+        """Make every complete table available to ``spark.sql`` under its name."""
+        for path in storage.matching(self.spark, self.table_path("*")):
+            name = path.rpartition("/")[2]
+            if self.has(name):
+                self.read(name).createOrReplaceTempView(name)
+
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table and return it as stored."""
-        rows.write.mode("overwrite").parquet(self.table_path(name))
+        rows.write.mode("overwrite").options(**_MARK_SUCCESS).parquet(self.table_path(name))
         return self.spark.read.schema(rows.schema).parquet(self.table_path(name))
 
     def export(self, name: str, table: DataFrame, order: Sequence[str] = (), nb_rows: int | None = None) -> None:

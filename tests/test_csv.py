@@ -66,7 +66,7 @@ def test_texts_are_parsed_as_python_parses_them(spark, texts):
 def test_a_delivery_that_keeps_all_cores_busy_is_not_shuffled_again(spark, texts):
     files = as_table(spark, texts).repartition(4 * spark.sparkContext.defaultParallelism)
     delivery = Delivery.of_texts(files)
-    assert "hashpartitioning" not in plan_of(delivery.records)
+    assert "hashpartitioning" not in plan_of(delivery.entries)
     assert loaded(delivery) == parsed_by_python(texts)
 
 

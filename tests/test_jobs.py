@@ -129,6 +129,12 @@ def test_exploration_writes_nine_figures_and_logs_the_insights(finished, caplog)
     assert all(name in caplog.text for name in ("eda_overview", "eda_null_counts", "top_repo_stars"))
 
 
+def test_stored_tables_can_be_queried_by_name(finished, capsys):
+    statement = "SELECT sum(nb_repos) = (SELECT count(*) FROM stg_repos) AS agree FROM mart_domain"
+    assert run(finished, "sql", statement) == 0
+    assert "|true " in capsys.readouterr().out
+
+
 def test_broken_rules_only_fail_a_strict_check(finished, caplog):
     assert run(finished, "check-quality") == 0
     assert "break the rule star_tier_filled" in caplog.text

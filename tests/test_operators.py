@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from repomart.operators import order_statistics
 from repomart.operators.components import connected_components
+from repomart.operators.fan_in import MERGED_ENTRIES, with_bounded_fan_in
 from repomart.operators.histograms import histogram, log_histogram
 from repomart.operators.joins import fits_broadcast, join_lookup, join_small
 from repomart.operators.least_squares import fit_least_squares
@@ -78,6 +79,14 @@ def test_first_per_group_is_reduced_before_the_shuffle(numbers, groups):
     assert "row_number(), 1, Partial" in plan_of(firsts)
 
 
+def test_only_very_many_partitions_are_taken_together(spark):
+    def nb_tasks(partitions: int) -> int:
+        rows = spark.range(partitions, numPartitions=partitions)
+        return with_bounded_fan_in(rows, MERGED_ENTRIES // 1_000).rdd.getNumPartitions()
+
+    assert [nb_tasks(20), nb_tasks(5_000)] == [20, 1_000]
+
+
 @pytest.fixture
 def skewed(spark):
     """Facts of which a third have one key, and one row per key with its frequency."""
