@@ -15,7 +15,7 @@ from repomart.jobs.incremental import CurrentRepos, FirstListings, refresh_total
 from repomart.jobs.load import OUTPUTS, run_load
 from repomart.jobs.transform import run_reage, run_transform
 from repomart.plans.cleaning import clean
-from repomart.plans.views import unfiltered_view
+from repomart.plans.views import single_view
 from repomart.queries.catalogue import all_queries
 from repomart.session import build_session
 from repomart.sources.csv_files import read_csv_files
@@ -58,7 +58,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _run(spark: SparkSession, arguments: Arguments) -> None:
-    run_elt(_warehouse(spark, arguments), _delivery(spark, arguments), arguments.as_of)
+    run_elt(_warehouse(spark, arguments), lambda: _delivery(spark, arguments), arguments.as_of)
 
 
 def _extract(spark: SparkSession, arguments: Arguments) -> None:
@@ -87,7 +87,7 @@ def _check_model(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def _dashboard(spark: SparkSession, arguments: Arguments) -> None:
-    views = VIEWS.read_path(spark, arguments.views) if arguments.views else unfiltered_view(spark)
+    views = VIEWS.read_path(spark, arguments.views) if arguments.views else single_view(spark)
     run_dashboard(_warehouse(spark, arguments), views, dict.fromkeys(arguments.tables))
 
 

@@ -2,7 +2,7 @@
 
 import logging
 import time
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
@@ -33,10 +33,13 @@ class RunReport:
     tables: list[Loaded]
 
 
-def run_elt(warehouse: Warehouse, delivery: Delivery, as_of: datetime) -> RunReport:
-    """Replace every table of the warehouse from the delivered files. Stops at the first step that fails."""
+def run_elt(warehouse: Warehouse, read_delivery: Callable[[], Delivery], as_of: datetime) -> RunReport:
+    """Replace every table of the warehouse from the delivered files. Stops at the first step that fails.
+
+    The delivery comes as a function because reading it is part of the extract step, and of that step's failures.
+    """
     with step("extract"):
-        raw_rows = run_extract(warehouse, delivery, as_of)
+        raw_rows = run_extract(warehouse, read_delivery(), as_of)
     with step("transform"):
         audit = run_transform(warehouse, as_of)
     with step("load"):

@@ -14,7 +14,7 @@ from repomart.jobs.parallel import for_each
 from repomart.jobs.transform import read_processed
 from repomart.plans import marts, topics
 from repomart.plans.matrix import StarMatrix
-from repomart.plans.measures import presum
+from repomart.plans.measures import MAIN_LABELS, presum
 from repomart.sources.csv_exchange import quoted
 from repomart.sources.storage import materialize
 from repomart.sources.warehouse import Warehouse
@@ -25,7 +25,7 @@ ALL_CELLS = "*"
 LAYER_OF_PREFIX = {"stg": "staging", "int": "intermediate", "mart": "mart"}
 
 _PRESUMS = {
-    "sums": lambda repos: presum(repos, ["domain", "primary_language", "owner_type", "star_tier"]),
+    "sums": lambda repos: presum(repos, MAIN_LABELS),
     "star_counts": lambda repos: presum(repos, ["primary_language", "stars"], ["nb_repos"]),
 }
 _DETAIL = ("repos",)

@@ -1,6 +1,7 @@
 """Jobs that report on the stored tables: exploration, data quality, the dashboard's model and the result page."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -8,7 +9,7 @@ from repomart.jobs.load import OUTPUTS
 from repomart.jobs.parallel import for_each
 from repomart.jobs.transform import read_processed
 from repomart.plans import exploration, site
-from repomart.plans.figures import FIGURES, POINTS
+from repomart.plans.figures import FIGURES, POINTS, shared_sums
 from repomart.plans.quality import quality_report
 from repomart.plans.star_model import RELATIONSHIPS, check_relationships
 from repomart.sources.storage import materialize
@@ -42,7 +43,8 @@ class BrokenModel(Exception):
 def run_exploration(warehouse: Warehouse) -> DataFrame:
     """Write one table per figure, and store and log the overview, null counts and insights. Returns all points."""
     repos = read_processed(warehouse)
-    figures = {f"figure_{figure.number}_{figure.title}": figure.points for figure in FIGURES}
+    sums = materialize(shared_sums(repos))
+    figures = {f"figure_{figure.number}_{figure.title}": partial(figure.points, sums=sums) for figure in FIGURES}
     summaries = {
         "eda_overview": exploration.overview,
         "eda_null_counts": exploration.null_counts,

@@ -7,11 +7,17 @@ from repomart.operators.joins import null_safe_key
 from repomart.operators.order_statistics import medians_in_two_passes
 from repomart.operators.ranking import top_per_group
 from repomart.plans.marts import QUARTER, SEGMENT, most_common, quarter_label
-from repomart.plans.measures import REPO_COUNT, SHORT_PERCENTAGE_NAMES, measure, presum, share_of_total, summarize
+from repomart.plans.measures import (
+    MAIN_LABELS,
+    REPO_COUNT,
+    SHORT_PERCENTAGE_NAMES,
+    measure,
+    presum,
+    share_of_total,
+    summarize,
+)
 from repomart.sources.storage import materialize
 
-CUBE_COLUMNS = ("domain", "primary_language", "star_tier", "owner_type")
-
 
 def yoy_created(repos: DataFrame) -> DataFrame:
     """Repositories created per year against the calendar year before; null if that year has none."""
@@ -85,27 +91,27 @@ def measures_cube(repos: DataFrame) -> DataFrame:
     """
     sizes = ["total_repos", "total_stars", "avg_stars"]
     rates = ["pct_active_repos", "pct_stale_repos", "pct_with_license"]
-    cells = materialize(presum(repos, [*CUBE_COLUMNS, "stars"], sizes + rates))
+    cells = materialize(presum(repos, [*MAIN_LABELS, "stars"], sizes + rates))
     totals = (
-        presum(cells, CUBE_COLUMNS, sizes + rates)
-        .cube(*CUBE_COLUMNS)
+        presum(cells, MAIN_LABELS, sizes + rates)
+        .cube(*MAIN_LABELS)
         .agg(F.expr("int(grouping_id()) AS unset"), *map(measure, sizes + rates))
     )
 
-    keys = ["unset", *CUBE_COLUMNS]
-    repeated = cells.selectExpr("*", f"explode(sequence(0, {2 ** len(CUBE_COLUMNS) - 1})) AS unset").withColumns(
-        {name: F.when(_is_set(name), F.col(name)) for name in CUBE_COLUMNS}
+    keys = ["unset", *MAIN_LABELS]
+    repeated = cells.selectExpr("*", f"explode(sequence(0, {2 ** len(MAIN_LABELS) - 1})) AS unset").withColumns(
+        {name: F.when(_is_set(name), F.col(name)) for name in MAIN_LABELS}
     )
     middle = medians_in_two_passes(repeated, keys, "stars", weight=REPO_COUNT)
-    grouped_by = F.concat_ws(",", *(F.when(_is_set(name), name) for name in CUBE_COLUMNS)).alias("grouped_by")
+    grouped_by = F.concat_ws(",", *(F.when(_is_set(name), name) for name in MAIN_LABELS)).alias("grouped_by")
     return (
         totals.withColumn("cell", null_safe_key(*keys))
         .join(middle.select(null_safe_key(*keys).alias("cell"), "median_stars"), "cell")
-        .select(grouped_by, *CUBE_COLUMNS, *sizes, "median_stars", *rates)
+        .select(grouped_by, *MAIN_LABELS, *sizes, "median_stars", *rates)
         .withColumnsRenamed(SHORT_PERCENTAGE_NAMES)
     )
 
 
 def _is_set(column: str) -> Column:
     """Whether a cube row is grouped by the column. As in ``grouping_id``, the last column has the lowest bit."""
-    return F.expr(f"bit_get(unset, {CUBE_COLUMNS[::-1].index(column)}) = 0")
+    return F.expr(f"bit_get(unset, {MAIN_LABELS[::-1].index(column)}) = 0")

@@ -9,6 +9,7 @@ from repomart.plans.cleaning import UNKNOWN_LANGUAGE
 from repomart.plans.marts import SEGMENT, most_common, most_starred_first
 from repomart.plans.matrix import StarMatrix
 from repomart.plans.measures import SHORT_PERCENTAGE_NAMES, share_of_total, summarize
+from repomart.sources.literals import literal_table
 
 # Trends start here; earlier years hold too few repositories to be worth drawing.
 FIRST_TREND_YEAR = 2010
@@ -80,9 +81,9 @@ def owner_type_share(repos: DataFrame) -> DataFrame:
 
 def tier_counts(repos: DataFrame) -> DataFrame:
     """Repositories per popularity tier, numbered from the lowest; empty tiers are shown with 0."""
-    tiers = [F.struct(F.lit(label), F.count_if(F.col("star_tier") == label)) for label in STAR_TIERS.labels]
-    counted = repos.agg(F.array(*tiers).alias("tiers")).selectExpr("posexplode(tiers) AS (position, tier)")
-    return counted.selectExpr("position + 1", "tier.*").toDF("tier_no", "star_tier", "nb_repos")
+    tiers = literal_table(repos.sparkSession, enumerate(STAR_TIERS.labels, 1), "tier_no int, star_tier string")
+    counted = tiers.join(summarize(repos, ["star_tier"], ["nb_repos"]), "star_tier", "left")
+    return counted.selectExpr("tier_no", "star_tier", "coalesce(nb_repos, 0) AS nb_repos")
 
 
 def activity_rates(repos: DataFrame) -> DataFrame:

@@ -2,32 +2,44 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from repomart.plans import exploration
+from repomart.plans.measures import MAIN_LABELS, presum
 from repomart.plans.topics import top_topics
 
 POINTS = "figure int, label string, series string, value double"
 PLOTTED_TOPICS = 20
 
+Summary = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Figure:
+    """``build`` gives a label, a series and a value. Unless it needs single repositories, the shared sums will do."""
+
     number: int
     title: str
-    build: Callable[[DataFrame], DataFrame]
+    build: Summary
+    needs_detail: bool = False
 
-    def points(self, repos: DataFrame) -> DataFrame:
-        """The figure's points, from the processed table."""
+    def points(self, repos: DataFrame, sums: DataFrame) -> DataFrame:
+        """The figure's points, from the processed table or its ``shared_sums``."""
         return (
-            self.build(repos)
+            self.build(repos if self.needs_detail else sums)
             .toDF("label", "series", "value")
             .selectExpr(f"{self.number} AS figure", "string(label) AS label", "series", "double(value) AS value")
         )
 
 
-def _plot(summary: Callable[[DataFrame], DataFrame], label: str, *series: str) -> Callable[[DataFrame], DataFrame]:
+def shared_sums(repos: DataFrame) -> DataFrame:
+    """The presum that six of the figures are drawn from."""
+    return presum(repos, MAIN_LABELS, ["total_stars", "avg_stars", "pct_active_repos", "pct_stale_repos"])
+
+
+def _plot(summary: Summary, label: str, *series: str) -> Summary:
     return lambda repos: summary(repos).unpivot([label], list(series), "series", "value")
 
 
@@ -39,11 +51,11 @@ def _both_histograms(repos: DataFrame) -> DataFrame:
 FIGURES = (
     Figure(1, "stars_by_domain", _plot(exploration.stars_by_domain, "domain", "total_stars")),
     Figure(2, "languages", _plot(exploration.top_languages, "primary_language", "nb_repos")),
-    Figure(3, "years", _plot(exploration.yearly_trend, "created_year", "nb_repos", "avg_stars")),
-    Figure(4, "star_histograms", _both_histograms),
+    Figure(3, "years", _plot(exploration.yearly_trend, "created_year", "nb_repos", "avg_stars"), needs_detail=True),
+    Figure(4, "star_histograms", _both_histograms, needs_detail=True),
     Figure(5, "language_heatmap", lambda repos: exploration.language_heatmap(repos).drop("total_stars")),
     Figure(6, "owner_types", _plot(exploration.owner_type_share, "owner_type", "nb_repos", "avg_stars")),
     Figure(7, "tiers", _plot(exploration.tier_counts, "star_tier", "nb_repos")),
-    Figure(8, "topics", _plot(lambda repos: top_topics(repos, PLOTTED_TOPICS), "topic", "frequency")),
+    Figure(8, "topics", _plot(partial(top_topics, n=PLOTTED_TOPICS), "topic", "frequency"), needs_detail=True),
     Figure(9, "activity", _plot(exploration.activity_rates, "domain", "pct_active", "pct_stale")),
 )

@@ -17,6 +17,9 @@ from repomart.operators.order_statistics import medians
 # The amount that tells how many repositories a row stands for.
 REPO_COUNT = "n_repos"
 
+# The labels that most summaries and the dashboard's filters go by. Together they have few combinations.
+MAIN_LABELS = ("domain", "primary_language", "star_tier", "owner_type")
+
 
 @dataclass(frozen=True)
 class Amount:

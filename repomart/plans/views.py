@@ -48,9 +48,13 @@ _IGNORED_FILTER = {
 }
 
 
-def unfiltered_view(spark: SparkSession) -> DataFrame:
-    """A table with one view, which sets no filter."""
-    return spark.range(1).toDF("view_id").to(StructType.fromDDL(schemas.VIEWS))
+def single_view(spark: SparkSession, **settings) -> DataFrame:
+    """A table with one view, like ``single_view(spark, domains=["Maps"], year_from=2020)``; by default unfiltered."""
+    view = spark.range(1).toDF("view_id").withColumns({name: F.lit(value) for name, value in settings.items()})
+    schema = StructType.fromDDL(schemas.VIEWS)
+    if unknown := settings.keys() - schema.names:
+        raise ValueError(f"A view has no setting {', '.join(sorted(unknown))}.")
+    return view.to(schema)
 
 
 def slice_repos(repos: DataFrame, views: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Queries that run a batch job in a scratch warehouse and return what it stored."""
 
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,7 +45,7 @@ def load_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def elt_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row counts and headline figures of a whole run, from the delivered files to all marts."""
     warehouse = Warehouse.scratch(spark)
-    report = run_elt(warehouse, delivery(spark, data_dir), AS_OF)
+    report = run_elt(warehouse, partial(delivery, spark, data_dir), AS_OF)
     return warehouse.read("mart_kpis").selectExpr(
         f"{report.raw_rows}L AS raw_rows",
         f"{read_processed(warehouse).count()}L AS processed_rows",
@@ -61,7 +62,7 @@ def elt_refresh_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = [
         (run_no, *table)
         for run_no, files in enumerate(runs, 1)
-        for table in run_elt(warehouse, Delivery.of_texts(files), AS_OF).tables
+        for table in run_elt(warehouse, partial(Delivery.of_texts, files), AS_OF).tables
     ]
     return literal_table(spark, tables, f"run_no int, {LOADED_SCHEMA}").drop("layer")
 

@@ -59,7 +59,7 @@ class DailyActivity(LiveTable):
             new = offered.join(known, offered.columns, "left_anti")
             raised = (f"bigint(counted_in = '{name}') AS {name}" for name in self.members)
             self.counts.merge(new.selectExpr("day", "domain", *raised), version)
-            self.counted.merge(new, version)
+            self.counted.merge(new.hint("rebalance"), version)
 
     def read(self) -> DataFrame:
         return self.counts.read()

@@ -63,12 +63,11 @@ class _SummaryOfLatest(LatestSnapshots):
         with cached(latest_per_repo(batch)) as newest:
             before, after = self.states.before_and_after(newest, version)
             self.sums.merge(self.contribution(after, 1).unionByName(self.contribution(before, -1)), version)
-            self.states.merge(newest, version, is_combined=True)
+            self.states.merge(newest, version)
         self.warehouse.replace(self.name, self.summary(self.sums.read(version)))
 
     def read(self) -> DataFrame:
-        current = self.summary(self.sums.read())
-        return self.warehouse.read(self.name, current.schema) if self.warehouse.has(self.name) else current
+        return self.warehouse.read(self.name) if self.warehouse.has(self.name) else self.summary(self.sums.read())
 
 
 class DomainKpis(_SummaryOfLatest):

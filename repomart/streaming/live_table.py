@@ -1,5 +1,6 @@
 """What all streamed tables share: starting the stream, and applying each batch exactly once."""
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -9,6 +10,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from repomart.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 
 class LiveTable(ABC):
     """A stored result that follows a stream.
@@ -39,13 +42,17 @@ class LiveTable(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         """Follow the stream from where the last run stopped: at an interval like ``1 minute``, or until it is idle."""
         writer = triggered(self.prepare(stream), self.warehouse.progress_path(self.name), every)
-        return [writer.foreachBatch(lambda batch, batch_id: self.apply(batch, batch_id + 1)).start()]
+        return [writer.foreachBatch(self._take).start()]
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Take in all that has arrived, stop, and return the result."""
         await_all(self.start(stream))
         return self.read()
 
+    def _take(self, batch: DataFrame, batch_id: int) -> None:
+        self.apply(batch, batch_id + 1)
+        logger.info("%s: now at version %d", self.name, batch_id + 1)
+
 
 def triggered(stream: DataFrame, checkpoint: str, every: str | None) -> DataStreamWriter:
     """A writer that runs at the given interval or, without one, until all that has arrived is processed."""

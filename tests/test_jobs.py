@@ -1,7 +1,6 @@
 """The batch jobs as they are run: from the command line, on CSV files, with failures and restarts."""
 
 import csv
-import logging
 import subprocess
 import sys
 from datetime import timedelta
@@ -152,7 +151,7 @@ def test_the_model_check_fails_if_an_exported_mart_repeats_a_key(finished, caplo
 
 def test_a_failed_load_is_finished_by_the_load_step_alone(spark, warehouse, finished, csv_folder):
     with pytest.raises(StepFailed, match="load"):
-        run_elt(failing_at("mart_domain", warehouse), read_csv_files(spark, str(csv_folder)), AS_OF)
+        run_elt(failing_at("mart_domain", warehouse), lambda: read_csv_files(spark, str(csv_folder)), AS_OF)
     assert warehouse.has("stg_repos")
     with pytest.raises(MissingTable):
         warehouse.read("mart_domain")
@@ -177,12 +176,11 @@ def test_single_steps_replace_all_that_an_earlier_run_left(warehouse, tmp_path,
     assert "raw_repos: 6 rows" in caplog.text and "rows_read 6, duplicates_removed 3" in caplog.text
 
 
-def test_a_run_stops_at_the_first_step_that_fails(spark, warehouse, csv_folder, caplog):
-    caplog.set_level(logging.INFO, "repomart")
-    with pytest.raises(StepFailed, match="extract"):
-        run_elt(failing_at("raw_repos", warehouse), read_csv_files(spark, str(csv_folder)), AS_OF)
-    assert "extract failed" in caplog.text and "transform" not in caplog.messages[-1]
-    assert not warehouse.has("processed_repos")
+def test_a_run_stops_at_the_first_step_that_fails(warehouse, tmp_path, caplog):
+    assert run(warehouse, "run", "--csv", tmp_path / "missing.csv") == 1
+    steps = [record.args[0] for record in caplog.records if record.name.startswith("repomart")]
+    assert steps == ["extract", "extract"] and "Stopped at extract." in caplog.text
+    assert not Path(warehouse.root).exists()
 
 
 def test_a_failure_is_the_exit_status_of_the_process(tmp_path):
