@@ -46,5 +46,5 @@ def as_listings(raw: DataFrame) -> DataFrame:
     else:
         lengths = raw.groupBy("file_id").agg(F.max("record_no").alias("length"))
         files = materialize(value_positions(lengths, [], "file_id", weight="length"))
-        placed = join_lookup(raw, files, "file_id", "rows_equal")
+        placed = join_lookup(raw, files, ["file_id"], frequency="rows_equal")
     return placed.selectExpr("rows_below + record_no AS row_id", *raw.drop("file_id", "record_no").columns)

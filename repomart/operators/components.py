@@ -47,4 +47,4 @@ def _lowest_by_join(edges: DataFrame) -> DataFrame:
     """The same without gathering any neighbourhood: a minimum that tasks pre-aggregate, joined back to the edges."""
     edges = materialize(edges.distinct())
     lowest = edges.groupBy("node").agg(F.min("neighbour").alias("lowest"), F.count("*").alias("degree"))
-    return join_lookup(edges, materialize(lowest), "node", "degree").drop("degree")
+    return join_lookup(edges, materialize(lowest), ["node"], frequency="degree").drop("degree")

@@ -8,27 +8,49 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from repomart.operators.fan_in import with_bounded_fan_in
+
 # Keys that bypass the shuffle in ``join_lookup``. Every other key holds less than 1 / HOT_KEYS of the rows.
 HOT_KEYS = 10_000
 SALTS = 64
 
+# What a hash table needs for a row, besides its values.
+_BYTES_PER_ROW = 16
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure the rows, as JSON text, against the session's ``spark.sql.autoBroadcastJoinThreshold``.
+    """Measure the rows, as text, against the session's ``spark.sql.autoBroadcastJoinThreshold``.
 
     This runs a job, so the rows should be stored or cheap to compute.
     """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    [(size,)] = rows.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").collect()
+    [(size,)] = rows.selectExpr(f"coalesce(sum({_BYTES_PER_ROW} + octet_length(string(struct(*)))), 0)").collect()
     return size <= limit
 
 
-def join_small(
+def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], frequency: str | None = None) -> DataFrame:
+    """Inner join to a lookup that has one row per key and may grow with the facts. Both should be stored.
+
+    Of a large lookup, only the rows of the most frequent keys are broadcast, so their facts are never shuffled;
+    all others meet in an ordinary join. The facts are counted to find those keys, unless a column of the lookup
+    tells their ``frequency``.
+    """
+    keys = list(keys)
+    if fits_broadcast(lookup):
+        return facts.join(F.broadcast(lookup), keys)
+    counted = lookup if frequency else lookup.join(facts.groupBy(*keys).agg(F.count("*").alias("_facts")), keys)
+    # The order is total, so that both branches get the same keys.
+    most_frequent = with_bounded_fan_in(counted, HOT_KEYS).orderBy(F.desc(frequency or "_facts"), *keys).limit(HOT_KEYS)
+    hot = F.broadcast(most_frequent.select(lookup.columns))
+    return facts.join(hot, keys).unionByName(facts.join(hot, keys, "left_anti").join(lookup, keys))
+
+
+def join_salted(
     facts: DataFrame, small: DataFrame, keys: Sequence[str], salt_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Inner or left join to a table that is expected to be small.
+    """Inner or left join to a table that is expected to be small and may have many rows per key, in one pass.
 
-    If it is not, its rows are repeated once per salt, and the facts of each key are spread over the salts
+    If it is not small, its rows are repeated once per salt, and the facts of each key are spread over the salts
     by the columns ``salt_by``.
     """
     if fits_broadcast(small):
@@ -38,18 +60,6 @@ def join_small(
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def join_lookup(facts: DataFrame, lookup: DataFrame, key: str, frequency: str, hot_keys: int = HOT_KEYS) -> DataFrame:
-    """Inner join to a lookup that has one row per key and grows with the facts. Both tables should be stored.
-
-    The lookup's column ``frequency`` tells how many facts have each key. Of a large lookup, only a fixed number
-    of the most frequent keys is broadcast, so their facts are never shuffled; all others meet in an ordinary join.
-    """
-    if fits_broadcast(lookup):
-        return facts.join(F.broadcast(lookup), key)
-    hot = F.broadcast(lookup.orderBy(F.desc(frequency), key).limit(hot_keys))
-    return facts.join(hot, key).unionByName(facts.join(hot, key, "left_anti").join(lookup, key))
-
-
 def null_safe_key(*columns: str) -> Column:
     """The columns as a single join key, in which null matches null."""
     return F.struct(*columns)

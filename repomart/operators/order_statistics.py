@@ -13,7 +13,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from repomart.operators.joins import join_lookup, join_small, null_safe_key
+from repomart.operators.joins import join_lookup, null_safe_key
 from repomart.sources.storage import materialize
 
 # Counts crowd near zero, so blocks are narrow there: 2 ** 3 to each doubling, until they are 2 ** 12 values wide.
@@ -56,7 +56,7 @@ def medians_in_two_passes(rows: DataFrame, keys: Sequence[str], value: str, weig
     """
     values = _in_blocks(rows.selectExpr(*keys, value, f"{weight} AS rows_equal"), keys, value)
     deciding = materialize(_deciding_blocks(values, keys, [0.5]))
-    near = join_small(values, deciding, ["_group_block"], salt_by=[value])
+    near = join_lookup(values, deciding, ["_group_block"], frequency="_block_rows")
     counts = _counted(near, [*keys, value, "_block", "_rows_before", "group_rows"], "rows_equal")
     return _interpolated(counts, keys, value, {f"median_{value}": 0.5}).drop("group_rows")
 
@@ -69,7 +69,7 @@ def with_rank_from_top(rows: DataFrame, value: str, rank: str) -> DataFrame:
     ranks = value_positions(rows, [], value).selectExpr(
         value, "rows_equal", f"group_rows - rows_below - rows_equal + 1 AS {rank}"
     )
-    return join_lookup(rows, materialize(ranks), value, "rows_equal").select(*rows.columns, rank)
+    return join_lookup(rows, materialize(ranks), [value], frequency="rows_equal").select(*rows.columns, rank)
 
 
 def _counted(rows: DataFrame, columns: Sequence[str], weight: str) -> DataFrame:
@@ -89,14 +89,15 @@ def _block_positions(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _counted(counts, [*keys, "_block"], "rows_equal").select(
         null_safe_key(*keys, "_block").alias("_group_block"),
         (F.sum("rows_equal").over(so_far) - F.col("rows_equal")).alias("_rows_before"),
-        F.sum("rows_equal").over(so_far).alias("_rows_through"),
+        F.col("rows_equal").alias("_block_rows"),
         F.sum("rows_equal").over(whole_group).alias("group_rows"),
     )
 
 
 def _deciding_blocks(counts: DataFrame, keys: Sequence[str], levels: Iterable[float]) -> DataFrame:
     """The blocks that hold one of the two neighbours of a quantile."""
-    holds = (f"_rows_before <= ceil({at}) AND floor({at}) < _rows_through" for at in map(_position, levels))
+    positions = map(_position, levels)
+    holds = (f"_rows_before <= ceil({at}) AND floor({at}) < _rows_before + _block_rows" for at in positions)
     return _block_positions(counts, keys).where(" OR ".join(holds))
 
 

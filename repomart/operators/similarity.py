@@ -32,7 +32,7 @@ def similar_items(
     """The pairs of frequent items, as ``id`` and ``partner_id``, that share enough baskets and overlap enough."""
     entries = baskets.selectExpr("basket", "size(items) AS length", "posexplode(items) AS (place, item)")
     own = (
-        join_lookup(entries, items, "item", "size")
+        join_lookup(entries, items, ["item"], frequency="size")
         .selectExpr("*", f"place div {per_part} AS part", f"explode(sequence(0, (length - 1) div {per_part})) AS other")
         .selectExpr("basket", "least(part, other) AS low", "greatest(part, other) AS high", "part", "id", "size")
     )

@@ -90,7 +90,7 @@ def rejected_listings(listings: DataFrame) -> DataFrame:
         END AS reason
     """
     return (
-        join_lookup(checked(named), affected, "name", "times_listed")
+        join_lookup(checked(named), affected, ["name"], frequency="times_listed")
         .selectExpr("row_id", "name.full_name", "source_file", reason, "nullif(first_row_id, row_id) AS first_row_id")
         .where("reason IS NOT NULL")
     )

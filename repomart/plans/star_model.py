@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repomart.operators.joins import join_small
+from repomart.operators.joins import join_salted
 from repomart.plans.marts import QUARTER
 
 
@@ -47,7 +47,7 @@ def join_marts(detail: DataFrame, marts: Mapping[str, DataFrame]) -> DataFrame:
     """Each repository with the figures of its row in every related, stored mart; null where it has none."""
     for relation in RELATIONSHIPS:
         lent = marts[relation.mart].select(relation.columns).withColumnsRenamed(dict(relation.lends))
-        detail = join_small(detail, lent, relation.keys, salt_by=["full_name"], how="left")
+        detail = join_salted(detail, lent, relation.keys, salt_by=["full_name"], how="left")
     return detail.select("full_name", "stars", *(name for each in RELATIONSHIPS for name in each.lends.values()))
 
 

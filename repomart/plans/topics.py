@@ -37,13 +37,13 @@ def topic_families(repos: DataFrame, min_shared: int = 3, min_overlap: Fraction
     members = materialize(topics.join(linked.withColumnRenamed("node", "id"), "id").drop("id"))
 
     entries = baskets.selectExpr("basket", "explode(items) AS item")
-    holders = join_lookup(entries, members, "item", "size").groupBy("component")
+    holders = join_lookup(entries, members, ["item"], frequency="size").groupBy("component")
     families = (
         members.groupBy("component")
         .agg(F.min("item").alias("family"), F.count("*").alias("family_size"))
         .join(holders.agg(F.count_distinct("basket").alias("family_repos")), "component")
     )
-    return join_lookup(members, materialize(families), "component", "family_size").selectExpr(
+    return join_lookup(members, materialize(families), ["component"], frequency="family_size").selectExpr(
         "item AS topic", "size AS nb_repos", "family", "family_size", "family_repos"
     )
 

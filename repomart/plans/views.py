@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from repomart.operators.joins import join_small
+from repomart.operators.joins import join_lookup, join_salted
 from repomart.operators.order_statistics import value_positions
 from repomart.plans.measures import SHORT_PERCENTAGE_NAMES, flagged, median_stars, presum, summarize
 from repomart.sources import schemas
@@ -114,7 +114,7 @@ def top_n_dense(repos: DataFrame, views: DataFrame) -> DataFrame:
     winners = positions.where("group_rows - rows_below <= top_n").selectExpr(
         "view_id", "stars", "int(group_rows - rows_below) AS stars_rank"
     )
-    ranked = join_small(selected, materialize(winners), ["view_id", "stars"], salt_by=["full_name"])
+    ranked = join_lookup(selected, materialize(winners), ["view_id", "stars"])
     return ranked.select("view_id", "full_name", "stars", "stars_rank")
 
 
@@ -133,7 +133,7 @@ def _tested(rows: DataFrame, views: DataFrame, salt_by: Sequence[str] = SLICERS,
     asking = views.selectExpr("view_id", "struct(*) AS view", f"explode({asked}) AS selector")
     offering = rows.selectExpr("*", "explode(array(concat('=', domain), '*')) AS selector")
     tests = (f"({test}) AS passes_{column}" for column, test in _FILTERS.items())
-    return join_small(offering, asking, ["selector"], salt_by).selectExpr("*", *tests)
+    return join_salted(offering, asking, ["selector"], salt_by).selectExpr("*", *tests)
 
 
 def _passes(ignoring: str | None = None) -> str:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repomart.functions.times import MICROS_PER_HOUR, micros_between, utc_date
-from repomart.operators.joins import join_small
+from repomart.operators.joins import join_lookup
 from repomart.plans.feed import clean_snapshots, latest_per_repo, tier_changes, tier_history
 from repomart.sources.merge_table import MergeTable
 from repomart.sources.warehouse import Warehouse
@@ -98,10 +98,8 @@ class TierChanges(LiveTable):
         return self.changes.read().drop("sign")
 
     def _corrections(self, batch: DataFrame, reach: DataFrame, stored_version: int) -> DataFrame:
-        history, changes = (
-            join_small(table.uncombined(stored_version), reach, ["full_name"], salt_by=["snapshot_id"])
-            for table in (self.history, self.changes)
-        )
+        history = join_lookup(self.history.uncombined(stored_version), reach, ["full_name"])
+        changes = join_lookup(self.changes.uncombined(stored_version), reach, ["full_name"])
         last_before = latest_per_repo(history.where("fetched_at < since"))
         replayed = last_before.unionByName(history.where("fetched_at >= since")).drop("since").unionByName(batch)
         withdrawn = changes.where("fetched_at >= since").drop("since").withColumn("sign", -F.col("sign"))

@@ -10,11 +10,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from repomart.operators import order_statistics
+from repomart.operators import joins, order_statistics
 from repomart.operators.components import connected_components
 from repomart.operators.fan_in import MERGED_ENTRIES, with_bounded_fan_in
 from repomart.operators.histograms import histogram, log_histogram
-from repomart.operators.joins import fits_broadcast, join_lookup, join_small
+from repomart.operators.joins import fits_broadcast, join_lookup, join_salted
 from repomart.operators.least_squares import fit_least_squares
 from repomart.operators.ranking import first_per_group, top_per_group
 from repomart.operators.sequences import with_previous
@@ -88,21 +88,23 @@ def test_only_very_many_partitions_are_taken_together(spark):
 
 
 @pytest.fixture
-def skewed(spark):
-    """Facts of which a third have one key, and one row per key with its frequency."""
+def skewed(spark, monkeypatch):
+    """Facts of which a third have one key, and one row per key with its frequency. Five keys count as hot."""
+    monkeypatch.setattr(joins, "HOT_KEYS", 5)
     facts = spark.range(6_000).selectExpr("id", "IF(id % 3 = 0, 0, id % 500) AS key")
     return facts, facts.where("key < 450").groupBy("key").count()
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_join_small_is_an_ordinary_join(skewed, how, any_table_size):
+def test_join_salted_is_an_ordinary_join(skewed, how, any_table_size):
     facts, lookup = skewed
-    assert_same_table(join_small(facts, lookup, ["key"], ["id"], how), facts.join(lookup, "key", how))
+    assert_same_table(join_salted(facts, lookup, ["key"], ["id"], how), facts.join(lookup, "key", how))
 
 
-def test_join_lookup_is_an_ordinary_join(skewed, any_table_size):
+@pytest.mark.parametrize("frequency", ["count", None])
+def test_join_lookup_is_an_ordinary_join(skewed, frequency, any_table_size):
     facts, lookup = skewed
-    assert_same_table(join_lookup(facts, lookup, "key", "count", hot_keys=5), facts.join(lookup, "key"))
+    assert_same_table(join_lookup(facts, lookup, ["key"], frequency), facts.join(lookup, "key"))
 
 
 def test_a_hot_key_is_spread_when_nothing_fits_a_broadcast(skewed, configure):
@@ -110,7 +112,7 @@ def test_a_hot_key_is_spread_when_nothing_fits_a_broadcast(skewed, configure):
     configure("spark.sql.adaptive.enabled", False)
     facts, lookup = skewed
     assert not fits_broadcast(lookup)
-    for joined in (join_small(facts, lookup, ["key"], ["id"]), join_lookup(facts, lookup, "key", "count", hot_keys=5)):
+    for joined in (join_salted(facts, lookup, ["key"], ["id"]), join_lookup(facts, lookup, ["key"])):
         tasks = Counter(task for key, task in rows_of(joined.select("key", F.spark_partition_id())) if key == 0)
         assert max(tasks.values()) <= tasks.total() / 2
 

@@ -95,7 +95,7 @@ def test_a_removed_topic_stops_counting(feed):
     assert feed(TopicRanking, SNAPSHOTS, [snapshot(2, "a", 2, topics=["y"])], "topic", "frequency") == [("y", 1)]
 
 
-def test_a_late_snapshot_cancels_and_adds_tier_changes(feed):
+def test_a_late_snapshot_cancels_and_adds_tier_changes(feed, any_table_size):
     known = [snapshot(1, "a", 1, stars=10), snapshot(4, "a", 4, stars=6_000)]
     assert feed(TierChanges, SNAPSHOTS, known, "snapshot_id", "direction") == [(4, "up")]
     assert feed(TierChanges, SNAPSHOTS, [snapshot(2, "a", 2, stars=7_000)], "snapshot_id", "direction") == [(2, "up")]
