@@ -12,7 +12,9 @@ _TASKS_PER_CORE = 4
 def with_bounded_fan_in(rows: DataFrame, entries_per_task: int) -> DataFrame:
     """Let each task take several partitions, if there are so many that their partial results would swamp one task.
 
-    This needs no shuffle, and always leaves several tasks per core.
+    This needs no shuffle, and leaves several tasks per core and at least as many as a shuffle has.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.coalesce(max(MERGED_ENTRIES // max(entries_per_task, 1), _TASKS_PER_CORE * cores))
+    spark = rows.sparkSession
+    for_cores = _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    of_a_shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.coalesce(max(MERGED_ENTRIES // max(entries_per_task, 1), for_cores, of_a_shuffle))

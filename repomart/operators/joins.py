@@ -12,7 +12,9 @@ from repomart.operators.fan_in import with_bounded_fan_in
 
 # Keys that bypass the shuffle in ``join_lookup``. Every other key holds less than 1 / HOT_KEYS of the rows.
 HOT_KEYS = 10_000
-SALTS = 64
+
+# ``join_salted`` uses a salt per core, so that one key can keep the whole cluster busy, and at least this many.
+MIN_SALTS = 32
 
 # What a hash table needs for a row, besides its values.
 _BYTES_PER_ROW = 16
@@ -55,8 +57,9 @@ def join_salted(
     """
     if fits_broadcast(small):
         return facts.join(F.broadcast(small), list(keys), how)
-    salted = facts.withColumn("_salt", F.pmod(F.hash(*salt_by), F.lit(SALTS)))
-    repeated = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salts = max(facts.sparkSession.sparkContext.defaultParallelism, MIN_SALTS)
+    salted = facts.withColumn("_salt", F.pmod(F.hash(*salt_by), F.lit(salts)))
+    repeated = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 

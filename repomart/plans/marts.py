@@ -51,6 +51,8 @@ KPI_DECIMALS = {
     "avg_popularity_score": 1,
 }
 
+TOP_REPOS = 200
+
 SEGMENT = ("domain", "primary_language")
 QUARTER = ("created_year", "created_quarter")
 
@@ -152,7 +154,7 @@ def top_branches(repos: DataFrame, n: int = 10) -> DataFrame:
     return most_common(summary, "default_branch", n).drop("rank")
 
 
-def top_repos(repos: DataFrame, n: int = 200) -> DataFrame:
+def top_repos(repos: DataFrame, n: int = TOP_REPOS) -> DataFrame:
     """The repositories with the most stars, ranked, with their main measures."""
     return most_starred(repos, n).selectExpr("rank", *TOP_REPO_COLUMNS)
 

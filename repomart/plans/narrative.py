@@ -18,7 +18,7 @@ SENTENCES = {
     " while {pct_stale:1}% have had no push for over a year.",
     "ownership": "Organizations own {pct_org:1}% of them, and {pct_with_license:1}% carry a license.",
     "age": "They are {avg_age_years:1} years old on average.",
-    "engagement": "On average a repository has {forks_per_100:1} forks per 100 stars.",
+    "engagement": "There are {forks_per_100:1} forks for every 100 stars.",
     "score": "The mean popularity score is {avg_popularity_score:1} out of 100.",
 }
 
@@ -28,7 +28,8 @@ _DERIVED = {
     "liveliness": "CASE WHEN pct_active > 50 THEN 'More than half' WHEN pct_active = 50 THEN 'Half'"
     " WHEN pct_active > 0 THEN 'Fewer than half' WHEN pct_active = 0 THEN 'None' END",
     "leader_pct": "try_divide(top_repo_stars, total_stars) * 100",
-    "forks_per_100": "avg_fork_ratio * 100",
+    # The mean of the repositories' own ratios would be swollen by those with hardly any stars.
+    "forks_per_100": "try_divide(total_forks, total_stars) * 100",
 }
 
 

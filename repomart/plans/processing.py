@@ -8,9 +8,11 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from repomart.plans.cleaning import audit_of, checked, clean, counted_first_listings
 from repomart.plans.features import enrich, with_topics
+from repomart.plans.marts import most_starred
 from repomart.plans.score import SCORE_INPUTS, exact_caps, with_score
 from repomart.sources.schemas import PROCESSED_COLUMNS
 from repomart.sources.storage import materialize
@@ -23,10 +25,17 @@ def process(listings: DataFrame, as_of: datetime) -> DataFrame:
 
 def process_audited(listings: DataFrame, as_of: datetime) -> tuple[DataFrame, DataFrame]:
     """The processed table and its row audit, which share the first pass."""
-    firsts = materialize(_first_pass(listings))
+    firsts = materialize(_first_pass(listings).drop("row_id"))
     return _scored(listings, firsts, as_of), audit_of(firsts)
 
 
+def process_leaders(listings: DataFrame, as_of: datetime, n: int) -> DataFrame:
+    """The processed rows of the ``n`` most starred repositories. The first pass finds them; no other is enriched."""
+    firsts = materialize(_first_pass(listings).where("is_valid"))
+    leaders = F.broadcast(most_starred(firsts, n).select("row_id"))
+    return _scored(listings.join(leaders, "row_id", "left_semi"), firsts, as_of)
+
+
 def process_columns(listings: DataFrame, as_of: datetime, columns: Sequence[str]) -> DataFrame:
     """A few columns of the processed table, stored for a plan that reads them more than once.
 
@@ -42,7 +51,7 @@ def process_columns(listings: DataFrame, as_of: datetime, columns: Sequence[str]
 
 def _first_pass(listings: DataFrame) -> DataFrame:
     firsts = counted_first_listings(with_topics(checked(listings)), "is_complete", "is_valid", *SCORE_INPUTS)
-    return firsts.drop("full_name", "row_id")
+    return firsts.drop("full_name")
 
 
 def _scored(listings: DataFrame, firsts: DataFrame, as_of: datetime) -> DataFrame:

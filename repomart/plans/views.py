@@ -74,7 +74,7 @@ def measures_by_view(repos: DataFrame, views: DataFrame) -> DataFrame:
     summed = [name for name in CARDS if name != "median_stars"]
     cells = presum(repos, SLICERS, summed)
     amounts = [name for name in cells.columns if name not in SLICERS]
-    passing = _tested(cells, views).selectExpr(
+    passing = _tested(cells, views, salt_by=SLICERS).selectExpr(
         "view_id", *(f"IF({_passes(_IGNORED_FILTER.get(name))}, {name}, 0) AS {name}" for name in amounts)
     )
     middle = median_stars(_selected(repos, views, salt_by=[*SLICERS, "stars"]), ["view_id"])
@@ -92,12 +92,14 @@ def measures_by_view(repos: DataFrame, views: DataFrame) -> DataFrame:
 def domain_rank(repos: DataFrame, views: DataFrame) -> DataFrame:
     """Every domain of the catalogue, ranked within each view by the stars that pass its filters."""
     cells = materialize(repos.groupBy(*SLICERS).agg(F.sum("stars").alias("total_stars")))
-    # With the domain among the tests and not in the join, domains that a view leaves out stay in with 0 stars.
-    passes = f"({_listed('domain', 'domains')}) AND {_passes()}"
+    passing = _selected(cells, views, salt_by=SLICERS).select("view_id", "domain", "total_stars")
+    # A domain stays in a view's ranking, with 0 stars, even if none of its repositories passes.
+    view_ids = views.agg(F.collect_list("view_id")).scalar()
+    zeros = cells.select("domain").distinct().withColumn("view_ids", view_ids)
     totals = (
-        _tested(cells, views, any_domain=True)
+        passing.unionByName(zeros.selectExpr("explode(view_ids) AS view_id", "domain", "0L AS total_stars"))
         .groupBy("view_id", "domain")
-        .agg(F.expr(f"sum(IF({passes}, total_stars, 0)) AS total_stars"))
+        .agg(F.sum("total_stars").alias("total_stars"))
     )
     return totals.withColumn("stars_rank", F.rank().over(Window.partitionBy("view_id").orderBy(F.desc("total_stars"))))
 
@@ -122,14 +124,14 @@ def _selected(rows: DataFrame, views: DataFrame, salt_by: Sequence[str]) -> Data
     return _tested(rows, views, salt_by).where(_passes())
 
 
-def _tested(rows: DataFrame, views: DataFrame, salt_by: Sequence[str] = SLICERS, any_domain: bool = False) -> DataFrame:
+def _tested(rows: DataFrame, views: DataFrame, salt_by: Sequence[str]) -> DataFrame:
     """Pair rows with the views that want their domain, and add ``passes_<column>`` for the other filters.
 
     A view asks for each of its domains, or for ``*`` if it names none, and a row offers its domain and
     ``*``. That makes the pairing an equi-join in which a row meets a view at most once.
     """
     named = "transform(array_distinct(array_compact(domains)), name -> concat('=', name))"
-    asked = "array('*')" if any_domain else f"IF(array_size(domains) > 0, {named}, array('*'))"
+    asked = f"IF(array_size(domains) > 0, {named}, array('*'))"
     asking = views.selectExpr("view_id", "struct(*) AS view", f"explode({asked}) AS selector")
     offering = rows.selectExpr("*", "explode(array(concat('=', domain), '*')) AS selector")
     tests = (f"({test}) AS passes_{column}" for column, test in _FILTERS.items())

@@ -7,7 +7,7 @@ from repomart.jobs.parallel import for_each
 from repomart.plans import dashboard, decomposition, exploration, influencers, marts, segments, site, star_model, views
 from repomart.plans.measures import presum
 from repomart.plans.narrative import narrative
-from repomart.queries.inputs import cleaned, enriched, stored
+from repomart.queries.inputs import cleaned, enriched, leaders, stored
 from repomart.sources.storage import materialize
 from repomart.sources.tables import VIEWS
 
@@ -78,7 +78,7 @@ def bi_stars_vs_forks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_scatter_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to 1,000 repositories from each popularity tier, for a scatter plot that stays readable."""
-    return dashboard.scatter_sample(enriched(spark, data_dir))
+    return dashboard.scatter_sample(stored(spark, data_dir, ["star_tier", "full_name", "stars", "forks"]))
 
 
 def decomposition_best_path(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,5 +120,4 @@ def site_domain_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def site_top_repos_card(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top 15 repositories, with their size against the leader, their status and their score band."""
-    columns = ["row_id", "full_name", "domain", "primary_language", "stars", "is_active", "popularity_score"]
-    return site.top_repos_card(marts.most_starred(stored(spark, data_dir, columns), site.CARD_LENGTH))
+    return site.top_repos_card(marts.top_repos(leaders(spark, data_dir, site.CARD_LENGTH)))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from repomart.jobs.transform import PROCESSED_TABLE
 from repomart.plans.cleaning import clean
 from repomart.plans.features import enrich
-from repomart.plans.processing import process, process_columns
+from repomart.plans.processing import process, process_columns, process_leaders
 from repomart.sources.deliveries import Delivery
 from repomart.sources.tables import DELIVERIES, LISTINGS
 from repomart.sources.warehouse import Warehouse
@@ -39,6 +39,11 @@ def processed(spark: SparkSession, data_dir: str) -> DataFrame:
     return process(LISTINGS.read(spark, data_dir), AS_OF)
 
 
+def leaders(spark: SparkSession, data_dir: str, n: int) -> DataFrame:
+    """The processed rows of the ``n`` most starred repositories."""
+    return process_leaders(LISTINGS.read(spark, data_dir), AS_OF, n)
+
+
 def stored(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
     """A stored copy of some processed columns, for queries that need the score or several passes."""
     return process_columns(LISTINGS.read(spark, data_dir), AS_OF, columns)

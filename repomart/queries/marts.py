@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from repomart.plans import marts, topics
 from repomart.plans.matrix import StarMatrix
-from repomart.queries.inputs import cleaned, enriched, processed, stored
+from repomart.queries.inputs import cleaned, enriched, leaders, processed, stored
 from repomart.sources.warehouse import Warehouse
 
 
@@ -99,4 +99,4 @@ def mart_domain_language_matrix(spark: SparkSession, data_dir: str) -> DataFrame
 
 def mart_top_repos(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 200 repositories with the most stars, ranked, with their main measures."""
-    return marts.top_repos(processed(spark, data_dir))
+    return marts.top_repos(leaders(spark, data_dir, marts.TOP_REPOS))

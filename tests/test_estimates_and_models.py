@@ -162,6 +162,7 @@ def test_the_narrative_states_the_figures(spark):
     assert "3 repositories in 2 domains" in told["size"]
     assert told["top_repo"] == "a/lead leads with 9,800 stars, 98.0% of the total."
     assert "median repository has 100 stars and the mean is 3,333, so a few large" in told["stars"]
+    assert told["engagement"] == "There are 0.3 forks for every 100 stars."
     assert told["activity"].startswith("More than half of the repositories are active: 66.7%")
 
 
