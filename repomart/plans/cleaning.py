@@ -31,7 +31,7 @@ def clean(listings: DataFrame) -> DataFrame:
 
     Listings are checked before they are deduplicated, so columns that only decide on validity are not shuffled.
     """
-    return tidy(first_listings(checked(listings)).where("is_valid").drop("is_complete", "is_valid"))
+    return tidy(valid_first_listings(checked(listings)))
 
 
 def first_listings(listings: DataFrame) -> DataFrame:
@@ -39,6 +39,11 @@ def first_listings(listings: DataFrame) -> DataFrame:
     return first_per_group(listings, ["full_name"], ["row_id"])
 
 
+def valid_first_listings(listings: DataFrame) -> DataFrame:
+    """Of checked listings, the first of each name if it is valid."""
+    return first_listings(listings).where("is_valid").drop("is_complete", "is_valid")
+
+
 def checked(listings: DataFrame) -> DataFrame:
     """Parse the counts, and add two flags.
 

@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repomart.plans.cleaning import audit_of, checked, clean, counted_first_listings
+from repomart.plans.cleaning import audit_of, checked, clean, counted_first_listings, tidy, valid_first_listings
 from repomart.plans.features import enrich, with_topics
 from repomart.plans.marts import most_starred
 from repomart.plans.score import SCORE_INPUTS, exact_caps, with_score
@@ -39,10 +39,10 @@ def process_leaders(listings: DataFrame, as_of: datetime, n: int) -> DataFrame:
 def process_columns(listings: DataFrame, as_of: datetime, columns: Sequence[str]) -> DataFrame:
     """A few columns of the processed table, stored for a plan that reads them more than once.
 
-    Deduplication is by far the dearest step. This runs it once, and the score's caps are then taken
-    from the stored copy.
+    Deduplication is by far the dearest step. This runs it once, and the score's caps are then taken from the stored
+    copy. The columns are derived before the shuffle, as a few numbers are about half the size of their source text.
     """
-    repos = enrich(clean(listings), as_of)
+    repos = valid_first_listings(enrich(tidy(checked(listings)), as_of))
     if "popularity_score" not in columns:
         return materialize(repos.selectExpr(*columns))
     stored = {*columns, *SCORE_INPUTS} - {"popularity_score"}

@@ -4,10 +4,9 @@ import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import DecisionTreeRegressor
+from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +19,7 @@ FEATURES = ("domain", *MODEL_FLAGS, *MODEL_NUMBERS)
 # Every fifth repository is kept out of training, so that the segments can be judged on unseen rows.
 HOLD_OUT_EVERY = 5
 
-# Rules may name the most common domains, and cut topics and age at whole numbers up to a limit.
+# To stay readable, rules name only the most common domains, and cut topics and age at whole numbers up to a limit.
 _NAMED_DOMAINS = 63
 _HIGHEST_CUT = 20
 
@@ -31,32 +30,28 @@ _SPLIT = re.compile(r"If \(feature (?P<feature>\d+) (?:<= (?P<threshold>\S+)|in
 
 
 @dataclass(frozen=True)
-class _Condition:
-    text: str
-    holds: Column
+class Segments:
+    """The expression that gives a repository's segment, from 1, and each segment's rule and mean log stars."""
 
-
-@dataclass(frozen=True)
-class Segment:
-    """A leaf of the tree: its conditions in words and as a predicate, and its mean log stars in training."""
-
-    rule: str
-    holds: Column
-    predicted: float
+    segment_id: Column
+    rules: list[str]
+    predictions: list[float]
 
 
 def segment_repos(repos: DataFrame, depth: int = 4) -> DataFrame:
     """Each repository of known age with its segment, one of at most ``2 ** depth``, and that segment's prediction."""
     rows = with_log_stars(repos).withColumn("held_out", F.col("row_id") % HOLD_OUT_EVERY == 0)
-    outcome = F.lit(None).cast("struct<segment_id: int, segment_rule: string, predicted: double>")
-    for number, segment in enumerate(learn_segments(rows.where("NOT held_out"), depth), 1):
-        values = {"segment_id": number, "segment_rule": segment.rule, "predicted": segment.predicted}
-        fields = (F.lit(value).alias(name) for name, value in values.items())
-        outcome = F.when(segment.holds, F.struct(*fields)).otherwise(outcome)
-    return rows.withColumn("segment", outcome).select("full_name", "held_out", "log_stars", "segment.*")
+    segments = learn_segments(rows.where("NOT held_out"), depth)
+    place = F.col("segment_id") - 1
+    return rows.select("full_name", "held_out", "log_stars", segments.segment_id.alias("segment_id")).withColumns(
+        {
+            "segment_rule": F.get(F.lit(segments.rules).cast("array<string>"), place),
+            "predicted": F.get(F.lit(segments.predictions).cast("array<double>"), place),
+        }
+    )
 
 
-def learn_segments(training: DataFrame, depth: int) -> list[Segment]:
+def learn_segments(training: DataFrame, depth: int) -> Segments:
     """Fit the tree on profiles, the combinations of feature values, weighted by their numbers of repositories.
 
     That gives the same splits as fitting on the repositories, which are thus read only once.
@@ -70,50 +65,56 @@ def learn_segments(training: DataFrame, depth: int) -> list[Segment]:
     sizes = profiles.groupBy("domain").agg(F.sum("nb_repos").alias("nb_repos"))
     domains = [row.domain for row in most_common(sizes, "domain", _NAMED_DOMAINS + 1).collect()]
     if not domains:
-        return []
+        return Segments(F.lit(None).cast("int"), [], [])
+    named = domains[:-1]
+    return _read_tree(_fit_tree(profiles, named, depth), named)
+
 
+def _fit_tree(profiles: DataFrame, domains: list[str], depth: int) -> DecisionTreeRegressionModel:
     # The last category stands for all domains that are not named, including those unseen in training.
-    named = domains[:-1]
-    category = F.pmod(F.array_position(F.lit(named).cast("array<string>"), F.col("domain")) - 1, F.lit(len(domains)))
+    nb_categories = len(domains) + 1
+    category = F.pmod(F.array_position(F.lit(domains).cast("array<string>"), F.col("domain")) - 1, F.lit(nb_categories))
     # The assembler passes the mark of a categorical feature on only for a column of doubles.
     indexed = profiles.withColumn("domain", category.cast("double")).withMetadata(
-        "domain", {"ml_attr": {"type": "nominal", "num_vals": len(domains)}}
+        "domain", {"ml_attr": {"type": "nominal", "num_vals": nb_categories}}
     )
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(indexed)
-    tree = DecisionTreeRegressor(
+    return DecisionTreeRegressor(
         labelCol="log_stars", weightCol="nb_repos", maxDepth=depth, maxBins=_MAX_BINS, minInfoGain=1e-9
     ).fit(vectors)
-    return list(_leaves(iter(tree.toDebugString.splitlines()[1:]), named, []))
-
-
-def _leaves(lines: Iterator[str], domains: list[str], path: list[_Condition]) -> Iterator[Segment]:
-    """Walk the tree's description, in which a node is ``If``, a subtree, ``Else`` and a subtree, or ``Predict``."""
-    line = next(lines).strip()
-    split = _SPLIT.fullmatch(line)
-    if split is None:
-        rule = " and ".join(condition.text for condition in path) or "all repositories"
-        holds = reduce(lambda both, condition: both & condition.holds, path, F.lit(True))
-        yield Segment(rule, holds, float(line.removeprefix("Predict:")))
-        return
-    left, right = _sides(split, domains)
-    yield from _leaves(lines, domains, [*path, left])
-    next(lines)
-    yield from _leaves(lines, domains, [*path, right])
-
-
-def _sides(split: re.Match, domains: list[str]) -> tuple[_Condition, _Condition]:
-    """The conditions of the left and the right branch of a split."""
+
+
+def _read_tree(tree: DecisionTreeRegressionModel, domains: list[str]) -> Segments:
+    """PySpark shows the nodes only as text: ``If``, a subtree, ``Else`` and a subtree, or just ``Predict``."""
+    rules, predictions = [], []
+
+    def segment_id(lines: Iterator[str], conditions: list[str]) -> Column:
+        line = next(lines).strip()
+        split = _SPLIT.fullmatch(line)
+        if split is None:
+            rules.append(" and ".join(conditions) or "all repositories")
+            predictions.append(float(line.removeprefix("Predict:")))
+            return F.lit(len(rules))
+        goes_left, left_condition, right_condition = _branches(split, domains)
+        left = segment_id(lines, [*conditions, left_condition])
+        next(lines)
+        return F.when(goes_left, left).otherwise(segment_id(lines, [*conditions, right_condition]))
+
+    return Segments(segment_id(iter(tree.toDebugString.splitlines()[1:]), []), rules, predictions)
+
+
+def _branches(split: re.Match, domains: list[str]) -> tuple[Column, str, str]:
+    """The test for a split's left branch, and the conditions of its two branches in words."""
     feature = FEATURES[int(split["feature"])]
     value = F.col(feature)
     if feature in MODEL_FLAGS:
-        return _Condition(f"not {feature}", ~value), _Condition(feature, value)
+        return ~value, f"not {feature}", feature
     if feature in MODEL_NUMBERS:
         cut = math.floor(float(split["threshold"]))
-        return _Condition(f"{feature} <= {cut}", value <= cut), _Condition(f"{feature} > {cut}", value > cut)
+        return value <= cut, f"{feature} <= {cut}", f"{feature} > {cut}"
 
     on_left = {int(float(category)) for category in split["categories"].split(",")}
     others_on_left = len(domains) in on_left
     listed = sorted(name for category, name in enumerate(domains) if (category in on_left) != others_on_left)
-    inside = _Condition(f"domain in ({', '.join(listed)})", value.isin(listed))
-    outside = _Condition(f"domain not in ({', '.join(listed)})", ~value.isin(listed))
-    return (outside, inside) if others_on_left else (inside, outside)
+    inside, outside = (f"domain {test} ({', '.join(listed)})" for test in ("in", "not in"))
+    return (~value.isin(listed), outside, inside) if others_on_left else (value.isin(listed), inside, outside)
