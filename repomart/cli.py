@@ -18,7 +18,7 @@ from repomart.plans.cleaning import clean
 from repomart.plans.views import single_view
 from repomart.queries.catalogue import all_queries
 from repomart.session import build_session
-from repomart.sources.csv_files import read_csv_files
+from repomart.sources.csv_files import read_csv_files, stream_csv_files
 from repomart.sources.deliveries import Delivery
 from repomart.sources.tables import DELIVERIES, LISTINGS, SNAPSHOTS, VIEWS
 from repomart.sources.warehouse import Warehouse
@@ -30,15 +30,16 @@ from repomart.streaming.live_table import await_all
 Arguments = argparse.Namespace
 Handler = Callable[[SparkSession, Arguments], None]
 
-# Each streaming job, with the kind of table that it follows.
+# Each streaming job, with the reader of the folder that it follows.
 STREAMS = {
-    "ingest-files": (FileIngest, DELIVERIES),
-    "clean-repos": (CleanRepos, LISTINGS),
-    "latest-snapshots": (LatestSnapshots, SNAPSHOTS),
-    "domain-kpis": (DomainKpis, SNAPSHOTS),
-    "topics": (TopicRanking, SNAPSHOTS),
-    "daily-activity": (DailyActivity, SNAPSHOTS),
-    "tier-changes": (TierChanges, SNAPSHOTS),
+    "ingest-csv": (FileIngest, stream_csv_files),
+    "ingest-files": (FileIngest, DELIVERIES.stream_path),
+    "clean-repos": (CleanRepos, LISTINGS.stream_path),
+    "latest-snapshots": (LatestSnapshots, SNAPSHOTS.stream_path),
+    "domain-kpis": (DomainKpis, SNAPSHOTS.stream_path),
+    "topics": (TopicRanking, SNAPSHOTS.stream_path),
+    "daily-activity": (DailyActivity, SNAPSHOTS.stream_path),
+    "tier-changes": (TierChanges, SNAPSHOTS.stream_path),
 }
 
 logger = logging.getLogger(__name__)
@@ -113,8 +114,8 @@ def _upsert(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def _stream(spark: SparkSession, arguments: Arguments) -> None:
-    job, table = STREAMS[arguments.job]
-    arriving = table.stream_path(spark, arguments.source, arguments.files_per_batch)
+    job, follow = STREAMS[arguments.job]
+    arriving = follow(spark, arguments.source, arguments.files_per_batch)
     await_all(job(_warehouse(spark, arguments)).start(arriving, arguments.every))
 
 
@@ -185,7 +186,7 @@ def _parser() -> argparse.ArgumentParser:
     change.add_argument("--listings", help="a Parquet table of raw listings to start from")
     change.add_argument("--snapshots", help="a Parquet table of snapshots from the live feed")
 
-    stream = add("stream", _stream, "keep a table current while Parquet files arrive", stored)
+    stream = add("stream", _stream, "keep a table current while files arrive", stored)
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--source", required=True, help="the folder in which the files arrive")
     stream.add_argument("--every", help="an interval like '1 minute' (default: take in what has arrived, then stop)")

@@ -42,6 +42,7 @@ def run_reage(warehouse: Warehouse, as_of: datetime) -> DataFrame:
     replaced while it is read, and a run that fails during the replacement is picked up from that copy.
     """
     if warehouse.has(REAGED_TABLE) and not warehouse.has(PROCESSED_TABLE):
+        logger.warning("%s is incomplete; restoring it from the last re-aging", PROCESSED_TABLE)
         warehouse.replace(PROCESSED_TABLE, warehouse.read(REAGED_TABLE, schemas.PROCESSED))
     before = read_processed(warehouse).selectExpr("*", "is_active AS was_active", "is_stale AS was_stale")
     after = with_ages(before, as_of).selectExpr(

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from repomart.sources.deliveries import FIELD, HEADER, QUOTED, Delivery
 from repomart.sources.storage import materialize
+from repomart.sources.tables import arriving_files
 
 _ENDS_IN_QUOTES = rf'\A(?:{FIELD},)*+{QUOTED}*+"'
 _FILE = ["file_id", "file_name", "landed_at", "status"]
@@ -30,6 +31,25 @@ def read_csv_files(spark: SparkSession, path: str) -> Delivery:
     return Delivery(materialize(records.unionByName(refused, allowMissingColumns=True)))
 
 
+def stream_csv_files(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """The files that land in a folder, as a stream with one row per file. Each must fit in a task's memory.
+
+    A stream cannot number files by their paths, as more may come. The ``file_id`` is instead the second in which
+    the file was written, followed by a hash of its path, so earlier files come first in source order.
+    """
+    second = "unix_seconds(_metadata.file_modification_time) - shiftleft(1L, 31)"
+    return (
+        arriving_files(spark, files_per_batch)
+        .text(path, wholetext=True)
+        .selectExpr(
+            f"shiftleft({second}, 32) + shiftrightunsigned(xxhash64(_metadata.file_path), 32) AS file_id",
+            "_metadata.file_name",
+            "_metadata.file_modification_time AS landed_at",
+            "value AS csv_text",
+        )
+    )
+
+
 def _within_split() -> WindowSpec:
     return Window.partitionBy(*_SPLIT).orderBy("position")
 

@@ -6,6 +6,7 @@ In a data folder, each table is a Parquet file, or a folder of such files, named
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from repomart.sources import schemas
 
@@ -13,6 +14,13 @@ from repomart.sources import schemas
 BYTES_PER_BATCH = 256 * 2**30
 
 
+def arriving_files(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader of files in batches that are limited by size or by a number of files."""
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
+    # By default, Spark would ignore a file that was written over a week before the newest one.
+    return spark.readStream.options(**limit, maxFileAge="36500d")
+
+
 @dataclass(frozen=True)
 class InputTable:
     """A kind of input, with its name in a data folder and its schema."""
@@ -38,10 +46,8 @@ class InputTable:
         return self.stream_path(spark, f"{data_dir}/{{{self.name}}}.parquet")
 
     def stream_path(self, spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-        """The files of a folder as they arrive, in batches limited by size or by a number of files."""
-        limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
-        # By default, Spark would ignore a file that was written over a week before the newest one.
-        return spark.readStream.schema(self.schema).options(**limit, maxFileAge="36500d").parquet(path)
+        """Such a table in any folder, as a stream of the files that arrive there."""
+        return arriving_files(spark, files_per_batch).schema(self.schema).parquet(path)
 
 
 LISTINGS = InputTable("repo_listings", schemas.LISTINGS)

@@ -174,7 +174,10 @@ def add_file(folder: Path, table: tables.InputTable, rows: Iterable[Mapping]) ->
     """Add one Parquet file to an input table of a data folder, and return the table's path."""
     path = Path(table.path_in(str(folder)))
     path.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_arrow_table(rows, table.schema), path / f"part-{len(list(path.iterdir()))}.parquet")
+    # Spark skips hidden files, so a running stream never sees this one half written.
+    hidden = path / ".writing"
+    pq.write_table(_arrow_table(rows, table.schema), hidden)
+    hidden.rename(path / f"part-{len(list(path.iterdir()))}.parquet")
     return str(path)
 
 

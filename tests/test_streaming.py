@@ -1,35 +1,39 @@
 """The streaming jobs end with what SQL gives over all rows, whatever the batches, stops and crashes on the way."""
 
+import os
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from repomart.cli import STREAMS, main
+from repomart.cli import main
+from repomart.jobs.transform import read_processed
 from repomart.queries import sql
 from repomart.sources.merge_table import MergeTable
 from repomart.sources.tables import DELIVERIES, LISTINGS, SNAPSHOTS
-from repomart.streaming.history import TierChanges
-from repomart.streaming.latest import DomainKpis, TopicRanking
-from repomart.streaming.listings import CleanRepos
+from repomart.streaming.history import DailyActivity, TierChanges
+from repomart.streaming.latest import DomainKpis, LatestSnapshots, TopicRanking
+from repomart.streaming.listings import CleanRepos, FileIngest
 from tests.compare import assert_same_table, rows_of, run_sql
-from tests.samples import add_file, awkward_files, awkward_listings, awkward_snapshots, listing, snapshot
+from tests.samples import add_file, awkward_files, awkward_listings, awkward_snapshots, csv_text, listing, snapshot
 
 ROWS = {DELIVERIES: awkward_files, LISTINGS: awkward_listings, SNAPSHOTS: awkward_snapshots}
-STATEMENTS = {
-    "ingest-files": "stream_ingest_files",
-    "clean-repos": "stream_clean_repos",
-    "latest-snapshots": "stream_latest_snapshot",
-    "domain-kpis": "stream_domain_kpis",
-    "topics": "stream_topics_frequency",
-    "daily-activity": "stream_daily_activity",
-    "tier-changes": "stream_tier_changes",
+
+# Each job by its name on the command line, with its input and the statement of its result.
+STREAMS = {
+    "ingest-files": (FileIngest, DELIVERIES, "stream_ingest_files"),
+    "clean-repos": (CleanRepos, LISTINGS, "stream_clean_repos"),
+    "latest-snapshots": (LatestSnapshots, SNAPSHOTS, "stream_latest_snapshot"),
+    "domain-kpis": (DomainKpis, SNAPSHOTS, "stream_domain_kpis"),
+    "topics": (TopicRanking, SNAPSHOTS, "stream_topics_frequency"),
+    "daily-activity": (DailyActivity, SNAPSHOTS, "stream_daily_activity"),
+    "tier-changes": (TierChanges, SNAPSHOTS, "stream_tier_changes"),
 }
 
 
 @pytest.mark.parametrize("name", STREAMS)
 def test_batches_and_a_restart_do_not_change_the_result(spark, warehouse, tmp_path, name):
-    job, table = STREAMS[name]
+    job, table, statement = STREAMS[name]
     rows = ROWS[table]()
     for part in range(3):
         source = add_file(tmp_path, table, rows[part::4])
@@ -39,12 +43,12 @@ def test_batches_and_a_restart_do_not_change_the_result(spark, warehouse, tmp_pa
     add_file(tmp_path, table, rows[3::4])
     result = job(warehouse).catch_up(table.stream_path(spark, source))
 
-    assert_same_table(result, run_sql(sql.statement(STATEMENTS[name]), tmp_path))
+    assert_same_table(result, run_sql(sql.statement(statement), tmp_path))
 
 
 @pytest.mark.parametrize("name", [name for name in STREAMS if name != "ingest-files"])
 def test_a_crash_after_any_write_loses_and_doubles_nothing(spark, warehouse, tmp_path, monkeypatch, name):
-    job, table = STREAMS[name]
+    job, table, statement = STREAMS[name]
     rows = ROWS[table]()
     for part in range(2):
         source = add_file(tmp_path, table, rows[part::2])
@@ -63,7 +67,41 @@ def test_a_crash_after_any_write_loses_and_doubles_nothing(spark, warehouse, tmp
             live.catch_up(table.stream_path(spark, source, files_per_batch=1))
 
     result = live.catch_up(table.stream_path(spark, source, files_per_batch=1))
-    assert_same_table(result, run_sql(sql.statement(STATEMENTS[name]), tmp_path))
+    assert_same_table(result, run_sql(sql.statement(statement), tmp_path))
+
+
+def test_csv_files_are_taken_in_once_and_an_older_one_comes_first_however_late(warehouse, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for name, domain, written_at in (("a.csv", "Maps", 2_200_000_000), ("b.csv", "Music", 1_700_000_000)):
+        (landing / name).write_text(csv_text([listing(1, domain=domain, description="two\nlines")]))
+        os.utime(landing / name, (written_at, written_at))
+        assert main(["stream", "ingest-csv", "--warehouse", warehouse.root, "--source", str(landing)]) == 0
+    assert warehouse.read("raw_repos").count() == 2
+
+    assert main(["transform", "--warehouse", warehouse.root]) == 0
+    kept = read_processed(warehouse).select("source_file", "domain", "description")
+    assert rows_of(kept) == [("b.csv", "Music", "two\nlines")]
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_before_any_file_arrives_the_result_is_empty(spark, warehouse, tmp_path, name):
+    job, table, _ = STREAMS[name]
+    (tmp_path / "landing").mkdir()
+    assert job(warehouse).catch_up(table.stream_path(spark, str(tmp_path / "landing"))).isEmpty()
+
+
+def test_a_running_stream_publishes_after_each_batch(spark, warehouse, tmp_path):
+    source = add_file(tmp_path, SNAPSHOTS, [snapshot(1, "a", 1)])
+    [query] = DomainKpis(warehouse).start(SNAPSHOTS.stream_path(spark, source), every="200 milliseconds")
+    try:
+        query.processAllAvailable()
+        assert rows_of(warehouse.read("live_domain_kpis").select("nb_repos")) == [(1,)]
+        add_file(tmp_path, SNAPSHOTS, [snapshot(2, "b", 1)])
+        query.processAllAvailable()
+        assert rows_of(warehouse.read("live_domain_kpis").select("nb_repos")) == [(2,)]
+    finally:
+        query.stop()
 
 
 @pytest.fixture
