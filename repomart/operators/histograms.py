@@ -1,51 +1,44 @@
-"""Histograms of whole numbers with bins of equal width between the smallest and the largest value.
+"""Histograms of whole numbers with bins of equal width between the smallest and the largest value."""
 
-A bin holds its lower edge, and the last one also its upper edge. Empty bins are kept. If all values are
-equal, the range is widened by 0.5 on both sides. An empty input gives no rows.
-"""
+from bisect import bisect_left
+from collections.abc import Callable
+from fractions import Fraction
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from repomart.sources.literals import literal_table
+from repomart.sources.storage import materialize
 
-def histogram(rows: DataFrame, column: str, bins: int, count: str) -> DataFrame:
-    """Bins on a linear scale. Values are assigned in exact arithmetic, so one on an edge is never misplaced."""
-    bin_no = f"((cast(x AS decimal(20)) - span.low) * {bins}) div (cast(span.high AS decimal(20)) - span.low)"
-    return _binned(_counted(rows, column, "value"), bin_no, bins, count)
+Scale = Callable[[int], Fraction | float]
 
+_BINS = "bin_no int, bin_from double, bin_to double"
 
-def log_histogram(rows: DataFrame, column: str, bins: int, count: str) -> DataFrame:
-    """Bins on the scale ``ln(1 + value)``. The division can be a bin off, so it is checked against the edges."""
-    guess = f"floor((x - span.low) * {bins} / (span.high - span.low))"
-    bin_no = f"{guess} - int(x < {_edge(guess, bins)}) + int(x >= {_edge(f'{guess} + 1', bins)})"
-    return _binned(_counted(rows, column, "log1p(value)"), bin_no, bins, count)
 
+def histogram(rows: DataFrame, column: str, bins: int, count: str, scale: Scale = Fraction) -> DataFrame:
+    """One row per bin, empty ones included, with its number from 0, its edges and its ``count`` of rows.
 
-def _counted(rows: DataFrame, column: str, scale: str) -> DataFrame:
-    return rows.selectExpr(f"{column} AS value").dropna().groupBy("value").count().selectExpr(f"{scale} AS x", "count")
+    The bins are equally wide on the rising ``scale``, by default the linear one in exact arithmetic. A bin holds its
+    lower edge, and the last one also its upper edge. If all values are equal, the range is widened by 0.5 on both
+    sides. An empty input gives no rows.
+    """
+    spark = rows.sparkSession
+    counts = materialize(rows.selectExpr(f"{column} AS value").dropna().groupBy("value").count())
+    lowest, highest = counts.selectExpr("min(value)", "max(value)").first()
+    if lowest is None:
+        return literal_table(spark, [], f"{_BINS}, {count} bigint")
 
+    edges = _edges(scale(lowest), scale(highest), bins)
+    # Each inner edge becomes the first whole number that reaches it, so rounding cannot misplace a value.
+    limits = [lowest + bisect_left(range(lowest, highest + 1), edge, key=scale) for edge in edges[1:-1]]
+    cases = " ".join(f"WHEN value < {limit} THEN {no}" for no, limit in enumerate([*limits, highest + 1]))
+    filled = counts.groupBy(F.expr(f"CASE {cases} END AS bin_no")).agg(F.sum("count").alias(count))
+    all_bins = literal_table(spark, [(no, *pair) for no, pair in enumerate(pairwise(map(float, edges)))], _BINS)
+    return all_bins.join(filled, "bin_no", "left").fillna({count: 0})
 
-def _edge(bin_no: str, bins: int) -> str:
-    return f"span.low + ({bin_no}) * (span.high - span.low) / {bins}"
 
-
-def _binned(values: DataFrame, bin_no: str, bins: int, count: str) -> DataFrame:
-    span = values.selectExpr("struct(min(x) AS low, max(x) AS high) AS span").scalar()
-    assigned = F.expr(f"int(IF(span.low = span.high, {bins // 2}, least({bin_no}, {bins - 1}))) AS bin_no")
-    filled = values.withColumn("span", span).groupBy("span", assigned).agg(F.sum("count").alias("count"))
-    margin = "IF(span.low = span.high, 0.5D, 0D)"
-    return (
-        filled.groupBy("span")
-        .agg(F.expr("map_from_entries(collect_list(struct(bin_no, count))) AS counts"))
-        .selectExpr(
-            f"struct(span.low - {margin} AS low, span.high + {margin} AS high) AS span",
-            f"explode(sequence(0, {bins - 1})) AS bin_no",
-            "counts",
-        )
-        .selectExpr(
-            "bin_no",
-            f"{_edge('bin_no', bins)} AS bin_from",
-            f"{_edge('bin_no + 1', bins)} AS bin_to",
-            f"coalesce(try_element_at(counts, bin_no), 0) AS {count}",
-        )
-    )
+def _edges(low: Fraction | float, high: Fraction | float, bins: int) -> list[Fraction | float]:
+    if low == high:
+        low, high = low - Fraction(1, 2), high + Fraction(1, 2)
+    return [low + no * (high - low) / bins for no in range(bins + 1)]

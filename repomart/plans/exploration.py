@@ -1,10 +1,12 @@
 """Exploratory summaries of the processed table. Nothing here is rounded."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repomart.functions.tiers import STAR_TIERS
-from repomart.operators.histograms import histogram, log_histogram
+from repomart.operators.histograms import histogram
 from repomart.plans.cleaning import UNKNOWN_LANGUAGE
 from repomart.plans.marts import SEGMENT, most_common, most_starred_first
 from repomart.plans.matrix import StarMatrix
@@ -64,7 +66,7 @@ def stars_histogram(repos: DataFrame, bins: int = 50) -> DataFrame:
 
 def log_stars_histogram(repos: DataFrame, bins: int = 50) -> DataFrame:
     """The distribution of ``ln(1 + stars)`` in bins of equal width."""
-    return log_histogram(repos, "stars", bins, count="nb_repos")
+    return histogram(repos, "stars", bins, count="nb_repos", scale=math.log1p)
 
 
 def language_heatmap(repos: DataFrame, n: int = 8) -> DataFrame:

@@ -1,5 +1,6 @@
 """The general operators against brute force, on both their small-table and their large-table paths."""
 
+import math
 import random
 from collections import Counter, defaultdict
 from fractions import Fraction
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from repomart.operators import joins, order_statistics
 from repomart.operators.components import connected_components
 from repomart.operators.fan_in import MERGED_ENTRIES, with_bounded_fan_in
-from repomart.operators.histograms import histogram, log_histogram
+from repomart.operators.histograms import histogram
 from repomart.operators.joins import fits_broadcast, join_lookup, join_salted
 from repomart.operators.least_squares import fit_least_squares
 from repomart.operators.ranking import first_per_group, top_per_group
@@ -120,11 +121,11 @@ def test_a_hot_key_is_spread_when_nothing_fits_a_broadcast(skewed, configure):
 @pytest.mark.parametrize("values", [[0, 1, 7, 7, 20, 50, 99, 100], [3, 3], [-40, 0, 10**6]])
 def test_histograms_agree_with_numpy(spark, values):
     rows = literal_table(spark, [(value,) for value in [*values, None]], "stars bigint")
-    scales = {histogram: values, **({log_histogram: np.log1p(values)} if min(values) >= 0 else {})}
-    for binned, scaled in scales.items():
+    scales = {Fraction: values, **({math.log1p: np.log1p(values)} if min(values) >= 0 else {})}
+    for scale, scaled in scales.items():
         counts, edges = np.histogram(scaled, 10)
         expected = [pytest.approx((no, edges[no], edges[no + 1], counts[no])) for no in range(10)]
-        assert rows_of(binned(rows, "stars", 10, "rows")) == expected
+        assert rows_of(histogram(rows, "stars", 10, "rows", scale)) == expected
 
 
 def test_with_previous_agrees_with_lag(spark):
