@@ -49,20 +49,12 @@ class Delivery:
     def of_texts(cls, files: DataFrame) -> "Delivery":
         """From one row per file: ``file_id``, ``file_name``, ``landed_at`` and the whole ``csv_text``.
 
-        A delivery that keeps all cores busy as it lies is parsed without a shuffle. The records of a smaller one,
-        as the batches of a stream usually are, are first spread evenly.
+        A delivery that keeps all cores busy as it lies is parsed without a shuffle. Of a smaller one, as the batches
+        of a stream usually are, first the files and then their records are spread evenly.
         """
-        pieces = F.when(F.col("status") == "ok", _records()).otherwise(F.array("csv_text"))
-        entries = (
-            files.withColumn("status", _status())
-            .select("file_id", "file_name", "landed_at", "status", F.posexplode(pieces).alias("record_no", "text"))
-            .where("record_no > 0 OR status <> 'ok'")
-            .withColumn("record_no", F.expr("bigint(nullif(record_no, 0))"))
-        )
-        cores = files.sparkSession.sparkContext.defaultParallelism
-        if files.isStreaming or files.rdd.getNumPartitions() < _SPLITS_PER_CORE * cores:
-            entries = entries.repartition("file_id", "record_no")
-        return cls(entries)
+        if _keeps_cores_busy(files):
+            return cls(_entries(files))
+        return cls(_entries(files.repartition("file_id")).repartition("file_id", "record_no"))
 
     def raw_rows(self, extracted_at: Column) -> DataFrame:
         """The rows of the raw table. Values stay text, short records are filled with nulls, long ones left out."""
@@ -82,6 +74,7 @@ class Delivery:
 
 def file_checks(files: DataFrame) -> DataFrame:
     """One row per file with its ``status`` and, if that is ``ok``, its numbers of sound, short and long records."""
+    files = files if _keeps_cores_busy(files) else files.repartition("file_id")
     # The header of an accepted file is neither short nor long, so only the count of all records must leave it out.
     cut = files.withColumn("status", _status()).withColumn(
         "with_header", F.when(F.col("status") == "ok", _records()).otherwise(F.array())
@@ -96,6 +89,21 @@ def file_checks(files: DataFrame) -> DataFrame:
     ).selectExpr("*", "records - long_records AS loaded_records")
 
 
+def _keeps_cores_busy(files: DataFrame) -> bool:
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return not files.isStreaming and files.rdd.getNumPartitions() >= _SPLITS_PER_CORE * cores
+
+
+def _entries(files: DataFrame) -> DataFrame:
+    pieces = F.when(F.col("status") == "ok", _records()).otherwise(F.array("csv_text"))
+    return (
+        files.withColumn("status", _status())
+        .select("file_id", "file_name", "landed_at", "status", F.posexplode(pieces).alias("record_no", "text"))
+        .where("record_no > 0 OR status <> 'ok'")
+        .withColumn("record_no", F.expr("bigint(nullif(record_no, 0))"))
+    )
+
+
 def _status() -> Column:
     text = F.col("csv_text")
     return (
