@@ -26,15 +26,21 @@ def frequent_items(baskets: DataFrame, min_baskets: int) -> DataFrame:
     return materialize(sizes.where(f"size >= {min_baskets}").withColumn("id", F.monotonically_increasing_id()))
 
 
+def frequent_entries(baskets: DataFrame, items: DataFrame) -> DataFrame:
+    """A stored row of numbers per frequent item in a basket: ``basket``, ``length``, ``place``, ``id`` and ``size``."""
+    entries = baskets.selectExpr("basket", "size(items) AS length", "posexplode(items) AS (place, item)")
+    return materialize(join_lookup(entries, items, ["item"], frequency="size").drop("item"))
+
+
 def similar_items(
-    baskets: DataFrame, items: DataFrame, min_shared: int, min_overlap: Fraction, per_part: int = ITEMS_PER_PART
+    entries: DataFrame, min_shared: int, min_overlap: Fraction, per_part: int = ITEMS_PER_PART
 ) -> DataFrame:
-    """The pairs of frequent items, as ``id`` and ``partner_id``, that share enough baskets and overlap enough."""
-    entries = baskets.selectExpr("basket", "size(items) AS length", "posexplode(items) AS (place, item)")
-    own = (
-        join_lookup(entries, items, ["item"], frequency="size")
-        .selectExpr("*", f"place div {per_part} AS part", f"explode(sequence(0, (length - 1) div {per_part})) AS other")
-        .selectExpr("basket", "least(part, other) AS low", "greatest(part, other) AS high", "part", "id", "size")
+    """From frequent entries, the pairs of ``id`` and ``partner_id`` that share enough baskets and overlap enough."""
+    parted = entries.selectExpr(
+        "*", f"place div {per_part} AS part", f"explode(sequence(0, (length - 1) div {per_part})) AS other"
+    )
+    own = parted.selectExpr(
+        "basket", "least(part, other) AS low", "greatest(part, other) AS high", "part", "id", "size"
     )
     partners = own.withColumnsRenamed({"part": "partner_part", "id": "partner_id", "size": "partner_size"})
     # The planner does not count exploded rows and could take a side for small enough to broadcast.

@@ -1,17 +1,17 @@
 """The decomposition tree's automatic drill-down: always follow the value that holds the most stars."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from repomart.operators.joins import join_salted
 from repomart.operators.ranking import first_per_group
 from repomart.sources.storage import materialize
 
 FIELDS = ("primary_language", "license", "owner_type", "size_tier", "created_year")
 
-_STEP = "struct<field_no: int, value: string, nb_repos: bigint, total_stars: bigint>"
-
 
 def best_path(repos: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
     """For each domain, the chosen field and value of each step, and the repositories and stars that remain.
@@ -23,29 +23,35 @@ def best_path(repos: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
     cells = materialize(
         repos.groupBy("domain", *fields)
         .agg(F.count("*").alias("nb_repos"), F.sum("stars").alias("total_stars"))
-        .selectExpr("domain", f"array({values}) AS cell", "nb_repos", "total_stars")
+        .selectExpr("domain", f"array({values}) AS open_values", "nb_repos", "total_stars")
     )
-    paths = _extended(cells.withColumn("path", F.array().cast(f"array<{_STEP}>")))
+    choices = [_best_values(cells)]
     for _ in fields[1:]:
-        paths = _extended(cells.join(paths, "domain").where("forall(path, step -> cell[step.field_no] = step.value)"))
-    return paths.selectExpr("domain", "posexplode(path) AS (position, chosen)").select(
-        "domain",
-        F.expr("position + 1 AS step"),
-        F.get(F.lit(list(fields)), "chosen.field_no").alias("field"),
-        "chosen.value",
-        "chosen.nb_repos",
-        "chosen.total_stars",
-    )
+        cells = _narrowed(cells, choices[-1])
+        choices.append(_best_values(cells))
+
+    steps = reduce(DataFrame.union, (choice.withColumn("step", F.lit(no)) for no, choice in enumerate(choices, 1)))
+    field = F.get(F.lit(list(fields)), "field_no").alias("field")
+    return steps.select("domain", "step", field, "value", "nb_repos", "total_stars")
 
 
-def _extended(remaining: DataFrame) -> DataFrame:
-    """One row per domain with its path, longer by the best step if any unused field still has a value."""
+def _best_values(cells: DataFrame) -> DataFrame:
+    """For each domain that still has an open value, the one with the most stars."""
     options = (
-        remaining.selectExpr("*", "posexplode(cell) AS (field_no, value)")
-        .groupBy("domain", "path", "field_no", "value")
-        .agg(F.expr("sum(nb_repos) AS nb_repos"), F.expr("sum(total_stars) AS total_stars"))
-        .where("NOT array_contains(path.field_no, field_no)")
+        cells.selectExpr("*", "posexplode(open_values) AS (field_no, value)")
+        .where("value IS NOT NULL")
+        .groupBy("domain", "field_no", "value")
+        .agg(F.sum("nb_repos").alias("nb_repos"), F.sum("total_stars").alias("total_stars"))
+    )
+    return materialize(first_per_group(options, ["domain"], [F.desc("total_stars"), "field_no", "value"]))
+
+
+def _narrowed(cells: DataFrame, choice: DataFrame) -> DataFrame:
+    """The cells that have their domain's chosen value, which is then no longer open."""
+    chosen = choice.selectExpr("domain", "field_no AS chosen_no", "value AS chosen")
+    return (
+        join_salted(cells, chosen, ["domain"], salt_by=["open_values"])
+        .where("open_values[chosen_no] = chosen")
+        .withColumn("open_values", F.expr("transform(open_values, (value, no) -> IF(no = chosen_no, NULL, value))"))
+        .drop("chosen_no", "chosen")
     )
-    best = first_per_group(options, ["domain"], [F.isnull("value"), F.desc("total_stars"), "field_no", "value"])
-    step = "struct(field_no, value, nb_repos, total_stars)"
-    return best.selectExpr("domain", f"IF(value IS NULL, path, concat(path, array({step}))) AS path")

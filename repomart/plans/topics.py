@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from repomart.operators.components import connected_components
 from repomart.operators.joins import join_lookup
 from repomart.operators.ranking import top, top_per_group
-from repomart.operators.similarity import frequent_items, similar_items
+from repomart.operators.similarity import frequent_entries, frequent_items, similar_items
 from repomart.sources.storage import materialize
 
 
@@ -33,11 +33,11 @@ def topic_families(repos: DataFrame, min_shared: int = 3, min_overlap: Fraction
     """
     baskets = materialize(repos.selectExpr("row_id AS basket", "array_distinct(topics_list) AS items"))
     topics = frequent_items(baskets, min_shared)
-    linked = connected_components(similar_items(baskets, topics, min_shared, min_overlap))
-    members = materialize(topics.join(linked.withColumnRenamed("node", "id"), "id").drop("id"))
+    entries = frequent_entries(baskets, topics)
+    linked = connected_components(similar_items(entries, min_shared, min_overlap))
+    members = materialize(topics.join(linked.withColumnRenamed("node", "id"), "id"))
 
-    entries = baskets.selectExpr("basket", "explode(items) AS item")
-    holders = join_lookup(entries, members, ["item"], frequency="size").groupBy("component")
+    holders = join_lookup(entries.drop("size"), members.drop("item"), ["id"], frequency="size").groupBy("component")
     families = (
         members.groupBy("component")
         .agg(F.min("item").alias("family"), F.count("*").alias("family_size"))

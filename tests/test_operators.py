@@ -19,7 +19,7 @@ from repomart.operators.joins import fits_broadcast, join_lookup, join_salted
 from repomart.operators.least_squares import fit_least_squares
 from repomart.operators.ranking import first_per_group, top_per_group
 from repomart.operators.sequences import with_previous
-from repomart.operators.similarity import frequent_items, similar_items
+from repomart.operators.similarity import frequent_entries, frequent_items, similar_items
 from repomart.sources.literals import literal_table
 from tests.compare import assert_same_table, plan_of, rows_of
 
@@ -166,7 +166,7 @@ def test_similar_items_agree_with_comparing_all_pairs(spark, per_part, any_table
     baskets = literal_table(spark, enumerate(contents), "basket bigint, items array<string>")
     items = frequent_items(baskets, 3)
     names = dict(rows_of(items.select("id", "item")))
-    pairs = rows_of(similar_items(baskets, items, 3, Fraction(1, 4), per_part))
+    pairs = rows_of(similar_items(frequent_entries(baskets, items), 3, Fraction(1, 4), per_part))
     assert expected and sorted(tuple(sorted(map(names.get, pair))) for pair in pairs) == expected
 
 
