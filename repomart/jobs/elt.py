@@ -28,6 +28,8 @@ class StepFailed(Exception):
 
 @dataclass(frozen=True)
 class RunReport:
+    """What the three steps counted."""
+
     raw_rows: int
     audit: Row
     tables: list[Loaded]

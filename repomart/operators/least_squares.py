@@ -13,6 +13,8 @@ _DEPENDENCE = 1e-10
 
 @dataclass(frozen=True)
 class LinearFit:
+    """A fitted model. It has no ``r_squared`` if the target is constant."""
+
     intercept: float
     coefficients: dict[str, float]
     nb_rows: int

@@ -115,7 +115,9 @@ def _interpolated(counts: DataFrame, keys: Sequence[str], value: str, levels: Ma
         lower = f"max(IF(rows_below <= floor({position}), {value}, NULL))"
         upper = f"max(IF(rows_below <= ceil({position}), {value}, NULL))"
         measures.append(F.expr(f"{lower} + (double({upper}) - {lower}) * max({position} % 1) AS {name}"))
-    return _placed(counts, keys, value).groupBy(*keys).agg(*measures)
+    # Only a few blocks per group are left, so one shuffle by group serves both the window and the aggregate.
+    by_group = counts.repartition(*keys) if keys else counts
+    return _placed(by_group, keys, value).groupBy(*keys).agg(*measures)
 
 
 def _position(level: float) -> str:

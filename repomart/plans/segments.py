@@ -16,7 +16,7 @@ from repomart.sources.storage import materialize
 
 FEATURES = ("domain", *MODEL_FLAGS, *MODEL_NUMBERS)
 
-# Every fifth repository is kept out of training, so that the segments can be judged on unseen rows.
+# Every fifth repository is kept out of training, so that the segments can be tested on unseen rows.
 HOLD_OUT_EVERY = 5
 
 # To stay readable, rules name only the most common domains, and cut topics and age at whole numbers up to a limit.
