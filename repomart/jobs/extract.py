@@ -25,7 +25,9 @@ def run_extract(warehouse: Warehouse, delivery: Delivery, extracted_at: datetime
     """Replace the raw table and the table of refusals. Returns the number of raw rows stored."""
     outputs = {RAW_TABLE: delivery.raw_rows(instant(extracted_at)), REFUSED_TABLE: delivery.refusals()}
     loaded, refused = for_each(warehouse.spark, lambda name: warehouse.replace(name, outputs[name]).count(), outputs)
-    logger.info("%s: %d rows; %d files or records set aside in %s", RAW_TABLE, loaded, refused, REFUSED_TABLE)
+    logger.info("%s: %d rows", RAW_TABLE, loaded)
+    if refused:
+        logger.warning("%d files or records were set aside in %s", refused, REFUSED_TABLE)
     return loaded
 
 

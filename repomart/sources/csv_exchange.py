@@ -1,6 +1,7 @@
 """CSV files for the dashboard and other readers, written so that every value comes back as it was.
 
 Quotes are doubled as in RFC 4180 and backslashes are ordinary. Null is an empty field and empty text is ``""``.
+Spark's own reader can drop a NUL character from a quoted field.
 """
 
 from pyspark.sql import DataFrame, SparkSession

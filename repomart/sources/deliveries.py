@@ -30,6 +30,9 @@ HEADER = ",".join(f'(?:{name}|"{name}")' for name in map(re.escape, COLUMN_OF_HE
 _RECORD = rf'(?!\A\ufeff)(?:[^"\r\n]+|(?<![^,\n]){QUOTED}++|"|\r(?!\n))++'
 _LEAD_IN = r"\A\ufeff?+(?:\r?\n)*+"
 
+# Spark's CSV parser gives these two characters a meaning of its own, and can then misread later records too.
+_NUL, _NONCHARACTER = "\x00", "\uffff"
+
 # With fewer input splits per core than this, a single large file or row group would hold up the whole job.
 _SPLITS_PER_CORE = 4
 
@@ -59,10 +62,10 @@ class Delivery:
     def raw_rows(self, extracted_at: Column) -> DataFrame:
         """The rows of the raw table. Values stay text, short records are filled with nulls, long ones left out."""
         null_words = ", ".join(f"'{word}'" for word in NULL_WORDS)
-        values = (f"IF(fields.{name} IN ({null_words}), NULL, fields.{name}) AS {name}" for name in SOURCE_COLUMNS)
+        values = (f"IF({name} IN ({null_words}), NULL, {name}) AS {name}" for name in SOURCE_COLUMNS)
         return (
-            self.entries.where(_is_loaded())
-            .withColumns({"fields": F.from_csv("text", SOURCE_FIELDS, {"escape": '"'}), "extracted_at": extracted_at})
+            _with_fields(self.entries.where(_is_loaded()))
+            .withColumn("extracted_at", extracted_at)
             .selectExpr("file_id", "record_no", *values, "file_name AS source_file", "extracted_at")
         )
 
@@ -104,6 +107,17 @@ def _entries(files: DataFrame) -> DataFrame:
     )
 
 
+def _with_fields(records: DataFrame) -> DataFrame:
+    """Add the 21 fields. A record with a reserved character is parsed URL-encoded, except for its commas and quotes."""
+    encoded = F.expr("""IF(is_encoded, replace(replace(url_encode(text), '%2C', ','), '%22', '"'), text)""")
+    decoded = (f"IF(is_encoded, url_decode(fields.{name}), fields.{name}) AS {name}" for name in SOURCE_COLUMNS)
+    return (
+        records.withColumn("is_encoded", F.col("text").contains(_NUL) | F.col("text").contains(_NONCHARACTER))
+        .withColumn("fields", F.from_csv(encoded, SOURCE_FIELDS, {"escape": '"'}))
+        .selectExpr(*records.columns, *decoded)
+    )
+
+
 def _status() -> Column:
     text = F.col("csv_text")
     return (

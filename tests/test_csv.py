@@ -1,6 +1,7 @@
 """Reading delivered CSV files, and exporting tables as CSV. All texts are made up, the damaged ones on purpose."""
 
 import csv
+import gzip
 import io
 import random
 from pathlib import Path
@@ -15,7 +16,7 @@ from repomart.sources.literals import literal_table
 from repomart.sources.schemas import DELIVERIES, SOURCE_COLUMNS
 from repomart.sources.warehouse import Warehouse
 from tests.compare import assert_same_table, plan_of, rows_of
-from tests.samples import AS_OF, HEADER, awkward_files, delivered_file, frame
+from tests.samples import AS_OF, HEADER, awkward_files, csv_text, delivered_file, frame, listing
 
 FRAGMENTS = ["a", "é", "😀", " ", "\t", ",", '"', '""', "\\", "\n", "\r\n", "\n\n", "#", "'", "None"]
 
@@ -83,6 +84,20 @@ def test_files_give_the_same_rows_wherever_they_are_split(spark, texts, tmp_path
     assert_same_table(delivery.refusals().drop("text"), expected.drop("text"))
 
 
+def test_compressed_and_plain_files_can_be_mixed_and_chosen_by_a_pattern(spark, tmp_path):
+    texts = [random_file(20), random_file(21)]
+    (tmp_path / "a b.csv.gz").write_bytes(gzip.compress(texts[0].encode()))
+    (tmp_path / "c.csv").write_bytes(texts[1].encode())
+    (tmp_path / "notes.txt").write_text(random_file(22))
+    assert loaded(read_csv_files(spark, f"{tmp_path}/*.csv*")) == parsed_by_python(texts)
+
+
+def test_characters_that_the_parser_reserves_harm_neither_their_record_nor_the_next(spark):
+    values = ["a\0b", "\0", f'50% + "{chr(0xFFFF)}", é', "\\", "a\rb", "\r", "%2C"]
+    text = csv_text(listing(no, domain=value, description=value, license="N/A") for no, value in enumerate(values))
+    assert loaded(Delivery.of_texts(as_table(spark, [text]))) == parsed_by_python([text])
+
+
 def test_a_field_of_millions_of_characters_is_read_whole(spark):
     description = 'line, with "quotes"\n' * 150_000
     text = f'{HEADER}\nMaps,long,o/long,"' + description.replace('"', '""') + '"'
