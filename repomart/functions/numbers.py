@@ -6,10 +6,14 @@ from pyspark.sql import functions as F
 # The exponent is bounded because a longer one reads as 0 anyway and would be very slow to expand.
 _DECIMAL_NUMBER = r"^\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?0*\d{1,3})?\s*+\z"
 
+# Casting rounds to 19 decimals. Only a digit that follows 19 nines could carry that into the whole part.
+_CARRYING_DIGIT = r"(?<=9{19}|[9.]{20})\d"
+
 
 def parse_count(text: Column) -> Column:
     """Read a decimal number and cut it toward zero. Null, other text and values beyond 64 bits give 0."""
-    with_fraction = F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("decimal(38, 18)").try_cast("bigint"))
+    decimal = F.regexp_replace(text, _CARRYING_DIGIT, "0").try_cast("decimal(38, 19)")
+    with_fraction = F.when(text.rlike(_DECIMAL_NUMBER), decimal.try_cast("bigint"))
     return F.coalesce(text.try_cast("bigint"), with_fraction, F.lit(0))
 
 

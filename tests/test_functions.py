@@ -1,6 +1,9 @@
 """The column expressions, value by value."""
 
+import random
+import re
 from datetime import date, datetime, timedelta, timezone
+from decimal import Decimal, InvalidOperation
 
 import numpy as np
 import pytest
@@ -34,11 +37,26 @@ def evaluate(request, spark, configure):
 def test_counts_are_cut_toward_zero_and_unreadable_ones_are_zero(evaluate):
     readable = {"1234.0": 1234, "1.9": 1, "-1.9": -1, "-0.5": 0, "1e3": 1000, "25E-1": 2, " 740 ": 740, "+12": 12}
     at_the_limit = {"5.": 5, ".5e1": 5} | {f"{number}.9": number for number in (2**63 - 1, -(2**63), 2**53 + 1)}
+    just_below = {f"0.{'9' * 30}": 0, f"{'9' * 30}e-28": 99, f"99.{'9' * 30}e-1": 9}
     unreadable = [None, "", "?", "1,234", "2.4k", "1d", "0x1F", "NaN", "inf", "1 2", str(2**63), "1e30", "1e999999999"]
-    cases = {**readable, **at_the_limit, **dict.fromkeys(unreadable, 0)}
+    cases = {**readable, **at_the_limit, **just_below, **dict.fromkeys(unreadable, 0)}
     assert evaluate(parse_count, cases) == list(cases.values())
 
 
+def test_random_text_reads_as_pythons_decimals_do(evaluate):
+    def expected(text: str) -> int:
+        try:
+            number = Decimal(text)
+        except InvalidOperation:
+            return 0
+        return int(number) if -(2**63) - 1 < number < 2**63 else 0
+
+    draw = random.Random(11)
+    pieces = ["0", "0" * 20, "1", "7", "25", "9" * 10, ".", ".", "e", "E", "+", "-", " ", ",", "k"]
+    texts = ["".join(draw.choices(pieces, k=draw.randrange(1, 7))) for _ in range(20_000)]
+    assert [text for text, count in zip(texts, evaluate(parse_count, texts)) if count != expected(text)] == []
+
+
 def test_rounding_agrees_with_numpy(evaluate):
     values = [0.575, 0.125, 2.675, -0.125, *(no / 1_000 for no in range(5, 2_000, 10))]
     assert evaluate(lambda value: round_half_even(value, 2), values, "double") == np.round(values, 2).tolist()
@@ -91,6 +109,28 @@ def test_other_text_is_no_time(evaluate):
     assert evaluate(parse_instant, texts) == [None] * len(texts)
 
 
+def test_random_times_read_as_in_python(evaluate):
+    def expected(text: str) -> datetime | None:
+        if not re.fullmatch(r"\d{4}-\d\d-\d\d([T ]([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:[0-5]\d)?)?", text):
+            return None
+        try:
+            moment = datetime.fromisoformat(text)
+        except ValueError:
+            return None
+        return moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
+
+    draw = random.Random(12)
+    parts = (
+        ["0000", "0002", "1582", "1900", "1969", "2024", "9998", "24"],
+        ["-02-29", "-10-10", "-12-31", "-04-31", "-13-01", "-01-00", "-1-1"],
+        ["", "T00:00:00", " 23:59:59", "T23:59:60", "T24:00:00", "T12:60:00", "t01:02:03", "  01:02:03"],
+        ["", "", ".5", ".000001", ".9999999999", "."],
+        ["", "", "Z", "z", "+00:00", "-00:30", "+05:45", "-18:00", "+01:60", "+0100", "+24:00"],
+    )
+    texts = ["".join(map(draw.choice, parts)) for _ in range(20_000)]
+    assert [text for text, moment in zip(texts, evaluate(parse_instant, texts)) if moment != expected(text)] == []
+
+
 def test_days_are_whole_periods_rounded_down(evaluate):
     tick, day = timedelta(microseconds=1), timedelta(days=1)
     cases = {AS_OF: 0, AS_OF + tick: -1, AS_OF - day + tick: 0, AS_OF - day: 1, AS_OF - 150_000 * day + tick: 149_999}
