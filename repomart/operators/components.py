@@ -1,15 +1,17 @@
 """Connected components by alternating large-star and small-star steps.
 
 The method is that of Kiveris et al., "Connected components in MapReduce and beyond" (2014). The number of
-edges never grows, and long chains need only a logarithmic number of passes in practice. Every pass is stored,
-which cuts the lineage and limits what a lost executor costs.
+edges never grows, and long chains need only a logarithmic number of passes in practice. Every pass is stored
+until the next is complete, which cuts the lineage and limits what a lost executor costs.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from repomart.operators.joins import join_lookup
-from repomart.sources.storage import materialize
+from repomart.sources.storage import Scratch, materialize
 
 # Up to this many edges, even a node that has them all fits in one task.
 FEW_EDGES = 1_000_000
@@ -17,15 +19,18 @@ FEW_EDGES = 1_000_000
 
 def connected_components(links: DataFrame, few_edges: int = FEW_EDGES) -> DataFrame:
     """From pairs of different nodes to one row per ``node`` with its ``component``, the smallest node in it."""
-    edges = materialize(links.toDF("node", "neighbour"))
-    with_lowest = _lowest_by_window if edges.count() <= few_edges else _lowest_by_join
-    while True:
-        both_ways = edges.selectExpr("stack(2, node, neighbour, neighbour, node) AS (node, neighbour)")
-        known = materialize(with_lowest(both_ways))
-        # In a star, every node but the centre has a single neighbour.
-        if known.where("lowest < node AND neighbour <> lowest").isEmpty():
-            return known.where("neighbour = lowest").selectExpr("node", "least(node, lowest) AS component")
-        edges = _small_star(with_lowest(_large_star(known)))
+    with Scratch() as scratch:
+        edges = scratch.materialize(links.toDF("node", "neighbour"))
+        with_lowest = _lowest_by_window if edges.count() <= few_edges else partial(_lowest_by_join, scratch=scratch)
+        while True:
+            both_ways = edges.selectExpr("stack(2, node, neighbour, neighbour, node) AS (node, neighbour)")
+            known = scratch.materialize(with_lowest(both_ways))
+            scratch.keep_only(known)
+            # In a star, every node but the centre has a single neighbour.
+            if known.where("lowest < node AND neighbour <> lowest").isEmpty():
+                nodes = known.where("neighbour = lowest")
+                return materialize(nodes.selectExpr("node", "least(node, lowest) AS component"))
+            edges = _small_star(with_lowest(_large_star(known)))
 
 
 def _large_star(known: DataFrame) -> DataFrame:
@@ -43,8 +48,8 @@ def _lowest_by_window(edges: DataFrame) -> DataFrame:
     return edges.withColumn("lowest", F.min("neighbour").over(Window.partitionBy("node"))).distinct()
 
 
-def _lowest_by_join(edges: DataFrame) -> DataFrame:
+def _lowest_by_join(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """The same without gathering any neighbourhood: a minimum that tasks pre-aggregate, joined back to the edges."""
-    edges = materialize(edges.distinct())
+    edges = scratch.materialize(edges.distinct())
     lowest = edges.groupBy("node").agg(F.min("neighbour").alias("lowest"), F.count("*").alias("degree"))
-    return join_lookup(edges, materialize(lowest), ["node"], frequency="degree").drop("degree")
+    return join_lookup(edges, scratch.materialize(lowest), ["node"], frequency="degree").drop("degree")

@@ -1,6 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-Both joins broadcast the smaller side if it measures small enough. They differ in what they do beyond that.
+All of them broadcast the smaller side if it measures small enough. They differ in what they do beyond that.
 """
 
 from collections.abc import Sequence
@@ -63,6 +63,11 @@ def join_salted(
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def join_wide(wide: DataFrame, narrow: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows with large values to a stored narrow table by a key without hot values. Nothing is sorted."""
+    return wide.join(F.broadcast(narrow) if fits_broadcast(narrow) else narrow.hint("shuffle_hash"), list(keys), how)
+
+
 def null_safe_key(*columns: str) -> Column:
     """The columns as a single join key, in which null matches null."""
     return F.struct(*columns)

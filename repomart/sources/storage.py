@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,10 +37,36 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a cache, the table survives the loss of executors. Its readers scan only the columns they need,
     and the planner knows its true size when it chooses a join.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark)
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored(rows, scratch_folder(rows.sparkSession))
+
+
+class Scratch:
+    """Scratch tables that only one step needs. Leaving the ``with`` block removes them."""
+
+    def __init__(self) -> None:
+        self._tables: list[tuple[DataFrame, str]] = []
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.keep_only()
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        """Compute rows once into a table that lasts until the end of the block."""
+        path = scratch_folder(rows.sparkSession)
+        table = _stored(rows, path)
+        self._tables.append((table, path))
+        return table
+
+    def keep_only(self, needed: DataFrame | None = None) -> None:
+        """Remove all tables made here except one, such as the result of a loop's latest pass."""
+        for table, path in self._tables:
+            if table is not needed:
+                file_system, location = _locate(table.sparkSession, path)
+                file_system.delete(location, True)
+                file_system.cancelDeleteOnExit(location)
+        self._tables = [(table, path) for table, path in self._tables if table is needed]
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -54,6 +81,16 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location).close()
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.create(location)
+    try:
+        stream.write(bytearray(content))
+    finally:
+        stream.close()
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths of the files and folders that match a glob pattern."""
     file_system, location = _locate(spark, pattern)
@@ -66,6 +103,11 @@ def size_of(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.mode("append").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
