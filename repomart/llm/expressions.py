@@ -1,4 +1,4 @@
-"""Column expressions for positions in texts. They use built-in functions only and never leave their row."""
+"""Column expressions for samples and for positions in texts. They use built-in functions only and never leave their row."""
 
 from collections.abc import Callable
 
@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 _SUMS_PER_CHUNK = 64
 
 
+def in_sample(share: Column | float) -> Column:
+    """Whether a document belongs to a sample of about this share. A repeated task picks the same documents."""
+    return F.pmod(F.xxhash64("doc_id", "text"), F.lit(2**52)) / 2**52 < share
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Compute a value once for ``body``. Inside a lambda, Spark would otherwise compute it for every element."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

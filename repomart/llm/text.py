@@ -100,5 +100,10 @@ class Texts:
         return Words(self.cut(edges).take(starts), np.searchsorted(edges[starts], self.bounds))
 
 
+def lower_case_words(strings: pa.Array, word_characters: np.ndarray) -> Words:
+    """The words of these texts, in lower case."""
+    return Texts.of(pc.utf8_lower(strings)).words(word_characters)
+
+
 def _decode(utf8: np.ndarray) -> np.ndarray:
     return np.frombuffer(utf8.tobytes().decode().encode("utf-32-le"), "<u4")
