@@ -34,7 +34,7 @@ def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut batches with a ``text`` column into slices of whole rows."""
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64) + _BYTES_PER_ROW
-        cuts = run_bounds(np.cumsum(sizes) // SLICE_BYTES)
+        cuts = run_bounds((np.cumsum(sizes) - sizes) // SLICE_BYTES)
         for start, end in zip(cuts, cuts[1:]):
             yield batch.slice(start, end - start)
 
@@ -44,22 +44,38 @@ def map_texts(rows: DataFrame, function: Callable[[pa.RecordBatch], Columns], sc
     return map_partitions(rows, lambda batches: map(function, slices(batches)), schema)
 
 
+def per_text(spark: SparkSession, function: Callable[[pa.Array], pa.Array], result_type: str, text: Column) -> Column:
+    """A column with one result for each text. The other columns of the row stay in the JVM."""
+    _prepare(spark)
+
+    def apply(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([function(part["text"]) for part in slices([pa.record_batch({"text": texts})])])
+
+    return F.arrow_udf(apply, result_type)(readable_text(text))
+
+
 def map_partitions(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields its columns by name."""
-    fields = _prepare(rows.sparkSession, schema)
+    _prepare(rows.sparkSession)
+    fields = _arrow_schema(rows.sparkSession, schema)
     return rows.mapInArrow(lambda batches: (_batch(columns, fields) for columns in function(batches)), schema)
 
 
 def map_groups(rows: DataFrame, keys: list[str], function: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
     """``applyInArrow`` for a function that returns its columns by name. The caller bounds the groups."""
-    fields = _prepare(rows.sparkSession, schema)
+    _prepare(rows.sparkSession)
+    fields = _arrow_schema(rows.sparkSession, schema)
     return rows.groupBy(*keys).applyInArrow(lambda group: pa.table(_batch(function(group), fields)), schema)
 
 
+def _prepare(spark: SparkSession) -> None:
+    _ship_library(spark)
+
+
 @cache
-def ship_library(spark: SparkSession) -> None:
+def _ship_library(spark: SparkSession) -> None:
     """Let the executors import this library even if it is only on the path of the submitting process."""
     package = Path(repomart.__file__).parent
     if not package.is_dir():
@@ -74,8 +90,7 @@ def ship_library(spark: SparkSession) -> None:
     spark.sparkContext.addPyFile(path)
 
 
-def _prepare(spark: SparkSession, schema: str) -> pa.Schema:
-    ship_library(spark)
+def _arrow_schema(spark: SparkSession, schema: str) -> pa.Schema:
     large_types = spark.conf.get("spark.sql.execution.arrow.useLargeVarTypes") == "true"
     return to_arrow_schema(StructType.fromDDL(schema), prefers_large_types=large_types)
 

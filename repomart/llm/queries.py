@@ -1,9 +1,20 @@
 """Ready-made queries of ``(spark, data_dir)`` that apply each operator to all documents with its usual settings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repomart.llm import packing, token_counts, token_store
+from repomart.llm import (
+    decontamination,
+    language_id,
+    licenses,
+    markov,
+    near_duplicates,
+    packing,
+    quality,
+    secret_scan,
+    token_counts,
+    token_store,
+)
 from repomart.llm.encoding import Vocabulary
 from repomart.sources.storage import scratch_folder
 from repomart.sources.tables import InputTable
@@ -17,6 +28,55 @@ PACKED_END_ID = 2
 STORED_END_ID = 0
 
 
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's predicted language. A quarter of the documents is ``held_out`` from learning."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    documents = DOCUMENTS.read(spark, data_dir).withColumn("held_out", held_out)
+    filters = language_id.train_filters(documents.where("NOT held_out"))
+    return language_id.with_language(documents, filters).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality measures and verdict, against the profiles of the corpus's own languages."""
+    documents = DOCUMENTS.read(spark, data_dir)
+    return quality.judge_quality(documents, quality.language_profiles(documents))
+
+
+def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of exact and near copies."""
+    return near_duplicates.near_duplicate_classes(DOCUMENTS.read(spark, data_dir))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pair of a document and a benchmark item that it holds."""
+    return decontamination.find_leaks(DOCUMENTS.read(spark, data_dir), BENCHMARK.read(spark, data_dir))
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's mentions of licenses, and the labels of those and of the notices that it contains."""
+    findings = licenses.scan_licenses(DOCUMENTS.read(spark, data_dir))
+    return findings.withColumns({column: F.array_join(column, ",") for column in ("base_labels", "labels")})
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's secrets as ``kind:start:end``, with counts and a digest of those that the fixed patterns found."""
+    documents = DOCUMENTS.read(spark, data_dir)
+    scanned = secret_scan.scan_secrets(documents, markov.train_model(markov.labelled_samples(documents)))
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda of: F.concat_ws(":", of["kind"], of["start"], of["end"])), ",")
+
+    return scanned.select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in secret_scan.PATTERN_KINDS),
+        F.sha2(listed(of_kinds(*secret_scan.PATTERN_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
 def section_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tokens of every document's lead sentence and of each of its paragraphs."""
     sections = token_counts.lead_and_paragraphs(F.col("text"))
