@@ -1,19 +1,22 @@
 """One-pass estimates from fixed-size sketches, for catalogues on which the exact figures cost too much."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repomart.functions.text import split_entries, strip
 from repomart.operators.fan_in import with_bounded_fan_in
 from repomart.operators.ranking import top
-from repomart.sources.storage import materialize
 
 # A HyperLogLog sketch with 2 ** 14 registers has a standard error below 1 %.
 _HLL_BITS = 14
 
-# Tracking this many topics takes 2 ** 16 slots and keeps every count within 3.5 / 2 ** 16 of all entries.
-_TRACKED_TOPICS = 49_000
+# Tracking this many topics takes 2 ** 17 slots. A topic that the sketch does not name then holds at most
+# 7 / 2 ** 17 of all entries, and the count of a named one is off by at most half of that.
+_TRACKED_TOPICS = 98_000
 _SKETCHES_PER_MERGE = 256
+_LARGEST_VOCABULARY = 2**40
 
 
 def distinct_counts(listings: DataFrame) -> DataFrame:
@@ -54,27 +57,35 @@ def language_medians(repos: DataFrame, accuracy: int = 1_000) -> DataFrame:
 
 
 def top_topics(repos: DataFrame, n: int = 100, tracked: int = _TRACKED_TOPICS) -> DataFrame:
-    """The most frequent topics from a frequent-items sketch, without shuffling the vocabulary.
+    """The most frequent topics from frequent-items sketches, in one pass and without shuffling the vocabulary.
 
-    The sketch only names topics that stand out from its error. If those are fewer than ``n`` and there are
-    others, no topic dominates, and the topics are counted exactly instead.
+    A sketch only names topics that stand out from its error, which in a large, flat vocabulary none does. So further
+    sketches watch ever thinner hashed slices of the vocabulary. One of them sees few enough topics to count them all
+    exactly, yet more than ``n``.
     """
+    tracked = max(tracked, 16 * n)
+    thinning = tracked // (4 * n)
+    slices = {
+        f"sketch_{level}": f"xxhash64(topic) % {thinning**level} = 0"
+        for level in range(math.ceil(math.log(_LARGEST_VOCABULARY / tracked, thinning)) + 1)
+    }
     entries = with_bounded_fan_in(repos, tracked).selectExpr("explode(topics_list) AS topic")
     # Sketches are large, so those of the tasks are merged in groups before the last merge.
     sketches = entries.groupBy(F.expr(f"spark_partition_id() div {_SKETCHES_PER_MERGE}")).agg(
-        F.expr(f"approx_top_k_accumulate(topic, {tracked}) AS sketch"), F.expr("count(*) AS entries")
+        F.expr("count(*) AS entries"),
+        *(
+            F.expr(f"approx_top_k_accumulate(topic, {tracked}) FILTER (WHERE {in_slice}) AS {name}")
+            for name, in_slice in slices.items()
+        ),
     )
+    named = ", ".join(f"approx_top_k_estimate(approx_top_k_combine({name}, {tracked}), {n})" for name in slices)
     # Sketches cannot be combined if there are none. Grouped by a constant, no input gives no row instead.
-    summary = materialize(
-        sketches.groupBy(F.lit("all").alias("scope")).agg(
-            F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {n}) AS found"),
-            F.expr("sum(entries) AS total_entries"),
-        )
+    candidates = (
+        sketches.groupBy(F.lit("all").alias("scope"))
+        .agg(F.expr(f"concat({named}) AS found"), F.expr("sum(entries) AS total_entries"))
+        .selectExpr("inline(found) AS (topic, count)", "total_entries")
+        .groupBy("topic", "total_entries")
+        .agg(F.min("count").alias("est_frequency"))
     )
-    found, total_entries = summary.drop("scope").first() or ([], 0)
-    if len(found) == n or sum(count for _, count in found) == total_entries:
-        counts = summary.selectExpr("inline(found)")
-    else:
-        counts = entries.groupBy("topic").count()
-    ranked = top(counts.toDF("topic", "est_frequency"), [F.desc("est_frequency"), "topic"], n)
-    return ranked.select("rank", "topic", "est_frequency", F.lit(total_entries).cast("bigint").alias("total_entries"))
+    ranked = top(candidates, [F.desc("est_frequency"), "topic"], n)
+    return ranked.select("rank", "topic", "est_frequency", "total_entries")

@@ -1,120 +1,53 @@
-"""A few readable segments of repositories that differ in popularity, learned as a regression tree."""
+"""A few readable segments of repositories that differ in popularity, learned as a regression tree.
 
-import math
-import re
-from collections.abc import Iterator
-from dataclasses import dataclass
+A domain enters the tree through the mean log stars of its training rows, so any number of domains can be told apart.
+One that training has not seen counts as average.
+"""
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from repomart.operators.joins import join_salted
+from repomart.operators.regression_tree import Condition, grow_tree, leaf_number
 from repomart.plans.influencers import MODEL_FLAGS, MODEL_NUMBERS, with_log_stars
-from repomart.plans.marts import most_common
-from repomart.sources.storage import materialize
+from repomart.sources.storage import Scratch, materialize
 
 FEATURES = ("domain", *MODEL_FLAGS, *MODEL_NUMBERS)
 
 # Every fifth repository is kept out of training, so that the segments can be tested on unseen rows.
 HOLD_OUT_EVERY = 5
 
-# To stay readable, rules name only the most common domains, and cut topics and age at whole numbers up to a limit.
-_NAMED_DOMAINS = 63
-_HIGHEST_CUT = 20
-
-# MLlib looks for cuts in all rows as long as they are fewer than the square of this, and else in a sample.
-_MAX_BINS = 2_048
-
-_SPLIT = re.compile(r"If \(feature (?P<feature>\d+) (?:<= (?P<threshold>\S+)|in \{(?P<categories>.*)\})\)")
-
-
-@dataclass(frozen=True)
-class Segments:
-    """The expression that gives a repository's segment, from 1, and each segment's rule and mean log stars."""
-
-    segment_id: Column
-    rules: list[str]
-    predictions: list[float]
-
 
 def segment_repos(repos: DataFrame, depth: int = 4) -> DataFrame:
     """Each repository of known age with its segment, one of at most ``2 ** depth``, and that segment's prediction."""
     rows = with_log_stars(repos).withColumn("held_out", F.col("row_id") % HOLD_OUT_EVERY == 0)
-    segments = learn_segments(rows.where("NOT held_out"), depth)
-    place = F.col("segment_id") - 1
-    return rows.select("full_name", "held_out", "log_stars", segments.segment_id.alias("segment_id")).withColumns(
-        {
-            "segment_rule": F.get(F.lit(segments.rules).cast("array<string>"), place),
-            "predicted": F.get(F.lit(segments.predictions).cast("array<double>"), place),
-        }
-    )
-
-
-def learn_segments(training: DataFrame, depth: int) -> Segments:
-    """Fit the tree on profiles, the combinations of feature values, weighted by their numbers of repositories.
-
-    That gives the same splits as fitting on the repositories, which are thus read only once.
-    """
-    cut = (f"least(greatest(ceil({name}), 0), {_HIGHEST_CUT + 1}) AS {name}" for name in MODEL_NUMBERS)
-    profiles = materialize(
-        training.selectExpr("domain", *MODEL_FLAGS, *cut, "log_stars")
-        .groupBy(*FEATURES)
-        .agg(F.count("*").alias("nb_repos"), F.avg("log_stars").alias("log_stars"))
-    )
-    sizes = profiles.groupBy("domain").agg(F.sum("nb_repos").alias("nb_repos"))
-    domains = [row.domain for row in most_common(sizes, "domain", _NAMED_DOMAINS + 1).collect()]
-    if not domains:
-        return Segments(F.lit(None).cast("int"), [], [])
-    named = domains[:-1]
-    return _read_tree(_fit_tree(profiles, named, depth), named)
-
-
-def _fit_tree(profiles: DataFrame, domains: list[str], depth: int) -> DecisionTreeRegressionModel:
-    # The last category stands for all domains that are not named, including those unseen in training.
-    nb_categories = len(domains) + 1
-    category = F.pmod(F.array_position(F.lit(domains).cast("array<string>"), F.col("domain")) - 1, F.lit(nb_categories))
-    # The assembler passes the mark of a categorical feature on only for a column of doubles.
-    indexed = profiles.withColumn("domain", category.cast("double")).withMetadata(
-        "domain", {"ml_attr": {"type": "nominal", "num_vals": nb_categories}}
+    sums = F.count("*").alias("size"), F.sum(F.col("log_stars").cast("decimal(18, 15)")).alias("total")
+    with Scratch() as scratch:
+        profiles = scratch.materialize(rows.where("NOT held_out").groupBy(*FEATURES).agg(*sums))
+        domains = materialize(profiles.groupBy("domain").sum("size", "total").toDF("domain", "size", "total"))
+        training = scratch.materialize(_with_domain_mean(profiles, domains))
+        leaves = grow_tree(training, ["domain_mean", *MODEL_FLAGS, *MODEL_NUMBERS], depth)
+    rules = [" and ".join(map(_in_words, leaf.conditions)) or "all repositories" for leaf in leaves]
+    return _with_domain_mean(rows, domains).withColumn("leaf", leaf_number(leaves)).select(
+        "full_name",
+        "held_out",
+        "log_stars",
+        F.expr("leaf + 1 AS segment_id"),
+        F.get(F.lit(rules).cast("array<string>"), "leaf").alias("segment_rule"),
+        F.get(F.lit([leaf.mean for leaf in leaves]).cast("array<double>"), "leaf").alias("predicted"),
     )
-    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(indexed)
-    return DecisionTreeRegressor(
-        labelCol="log_stars", weightCol="nb_repos", maxDepth=depth, maxBins=_MAX_BINS, minInfoGain=1e-9
-    ).fit(vectors)
-
 
-def _read_tree(tree: DecisionTreeRegressionModel, domains: list[str]) -> Segments:
-    """PySpark shows the nodes only as text: ``If``, a subtree, ``Else`` and a subtree, or just ``Predict``."""
-    rules, predictions = [], []
 
-    def segment_id(lines: Iterator[str], conditions: list[str]) -> Column:
-        line = next(lines).strip()
-        split = _SPLIT.fullmatch(line)
-        if split is None:
-            rules.append(" and ".join(conditions) or "all repositories")
-            predictions.append(float(line.removeprefix("Predict:")))
-            return F.lit(len(rules))
-        goes_left, left_condition, right_condition = _branches(split, domains)
-        left = segment_id(lines, [*conditions, left_condition])
-        next(lines)
-        return F.when(goes_left, left).otherwise(segment_id(lines, [*conditions, right_condition]))
+def _with_domain_mean(rows: DataFrame, domains: DataFrame) -> DataFrame:
+    means = domains.selectExpr("domain", "double(total) / size AS domain_mean")
+    average = domains.selectExpr("double(sum(total)) / sum(size)").scalar()
+    known = join_salted(rows, means, ["domain"], salt_by=FEATURES, how="left")
+    return known.withColumn("domain_mean", F.coalesce("domain_mean", average))
 
-    return Segments(segment_id(iter(tree.toDebugString.splitlines()[1:]), []), rules, predictions)
 
-
-def _branches(split: re.Match, domains: list[str]) -> tuple[Column, str, str]:
-    """The test for a split's left branch, and the conditions of its two branches in words."""
-    feature = FEATURES[int(split["feature"])]
-    value = F.col(feature)
+def _in_words(condition: Condition) -> str:
+    feature, limit, is_above = condition
     if feature in MODEL_FLAGS:
-        return ~value, f"not {feature}", feature
-    if feature in MODEL_NUMBERS:
-        cut = math.floor(float(split["threshold"]))
-        return value <= cut, f"{feature} <= {cut}", f"{feature} > {cut}"
-
-    on_left = {int(float(category)) for category in split["categories"].split(",")}
-    others_on_left = len(domains) in on_left
-    listed = sorted(name for category, name in enumerate(domains) if (category in on_left) != others_on_left)
-    inside, outside = (f"domain {test} ({', '.join(listed)})" for test in ("in", "not in"))
-    return (~value.isin(listed), outside, inside) if others_on_left else (value.isin(listed), inside, outside)
+        return feature if is_above else f"not {feature}"
+    name = "mean log stars of the domain" if feature == "domain_mean" else feature
+    return f"{name} {'>' if is_above else '<='} {limit:g}"

@@ -13,7 +13,7 @@ from repomart.plans.narrative import narrative
 from repomart.plans.processing import process
 from repomart.sources.storage import materialize
 from repomart.sources.tables import LISTINGS
-from tests.compare import assert_same_table, rows_of
+from tests.compare import assert_same_table, plan_of, rows_of
 from tests.samples import AS_OF, awkward_listings, frame, listing
 
 
@@ -97,6 +97,15 @@ def test_estimated_top_topics_stay_within_the_error_of_the_sketch(repos, local,
     assert max(true[topic] for topic in true.keys() - topics) <= min(true[topic] for topic in topics) + 2 * error
 
 
+def test_a_flat_vocabulary_still_gives_a_full_list_without_a_recount(spark):
+    topic = "IF(id % 10 = 0, 'leader', concat('t', id)) AS topic"
+    found = estimates.top_topics(spark.range(300_000).selectExpr(topic).selectExpr("array(topic) AS topics_list"))
+    (_, leader, frequency, total), *others = rows_of(found)
+    assert (leader, total) == ("leader", 300_000) and frequency == pytest.approx(30_000, abs=30)
+    assert len({topic for _, topic, _, _ in others}) == 99 and all(estimate <= 31 for _, _, estimate, _ in others)
+    assert plan_of(found).partition("Initial Plan")[0].count("Range (") == 1
+
+
 def test_the_scatter_sample_mirrors_every_tier_and_is_repeatable(repos, local):
     sample = dashboard.scatter_sample(repos)
     drawn = sample.toArrow().to_pandas().merge(local[["full_name", "stars", "forks", "star_tier", "row_id"]])
@@ -136,6 +145,23 @@ def test_segments_find_what_brings_stars(repos, local):
     assert rows.merge(local, on="full_name").groupby(list(segments.FEATURES)).segment_id.nunique().max() == 1
 
 
+@pytest.mark.parametrize(
+    ("feature", "values", "is_popular"),
+    [
+        ("topics_count", "21 + 2 * int(id % 2)", "topics_count = 23"),
+        ("age_years", "IF(id % 2 = 0, 0.2D, 0.9D)", "age_years > 0.5"),
+        ("domain", "concat('d', id % 201)", "hash(domain) > 0"),
+    ],
+)
+def test_segments_tell_apart_any_two_values(spark, feature, values, is_popular):
+    alike = {name: F.lit(False) for name in influencers.MODEL_FLAGS} | {"domain": F.lit("d")}
+    alike |= {"topics_count": F.lit(1), "age_years": F.lit(1.0), "row_id": F.col("id"), "full_name": F.col("id")}
+    repos = spark.range(2_000).withColumns(alike | {feature: F.expr(values)})
+    repos = repos.withColumn("stars", F.expr(f"IF({is_popular}, 9000, 10)"))
+    rows = segments.segment_repos(repos).toArrow().to_pandas()
+    assert rows.segment_id.nunique() == 2 and held_out_error_ratio(rows) < 1e-9
+
+
 def test_segments_predict_held_out_rows_of_the_sample_catalogue(spark, sample_dir):
     repos = process(LISTINGS.read(spark, sample_dir), AS_OF)
     assert held_out_error_ratio(segments.segment_repos(repos).toArrow().to_pandas()) <= 0.85
