@@ -1,6 +1,5 @@
 """Histograms of whole numbers with bins of equal width between the smallest and the largest value."""
 
-from bisect import bisect_left
 from collections.abc import Callable
 from fractions import Fraction
 from itertools import pairwise
@@ -31,7 +30,7 @@ def histogram(rows: DataFrame, column: str, bins: int, count: str, scale: Scale
 
     edges = _edges(scale(lowest), scale(highest), bins)
     # Each inner edge becomes the first whole number that reaches it, so rounding cannot misplace a value.
-    limits = [lowest + bisect_left(range(lowest, highest + 1), edge, key=scale) for edge in edges[1:-1]]
+    limits = [_first_reaching(edge, lowest, highest + 1, scale) for edge in edges[1:-1]]
     cases = " ".join(f"WHEN value < {limit} THEN {no}" for no, limit in enumerate([*limits, highest + 1]))
     filled = counts.groupBy(F.expr(f"CASE {cases} END AS bin_no")).agg(F.sum("count").alias(count))
     all_bins = literal_table(spark, [(no, *pair) for no, pair in enumerate(pairwise(map(float, edges)))], _BINS)
@@ -42,3 +41,11 @@ def _edges(low: Fraction | float, high: Fraction | float, bins: int) -> list[Fra
     if low == high:
         low, high = low - Fraction(1, 2), high + Fraction(1, 2)
     return [low + no * (high - low) / bins for no in range(bins + 1)]
+
+
+def _first_reaching(edge: Fraction | float, low: int, high: int, scale: Scale) -> int:
+    """A bisection that, unlike the ``bisect`` module, takes ranges wider than 63 bits."""
+    while low < high:
+        middle = (low + high) // 2
+        low, high = (middle + 1, high) if scale(middle) < edge else (low, middle)
+    return low

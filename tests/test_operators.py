@@ -185,3 +185,9 @@ def test_least_squares_copes_with_constant_and_dependent_features(spark):
     assert fit.r_squared == pytest.approx(1 - np.var(target - best) / np.var(target))
     assert fit_least_squares(rows, ["a"], "c").r_squared is None
     assert fit_least_squares(rows.limit(0), ["a"], "y") is None
+
+
+@pytest.mark.parametrize("scale", [Fraction, math.log1p])
+def test_a_histogram_can_span_all_64_bits(spark, scale):
+    rows = literal_table(spark, [(0,), (2**63 - 1,)], "stars bigint")
+    assert [count for *_, count in rows_of(histogram(rows, "stars", 50, "rows", scale))] == [1, *[0] * 48, 1]
