@@ -40,6 +40,7 @@ class Measure:
 
 
 _REPOS = Amount(REPO_COUNT, "1")
+_UNITS = "decimal(28, 0)"
 
 
 def _sum(amount: Amount) -> Measure:
@@ -58,12 +59,14 @@ def flagged(flag: str) -> Amount:
 def _mean(column: str, decimals: int = 0) -> Measure:
     """The mean of the non-null values of a column that holds at most ``decimals`` decimals.
 
-    The values are added as whole numbers of their last decimal. Unlike a sum of fractions, that does not depend
-    on the order of the rows, and it costs far less than decimal arithmetic.
+    The values are added exactly, as whole numbers of their last decimal, so the order of the rows does not matter.
+    Only values too large for that to be exact as a double take the slow way through their decimal text.
     """
-    units = Amount(f"units_{column}", f"rint({column} * 1e{decimals})")
+    small, large = f"bigint(rint({column} * 1e{decimals}))", f"CAST({column} AS decimal(26, 6)) * {10**decimals}"
+    whole = f"IF(abs({column}) < 1e9, CAST({small} AS {_UNITS}), CAST({large} AS {_UNITS}))"
+    units = Amount(f"units_{column}", whole if decimals else f"CAST({column} AS {_UNITS})")
     known = Amount(f"n_{column}", f"int({column} IS NOT NULL)")
-    return Measure(f"try_divide(sum({units.name}) / 1e{decimals}, sum({known.name}))", (units, known))
+    return Measure(f"try_divide(double(sum({units.name})) / 1e{decimals}, sum({known.name}))", (units, known))
 
 
 def _fraction(flag: str) -> Measure:
@@ -124,8 +127,13 @@ def summarize(rows: DataFrame, keys: Sequence[str], measures: Sequence[str], dec
 
 def presum(rows: DataFrame, keys: Sequence[str], measures: Iterable[str] = MEASURES) -> DataFrame:
     """The amounts of the measures per group, null keys included. It serves summaries by any subset of the keys."""
-    combined = (F.expr(f"{each.combined_by}({each.name}) AS {each.name}") for each in _amounts_of(measures))
-    return with_amounts(rows, measures).groupBy(*keys).agg(*combined)
+    return with_amounts(rows, measures).groupBy(*keys).agg(*_combined(measures))
+
+
+def presums(rows: DataFrame, key_sets: Sequence[Sequence[str]], measures: Iterable[str]) -> DataFrame:
+    """Presums by several disjoint sets of keys from one scan. A summary by one set ignores the rows of the others."""
+    keys = [key for key_set in key_sets for key in key_set]
+    return with_amounts(rows, measures).groupingSets(key_sets, *keys).agg(*_combined(measures))
 
 
 def median_stars(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -157,5 +165,9 @@ def rounded(table: DataFrame, decimals: Mapping[str, int]) -> DataFrame:
     return table.withColumns({name: round_half_even(F.col(name), places) for name, places in decimals.items()})
 
 
+def _combined(measures: Iterable[str]) -> list[Column]:
+    return [F.expr(f"{each.combined_by}({each.name}) AS {each.name}") for each in _amounts_of(measures)]
+
+
 def _amounts_of(measures: Iterable[str]) -> list[Amount]:
     return list(dict.fromkeys(amount for name in measures for amount in MEASURES[name].amounts))
