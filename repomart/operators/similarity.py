@@ -39,13 +39,11 @@ def similar_items(
     parted = entries.selectExpr(
         "*", f"place div {per_part} AS part", f"explode(sequence(0, (length - 1) div {per_part})) AS other"
     )
-    own = parted.selectExpr(
-        "basket", "least(part, other) AS low", "greatest(part, other) AS high", "part", "id", "size"
-    )
-    partners = own.withColumnsRenamed({"part": "partner_part", "id": "partner_id", "size": "partner_size"})
-    # The planner does not count exploded rows and could take a side for small enough to broadcast.
+    tiles = parted.groupBy("basket", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
     candidates = (
-        own.join(partners.hint("merge"), ["basket", "low", "high"])
+        tiles.agg(F.collect_list(F.struct("part", "id", "size")).alias("items"))
+        .selectExpr("low", "high", "items", "inline(items)")
+        .selectExpr("* EXCEPT (items)", "inline(items) AS (partner_part, partner_id, partner_size)")
         .where("id < partner_id AND (low = high OR part <> partner_part)")
         .where(_at_least("least(size, partner_size)", min_overlap, "greatest(size, partner_size)"))
     )
