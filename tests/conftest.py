@@ -54,6 +54,8 @@ def warehouse(spark, tmp_path) -> Warehouse:
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample catalogues sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the sample catalogues.")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
