@@ -1,12 +1,17 @@
 """CSV files for the dashboard and other readers, written so that every value comes back as it was.
 
 Quotes are doubled as in RFC 4180 and backslashes are ordinary. Null is an empty field and empty text is ``""``.
-Spark's own reader can drop a NUL character from a quoted field.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, StructField, StructType
 
+from repomart.sources import storage
+from repomart.sources.literals import literal_table
+
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -17,6 +22,9 @@ _DIALECT = {
     "timeZone": "UTC",
 }
 
+# Unless it is told which character escapes an escape, the parser takes NUL for that, and drops it after a quote.
+_READING = {**_DIALECT, "multiLine": True, "charToEscapeQuoteEscaping": '"'}
+
 # Reading only keeps empty text apart from null if null has another spelling. This one occurs in no text.
 _UNUSED_NULL = "\ufffe\x00null\x00\ufffe"
 
@@ -26,16 +34,38 @@ def export_csv(table: DataFrame, path: str) -> None:
     table.selectExpr(*map(_as_text, table.schema)).write.mode("overwrite").options(**_DIALECT).csv(path)
 
 
+def export_csv_file(table: DataFrame, path: str, header: Sequence[str], order: Sequence[Column]) -> None:
+    """Write a summary without times as one sorted file at exactly this path, under any header."""
+    spark, names = table.sparkSession, [f"field_{no}" for no in range(len(header))]
+    in_order = table.coalesce(1).sortWithinPartitions(*order) if order else table
+    in_order = in_order.selectExpr(*map(_as_text, table.schema))
+    records = in_order.toDF(*names).select(F.monotonically_increasing_id(), *(F.col(n).cast("string") for n in names))
+    # As a record, the header can repeat a name or hold an empty one.
+    first = literal_table(spark, [(-1, *header)], ", ".join(["no bigint", *(f"{name} string" for name in names)]))
+    lines = first.union(records).coalesce(1).sortWithinPartitions("no").drop("no")
+    with storage.working_folder(spark, storage.shared_folder(spark)) as folder:
+        lines.write.mode("append").options(**_DIALECT | {"header": False}).csv(folder)
+        [part] = storage.matching(spark, f"{folder}/part-*")
+        storage.copy_file(spark, part, path)
+
+
+def import_csv_records(spark: SparkSession, path: str, width: int) -> DataFrame:
+    """The ``fields`` of each record of a single file as text, with its ``record_no``; that of the header is 0."""
+    schema = ", ".join(f"field_{no} string" for no in range(width))
+    records = spark.read.schema(schema).options(**_READING | {"header": False, "nullValue": _UNUSED_NULL}).csv(path)
+    return records.select(F.monotonically_increasing_id().alias("record_no"), F.array("*").alias("fields"))
+
+
 def import_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read exported files with declared types. A wrong header or a value that does not fit is an error."""
-    options = {**_DIALECT, "multiLine": True, "nullValue": _UNUSED_NULL, "enforceSchema": False, "mode": "FAILFAST"}
+    options = {**_READING, "nullValue": _UNUSED_NULL, "enforceSchema": False, "mode": "FAILFAST"}
     return spark.read.schema(schema).options(**options).csv(path)
 
 
 def import_csv_as_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Read exported files as an untyped reader would: all values are text, and empty fields are null."""
     schema = ", ".join(f"{quoted(name)} string" for name in columns)
-    return spark.read.schema(schema).options(**_DIALECT, multiLine=True).csv(path)
+    return spark.read.schema(schema).options(**_READING).csv(path)
 
 
 def quoted(name: str) -> str:

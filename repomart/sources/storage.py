@@ -2,11 +2,32 @@
 
 import tempfile
 import uuid
-from typing import Self
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import datetime, timezone
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+class StoredFile(NamedTuple):
+    """A file, with its ``path`` as readers take it and its ``uri`` as they report it."""
+
+    path: str
+    uri: str
+    modified_at: datetime
+
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self.path.rpartition("/")[2]
+
+    @property
+    def is_hidden(self) -> bool:
+        """Whether Spark's readers pass over a file of this name."""
+        return self.name.startswith(("_", ".")) or self.name.endswith("._COPYING_")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
 
@@ -31,6 +52,18 @@ def scratch_folder(spark: SparkSession) -> str:
     return path
 
 
+@contextmanager
+def working_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder for the length of a ``with`` block, from which files can be moved within ``parent``."""
+    path = f"{parent}/working-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        file_system.delete(location, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into a scratch table, for plans that read them several times.
 
@@ -103,6 +136,36 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
+def files_at(spark: SparkSession, pattern: str) -> list[StoredFile]:
+    """The files that match a pattern or lie in a folder that does, by path and without ``_SUCCESS`` markers."""
+    file_system, location = _locate(spark, pattern)
+    if not (matches := file_system.globStatus(location)):
+        raise FileNotFoundError(f"There is nothing at {pattern}.")
+    listed = (status for match in matches for status in file_system.listStatus(match.getPath()) if status.isFile())
+    files = (stored_file(spark, status.getPath().toString(), status.getModificationTime()) for status in listed)
+    return sorted(file for file in files if file.name != "_SUCCESS")
+
+
+def stored_file(spark: SparkSession, path: str, modified_millis: int) -> StoredFile:
+    """The description of a file with a qualified path."""
+    uri = spark._jvm.org.apache.hadoop.fs.Path(path).toUri().toString()
+    return StoredFile(path, uri, datetime.fromtimestamp(modified_millis / 1000, timezone.utc))
+
+
+def move_parts(spark: SparkSession, source: str, target: str) -> None:
+    """Move the data files that Spark wrote to one folder into another on the same file system."""
+    file_system, folder = _locate(spark, target)
+    for path in matching(spark, f"{source}/part-*"):
+        if not file_system.rename(_locate(spark, path)[1], folder.suffix(f"/{path.rpartition('/')[2]}")):
+            raise OSError(f"{path} could not be moved to {target}.")
+
+
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    """Write a file's content to another path, in place of what is there."""
+    places = *_locate(spark, source), *_locate(spark, target)
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*places, False, True, spark._jsc.hadoopConfiguration())
+
+
 def size_of(spark: SparkSession, path: str) -> int:
     """The bytes of all files under a path."""
     file_system, location = _locate(spark, path)
