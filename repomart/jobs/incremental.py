@@ -31,12 +31,14 @@ class _TableByName:
     changed: str
 
     def __init__(self, warehouse: Warehouse, name: str, schema: str, order: list[Column]):
+        self.name = name
         self.table = MergeTable(
             warehouse,
             name,
             f"{schema}, merged_in int, was_known boolean",
             ["full_name"],
             lambda rows: first_per_group(rows, ["full_name"], order),
+            sorted_by=["full_name"],
         )
 
     def read(self) -> DataFrame:

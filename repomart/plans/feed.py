@@ -55,13 +55,17 @@ def domain_movements(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def tier_history(snapshots: DataFrame) -> DataFrame:
-    """From cleaned snapshots, those that have a popularity tier, with the columns that ``tier_changes`` needs."""
+    """From cleaned snapshots, those that have a popularity tier, with the columns that ``tier_steps`` needs."""
     return snapshots.where(f"stars >= {STAR_TIERS.lowest}").select("snapshot_id", "full_name", "fetched_at", "stars")
 
 
-def tier_changes(history: DataFrame) -> DataFrame:
-    """The snapshots whose tier differs from that of the repository's snapshot just before."""
-    steps = with_previous(history.distinct(), "full_name", "fetched_at", "snapshot_id", "stars", "stars_before")
+def tier_steps(history: DataFrame) -> DataFrame:
+    """Each snapshot once, with the ``stars_before`` it in its repository."""
+    return with_previous(history.distinct(), "full_name", "fetched_at", "snapshot_id", "stars", "stars_before")
+
+
+def tier_changes(steps: DataFrame) -> DataFrame:
+    """The steps that lead into another tier."""
     return steps.withColumns(_tier_step()).where("from_tier <> to_tier").drop("stars_before")
 
 

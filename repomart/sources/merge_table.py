@@ -6,6 +6,9 @@ or "the sum", and its content is that rule applied to everything merged so far.
 A merge writes its rows to a folder that the table is not using, and then marks that folder with the new version.
 So a failed merge leaves the table as it was, and a repeated one has no further effect. An older folder is folded
 into the new one only when those after it have reached half its size, which keeps both folders and rewrites few.
+
+A table that is looked up by key keeps its files sorted, in small Parquet pages. A few keys are then pushed into the
+scan, which skips all other pages, so a lookup costs a page per key and file rather than the whole table.
 """
 
 from collections.abc import Callable, Sequence
@@ -26,6 +29,12 @@ Combine = Callable[[DataFrame], DataFrame]
 
 _MARKER = "/_versions-"
 
+_SMALL_PAGES = {"parquet.page.row.count.limit": 512}
+
+# Keys are pushed into a scan if they are at most this many, and fewer than the table has pages of about this size.
+_MOST_PUSHED_KEYS = 50_000
+_BYTES_PER_PAGE = 8_192
+
 
 class _Part(NamedTuple):
     """A folder with the combined rows of the merges from ``first`` to ``last``."""
@@ -44,6 +53,7 @@ class MergeTable:
     schema: str
     keys: Sequence[str]
     combine: Combine
+    sorted_by: Sequence[str] = ()
 
     @classmethod
     def of_sums(cls, warehouse: Warehouse, name: str, keys: str, amounts: Sequence[str]) -> "MergeTable":
@@ -85,11 +95,21 @@ class MergeTable:
         """The stored rows before they are combined, for readers that narrow them down by key first."""
         return self._rows(self._parts_of(version))
 
+    def near(self, rows: DataFrame, version: int) -> DataFrame:
+        """Uncombined rows that include all those with one of these rows' values in the last sort column."""
+        stored, spark = self.uncombined(version), self.warehouse.spark
+        pages = sum(storage.size_of(spark, part.folder) for part in self._parts_of(version)) // _BYTES_PER_PAGE
+        if not (pages and self.sorted_by):
+            return stored
+        column, limit = self.sorted_by[-1], min(pages, _MOST_PUSHED_KEYS)
+        values = [value for (value,) in rows.select(column).distinct().take(limit + 1)]
+        return stored.where(F.col(column).isin(values)) if len(values) <= limit else stored
+
     def lookup(self, rows: DataFrame, version: int) -> DataFrame:
-        """What the table holds for the keys of some stored or cached rows. For a few keys, it is only scanned."""
+        """What the table holds for the keys of some stored or cached rows."""
         wanted = rows.select(*self.keys)
         wanted = F.broadcast(wanted) if version and fits_broadcast(wanted) else wanted
-        return self.combine(self.uncombined(version).join(wanted, list(self.keys), "left_semi"))
+        return self.combine(self.near(rows, version).join(wanted, list(self.keys), "left_semi"))
 
     def before_and_after(self, rows: DataFrame, version: int) -> tuple[DataFrame, DataFrame]:
         """What the table holds for the keys of combined rows before and after they are merged as ``version``."""
@@ -98,18 +118,30 @@ class MergeTable:
 
     def merge(self, rows: DataFrame, version: int, is_combined: bool = False) -> None:
         """Merge rows as the next version, or do the latest one over. Rows that are combined already need no shuffle."""
-        spark, latest = self.warehouse.spark, self.version()
-        if not max(latest, 1) <= version <= latest + 1:
-            raise ValueError(f"Table {self.name} is at version {latest} and cannot take version {version}.")
-        parts = self._parts_of(version - 1)
-        folded = self._due_for_folding(parts)
+        folded = self._due_for_folding(self._parts_before(version))
         if folded or not is_combined:
             rows = self.combine(self._rows(folded).unionByName(rows))
-        in_use = {part.folder.rpartition("/")[2] for part in parts}
+        self._write(rows, folded[0].first if folded else version, version)
+
+    def replace(self, rows: DataFrame, version: int) -> None:
+        """Make these rows the whole of the next version. Until they are complete, readers get the one before."""
+        self._write(rows, 1, version)
+
+    def _write(self, rows: DataFrame, first: int, version: int) -> None:
+        in_use = {part.folder.rpartition("/")[2] for part in self._parts_before(version)}
         name = next(name for name in map("part-{}".format, count()) if name not in in_use)
         folder = f"{self.warehouse.table_path(self.name)}/{name}"
-        rows.write.mode("overwrite").parquet(folder)
-        storage.touch(spark, f"{folder}{_MARKER}{folded[0].first if folded else version}-{version}")
+        writer = rows.write
+        if self.sorted_by:
+            writer = rows.sortWithinPartitions(*self.sorted_by).write.options(**_SMALL_PAGES)
+        writer.mode("overwrite").parquet(folder)
+        storage.touch(self.warehouse.spark, f"{folder}{_MARKER}{first}-{version}")
+
+    def _parts_before(self, version: int) -> list[_Part]:
+        latest = self.version()
+        if not max(latest, 1) <= version <= latest + 1:
+            raise ValueError(f"Table {self.name} is at version {latest} and cannot take version {version}.")
+        return self._parts_of(version - 1)
 
     def _marked_parts(self) -> dict[int, _Part]:
         parts = []

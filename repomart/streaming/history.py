@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from repomart.functions.times import MICROS_PER_HOUR, micros_between, utc_date
 from repomart.operators.joins import join_lookup
-from repomart.plans.feed import clean_snapshots, latest_per_repo, tier_changes, tier_history
+from repomart.operators.ranking import first_per_group
+from repomart.plans.feed import clean_snapshots, latest_per_repo, tier_changes, tier_history, tier_steps
 from repomart.sources.merge_table import MergeTable
+from repomart.sources.storage import Scratch
 from repomart.sources.warehouse import Warehouse
 from repomart.streaming.live_table import LiveTable, cached
 
@@ -14,8 +16,8 @@ from repomart.streaming.live_table import LiveTable, cached
 class DailyActivity(LiveTable):
     """Snapshots, late snapshots, polled repositories and pushed repositories per UTC day and domain.
 
-    All four are exact distinct counts. What was counted is remembered, and a batch raises a count only by
-    the members that are new to it.
+    All four are exact distinct counts. What was counted is remembered by day. A batch reads only its own days, and
+    raises a count only by the members that are new to it.
     """
 
     name = "live_daily_activity"
@@ -36,8 +38,9 @@ class DailyActivity(LiveTable):
             warehouse,
             f"{self.name}_members",
             f"{group}, counted_in string, member string",
-            ["day", "domain", "counted_in", "member"],
+            ["day", "member", "domain", "counted_in"],
             lambda rows: rows,
+            sorted_by=["day", "member"],
         )
         self.counts = MergeTable.of_sums(warehouse, self.name, group, list(self.members))
 
@@ -54,12 +57,12 @@ class DailyActivity(LiveTable):
 
     def apply(self, batch: DataFrame, version: int) -> None:
         with cached(batch.distinct()) as offered:
-            first_day = offered.selectExpr("min(day)").scalar()
-            known = self.counted.lookup(offered, version - 1).where(F.col("day") >= first_day)
-            new = offered.join(known, offered.columns, "left_anti")
-            raised = (f"bigint(counted_in = '{name}') AS {name}" for name in self.members)
-            self.counts.merge(new.selectExpr("day", "domain", *raised), version)
-            self.counted.merge(new.hint("rebalance"), version)
+            days = [row.day for row in offered.select("day").distinct().collect()]
+            known = self.counted.lookup(offered, version - 1).where(F.col("day").isin(days))
+            with cached(offered.join(known, offered.columns, "left_anti")) as new:
+                raised = (f"bigint(counted_in = '{name}') AS {name}" for name in self.members)
+                self.counts.merge(new.selectExpr("day", "domain", *raised), version)
+                self.counted.merge(new.hint("rebalance"), version)
 
     def read(self) -> DataFrame:
         return self.counts.read()
@@ -68,8 +71,9 @@ class DailyActivity(LiveTable):
 class TierChanges(LiveTable):
     """Each move of a repository into another popularity tier.
 
-    For every repository in a batch, the changes from its earliest new snapshot on are withdrawn and worked
-    out again. A late snapshot thus takes its place in the order, and can add or cancel changes.
+    Snapshots that come in order need only the repository's last one. For a late snapshot, the stored steps from its
+    time on are withdrawn and worked out again, which can add or cancel changes. Each step remembers the stars before
+    it, so nothing older than the late snapshot is ever read.
     """
 
     name = "live_tier_changes"
@@ -77,34 +81,51 @@ class TierChanges(LiveTable):
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
         snapshot = "snapshot_id bigint, full_name string, fetched_at timestamp_ltz, stars bigint"
-        change = f"{snapshot}, from_tier string, to_tier string, direction string"
-        self.history = MergeTable(
-            warehouse, f"{self.name}_history", snapshot, ["snapshot_id"], lambda rows: rows.distinct()
+        self.last = MergeTable(warehouse, f"{self.name}_last", snapshot, ["full_name"], latest_per_repo, ["full_name"])
+        self.steps = MergeTable(
+            warehouse,
+            f"{self.name}_steps",
+            f"{snapshot}, stars_before bigint, day date, version int",
+            ["snapshot_id"],
+            lambda rows: first_per_group(rows, ["snapshot_id"], [F.desc("version")]),
+            sorted_by=["day", "full_name"],
         )
+        change = f"{snapshot}, from_tier string, to_tier string, direction string"
         self.changes = MergeTable.of_sums(warehouse, self.name, change, ["sign"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return tier_history(clean_snapshots(stream))
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        if version == 1:
-            self.changes.merge(_signed_changes(batch), version)
-        else:
-            with cached(batch.groupBy("full_name").agg(F.min("fetched_at").alias("since"))) as reach:
-                self.changes.merge(self._corrections(batch, reach, version - 1), version)
-        self.history.merge(batch, version)
+        with Scratch() as scratch:
+            if version == 1:
+                replayed, outdated = batch, self.steps.read(0)
+            else:
+                before, outdated = self._context(batch, version - 1, scratch)
+                replayed = batch.unionByName(before).unionByName(outdated.select(batch.columns))
+            steps = scratch.materialize(tier_steps(replayed).where("snapshot_id IS NOT NULL"))
+            withdrawn = tier_changes(outdated.select(steps.columns)).selectExpr("*", "-1L AS sign")
+            self.changes.merge(tier_changes(steps).selectExpr("*", "1L AS sign").unionByName(withdrawn), version)
+            dated = steps.withColumns({"day": utc_date("fetched_at"), "version": F.lit(version)})
+            self.steps.merge(dated, version, is_combined=True)
+            self.last.merge(steps.select(batch.columns), version)
 
     def read(self) -> DataFrame:
         return self.changes.read().drop("sign")
 
-    def _corrections(self, batch: DataFrame, reach: DataFrame, stored_version: int) -> DataFrame:
-        history = join_lookup(self.history.uncombined(stored_version), reach, ["full_name"])
-        changes = join_lookup(self.changes.uncombined(stored_version), reach, ["full_name"])
-        last_before = latest_per_repo(history.where("fetched_at < since"))
-        replayed = last_before.unionByName(history.where("fetched_at >= since")).drop("since").unionByName(batch)
-        withdrawn = changes.where("fetched_at >= since").drop("since").withColumn("sign", -F.col("sign"))
-        return _signed_changes(replayed).unionByName(withdrawn)
-
-
-def _signed_changes(history: DataFrame) -> DataFrame:
-    return tier_changes(history).selectExpr("*", "1L AS sign")
+    def _context(self, batch: DataFrame, stored_version: int, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+        """Each repository's stars just before the batch, as a snapshot without an id, and its steps from there on."""
+        firsts = scratch.materialize(batch.groupBy("full_name").agg(F.min("fetched_at").alias("since")))
+        known = scratch.materialize(firsts.join(self.last.lookup(firsts, stored_version), "full_name"))
+        late = known.where("since <= fetched_at").select("full_name", "since")
+        [first_day] = late.select(F.min(utc_date("since"))).first()
+        recent = self.steps.near(late, stored_version).where(F.col("day") >= F.lit(first_day))
+        later = join_lookup(recent, late, ["full_name"]).where("fetched_at >= since")
+        outdated = scratch.materialize(self.steps.combine(later))
+
+        earliest = F.expr("min_by(stars_before, struct(fetched_at, snapshot_id)) AS stars")
+        in_order = known.where("since > fetched_at").select("full_name", "since", "stars")
+        before = in_order.unionByName(outdated.groupBy("full_name", "since").agg(earliest)).selectExpr(
+            "bigint(NULL) AS snapshot_id", "full_name", "since - INTERVAL 1 MICROSECOND AS fetched_at", "stars"
+        )
+        return before, outdated

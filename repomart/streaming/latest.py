@@ -25,7 +25,8 @@ class LatestSnapshots(LiveTable):
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
         schema = f"full_name string, snapshot_id bigint, fetched_at timestamp_ltz, {self.state}"
-        self.states = MergeTable(warehouse, f"{self.name}_states", schema, ["full_name"], latest_per_repo)
+        key = ["full_name"]
+        self.states = MergeTable(warehouse, f"{self.name}_states", schema, key, latest_per_repo, sorted_by=key)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return clean_snapshots(stream).select(self.states.columns)
@@ -46,10 +47,12 @@ class _SummaryOfLatest(LatestSnapshots):
 
     sum_keys: str
     amounts: tuple[str, ...]
+    figures: str
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
         self.sums = MergeTable.of_sums(warehouse, f"{self.name}_sums", self.sum_keys, self.amounts)
+        self.published = MergeTable(warehouse, self.name, self.figures, [], lambda rows: rows)
 
     @abstractmethod
     def contribution(self, states: DataFrame, sign: int) -> DataFrame:
@@ -63,11 +66,11 @@ class _SummaryOfLatest(LatestSnapshots):
         with cached(latest_per_repo(batch)) as newest:
             before, after = self.states.before_and_after(newest, version)
             self.sums.merge(self.contribution(after, 1).unionByName(self.contribution(before, -1)), version)
-            self.states.merge(newest, version)
-        self.warehouse.replace(self.name, self.summary(self.sums.read(version)))
+            self.states.merge(newest.hint("rebalance"), version, is_combined=True)
+        self.published.replace(self.summary(self.sums.read(version)), version)
 
     def read(self) -> DataFrame:
-        return self.warehouse.read(self.name) if self.warehouse.has(self.name) else self.summary(self.sums.read())
+        return self.published.read()
 
 
 class DomainKpis(_SummaryOfLatest):
@@ -77,6 +80,10 @@ class DomainKpis(_SummaryOfLatest):
     state = "domain string, stars bigint, forks bigint, is_active boolean"
     sum_keys = "domain string, stars bigint"
     amounts = ("repos", "active", "forks")
+    figures = """
+        domain string, nb_repos bigint, nb_active bigint, total_stars bigint, total_forks bigint, max_stars bigint,
+        avg_stars double, stars_share_pct double
+    """
 
     def contribution(self, states: DataFrame, sign: int) -> DataFrame:
         amounts = (f"{sign}L AS repos", f"{sign}L * int(is_active) AS active", f"{sign}L * forks AS forks")
@@ -102,6 +109,7 @@ class TopicRanking(_SummaryOfLatest):
     state = "topics array<string>"
     sum_keys = "topic string"
     amounts = ("frequency",)
+    figures = "topic string, frequency bigint, rank int"
     length = 100
 
     def contribution(self, states: DataFrame, sign: int) -> DataFrame:
