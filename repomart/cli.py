@@ -3,7 +3,7 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,18 +13,21 @@ from repomart.jobs.elt import StepFailed, run_elt, step
 from repomart.jobs.extract import run_extract
 from repomart.jobs.incremental import CurrentRepos, FirstListings, refresh_totals
 from repomart.jobs.load import OUTPUTS, run_load
+from repomart.jobs.publish import run_publish
+from repomart.jobs.refresh import run_backfill, run_live_refresh
 from repomart.jobs.transform import run_reage, run_transform
 from repomart.plans.cleaning import clean
 from repomart.plans.views import single_view
 from repomart.queries.catalogue import all_queries
 from repomart.session import build_session
-from repomart.sources.csv_files import read_csv_files, stream_csv_files
+from repomart.sources.csv_files import read_csv_files
 from repomart.sources.deliveries import Delivery
+from repomart.sources.storage import matching
 from repomart.sources.tables import DELIVERIES, LISTINGS, SNAPSHOTS, VIEWS
 from repomart.sources.warehouse import Warehouse
 from repomart.streaming.history import DailyActivity, TierChanges
 from repomart.streaming.latest import DomainKpis, LatestSnapshots, TopicRanking
-from repomart.streaming.listings import CleanRepos, FileIngest
+from repomart.streaming.listings import CleanRepos, CsvIngest, FileIngest
 from repomart.streaming.live_table import await_all
 
 Arguments = argparse.Namespace
@@ -32,7 +35,7 @@ Handler = Callable[[SparkSession, Arguments], None]
 
 # Each streaming job, with the reader of the folder that it follows.
 STREAMS = {
-    "ingest-csv": (FileIngest, stream_csv_files),
+    "ingest-csv": (CsvIngest, CsvIngest.landing_files),
     "ingest-files": (FileIngest, DELIVERIES.stream_path),
     "clean-repos": (CleanRepos, LISTINGS.stream_path),
     "latest-snapshots": (LatestSnapshots, SNAPSHOTS.stream_path),
@@ -42,6 +45,11 @@ STREAMS = {
     "tier-changes": (TierChanges, SNAPSHOTS.stream_path),
 }
 
+# The tables that are stored as several parts, which a reader has to combine.
+MERGED_TABLES = (
+    FirstListings, CurrentRepos, CleanRepos, LatestSnapshots, DomainKpis, TopicRanking, DailyActivity, TierChanges,
+)
+
 logger = logging.getLogger(__name__)
 
 
@@ -100,6 +108,19 @@ def _reage(spark: SparkSession, arguments: Arguments) -> None:
     run_reage(_warehouse(spark, arguments), arguments.as_of)
 
 
+def _publish(spark: SparkSession, arguments: Arguments) -> None:
+    run_publish(_warehouse(spark, arguments), arguments.to.rstrip("/"))
+
+
+def _refresh(spark: SparkSession, arguments: Arguments) -> None:
+    run_live_refresh(_warehouse(spark, arguments), SNAPSHOTS.read_path(spark, arguments.snapshots), arguments.as_of)
+
+
+def _backfill(spark: SparkSession, arguments: Arguments) -> None:
+    inputs = LISTINGS.read_path(spark, arguments.listings), SNAPSHOTS.read_path(spark, arguments.snapshots)
+    run_backfill(_warehouse(spark, arguments), *inputs, arguments.days)
+
+
 def _merge_listings(spark: SparkSession, arguments: Arguments) -> None:
     FirstListings(_warehouse(spark, arguments)).merge(LISTINGS.read_path(spark, arguments.listings))
 
@@ -124,7 +145,11 @@ def _query(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def _sql(spark: SparkSession, arguments: Arguments) -> None:
-    _warehouse(spark, arguments).create_views()
+    warehouse = _warehouse(spark, arguments)
+    warehouse.create_views()
+    for table in (kind(warehouse) for kind in MERGED_TABLES):
+        if matching(spark, warehouse.table_path(f"{table.name}*")):
+            table.read().createOrReplaceTempView(table.name)
     _hand_over(spark.sql(arguments.statement), arguments)
 
 
@@ -177,7 +202,15 @@ def _parser() -> argparse.ArgumentParser:
     dashboard.add_argument("--views", help="a Parquet table of saved views (default: one view without filters)")
     _add_table_choice(dashboard, VISUALS)
     add("site", _site, "write the data of the public result page", stored)
-
+    publish = add("publish", _publish, "write the loaded tables as CSV under names that never change", stored)
+    publish.add_argument("--to", required=True, help="the folder that the dashboard imports from")
+
+    refresh = add("refresh", _refresh, "carry the live feed into the processed table and all marts", stored, dated)
+    backfill = add("backfill", _backfill, "compute the headline figures as they stood on each day", stored)
+    backfill.add_argument("--listings", required=True, help="a Parquet table of raw listings to start from")
+    backfill.add_argument("--days", nargs="+", type=date.fromisoformat, help="only these days (default: all)")
+    for command in (refresh, backfill):
+        command.add_argument("--snapshots", required=True, help="a Parquet table with the whole live feed")
     add("reage", _reage, "move the processed table to another as-of time", stored, dated)
     merge = add("merge-listings", _merge_listings, "merge new listings into the stored first listings", stored)
     merge.add_argument("--listings", required=True, help="a Parquet table of raw listings")

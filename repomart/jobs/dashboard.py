@@ -40,8 +40,13 @@ OF_MARTS: dict[str, Callable[[DataFrame, Warehouse], DataFrame]] = {
 OF_VIEWS: dict[str, Callable[[DataFrame, DataFrame], DataFrame]] = {
     "bi_slice_repos": views.slice_repos,
     "bi_measures_by_view": views.measures_by_view,
+    "bi_measures_by_group": views.measures_by_group,
     "bi_domain_rank": views.domain_rank,
     "bi_top_n_dense": views.top_n_dense,
+    "bi_yoy_by_view": views.yoy_by_view,
+    "bi_cumulative_by_view": views.cumulative_by_view,
+    "bi_scatter_by_view": views.scatter_by_view,
+    "bi_drilldown_by_view": views.drilldown_by_view,
 }
 
 VISUALS = (*OF_REPOS, *OF_MARTS, *OF_VIEWS)

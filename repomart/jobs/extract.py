@@ -3,50 +3,64 @@
 import logging
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repomart.functions.times import instant
 from repomart.jobs.parallel import for_each
 from repomart.operators.joins import join_lookup
 from repomart.operators.order_statistics import value_positions
-from repomart.sources import schemas
+from repomart.sources import schemas, storage
 from repomart.sources.deliveries import Delivery
-from repomart.sources.storage import materialize
 from repomart.sources.warehouse import Warehouse
 
 RAW_TABLE = "raw_repos"
 REFUSED_TABLE = "refused_deliveries"
+TABLES = {RAW_TABLE: schemas.EXTRACTED_RECORDS, REFUSED_TABLE: schemas.REFUSALS}
 
 logger = logging.getLogger(__name__)
 
 
 def run_extract(warehouse: Warehouse, delivery: Delivery, extracted_at: datetime) -> int:
     """Replace the raw table and the table of refusals. Returns the number of raw rows stored."""
-    outputs = {RAW_TABLE: delivery.raw_rows(instant(extracted_at)), REFUSED_TABLE: delivery.refusals()}
-    loaded, refused = for_each(warehouse.spark, lambda name: warehouse.replace(name, outputs[name]).count(), outputs)
+    with storage.working_folder(warehouse.spark, warehouse.root) as folder:
+        staged = stage(Warehouse(warehouse.spark, folder), delivery, instant(extracted_at))
+
+        def replace(name: str) -> int:
+            warehouse.clear(name, TABLES[name])
+            warehouse.adopt(name, staged[name])
+            return warehouse.read(name, TABLES[name]).count()
+
+        loaded, refused = for_each(warehouse.spark, replace, TABLES)
     logger.info("%s: %d rows", RAW_TABLE, loaded)
     if refused:
         logger.warning("%d files or records were set aside in %s", refused, REFUSED_TABLE)
     return loaded
 
 
+def stage(staging: Warehouse, delivery: Delivery, extracted_at: Column) -> dict[str, str]:
+    """Cut and parse the delivery once, and return the folder with the new files of each table.
+
+    If the staging warehouse holds them already, even with some since moved away, nothing is written again.
+    """
+    if not staging.has(REFUSED_TABLE):
+        outcomes = staging.replace(RAW_TABLE, delivery.outcomes(extracted_at), partition_by=["is_loaded"])
+        staging.replace(REFUSED_TABLE, Delivery.refusals_among(outcomes))
+    loaded = f"{staging.table_path(RAW_TABLE)}/is_loaded=true"
+    return {RAW_TABLE: loaded, REFUSED_TABLE: staging.table_path(REFUSED_TABLE)}
+
+
 def read_raw(warehouse: Warehouse) -> DataFrame:
     """The stored raw table."""
     return warehouse.read(RAW_TABLE, schemas.EXTRACTED_RECORDS)
 
 
 def as_listings(raw: DataFrame) -> DataFrame:
-    """Replace ``file_id`` and ``record_no`` by one ``row_id`` that sorts the same way.
+    """Replace ``file_id`` and ``record_no`` by a ``row_id`` that counts on from file to file.
 
-    The two are packed into one number if they fit, which needs no shuffle. File ids that are too far
-    apart for that, such as hashes, are replaced by a running count of the records before the file.
+    It depends only on the files before, so a file with a higher id changes no ``row_id``.
     """
-    low, high, longest = raw.selectExpr("min(file_id)", "max(file_id)", "max(record_no)").fillna(0).first()
-    if (high - low + 1) * longest < 2**63:
-        placed = raw.withColumn("rows_below", (F.col("file_id") - low) * longest)
-    else:
-        lengths = raw.groupBy("file_id").agg(F.max("record_no").alias("length"))
-        files = materialize(value_positions(lengths, [], "file_id", weight="length"))
-        placed = join_lookup(raw, files, ["file_id"], frequency="rows_equal")
+    lengths = raw.groupBy("file_id").agg(F.max("record_no").alias("length"))
+    files = storage.materialize(value_positions(lengths, [], "file_id", weight="length"))
+    placed = join_lookup(raw, files, ["file_id"], frequency="rows_equal")
     return placed.selectExpr("rows_below + record_no AS row_id", *raw.drop("file_id", "record_no").columns)

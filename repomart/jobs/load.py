@@ -1,6 +1,6 @@
 """Load: build the staging table, two intermediate tables and 13 marts from the processed table.
 
-Ten of the tables come from two small presums, so the processed table is not scanned again for each of them.
+Thirteen of the tables come from three small presums, so the processed table is not scanned again for each of them.
 """
 
 import logging
@@ -14,7 +14,7 @@ from repomart.jobs.parallel import for_each
 from repomart.jobs.transform import read_processed
 from repomart.plans import marts, topics
 from repomart.plans.matrix import StarMatrix
-from repomart.plans.measures import MAIN_LABELS, presum
+from repomart.plans.measures import MAIN_LABELS, presum, presums
 from repomart.sources.csv_exchange import quoted
 from repomart.sources.storage import materialize
 from repomart.sources.warehouse import Warehouse
@@ -24,13 +24,16 @@ logger = logging.getLogger(__name__)
 ALL_CELLS = "*"
 LAYER_OF_PREFIX = {"stg": "staging", "int": "intermediate", "mart": "mart"}
 
+_SIDE_MEASURES = ("total_stars", "avg_stars", "avg_forks", "avg_score", "pct_org", "pct_licensed")
 _PRESUMS = {
     "sums": lambda repos: presum(repos, MAIN_LABELS),
-    "star_counts": lambda repos: presum(repos, ["primary_language", "stars"], ["nb_repos"]),
+    "side_sums": lambda repos: presums(repos, [["license"], marts.QUARTER, ["default_branch"]], _SIDE_MEASURES),
+    "medians": marts.language_medians,
 }
 _DETAIL = ("repos",)
 _SUMS = ("sums",)
-_SUMS_AND_STARS = ("sums", "star_counts")
+_SIDE_SUMS = ("side_sums",)
+_SUMS_AND_MEDIANS = ("sums", "medians")
 
 
 @dataclass(frozen=True)
@@ -56,23 +59,23 @@ LOADED_SCHEMA = "table_name string, layer string, n_rows bigint, control_total b
 
 OUTPUTS = {
     "stg_repos": Output(marts.staging, _DETAIL, control="stars"),
-    "int_language_stats": Output(marts.language_stats, _SUMS_AND_STARS, ("-total_stars", "primary_language")),
+    "int_language_stats": Output(marts.language_stats, _SUMS_AND_MEDIANS, ("-total_stars", "primary_language")),
     "int_domain_language": Output(marts.by_domain_and_language, _SUMS, ("domain", "-nb_repos", "primary_language")),
-    "mart_kpis": Output(marts.kpis, _SUMS_AND_STARS, control="total_repos"),
+    "mart_kpis": Output(marts.kpis, _SUMS_AND_MEDIANS, control="total_repos"),
     "mart_domain": Output(marts.by_domain, _SUMS, ("-total_stars", "domain")),
-    "mart_language": Output(marts.by_language, _SUMS_AND_STARS, ("-nb_repos", "primary_language")),
+    "mart_language": Output(marts.by_language, _SUMS_AND_MEDIANS, ("-nb_repos", "primary_language")),
     "mart_domain_language_matrix": Output(
         lambda sums: StarMatrix.of_all_languages(sums).wide(), _SUMS, ("domain",), control=ALL_CELLS
     ),
     "mart_topics_frequency": Output(topics.top_topics, _DETAIL, ("rank",), control="frequency"),
     "mart_top_repos": Output(marts.top_repos, _DETAIL, ("rank",), control="stars"),
     "mart_owner_type": Output(marts.by_owner_type, _SUMS, ("owner_type",)),
-    "mart_license": Output(marts.top_licenses, _DETAIL, ("-nb_repos", "license")),
+    "mart_license": Output(marts.top_licenses, _SIDE_SUMS, ("-nb_repos", "license")),
     "mart_star_tier": Output(marts.by_star_tier, _SUMS, ("star_tier",)),
-    "mart_creation_trend": Output(marts.creation_trend, _DETAIL, marts.QUARTER),
+    "mart_creation_trend": Output(marts.creation_trend, _SIDE_SUMS, marts.QUARTER),
     "mart_activity_by_domain": Output(marts.activity_by_domain, _SUMS, ("domain",), control="nb_total"),
     "mart_engagement": Output(marts.engagement, _SUMS, ("domain",), control=None),
-    "mart_default_branch": Output(marts.top_branches, _DETAIL, ("-nb_repos", "default_branch")),
+    "mart_default_branch": Output(marts.top_branches, _SIDE_SUMS, ("-nb_repos", "default_branch")),
 }
 
 
@@ -83,7 +86,7 @@ def run_load(warehouse: Warehouse, names: Collection[str] = tuple(OUTPUTS)) -> l
     def load(name: str) -> Loaded:
         table, output = store(name), OUTPUTS[name]
         n_rows, control_total = table.selectExpr("count(*)", _control_sum(table, output.control)).first()
-        warehouse.export(name, table, output.order, n_rows)
+        warehouse.export(name, table, output.order)
         logger.info("%s: %d rows", name, n_rows)
         return Loaded(name, LAYER_OF_PREFIX[name.partition("_")[0]], n_rows, control_total)
 

@@ -1,6 +1,7 @@
 """Transform: turn raw listings into the processed table, and keep that table's ages up to date."""
 
 import logging
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Row
@@ -12,7 +13,7 @@ from repomart.sources import schemas
 from repomart.sources.warehouse import Warehouse
 
 PROCESSED_TABLE = "processed_repos"
-REAGED_TABLE = "reaged_repos"
+REVISED_TABLE = "revised_repos"
 
 logger = logging.getLogger(__name__)
 
@@ -38,21 +39,33 @@ def read_processed(warehouse: Warehouse) -> DataFrame:
 def run_reage(warehouse: Warehouse, as_of: datetime) -> DataFrame:
     """Move the processed table to another as-of time, without source data and without a shuffle.
 
-    Returns its rows with ``went_inactive`` and ``went_stale``. They are stored first, since a table cannot be
-    replaced while it is read, and a run that fails during the replacement is picked up from that copy.
+    Returns its rows with ``went_inactive`` and ``went_stale``.
     """
-    if warehouse.has(REAGED_TABLE) and not warehouse.has(PROCESSED_TABLE):
-        logger.warning("%s is incomplete; restoring it from the last re-aging", PROCESSED_TABLE)
-        warehouse.replace(PROCESSED_TABLE, warehouse.read(REAGED_TABLE, schemas.PROCESSED))
-    before = read_processed(warehouse).selectExpr("*", "is_active AS was_active", "is_stale AS was_stale")
-    after = with_ages(before, as_of).selectExpr(
-        *schemas.PROCESSED_COLUMNS,
-        "was_active AND NOT is_active AS went_inactive",
-        "is_stale AND NOT was_stale AS went_stale",
-    )
-    reaged = warehouse.replace(REAGED_TABLE, after)
-    repos = warehouse.replace(PROCESSED_TABLE, reaged.drop("went_inactive", "went_stale"))
+
+    def reaged(repos: DataFrame) -> DataFrame:
+        before = repos.selectExpr("*", "is_active AS was_active", "is_stale AS was_stale")
+        return with_ages(before, as_of).selectExpr(
+            *schemas.PROCESSED_COLUMNS,
+            "was_active AND NOT is_active AS went_inactive",
+            "is_stale AND NOT was_stale AS went_stale",
+        )
+
+    revised = revise_processed(warehouse, reaged)
+    logger.info("%s: now as of %s", PROCESSED_TABLE, as_of)
+    return revised
+
+
+def revise_processed(warehouse: Warehouse, revise: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Replace the processed table, and its export if it has one, by a function of itself. Returns the revised rows.
+
+    They are stored first, since a table cannot be replaced while it is read, and a run that fails during the
+    replacement is picked up from that copy.
+    """
+    if warehouse.has(REVISED_TABLE) and not warehouse.has(PROCESSED_TABLE):
+        logger.warning("%s is incomplete; restoring it from the last revision", PROCESSED_TABLE)
+        warehouse.replace(PROCESSED_TABLE, warehouse.read(REVISED_TABLE, schemas.PROCESSED))
+    revised = warehouse.replace(REVISED_TABLE, revise(read_processed(warehouse)))
+    repos = warehouse.replace(PROCESSED_TABLE, revised.select(*schemas.PROCESSED_COLUMNS))
     if warehouse.has_export(PROCESSED_TABLE):
         warehouse.export(PROCESSED_TABLE, repos)
-    logger.info("%s: now as of %s", PROCESSED_TABLE, as_of)
-    return reaged
+    return revised

@@ -68,6 +68,6 @@ def join_wide(wide: DataFrame, narrow: DataFrame, keys: Sequence[str], how: str
     return wide.join(F.broadcast(narrow) if fits_broadcast(narrow) else narrow.hint("shuffle_hash"), list(keys), how)
 
 
-def null_safe_key(*columns: str) -> Column:
+def null_safe_key(*columns: Column | str) -> Column:
     """The columns as a single join key, in which null matches null."""
     return F.struct(*columns)

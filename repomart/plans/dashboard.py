@@ -1,4 +1,9 @@
-"""The data behind the dashboard's trend, drill-down and scatter visuals, and its precomputed filter states."""
+"""The data behind the dashboard's trend, drill-down and scatter visuals, and its precomputed filter states.
+
+With ``keys``, a visual is drawn once for each of their groups.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,21 +24,21 @@ from repomart.plans.measures import (
 from repomart.sources.storage import materialize
 
 
-def yoy_created(repos: DataFrame) -> DataFrame:
+def yoy_created(repos: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Repositories created per year against the calendar year before; null if that year has none."""
-    year_before = Window.orderBy("created_year").rangeBetween(-1, -1)
+    year_before = Window.partitionBy(*keys).orderBy("created_year").rangeBetween(-1, -1)
     return (
-        summarize(repos, ["created_year"], ["nb_repos"])
+        summarize(repos, [*keys, "created_year"], ["nb_repos"])
         .withColumn("prev_repos", F.sum("nb_repos").over(year_before))
         .selectExpr("*", "(nb_repos - prev_repos) / prev_repos * 100 AS yoy_pct")
     )
 
 
-def cumulative_repos(repos: DataFrame) -> DataFrame:
+def cumulative_repos(repos: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """The running total of repositories created, quarter by quarter."""
-    so_far = F.sum("nb_repos").over(Window.orderBy(*QUARTER))
-    return summarize(repos, QUARTER, ["nb_repos"]).select(
-        *QUARTER, quarter_label().alias("label"), "nb_repos", so_far.alias("cumulative_repos")
+    so_far = F.sum("nb_repos").over(Window.partitionBy(*keys).orderBy(*QUARTER))
+    return summarize(repos, [*keys, *QUARTER], ["nb_repos"]).select(
+        *keys, *QUARTER, quarter_label().alias("label"), "nb_repos", so_far.alias("cumulative_repos")
     )
 
 
@@ -49,23 +54,25 @@ def license_distribution(repos: DataFrame, n: int = 20) -> DataFrame:
     return slices.select("rank", "license", "nb_repos", share_of_total("nb_repos").alias("share_pct"))
 
 
-def stars_drilldown(repos: DataFrame) -> DataFrame:
+def stars_drilldown(repos: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Stars as a tree: the total at depth 0, then domains, their languages and, at depth 3, repositories.
 
     The repositories are their own leaves, so only the three upper levels are aggregated.
     """
     measures = ["nb_repos", "total_stars"]
     depth = F.expr("2 - bit_count(grouping_id()) AS depth")
-    subtotals = presum(repos, SEGMENT, measures).rollup(*SEGMENT).agg(depth, *map(measure, measures))
+    levels = [[*keys, *SEGMENT[:length]] for length in range(3)]
+    segments = presum(repos, levels[-1], measures)
+    subtotals = segments.groupingSets(levels, *levels[-1]).agg(depth, *map(measure, measures))
     leaves = repos.selectExpr(
-        "3 AS depth", "domain", "primary_language", "full_name", "1L AS nb_repos", "stars AS total_stars"
+        *keys, "3 AS depth", "domain", "primary_language", "full_name", "1L AS nb_repos", "stars AS total_stars"
     )
     return leaves.unionByName(subtotals, allowMissingColumns=True)
 
 
-def stars_vs_forks(repos: DataFrame) -> DataFrame:
+def stars_vs_forks(repos: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Every point of the scatter plot, with the number of repositories on it."""
-    return summarize(repos, ["stars", "forks"], ["nb_repos"])
+    return summarize(repos, [*keys, "stars", "forks"], ["nb_repos"])
 
 
 def scatter_sample(repos: DataFrame, per_tier: int = 1_000, seed: int = 0) -> DataFrame:

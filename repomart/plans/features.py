@@ -4,7 +4,7 @@ Column expressions are immutable and belong to no session, so each set is built
 """
 
 from datetime import datetime
-from functools import cache, lru_cache
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +26,12 @@ ORGANIZATION = "Organization"
 
 def enrich(repos: DataFrame, as_of: datetime) -> DataFrame:
     """Add every derived column but the popularity score, which depends on the whole catalogue."""
-    return with_ages(with_topics(with_instants(repos)).withColumns(_timeless_columns()), as_of)
+    return derive(with_topics(with_instants(repos)), as_of)
+
+
+def derive(repos: DataFrame, as_of: datetime | Column) -> DataFrame:
+    """Add the periods, ratios, tiers, flags and ages of repositories whose times are instants already."""
+    return with_ages(repos.withColumns(_timeless_columns()), as_of)
 
 
 def with_instants(repos: DataFrame) -> DataFrame:
@@ -36,13 +41,18 @@ def with_instants(repos: DataFrame) -> DataFrame:
 
 def with_topics(repos: DataFrame) -> DataFrame:
     """Add the comma-separated topics as ``topics_list``, with ``topics_count`` and ``has_topics``."""
-    listed = repos.withColumn("topics_list", _topics_list())
-    return listed.selectExpr("*", "size(topics_list) AS topics_count", "size(topics_list) > 0 AS has_topics")
+    return with_topic_count(repos.withColumn("topics_list", _topics_list()))
+
 
+def with_topic_count(repos: DataFrame) -> DataFrame:
+    """Add the ``topics_count`` and ``has_topics`` of the ``topics_list``."""
+    return repos.selectExpr("*", "size(topics_list) AS topics_count", "size(topics_list) > 0 AS has_topics")
 
-def with_ages(repos: DataFrame, as_of: datetime) -> DataFrame:
+
+def with_ages(repos: DataFrame, as_of: datetime | Column) -> DataFrame:
     """Add or replace the columns that change as time passes. A null time gives null numbers and false flags."""
-    return repos.withColumns(_elapsed_days(as_of)).withColumns(_age_columns())
+    dated = repos.withColumn("as_of", instant(as_of) if isinstance(as_of, datetime) else as_of)
+    return dated.withColumns(_elapsed_days()).withColumns(_age_columns()).drop("as_of")
 
 
 @cache
@@ -74,13 +84,12 @@ def _timeless_columns() -> dict[str, Column]:
     }
 
 
-@lru_cache(maxsize=8)
-def _elapsed_days(as_of: datetime) -> dict[str, Column]:
-    now = instant(as_of)
+@cache
+def _elapsed_days() -> dict[str, Column]:
     return {
-        "age_days": whole_days_between("created_at", now),
-        "days_since_update": whole_days_between("updated_at", now),
-        "days_since_push": whole_days_between("pushed_at", now),
+        "age_days": whole_days_between("created_at", "as_of"),
+        "days_since_update": whole_days_between("updated_at", "as_of"),
+        "days_since_push": whole_days_between("pushed_at", "as_of"),
     }
 
 

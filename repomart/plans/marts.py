@@ -1,7 +1,7 @@
 """The staging table, the intermediate tables and the marts, each a function of the processed table.
 
 Those that only aggregate also take a presum of it (see ``measures``). A median cannot be taken from sums, so they
-then need ``star_counts`` too, a presum by language and number of stars.
+then need the ``language_medians`` too.
 
 In the marts a ``pct_`` column is a fraction from 0 to 1, except in the KPIs and the activity mart.
 """
@@ -62,13 +62,20 @@ def staging(repos: DataFrame) -> DataFrame:
     return repos.selectExpr(*STAGING_COLUMNS)
 
 
-def language_stats(repos: DataFrame, star_counts: DataFrame | None = None) -> DataFrame:
+def language_medians(repos: DataFrame) -> DataFrame:
+    """The ``median_stars`` of each language and, under a null language, of the whole catalogue."""
+    counts = presum(repos, ["primary_language", "stars"], ["nb_repos"])
+    both = counts.withColumn("primary_language", F.explode(F.array("primary_language", F.lit(None))))
+    return median_stars(both, ["primary_language"])
+
+
+def language_stats(repos: DataFrame, medians: DataFrame | None = None) -> DataFrame:
     """Full statistics per language."""
     columns = [
         "nb_repos", "total_stars", "total_forks", "avg_stars", "median_stars", "avg_fork_ratio", "avg_age_years",
         "pct_active", "avg_topics", "avg_score",
     ]
-    return _per_language(repos, star_counts, columns)
+    return _per_language(repos, medians, columns)
 
 
 def by_domain_and_language(repos: DataFrame) -> DataFrame:
@@ -76,15 +83,15 @@ def by_domain_and_language(repos: DataFrame) -> DataFrame:
     return summarize(repos, SEGMENT, ["nb_repos", "avg_stars"], decimals=1)
 
 
-def kpis(repos: DataFrame, star_counts: DataFrame | None = None) -> DataFrame:
+def kpis(repos: DataFrame, medians: DataFrame | None = None) -> DataFrame:
     """One row with the headline figures of the whole catalogue."""
-    measures = _without_median(KPI_DECIMALS)
-    # Two distinct counts make Spark repeat every row three times, so it gets one row per segment.
-    figures = summarize(presum(repos, SEGMENT, measures), [], measures).withColumn(
-        "median_stars", median_stars(repos if star_counts is None else star_counts, []).scalar()
-    )
-    decimals = {name: places for name, places in KPI_DECIMALS.items() if places is not None}
-    return rounded(figures, decimals).selectExpr(*KPI_DECIMALS)
+    middle = median_stars(repos, []) if medians is None else medians.where("primary_language IS NULL")
+    return _rounded_kpis(_summed_kpis(repos, []).withColumn("median_stars", middle.select("median_stars").scalar()), [])
+
+
+def kpis_per_group(repos: DataFrame, key: str) -> DataFrame:
+    """The headline figures of several catalogues in one table."""
+    return _rounded_kpis(_summed_kpis(repos, [key]).join(median_stars(repos, [key]), key), [key])
 
 
 def by_domain(repos: DataFrame) -> DataFrame:
@@ -97,12 +104,12 @@ def by_domain(repos: DataFrame) -> DataFrame:
     return summary.withColumn("stars_share_pct", round_half_even(share_of_total("total_stars"), 2))
 
 
-def by_language(repos: DataFrame, star_counts: DataFrame | None = None) -> DataFrame:
+def by_language(repos: DataFrame, medians: DataFrame | None = None) -> DataFrame:
     """Popularity and activity per language."""
     columns = [
         "nb_repos", "total_stars", "avg_stars", "median_stars", "avg_forks", "avg_fork_ratio", "pct_active", "avg_score"
     ]
-    return _per_language(repos, star_counts, columns)
+    return _per_language(repos, medians, columns)
 
 
 def by_owner_type(repos: DataFrame) -> DataFrame:
@@ -179,9 +186,20 @@ def quarter_label() -> Column:
     return F.concat_ws(" ", *QUARTER)
 
 
-def _per_language(repos: DataFrame, star_counts: DataFrame | None, columns: Sequence[str]) -> DataFrame:
+def _summed_kpis(repos: DataFrame, keys: Sequence[str]) -> DataFrame:
+    measures = _without_median(KPI_DECIMALS)
+    # Two distinct counts make Spark repeat every row three times, so it gets one row per segment.
+    return summarize(presum(repos, [*keys, *SEGMENT], measures), keys, measures)
+
+
+def _rounded_kpis(figures: DataFrame, keys: Sequence[str]) -> DataFrame:
+    decimals = {name: places for name, places in KPI_DECIMALS.items() if places is not None}
+    return rounded(figures, decimals).selectExpr(*keys, *KPI_DECIMALS)
+
+
+def _per_language(repos: DataFrame, medians: DataFrame | None, columns: Sequence[str]) -> DataFrame:
     key = ["primary_language"]
-    middle = median_stars(repos if star_counts is None else star_counts, key)
+    middle = median_stars(repos, key) if medians is None else medians
     return summarize(repos, key, _without_median(columns), decimals=2).join(middle, key).select(*key, *columns)
 
 

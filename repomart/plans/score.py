@@ -1,5 +1,6 @@
 """The popularity score: stars, forks and topics, each against a cap taken from the whole catalogue."""
 
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -7,7 +8,9 @@ from pyspark.sql import functions as F
 
 from repomart.functions.numbers import round_half_even
 from repomart.operators.fan_in import with_bounded_fan_in
+from repomart.operators.joins import join_lookup
 from repomart.operators.order_statistics import quantiles
+from repomart.sources.storage import materialize
 
 SCORE_INPUTS = ("stars", "forks", "topics_count")
 
@@ -18,14 +21,14 @@ TOPIC_WEIGHT = 0.15
 CAP_LEVEL = 0.99
 
 
-def exact_caps(repos: DataFrame) -> DataFrame:
-    """One row: ``nb_repos``, the 99th percentiles ``star_cap`` and ``fork_cap``, and the longest topic list."""
-    values = repos.unpivot([], list(SCORE_INPUTS), "input", "value")
-    return quantiles(values, ["input"], "value", {"cap": CAP_LEVEL, "highest": 1.0}).selectExpr(
-        "coalesce(max(group_rows), 0) AS nb_repos",
-        "max(IF(input = 'stars', cap, NULL)) AS star_cap",
-        "max(IF(input = 'forks', cap, NULL)) AS fork_cap",
-        "int(greatest(max(IF(input = 'topics_count', highest, NULL)), 1)) AS topic_cap",
+def exact_caps(repos: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Per group: ``nb_repos``, the 99th percentiles ``star_cap`` and ``fork_cap``, and the longest topic list."""
+    values = repos.unpivot(list(keys), list(SCORE_INPUTS), "input", "value")
+    return quantiles(values, [*keys, "input"], "value", {"cap": CAP_LEVEL, "highest": 1.0}).groupBy(*keys).agg(
+        F.expr("coalesce(max(group_rows), 0) AS nb_repos"),
+        F.expr("max(IF(input = 'stars', cap, NULL)) AS star_cap"),
+        F.expr("max(IF(input = 'forks', cap, NULL)) AS fork_cap"),
+        F.expr("int(greatest(max(IF(input = 'topics_count', highest, NULL)), 1)) AS topic_cap"),
     )
 
 
@@ -49,6 +52,13 @@ def with_score(repos: DataFrame, caps: DataFrame | None = None) -> DataFrame:
     return repos.withColumn("caps", one_value).withColumns(_score_columns()).drop("caps")
 
 
+def with_score_per_group(repos: DataFrame, key: str) -> DataFrame:
+    """Like ``with_score``, for several catalogues in one table, each with its own exact caps."""
+    caps = exact_caps(repos, [key]).selectExpr(key, "nb_repos", "struct(star_cap, fork_cap, topic_cap) AS caps")
+    capped = join_lookup(repos, materialize(caps), [key], frequency="nb_repos")
+    return capped.withColumns(_score_columns()).drop("nb_repos", "caps")
+
+
 @cache
 def _score_columns() -> dict[str, Column]:
     star_cap, fork_cap = F.col("caps.star_cap"), F.col("caps.fork_cap")

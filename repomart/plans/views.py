@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from repomart.operators.joins import join_lookup, join_salted
+from repomart.operators.joins import join_lookup, join_salted, null_safe_key
 from repomart.operators.order_statistics import value_positions
+from repomart.plans import dashboard
+from repomart.plans.marts import quarter_label
 from repomart.plans.measures import SHORT_PERCENTAGE_NAMES, flagged, median_stars, presum, summarize
 from repomart.sources import schemas
 from repomart.sources.storage import materialize
@@ -40,6 +42,11 @@ CARDS = (
     "pct_active_repos", "pct_stale_repos", "pct_recently_updated", "pct_org_repos", "pct_with_license",
 )
 
+_SUMMED_CARDS = tuple(name for name in CARDS if name != "median_stars")
+
+# The keys through which the dashboard's model relates repositories to the marts.
+GROUP_KEYS = ("domain", "primary_language", "owner_type", "license", "star_tier", "period")
+
 # The filter that the numerator of a percentage ignores, because it has its own condition on that column.
 _IGNORED_FILTER = {
     flagged("is_active").name: "is_active",
@@ -71,15 +78,7 @@ def measures_by_view(repos: DataFrame, views: DataFrame) -> DataFrame:
     As on the dashboard, a percentage's own condition replaces the view's filter on the same column, so a
     view of inactive repositories can have a ``pct_active`` above 0 and even above 100.
     """
-    summed = [name for name in CARDS if name != "median_stars"]
-    cells = presum(repos, SLICERS, summed)
-    amounts = [name for name in cells.columns if name not in SLICERS]
-    passing = _tested(cells, views, salt_by=SLICERS).selectExpr(
-        "view_id", *(f"IF({_passes(_IGNORED_FILTER.get(name))}, {name}, 0) AS {name}" for name in amounts)
-    )
-    middle = median_stars(_selected(repos, views, salt_by=[*SLICERS, "stars"]), ["view_id"])
-    # A view that nothing passes has no median, so it drops out here and comes back with nulls.
-    cards = summarize(passing, ["view_id"], summed).join(middle, "view_id")
+    cards = _cards(materialize(presum(repos, [*SLICERS, "stars"], _SUMMED_CARDS)), views, [])
     return (
         views.select("view_id")
         .join(cards, "view_id", "left")
@@ -89,6 +88,39 @@ def measures_by_view(repos: DataFrame, views: DataFrame) -> DataFrame:
     )
 
 
+def measures_by_group(repos: DataFrame, views: DataFrame) -> DataFrame:
+    """The card measures of each view for every value of each of the ``GROUP_KEYS``, null included."""
+    dated = repos.withColumn("period", F.when(F.col("created_year").isNotNull(), quarter_label()))
+    cells = materialize(presum(dated, list(dict.fromkeys([*SLICERS, *GROUP_KEYS, "stars"])), _SUMMED_CARDS))
+    groups = (null_safe_key(F.lit(key).alias("grouped_by"), F.col(key).alias("group_value")) for key in GROUP_KEYS)
+    cards = _cards(cells.withColumn("slice", F.explode(F.array(*groups))), views, ["slice"])
+    return cards.select("view_id", "slice.*", *CARDS).withColumnsRenamed(SHORT_PERCENTAGE_NAMES)
+
+
+def yoy_by_view(repos: DataFrame, views: DataFrame) -> DataFrame:
+    """The year-over-year change within each view. The year before counts even if the view's years leave it out."""
+    any_year = _tested(presum(repos, SLICERS, ["nb_repos"]), views, SLICERS).where(_passes(ignoring="created_year"))
+    with_span = any_year.selectExpr("*", "struct(view.year_from, view.year_to) AS span")
+    years = dashboard.yoy_created(with_span, ["view_id", "span"])
+    return years.withColumnRenamed("span", "view").where(_FILTERS["created_year"]).drop("view")
+
+
+def cumulative_by_view(repos: DataFrame, views: DataFrame) -> DataFrame:
+    """The running total of repositories created within each view."""
+    cells = presum(repos, [*SLICERS, "created_quarter"], ["nb_repos"])
+    return dashboard.cumulative_repos(_selected(cells, views, salt_by=SLICERS), ["view_id"])
+
+
+def scatter_by_view(repos: DataFrame, views: DataFrame) -> DataFrame:
+    """The points of stars against forks within each view."""
+    return dashboard.stars_vs_forks(_selected(repos, views, salt_by=["full_name"]), ["view_id"])
+
+
+def drilldown_by_view(repos: DataFrame, views: DataFrame) -> DataFrame:
+    """The tree of stars within each view, down to every repository."""
+    return dashboard.stars_drilldown(_selected(repos, views, salt_by=["full_name"]), ["view_id"])
+
+
 def domain_rank(repos: DataFrame, views: DataFrame) -> DataFrame:
     """Every domain of the catalogue, ranked within each view by the stars that pass its filters."""
     cells = materialize(repos.groupBy(*SLICERS).agg(F.sum("stars").alias("total_stars")))
@@ -109,10 +141,11 @@ def top_n_dense(repos: DataFrame, views: DataFrame) -> DataFrame:
 
     Only the distinct numbers of stars are ranked; the repositories are then matched to the winning ones.
     """
-    selected = _selected(repos, views, salt_by=["full_name"]).selectExpr(
-        "view_id", f"coalesce(view.top_n, {DEFAULT_TOP_N}) AS top_n", "full_name", "stars"
+    selected = _selected(repos, views, salt_by=["full_name"]).select("view_id", "full_name", "stars")
+    values = _selected(repos.select(*SLICERS, "stars").distinct(), views, salt_by=[*SLICERS, "stars"]).selectExpr(
+        "view_id", f"coalesce(view.top_n, {DEFAULT_TOP_N}) AS top_n", "stars"
     )
-    positions = value_positions(selected.drop("full_name").distinct(), ["view_id", "top_n"], "stars")
+    positions = value_positions(values.distinct(), ["view_id", "top_n"], "stars")
     winners = positions.where("group_rows - rows_below <= top_n").selectExpr(
         "view_id", "stars", "int(group_rows - rows_below) AS stars_rank"
     )
@@ -120,6 +153,18 @@ def top_n_dense(repos: DataFrame, views: DataFrame) -> DataFrame:
     return ranked.select("view_id", "full_name", "stars", "stars_rank")
 
 
+def _cards(cells: DataFrame, views: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The cards per view and group, from a presum by slicers and stars. A group that nothing passes has no row."""
+    sums = presum(cells, [*SLICERS, *keys], _SUMMED_CARDS)
+    amounts = [name for name in sums.columns if name not in (*SLICERS, *keys)]
+    group = ["view_id", *keys]
+    passing = _tested(sums, views, salt_by=SLICERS).selectExpr(
+        *group, *(f"IF({_passes(_IGNORED_FILTER.get(name))}, {name}, 0) AS {name}" for name in amounts)
+    )
+    middle = median_stars(_selected(cells, views, salt_by=[*SLICERS, "stars"]), group)
+    return summarize(passing, group, _SUMMED_CARDS).join(middle, group)
+
+
 def _selected(rows: DataFrame, views: DataFrame, salt_by: Sequence[str]) -> DataFrame:
     return _tested(rows, views, salt_by).where(_passes())
 

@@ -11,6 +11,10 @@ from repomart.queries.inputs import cleaned, enriched, leaders, stored
 from repomart.sources.storage import materialize
 from repomart.sources.tables import VIEWS
 
+_CARD_COLUMNS = (
+    *views.SLICERS, "stars", "fork_ratio", "is_recently_updated", "is_org", "has_license", "popularity_score",
+)
+
 
 def bi_slice_repos(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repositories that each saved view selects."""
@@ -19,8 +23,13 @@ def bi_slice_repos(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bi_measures_by_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eleven card measures under the filters of each saved view."""
-    columns = ["stars", "fork_ratio", "is_recently_updated", "is_org", "has_license", "popularity_score"]
-    return views.measures_by_view(stored(spark, data_dir, [*views.SLICERS, *columns]), VIEWS.read(spark, data_dir))
+    return views.measures_by_view(stored(spark, data_dir, _CARD_COLUMNS), VIEWS.read(spark, data_dir))
+
+
+def bi_measures_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The card measures of each saved view, broken down by each of the model's six keys."""
+    repos = stored(spark, data_dir, [*_CARD_COLUMNS, "license", "created_quarter"])
+    return views.measures_by_group(repos, VIEWS.read(spark, data_dir))
 
 
 def bi_domain_rank(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,23 +1,26 @@
 """Queries that run a batch job in a scratch warehouse and return what it stored."""
 
 from datetime import datetime, timezone
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repomart.functions.times import instant
 from repomart.jobs import reports
+from repomart.jobs.dashboard import run_dashboard
 from repomart.jobs.elt import run_elt
 from repomart.jobs.extract import read_raw, run_extract
 from repomart.jobs.incremental import CurrentRepos, FirstListings, refresh_totals
-from repomart.jobs.load import LOADED_SCHEMA, run_load, store_tables
+from repomart.jobs.load import LOADED_SCHEMA, OUTPUTS, run_load, store_tables
+from repomart.jobs.publish import published_fields, run_publish
+from repomart.jobs.refresh import run_backfill, run_live_refresh
 from repomart.jobs.transform import PROCESSED_TABLE, read_processed, run_reage, run_transform
 from repomart.queries.inputs import AS_OF, MIDDAY, cleaned, delivery, processed, processed_warehouse
 from repomart.sources.csv_exchange import import_csv_as_text
 from repomart.sources.deliveries import Delivery
 from repomart.sources.literals import literal_table
-from repomart.sources.tables import DELIVERIES, LISTINGS, SNAPSHOTS
+from repomart.sources.tables import DELIVERIES, LISTINGS, SNAPSHOTS, VIEWS
 from repomart.sources.warehouse import Warehouse
 
 NEXT_MONTH = datetime(2026, 4, 1, tzinfo=timezone.utc)
@@ -67,6 +70,40 @@ def elt_refresh_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     return literal_table(spark, tables, f"run_no int, {LOADED_SCHEMA}").drop("layer")
 
 
+def elt_live_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staging table after the live feed was carried into all tables, as of the first of the next month."""
+    warehouse = processed_warehouse(spark, data_dir)
+    run_live_refresh(warehouse, SNAPSHOTS.read(spark, data_dir), NEXT_MONTH)
+    return warehouse.read("stg_repos")
+
+
+def elt_backfill_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored history of the headline figures, with a row for each day on which repositories were polled."""
+    return run_backfill(Warehouse.scratch(spark), LISTINGS.read(spark, data_dir), SNAPSHOTS.read(spark, data_dir))
+
+
+def publish_mart_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field of the intermediate tables and marts, as read back from their published CSV files."""
+    warehouse = processed_warehouse(spark, data_dir)
+    folder = f"{warehouse.root}/published"
+    store_tables(warehouse, OUTPUTS)
+    run_publish(warehouse, folder)
+    return published_fields(warehouse, folder)
+
+
+def bi_visuals_by_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored year-over-year change, running total, scatter plot and drill-down of each saved view, in one table."""
+    warehouse = processed_warehouse(spark, data_dir)
+    tables = {visual: f"bi_{visual}_by_view" for visual in ("yoy", "cumulative", "scatter", "drilldown")}
+    run_dashboard(warehouse, VIEWS.read(spark, data_dir), tables.values())
+    visuals = (warehouse.read(name).withColumn("visual", F.lit(visual)) for visual, name in tables.items())
+    shown = [
+        "view_id", "visual", "created_year", "created_quarter", "label", "stars", "forks", "depth", "domain",
+        "primary_language", "full_name", "nb_repos", "prev_repos", "yoy_pct", "cumulative_repos", "total_stars",
+    ]
+    return reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), visuals).select(shown)
+
+
 def export_processed_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The processed table's text, list, time, number and flag columns as a reader of its CSV export sees them."""
     warehouse = Warehouse.scratch(spark)

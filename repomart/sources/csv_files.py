@@ -2,68 +2,82 @@
 
 Spark reads a CSV file with quoted line breaks in one task, because a split cannot know whether it starts inside
 a quoted field. Here the files are read as lines, in as many splits as Spark likes. A first pass works out for both
-cases how each split ends and how many records it completes. Chaining these few summaries tells every split how it
-really starts, and a second pass numbers the records. The idea is that of Ge et al., "Speculative distributed CSV
-data parsing for big data analytics" (2019), in its conservative two-pass form.
+cases how each stretch of lines ends and how many records it completes. Chaining these few summaries tells every split
+how it really starts, and a second pass joins and numbers the lines where they lie. Only records that cross the edge of
+a stretch are shuffled. The idea is that of Ge et al., "Speculative distributed CSV data parsing for big data analytics"
+(2019), in its conservative two-pass form.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+import re
+from collections.abc import Iterator, Mapping
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from repomart.session import ship_library
 from repomart.sources.deliveries import FIELD, HEADER, QUOTED, Delivery
-from repomart.sources.storage import materialize
-from repomart.sources.tables import arriving_files
+from repomart.sources.literals import literal_table
+from repomart.sources.storage import Scratch, StoredFile, files_at
+
+# A longer record is taken for the result of a stray quote. It is set aside in parts and never put together.
+MAX_RECORD_BYTES = 64 * 2**20
 
 _ENDS_IN_QUOTES = rf'\A(?:{FIELD},)*+{QUOTED}*+"'
-_FILE = ["file_id", "file_name", "landed_at", "status"]
-_SPLIT = ["path", "offset"]
+_TEXT_AFTER_QUOTES = rf'\A(?:(?:{QUOTED}++|(?!")[^,]*+),)*+{QUOTED}++[^,]'
 
+_FILES = "path string, file_id long, file_name string, landed_at timestamp_ltz, is_hidden boolean"
+_SPLIT = ["file_id", "offset"]
+_RECORD = ["file_id", "record_no"]
+_STRETCHES = """file_id long, offset long, position long, starts_with_header boolean,
+    from_outside boolean, records_if_outside long, from_inside boolean, records_if_inside long"""
+_PARTS = "file_id long, offset long, position long, record_no long, text string, is_whole boolean, is_closed boolean"
 
-def read_csv_files(spark: SparkSession, path: str) -> Delivery:
-    """The file, folder or pattern as a delivery. Files are numbered in the order of their paths.
 
-    A refused file stays where it is, so its path stands in for its text. Spark skips files of zero bytes.
-    """
-    lines = _chained(_lines(spark, path), _within_split())
-    splits = materialize(_locate_splits(lines))
-    records = _records(lines.drop("file_name", "landed_at").join(splits.where("status = 'ok'"), _SPLIT))
-    refused = splits.where("status <> 'ok'").selectExpr(*_FILE, "path AS text").distinct()
-    return Delivery(materialize(records.unionByName(refused, allowMissingColumns=True)))
+def read_csv_files(spark: SparkSession, path: str, max_record_bytes: int = MAX_RECORD_BYTES) -> Delivery:
+    """The file, folder or pattern as a delivery. Files are numbered in the order of their paths."""
+    return read_numbered_files(spark, dict(enumerate(files_at(spark, path), 1)), Scratch(), max_record_bytes)
 
 
-def stream_csv_files(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """The files that land in a folder, as a stream with one row per file. Each must fit in a task's memory.
+def read_numbered_files(
+    spark: SparkSession, files: Mapping[int, StoredFile], scratch: Scratch, max_record_bytes: int = MAX_RECORD_BYTES
+) -> Delivery:
+    """Files by their ``file_id`` as a delivery, which lasts as long as the scratch tables.
 
-    A stream cannot number files by their paths, as more may come. The ``file_id`` is instead the second in which
-    the file was written, followed by a hash of its path, so earlier files come first in source order.
+    Every file is loaded or refused, also an empty one and one whose name Spark hides. A refused file stays where it
+    is, so its path stands in for its text. A record is refused with all its text if its quotes never close, if it
+    spans lines and has text right after a closing quote, or if it is too long.
     """
-    second = "unix_seconds(_metadata.file_modification_time) - shiftleft(1L, 31)"
-    return (
-        arriving_files(spark, files_per_batch)
-        .text(path, wholetext=True)
-        .selectExpr(
-            f"shiftleft({second}, 32) + shiftrightunsigned(xxhash64(_metadata.file_path), 32) AS file_id",
-            "_metadata.file_name",
-            "_metadata.file_modification_time AS landed_at",
-            "value AS csv_text",
-        )
-    )
-
-
-def _within_split() -> WindowSpec:
-    return Window.partitionBy(*_SPLIT).orderBy("position")
-
-
-def _lines(spark: SparkSession, path: str) -> DataFrame:
+    listed = [(file.uri, file_id, file.name, file.modified_at, file.is_hidden) for file_id, file in files.items()]
+    # One row per file, and below one per split: no more than Spark itself holds to plan the scan.
+    listed = F.broadcast(literal_table(spark, listed, _FILES))
+    lines = _lines(spark, [file.path for file in files.values() if not file.is_hidden], listed)
+    splits = scratch.materialize(_locate_splits(lines.drop("line").mapInArrow(_summarise, _STRETCHES)))
+    accepted = lines.join(F.broadcast(splits.where("has_header")), _SPLIT)
+    records = _records(scratch.materialize(accepted.mapInArrow(_cut, _PARTS)), max_record_bytes)
+
+    headers = splits.select("file_id", "has_header").distinct()
+    reason = "CASE WHEN is_hidden THEN 'hidden_name' WHEN NOT has_header THEN 'bad_header' ELSE 'empty' END AS status"
+    refused = listed.join(headers, "file_id", "left").where("has_header IS NOT TRUE")
+    entries = records.unionByName(refused.selectExpr("file_id", reason, "path AS text"), allowMissingColumns=True)
+    return Delivery(entries.join(listed, "file_id").drop("path", "is_hidden"))
+
+
+def _lines(spark: SparkSession, paths: list[str], listed: DataFrame) -> DataFrame:
     """Each line, and whether it ends within quotes when it starts ``from_outside`` and ``from_inside`` them."""
-    line = F.col("value")
-    return spark.read.text(path, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("offset"),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
+    ship_library(spark)
+    literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
+    text = spark.read.text(literal_paths, lineSep="\n").selectExpr(
+        "_metadata.file_path AS path", "_metadata.file_block_start AS offset", "value AS line"
+    )
+    line = F.col("line")
+    return text.join(listed, "path").select(
+        *_SPLIT,
         F.monotonically_increasing_id().alias("position"),
-        line.alias("line"),
+        line,
         line.isin("", "\r").alias("is_blank"),
         line.rlike(rf"\A{HEADER}\r?\z").alias("is_header"),
         line.rlike(_ENDS_IN_QUOTES).alias("from_outside"),
@@ -71,66 +85,91 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _chained(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
-    """Turn each step's own two outcomes into those of all steps up to it.
+def _locate_splits(stretches: DataFrame) -> DataFrame:
+    """Per split: whether its file ``has_header``, whether it ``starts_inside`` quotes, and the ``records_before`` it.
 
-    A step either keeps the state, flips it or sets it. So the state is the last one set, flipped by the steps since.
+    A stretch keeps the state, flips it or sets it. So the state is the last one set, flipped by the stretches since.
     """
-    flips = F.count_if(F.expr("from_outside AND NOT from_inside")).over(in_order)
-    last_set = F.last(F.expr("IF(from_outside = from_inside, int(from_inside) + flips, NULL)"), True).over(in_order)
-    outcomes = {
-        "from_outside": F.expr("(coalesce(last_set, 0) + flips) % 2 = 1"),
-        "from_inside": F.expr("(coalesce(last_set, 1) + flips) % 2 = 1"),
-    }
-    return steps.withColumn("flips", flips).withColumn("last_set", last_set).withColumns(outcomes)
-
-
-def _locate_splits(lines: DataFrame) -> DataFrame:
-    """Per split: its file's id and status, whether it ``starts_inside`` quotes, and the ``records_before`` it."""
-    summaries = lines.groupBy(*_SPLIT, "file_name", "landed_at").agg(
-        F.expr("max_by(from_outside, position) AS from_outside"),
-        F.expr("max_by(from_inside, position) AS from_inside"),
-        F.expr("count_if(NOT from_outside AND NOT is_blank) AS records_if_outside"),
-        F.expr("count_if(NOT from_inside AND NOT is_blank) AS records_if_inside"),
-        F.expr("min_by(is_header, position) FILTER (WHERE NOT is_blank) AS starts_with_header"),
-    )
-    in_file = Window.partitionBy("path").orderBy("offset")
+    in_file = Window.partitionBy("file_id").orderBy("offset", "position")
     whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    has_header = F.first("starts_with_header", True).over(whole_file)
+    last_set = F.last(F.expr("IF(from_outside = from_inside, int(from_inside) + flips, NULL)"), True).over(in_file)
     completed = F.expr("IF(starts_inside, records_if_inside, records_if_outside)")
     return (
-        _chained(summaries, in_file)
-        .withColumn("starts_inside", F.lag("from_outside", default=False).over(in_file))
-        .select(
-            *_SPLIT,
-            F.dense_rank().over(Window.orderBy("path")).cast("bigint").alias("file_id"),
-            "file_name",
-            "landed_at",
-            F.when(has_header, "ok").when(~has_header, "bad_header").otherwise("empty").alias("status"),
-            "starts_inside",
-            (F.sum(completed).over(in_file) - completed).alias("records_before"),
-        )
+        stretches.withColumn("flips", F.count_if(F.expr("from_outside AND NOT from_inside")).over(in_file))
+        .withColumn("ends_inside", (F.coalesce(last_set, F.lit(0)) + F.col("flips")) % 2 == 1)
+        .withColumn("starts_inside", F.lag("ends_inside", default=False).over(in_file))
+        .withColumn("records_before", F.sum(completed).over(in_file) - completed)
+        .withColumn("has_header", F.first("starts_with_header", True).over(whole_file))
+        .withColumn("offset_before", F.lag("offset", default=-1).over(in_file))
+        .where("offset > offset_before")
+        .select(*_SPLIT, "has_header", "starts_inside", "records_before")
     )
 
 
-def _records(lines: DataFrame) -> DataFrame:
-    """Number the records. Only those that span several lines are shuffled again, to be put together."""
-    completes = F.expr("int(NOT is_open AND NOT is_blank)")
-    numbered = (
-        lines.withColumn("is_open", F.expr("IF(starts_inside, from_inside, from_outside)"))
-        .withColumns(
-            {
-                "record_no": F.col("records_before") + F.sum(completes).over(_within_split()) - completes,
-                "was_open": F.coalesce(F.lag("is_open").over(_within_split()), "starts_inside"),
-            }
-        )
-        .where("record_no > 0")
+def _records(parts: DataFrame, max_record_bytes: int) -> DataFrame:
+    """Put together the records that cross an edge, and give each record its ``status``."""
+    crossing = parts.where("NOT is_whole")
+    crossing = crossing.join(crossing.groupBy(*_RECORD).agg(F.sum(F.octet_length("text") + 1).alias("size")), _RECORD)
+    joined = crossing.where(F.col("size") <= max_record_bytes).groupBy(*_RECORD).agg(
+        F.expr(r"array_join(sort_array(collect_list(struct(offset, position, text))).text, '\n') AS text"),
+        F.expr("any(is_closed) AS is_closed"),
     )
-    record = [*_FILE, "record_no"]
-    whole = numbered.where("NOT (was_open OR is_open OR is_blank)").select(*record, "line")
-    joined = (
-        numbered.where("was_open OR is_open")
-        .groupBy(*record)
-        .agg(F.expr(r"array_join(sort_array(collect_list(struct(offset, position, line))).line, '\n') AS line"))
+    text = F.regexp_replace("text", r"\r\z", "")
+    status = (
+        F.when(F.octet_length("text") >= max_record_bytes, "too_long")
+        .when(~F.col("is_closed") | F.col("text").contains("\n") & text.rlike(_TEXT_AFTER_QUOTES), "broken_quotes")
+        .otherwise("ok")
     )
-    return whole.unionByName(joined).select(*record, F.regexp_replace("line", r"\r\z", "").alias("text"))
+    complete = parts.where("is_whole").select(joined.columns).union(joined)
+    too_long = crossing.where(F.col("size") > max_record_bytes).select(*_RECORD, F.lit("too_long"), "text")
+    return complete.select(*_RECORD, status.alias("status"), text.alias("text")).union(too_long)
+
+
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, pa.RecordBatch]]:
+    """The runs of consecutive lines of one split within a batch, each with its first row."""
+    for batch in batches:
+        changes = np.diff(batch["file_id"].to_numpy()) | np.diff(batch["offset"].to_numpy())
+        for start, end in pairwise([0, *(np.flatnonzero(changes) + 1), len(batch)]):
+            yield batch.slice(start, 1).to_pylist()[0], batch.slice(start, end - start)
+
+
+def _follow_quotes(lines: pa.RecordBatch, starts_inside: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each line ends within quotes, and whether it completes a record. Lines chain as stretches do."""
+    outside, inside, blank = (lines[name].to_numpy(False) for name in ("from_outside", "from_inside", "is_blank"))
+    flips = np.cumsum(outside & ~inside)
+    last_set = np.maximum.accumulate(np.where(outside == inside, np.arange(len(lines)), -1))
+    is_open = (np.where(last_set < 0, starts_inside, (inside + flips)[last_set]) + flips) % 2 == 1
+    return is_open, ~is_open & ~blank
+
+
+def _summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for first, lines in _stretches(batches):
+        summary = {name: [first[name]] for name in (*_SPLIT, "position")}
+        first_filled = lines["is_header"].filter(pc.invert(lines["is_blank"]))[:1]
+        summary["starts_with_header"] = pa.array(first_filled.to_pylist() or [None], pa.bool_())
+        for side in ("outside", "inside"):
+            is_open, completes = _follow_quotes(lines, side == "inside")
+            summary |= {f"from_{side}": is_open[-1:], f"records_if_{side}": [completes.sum()]}
+        yield pa.record_batch(summary)
+
+
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The lines of each record within a stretch, joined. The header has the number 0 and is left out."""
+    split = None
+    for first, lines in _stretches(batches):
+        if split != (split := (first["file_id"], first["offset"])):
+            starts_inside, records_before = first["starts_inside"], first["records_before"]
+        is_open, completes = _follow_quotes(lines, starts_inside)
+        filled = np.flatnonzero(is_open | completes)
+        numbers, starts = np.unique((records_before + np.cumsum(completes) - completes)[filled], return_index=True)
+        bounds = np.append(starts, len(filled))
+        is_closed = completes[filled[bounds[1:] - 1]]
+        grouped = pa.ListArray.from_arrays(bounds, lines["line"].take(filled))
+        parts = {name: lines[name].take(filled[starts]) for name in (*_SPLIT, "position")} | {
+            "record_no": numbers,
+            "text": pc.binary_join(grouped, pa.scalar("\n", lines["line"].type)),
+            "is_whole": is_closed & ((numbers > records_before) | (not starts_inside)),
+            "is_closed": is_closed,
+        }
+        yield pa.record_batch(parts).filter(numbers > 0)
+        starts_inside, records_before = is_open[-1], records_before + completes.sum()

@@ -1,7 +1,7 @@
 """Parsing delivered CSV files into numbered records with the fixed 21 columns.
 
 Spark's CSV source can neither number records nor refuse single files, so the text is first cut into
-records, which ``from_csv`` then parses. Everything here works on streams too.
+records, which ``from_csv`` then parses.
 
 Quoted fields may hold commas, line breaks and doubled quotes; a quote inside an unquoted field and a backslash
 are ordinary characters. LF or CRLF ends a record. Empty lines and a leading byte-order mark are ignored.
@@ -41,9 +41,9 @@ _SPLITS_PER_CORE = 4
 class Delivery:
     """Delivered files after the check of their headers.
 
-    ``entries`` has the columns ``file_id``, ``file_name``, ``landed_at``, the file's ``status``, ``record_no`` and
-    ``text``. A file that is ``ok`` has an entry for each record after its header, numbered from 1. Any other file
-    has a single entry without a number.
+    ``entries`` has the columns ``file_id``, ``file_name``, ``landed_at``, ``status``, ``record_no`` and
+    ``text``. A file with the right header has an entry for each record after its header, numbered from 1. Any other
+    file has a single entry without a number.
     """
 
     entries: DataFrame
@@ -52,27 +52,45 @@ class Delivery:
     def of_texts(cls, files: DataFrame) -> "Delivery":
         """From one row per file: ``file_id``, ``file_name``, ``landed_at`` and the whole ``csv_text``.
 
-        A delivery that keeps all cores busy as it lies is parsed without a shuffle. Of a smaller one, as the batches
-        of a stream usually are, first the files and then their records are spread evenly.
+        A delivery that keeps all cores busy as it lies is parsed without a shuffle. Of a smaller one, the records
+        are spread evenly before they are parsed.
         """
         if _keeps_cores_busy(files):
             return cls(_entries(files))
-        return cls(_entries(files.repartition("file_id")).repartition("file_id", "record_no"))
+        return cls(_entries(files).repartition("file_id", "record_no"))
 
-    def raw_rows(self, extracted_at: Column) -> DataFrame:
-        """The rows of the raw table. Values stay text, short records are filled with nulls, long ones left out."""
+    def outcomes(self, extracted_at: Column) -> DataFrame:
+        """Every entry in the columns of the raw table, with ``is_loaded``, so that one pass can write them all.
+
+        Values stay text and short records are filled with nulls. An entry that is not loaded has its reason in the
+        place of the domain, and its text in that of the description.
+        """
         null_words = ", ".join(f"'{word}'" for word in NULL_WORDS)
-        values = (f"IF({name} IN ({null_words}), NULL, {name}) AS {name}" for name in SOURCE_COLUMNS)
+        refusal = {"domain": "IF(status = 'ok', 'too_many_fields', status)", "description": "text"}
+        values = (
+            f"IF(is_loaded, IF({name} IN ({null_words}), NULL, {name}), {refusal.get(name, 'NULL')}) AS {name}"
+            for name in SOURCE_COLUMNS
+        )
         return (
-            _with_fields(self.entries.where(_is_loaded()))
+            _with_fields(self.entries.withColumn("is_loaded", _is_loaded()))
             .withColumn("extracted_at", extracted_at)
-            .selectExpr("file_id", "record_no", *values, "file_name AS source_file", "extracted_at")
+            .selectExpr("file_id", "record_no", *values, "file_name AS source_file", "extracted_at", "is_loaded")
         )
 
+    def raw_rows(self, extracted_at: Column) -> DataFrame:
+        """The rows of the raw table."""
+        return self.outcomes(extracted_at).where("is_loaded").drop("is_loaded")
+
     def refusals(self) -> DataFrame:
         """All that is not loaded, with the reason and the text. A refused file has no ``record_no``."""
-        reason = "IF(status = 'ok', 'too_many_fields', status) AS reason"
-        return self.entries.where(~_is_loaded()).selectExpr("file_id", "file_name", "record_no", reason, "text")
+        return self.refusals_among(self.outcomes(F.col("landed_at")))
+
+    @staticmethod
+    def refusals_among(outcomes: DataFrame) -> DataFrame:
+        """The refusals, from outcomes that were stored."""
+        return outcomes.where("NOT is_loaded").selectExpr(
+            "file_id", "source_file AS file_name", "record_no", "domain AS reason", "description AS text"
+        )
 
 
 def file_checks(files: DataFrame) -> DataFrame:
@@ -94,7 +112,7 @@ def file_checks(files: DataFrame) -> DataFrame:
 
 def _keeps_cores_busy(files: DataFrame) -> bool:
     cores = files.sparkSession.sparkContext.defaultParallelism
-    return not files.isStreaming and files.rdd.getNumPartitions() >= _SPLITS_PER_CORE * cores
+    return files.rdd.getNumPartitions() >= _SPLITS_PER_CORE * cores
 
 
 def _entries(files: DataFrame) -> DataFrame:
@@ -113,7 +131,7 @@ def _with_fields(records: DataFrame) -> DataFrame:
     decoded = (f"IF(is_encoded, url_decode(fields.{name}), fields.{name}) AS {name}" for name in SOURCE_COLUMNS)
     return (
         records.withColumn("is_encoded", F.col("text").contains(_NUL) | F.col("text").contains(_NONCHARACTER))
-        .withColumn("fields", F.from_csv(encoded, SOURCE_FIELDS, {"escape": '"'}))
+        .withColumn("fields", F.from_csv(F.when(F.col("is_loaded"), encoded), SOURCE_FIELDS, {"escape": '"'}))
         .selectExpr(*records.columns, *decoded)
     )
 

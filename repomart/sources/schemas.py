@@ -35,6 +35,8 @@ EXTRACTED_RECORDS = (
     f"file_id bigint, record_no bigint, {SOURCE_FIELDS}, source_file string, extracted_at timestamp_ltz"
 )
 
+REFUSALS = "file_id bigint, file_name string, record_no bigint, reason string, text string"
+
 DELIVERIES = "file_id bigint, file_name string, landed_at timestamp_ltz, csv_text string"
 
 SNAPSHOTS = """

@@ -3,19 +3,17 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from repomart.sources import storage
 from repomart.sources.csv_exchange import export_csv, import_csv
+from repomart.sources.literals import literal_table
 from repomart.sources.schemas import HEADER_OF_COLUMN
 
-# An export of up to this many rows is a single file; a larger one is a series of files in order.
-SINGLE_FILE_ROWS = 1_000_000
-
 # A complete table is recognized by its _SUCCESS file, which some clusters switch off.
-_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 class MissingTable(Exception):
@@ -51,9 +49,8 @@ class Warehouse:
         return f"{self.root}/progress/{name}"
 
     def has(self, name: str) -> bool:
-        """Whether the table's last write finished, or a stream commits files to it."""
-        path = self.table_path(name)
-        return any(storage.exists(self.spark, f"{path}/{marker}") for marker in ("_SUCCESS", "_spark_metadata"))
+        """Whether the table's last write finished."""
+        return storage.exists(self.spark, f"{self.table_path(name)}/_SUCCESS")
 
     def has_export(self, name: str) -> bool:
         """Whether the table was ever exported."""
@@ -73,17 +70,32 @@ class Warehouse:
             if self.has(name):
                 self.read(name).createOrReplaceTempView(name)
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a table and return it as stored."""
-        rows.write.mode("overwrite").options(**_MARK_SUCCESS).parquet(self.table_path(name))
+        writer = rows.write.mode("overwrite").option(_MARK_SUCCESS, True).option("partitionOverwriteMode", "static")
+        writer.partitionBy(*partition_by).parquet(self.table_path(name))
         return self.spark.read.schema(rows.schema).parquet(self.table_path(name))
 
-    def export(self, name: str, table: DataFrame, order: Sequence[str] = (), nb_rows: int | None = None) -> None:
-        """Replace the CSV files of a stored table. In ``order``, a leading minus sorts a column descending."""
-        if order:
-            columns = [F.desc(key[1:]) if key.startswith("-") else F.asc(key) for key in order]
-            is_small = (table.count() if nb_rows is None else nb_rows) <= SINGLE_FILE_ROWS
-            table = table.coalesce(1).sortWithinPartitions(*columns) if is_small else table.orderBy(*columns)
+    def replace_partitions(self, name: str, rows: DataFrame, column: str) -> DataFrame:
+        """Replace the stored rows for those values of a column that these rows have, and return the whole table."""
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(column).parquet(self.table_path(name))
+        storage.touch(self.spark, f"{self.table_path(name)}/_SUCCESS")
+        return self.read(name, rows.schema).select(rows.columns)
+
+    def clear(self, name: str, schema: str, is_complete: bool = False) -> None:
+        """Replace a table by an empty one. Unless that ``is_complete``, readers refuse it until it adopts files."""
+        writer = literal_table(self.spark, [], schema).write.mode("overwrite").option(_MARK_SUCCESS, is_complete)
+        writer.parquet(self.table_path(name))
+
+    def adopt(self, name: str, folder: str) -> None:
+        """Add the Parquet files of a folder to a table by moving them. If that is cut short, do it again."""
+        storage.move_parts(self.spark, folder, self.table_path(name))
+        storage.touch(self.spark, f"{self.table_path(name)}/_SUCCESS")
+
+    def export(self, name: str, table: DataFrame, order: Sequence[str] = ()) -> None:
+        """Replace the CSV files of a stored table. With a ``sort_order``, they form a sorted series."""
+        table = table.orderBy(*sort_order(order)) if order else table
         export_csv(table.toDF(*map(self._header, table.columns)), self.export_path(name))
 
     def read_export(self, name: str) -> DataFrame:
@@ -94,3 +106,8 @@ class Warehouse:
 
     def _header(self, column: str) -> str:
         return HEADER_OF_COLUMN.get(column, column) if self.source_headers else column
+
+
+def sort_order(order: Sequence[str]) -> list[Column]:
+    """Columns to sort by, from their names. A leading minus sorts a column descending."""
+    return [F.desc(key[1:]) if key.startswith("-") else F.asc(key) for key in order]

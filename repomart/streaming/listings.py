@@ -1,39 +1,73 @@
 """Streams of delivered files and of raw listings."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from repomart.jobs.extract import RAW_TABLE, REFUSED_TABLE, read_raw
+from repomart.jobs.extract import RAW_TABLE, TABLES, read_raw, stage
 from repomart.plans.cleaning import checked, first_listings, tidy
+from repomart.sources.csv_files import read_numbered_files
 from repomart.sources.deliveries import Delivery
+from repomart.sources.literals import literal_table
 from repomart.sources.merge_table import MergeTable
+from repomart.sources.storage import Scratch, stored_file
+from repomart.sources.tables import arriving_files
 from repomart.sources.warehouse import Warehouse
-from repomart.streaming.live_table import LiveTable, await_all, triggered
+from repomart.streaming.live_table import LiveTable
 
 
-class FileIngest:
-    """Appends the records of arriving files to the raw table, in place of the extract job.
+class FileIngest(LiveTable):
+    """Appends the records of arriving files to the raw table, stamped with their file's arrival.
 
-    Spark's file sink commits each batch in its own log, so every record is stored exactly once.
+    A batch is cut once and written beside the stream's checkpoint, and its files are then moved into the plain
+    tables. A repeated batch moves only those that are left, so every record is stored exactly once.
     """
 
-    def __init__(self, warehouse: Warehouse):
-        self.warehouse = warehouse
-
-    def start(self, files: DataFrame, every: str | None = None) -> list[StreamingQuery]:
-        """Start one query for the raw rows, stamped with their file's arrival, and one for what is refused."""
-        delivery = Delivery.of_texts(files)
-        outputs = {RAW_TABLE: delivery.raw_rows(F.col("landed_at")), REFUSED_TABLE: delivery.refusals()}
-        return [
-            triggered(rows, self.warehouse.progress_path(name), every).start(self.warehouse.table_path(name), "parquet")
-            for name, rows in outputs.items()
-        ]
-
-    def catch_up(self, files: DataFrame) -> DataFrame:
-        """Take in all files that have arrived, stop, and return the raw table."""
-        await_all(self.start(files))
-        return read_raw(self.warehouse)
+    name = RAW_TABLE
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream
+
+    def delivery(self, batch: DataFrame, scratch: Scratch) -> Delivery:
+        """The files of a batch."""
+        return Delivery.of_texts(batch)
+
+    def apply(self, batch: DataFrame, version: int) -> None:
+        staging = Warehouse(self.warehouse.spark, f"{self.warehouse.progress_path(self.name)}/batches/{version}")
+        with Scratch() as scratch:
+            staged = stage(staging, self.delivery(batch, scratch), F.col("landed_at"))
+        for name, folder in staged.items():
+            if not self.warehouse.has(name):
+                self.warehouse.clear(name, TABLES[name], is_complete=True)
+            self.warehouse.adopt(name, folder)
+
+    def read(self) -> DataFrame:
+        if self.warehouse.has(self.name):
+            return read_raw(self.warehouse)
+        return literal_table(self.warehouse.spark, [], TABLES[self.name])
+
+
+class CsvIngest(FileIngest):
+    """The same for CSV files that land in a folder. Only their names are streamed, so a file can have any size."""
+
+    @staticmethod
+    def landing_files(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+        """The files that land in a folder, as a stream.
+
+        A stream cannot number files by their paths, as more may come. The ``file_id`` is instead the second in which
+        the file was written, followed by a hash of its path. So earlier files come first in source order, and all
+        come after those that the extract job numbered.
+        """
+        columns = "path string, modificationTime timestamp_ltz, length bigint, content binary"
+        return arriving_files(spark, files_per_batch).load(path, "binaryFile", columns).selectExpr(
+            "shiftleft(unix_seconds(modificationTime), 31) + shiftrightunsigned(xxhash64(path), 33) AS file_id",
+            "path",
+            "unix_millis(modificationTime) AS modified",
+        )
+
+    def delivery(self, batch: DataFrame, scratch: Scratch) -> Delivery:
+        spark = self.warehouse.spark
+        files = {file_id: stored_file(spark, path, modified) for file_id, path, modified in batch.collect()}
+        return read_numbered_files(spark, files, scratch)
 
 
 class CleanRepos(LiveTable):

@@ -9,7 +9,6 @@ from pathlib import Path
 import pytest
 
 from repomart.functions.times import instant
-from repomart.sources import warehouse as warehouse_module
 from repomart.sources.csv_files import read_csv_files
 from repomart.sources.deliveries import NULL_WORDS, Delivery, file_checks
 from repomart.sources.literals import literal_table
@@ -92,6 +91,38 @@ def test_compressed_and_plain_files_can_be_mixed_and_chosen_by_a_pattern(spark,
     assert loaded(read_csv_files(spark, f"{tmp_path}/*.csv*")) == parsed_by_python(texts)
 
 
+@pytest.mark.parametrize("split_bytes", [2**27, 301])
+def test_nothing_in_a_folder_is_lost_without_a_refusal(spark, tmp_path, configure, split_bytes):
+    configure("spark.sql.files.maxPartitionBytes", split_bytes)
+    sound, stray = "Maps,a,o/a\n", 'Maps,b,"o/b\n'
+    bodies = {
+        "_a.csv": sound,
+        "b [1].csv": sound + stray + sound * 30,
+        "c%20é.csv": stray + sound * 30 + 'Maps,c,o/c,"quoted"\n' + sound,
+        "d.csv": stray + sound * 200,
+    }
+    for name, body in bodies.items():
+        (tmp_path / name).write_text(f"{HEADER}\n{body}")
+    (tmp_path / "e.csv").touch()
+
+    delivery = read_csv_files(spark, str(tmp_path), max_record_bytes=1_000)
+
+    refusals = rows_of(delivery.refusals().drop("file_id"))
+    assert [row[:2] for row in loaded(delivery)] == [(2, 1), (3, 2)]
+    assert list(dict.fromkeys(row[:3] for row in refusals)) == [
+        ("_a.csv", None, "hidden_name"),
+        ("b [1].csv", 2, "broken_quotes"),
+        ("c%20é.csv", 1, "broken_quotes"),
+        ("d.csv", 1, "too_long"),
+        ("e.csv", None, "empty"),
+    ]
+    assert sum(text.count("o/a") for *_, text in refusals) == 260
+
+
+def test_a_folder_without_files_is_an_empty_delivery(spark, tmp_path):
+    assert read_csv_files(spark, str(tmp_path)).entries.isEmpty()
+
+
 def test_characters_that_the_parser_reserves_harm_neither_their_record_nor_the_next(spark):
     values = ["a\0b", "\0", f'50% + "{chr(0xFFFF)}", é', "\\", "a\rb", "\r", "%2C"]
     text = csv_text(listing(no, domain=value, description=value, license="N/A") for no, value in enumerate(values))
@@ -129,7 +160,7 @@ def exported(warehouse: Warehouse, name: str) -> list[list[list[str]]]:
 
 def test_any_text_survives_an_export(spark, warehouse):
     draw = random.Random(8)
-    values = [None, "", *(random_text(draw, [*FRAGMENTS, "\r"]) for _ in range(1_000))]
+    values = [None, "", '"q"\0', *(random_text(draw, [*FRAGMENTS, "\r", "\0"]) for _ in range(1_000))]
     rows = [(text, no, text) for no, text in enumerate(values)]
     table = warehouse.replace("texts", literal_table(spark, rows, "first string, no bigint, last string"))
 
@@ -150,9 +181,8 @@ def test_lists_flags_and_times_are_exported_as_text_under_the_source_headers(spa
     ]
 
 
-def test_a_large_export_is_a_series_of_files_in_order(spark, warehouse, configure, monkeypatch):
+def test_a_large_export_is_a_series_of_files_in_order(spark, warehouse, configure):
     configure("spark.sql.adaptive.enabled", False)
-    monkeypatch.setattr(warehouse_module, "SINGLE_FILE_ROWS", 10)
     warehouse.export("numbers", spark.range(100), order=["-id"])
     files = exported(warehouse, "numbers")
     assert len(files) > 1

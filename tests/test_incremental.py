@@ -110,7 +110,7 @@ def test_totals_follow_moves_and_recover_from_missed_and_repeated_refreshes(spar
     assert rows_of(refresh_totals(repos)) == [("Robotics", 3, 400, 3, 350, 0, 0, 0, 100.0)]
 
 
-def test_merging_and_upserting_from_the_command_line(warehouse, tmp_path):
+def test_merging_and_upserting_from_the_command_line(warehouse, tmp_path, capsys):
     listings = add_file(tmp_path, LISTINGS, [listing(1, "a"), listing(2, "a")])
     snapshots = add_file(tmp_path, SNAPSHOTS, [snapshot(1, "b", 1)])
     commands = (["merge-listings", "--listings", listings], ["upsert", "--listings", listings])
@@ -118,3 +118,5 @@ def test_merging_and_upserting_from_the_command_line(warehouse, tmp_path):
         assert main([*command, "--warehouse", warehouse.root]) == 0
     assert rows_of(FirstListings(warehouse).read().select("row_id")) == [(1,)]
     assert rows_of(warehouse.read(TOTALS_TABLE).select("repos_before", "repos_after")) == [(1, 2)]
+    statement = "SELECT (SELECT count(*) FROM first_listings) = 1 AND count(*) = 2 AS agree FROM current_repos"
+    assert main(["sql", statement, "--warehouse", warehouse.root]) == 0 and "|true " in capsys.readouterr().out

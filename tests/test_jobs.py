@@ -202,8 +202,14 @@ def test_a_query_is_written_to_a_new_folder_only(tmp_path, spark, capsys):
 def test_row_ids_follow_the_order_of_files_and_records(spark, file_ids):
     places = [(file_id, record_no) for file_id in file_ids for record_no in (1, 2, 7)]
     rows = [(*place, no) for no, place in enumerate(places)]
-    row_ids, order = zip(*rows_of(as_listings(literal_table(spark, rows, "file_id long, record_no long, no long"))))
-    assert order == tuple(range(9)) and len(set(row_ids)) == 9
+    raw = literal_table(spark, rows, "file_id long, record_no long, no long")
+    numbered = rows_of(as_listings(raw))
+    assert [no for _, no in numbered] == list(range(9)) and len(dict(numbered)) == 9
+
+
+def test_a_later_file_changes_no_earlier_row_id(spark):
+    raw = literal_table(spark, [(1, 1, "a"), (2, 1, "b"), (3, 400, "c")], "file_id long, record_no long, name string")
+    assert rows_of(as_listings(raw))[:2] == rows_of(as_listings(raw.where("file_id < 3"))) == [(1, "a"), (2, "b")]
 
 
 def test_reaging_equals_a_fresh_transform_even_after_a_failure(spark, warehouse):

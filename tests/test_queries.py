@@ -16,9 +16,12 @@ WITHOUT_SQL = {
     "approx_language_medians",
     "approx_popularity_score",
     "approx_top_topics",
+    "elt_backfill_kpis",
+    "elt_live_refresh",
     "key_influencers_model",
     "key_influencers_segments",
     "kpi_narrative",
+    "publish_mart_files",
     "sample_scatter_points",
 }
 
@@ -58,5 +61,5 @@ def test_query_runs_without_cross_join_or_python_task(outcomes, name):
     assert not [node for node in ("CartesianProduct", "NestedLoopJoin", "EvalPython", "ExistingRDD") if node in plan]
 
 
-def test_only_estimates_samples_models_and_prose_lack_sql():
+def test_only_queries_with_tests_of_their_own_lack_sql():
     assert set(QUERIES) - sql.names() == WITHOUT_SQL

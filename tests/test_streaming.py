@@ -5,17 +5,32 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from repomart.cli import main
+from repomart.jobs.extract import run_extract
 from repomart.jobs.transform import read_processed
 from repomart.queries import sql
+from repomart.sources.deliveries import Delivery
 from repomart.sources.merge_table import MergeTable
 from repomart.sources.tables import DELIVERIES, LISTINGS, SNAPSHOTS
+from repomart.sources.warehouse import Warehouse
 from repomart.streaming.history import DailyActivity, TierChanges
 from repomart.streaming.latest import DomainKpis, LatestSnapshots, TopicRanking
 from repomart.streaming.listings import CleanRepos, FileIngest
 from tests.compare import assert_same_table, rows_of, run_sql
-from tests.samples import add_file, awkward_files, awkward_listings, awkward_snapshots, csv_text, listing, snapshot
+from tests.samples import (
+    AS_OF,
+    add_file,
+    awkward_files,
+    awkward_listings,
+    awkward_snapshots,
+    csv_text,
+    delivered_file,
+    frame,
+    listing,
+    snapshot,
+)
 
 ROWS = {DELIVERIES: awkward_files, LISTINGS: awkward_listings, SNAPSHOTS: awkward_snapshots}
 
@@ -44,6 +59,8 @@ def test_batches_and_a_restart_do_not_change_the_result(spark, warehouse, tmp_pa
     result = job(warehouse).catch_up(table.stream_path(spark, source))
 
     assert_same_table(result, run_sql(sql.statement(statement), tmp_path))
+    assert main(["sql", f"TABLE {job.name}", "--warehouse", warehouse.root, "--output", f"{tmp_path}/by_name"]) == 0
+    assert_same_table(spark.read.parquet(f"{tmp_path}/by_name"), result)
 
 
 @pytest.mark.parametrize("name", [name for name in STREAMS if name != "ingest-files"])
@@ -70,6 +87,61 @@ def test_a_crash_after_any_write_loses_and_doubles_nothing(spark, warehouse, tmp
     assert_same_table(result, run_sql(sql.statement(statement), tmp_path))
 
 
+@pytest.mark.parametrize("method", ["replace", "adopt"])
+def test_streamed_files_join_extracted_ones_once_despite_crashes(spark, warehouse, tmp_path, monkeypatch, method):
+    extracted = frame(spark, [delivered_file(1, csv_text(map(listing, range(100))))], DELIVERIES.schema)
+    assert run_extract(warehouse, Delivery.of_texts(extracted), AS_OF) == 100
+    arriving = [delivered_file(2, csv_text(map(listing, range(3)))), delivered_file(3, "?")]
+    source = add_file(tmp_path, DELIVERIES, arriving)
+    write, crashed = getattr(Warehouse, method), set()
+
+    def write_then_crash_once(self, name, *arguments, **options):
+        written = write(self, name, *arguments, **options)
+        if name not in crashed:
+            crashed.add(name)
+            raise OSError("made-up crash")
+        return written
+
+    monkeypatch.setattr(Warehouse, method, write_then_crash_once)
+    for _ in range(2):
+        with pytest.raises(StreamingQueryException, match="made-up crash"):
+            FileIngest(warehouse).catch_up(DELIVERIES.stream_path(spark, source))
+
+    assert FileIngest(warehouse).catch_up(DELIVERIES.stream_path(spark, source)).count() == 103
+    assert rows_of(warehouse.read("refused_deliveries").select("file_id", "text")) == [(3, "?")]
+
+
+@pytest.mark.parametrize("job", [DomainKpis, DailyActivity, TierChanges])
+def test_a_small_batch_reads_no_more_state_after_ten_times_the_history(spark, tmp_path, monkeypatch, job):
+    near, rows_read = MergeTable.near, {}
+
+    def measured(self, rows, version):
+        scan = near(self, rows, version)
+        if version:
+            scan.collect()
+            leaf = scan._jdf.queryExecution().executedPlan().collectLeaves().head()
+            rows_read[size] += leaf.metrics().apply("numOutputRows").value()
+        return scan
+
+    monkeypatch.setattr(MergeTable, "near", measured)
+    for size in (4_000, 40_000):
+        rows_read[size], live = 0, job(Warehouse(spark, f"{tmp_path}/{size}"))
+        history = [snapshot(no, f"repo-{no // 2}", no % 2) for no in range(size)]
+        for version, batch in enumerate((history, [snapshot(size, "repo-7", 0.5)]), 1):
+            live.apply(live.prepare(frame(spark, batch, SNAPSHOTS.schema)), version)
+    assert 0 < rows_read[40_000] <= 2 * rows_read[4_000] < 10_000
+
+
+def test_published_figures_stay_readable_while_a_batch_fails(spark, warehouse, monkeypatch):
+    live = DomainKpis(warehouse)
+    batches = [live.prepare(frame(spark, [snapshot(no, f"repo-{no}", 1)], SNAPSHOTS.schema)) for no in (1, 2)]
+    live.apply(batches[0], 1)
+    monkeypatch.setattr(live, "summary", lambda sums: sums.select(F.raise_error("made-up outage").cast("int")))
+    with pytest.raises(Exception, match="outage"):
+        live.apply(batches[1], 2)
+    assert rows_of(live.read().select("nb_repos")) == [(1,)]
+
+
 def test_csv_files_are_taken_in_once_and_an_older_one_comes_first_however_late(warehouse, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
@@ -96,10 +168,10 @@ def test_a_running_stream_publishes_after_each_batch(spark, warehouse, tmp_path)
     [query] = DomainKpis(warehouse).start(SNAPSHOTS.stream_path(spark, source), every="200 milliseconds")
     try:
         query.processAllAvailable()
-        assert rows_of(warehouse.read("live_domain_kpis").select("nb_repos")) == [(1,)]
+        assert rows_of(DomainKpis(warehouse).read().select("nb_repos")) == [(1,)]
         add_file(tmp_path, SNAPSHOTS, [snapshot(2, "b", 1)])
         query.processAllAvailable()
-        assert rows_of(warehouse.read("live_domain_kpis").select("nb_repos")) == [(2,)]
+        assert rows_of(DomainKpis(warehouse).read().select("nb_repos")) == [(2,)]
     finally:
         query.stop()
 
