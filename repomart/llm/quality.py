@@ -1,7 +1,8 @@
 """Quality rules: counts of words, symbols and repeats, and a text's distance from what is usual in its language.
 
 A language's reference is its histogram of character classes and its histogram of common words. Symbol soup, shouting
-and tables move a text away from the first; keyword lists and stuffed words move it away from the second.
+and tables move a text away from the first; keyword lists and stuffed words move it away from the second. The share
+of a class is its median over the documents, so the junk in a raw corpus does not pull the reference towards itself.
 """
 
 from collections import defaultdict
@@ -40,6 +41,9 @@ _CLASSES = [ASCII_SPACE, _SYMBOLS, UPPER_CASE, LETTER & NOT_ASCII, LETTER, DIGIT
 _BLANK_CLASS, _SYMBOL_CLASS, _N_CLASSES = 0, 1, len(_CLASSES) + 1
 _CLASS_OF = np.select(_CLASSES, np.arange(len(_CLASSES), dtype=np.uint8), len(_CLASSES))
 
+# For the medians, the shares of classes are counted in this many steps.
+_STEPS = 500
+
 _TALLY = pa.schema({"lang": pa.string(), "kind": pa.string(), "key": pa.string(), "n": pa.int64()})
 _VERDICTS = """doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,
     base_failed boolean, kept boolean, class_distance double, word_distance double"""
@@ -51,17 +55,17 @@ class Limits:
 
     min_words: int = 20
     max_repeated_percent: int = 30
-    max_class_distance: float = 0.25
+    max_class_distance: float = 0.22
     min_characters_for_classes: int = 80
-    max_word_distance: float = 0.33
+    max_word_distance: float = 0.28
     min_words_for_words: int = 50
 
 
 @dataclass(frozen=True)
 class LanguageProfile:
-    """A language's counts of character classes, and of its common words followed by all other words together."""
+    """A language's usual shares of character classes, and the counts of its common words and then of all others."""
 
-    class_counts: np.ndarray
+    class_shares: np.ndarray
     common_words: pa.Array
     word_counts: np.ndarray
 
@@ -71,14 +75,14 @@ def language_profiles(documents: DataFrame, common_words: int = 24) -> dict[str,
     labelled = documents.select("lang", readable_text()).where(F.col("lang").isin(list(languages_of(documents))))
     tallies = map_texts(labelled, _tally, "lang string, kind string, key string, n long")
     totals = tallies.groupBy("lang", "kind", "key").agg(F.sum("n").alias("n"))
-    leaders = top_per_group(totals, ["lang", "kind"], [F.desc("n"), "key"], max(common_words, _N_CLASSES))
+    leaders = top_per_group(totals, ["lang", "kind"], [F.desc("n"), "key"], max(common_words, _STEPS + 1))
     counts = defaultdict(lambda: defaultdict(dict))
     for row in sorted(leaders.collect(), key=lambda row: row.rank):
         if row.kind != "word" or row.rank <= common_words:
             counts[row.lang][row.kind][row.key] = row.n
     return {
         lang: LanguageProfile(
-            np.array([of["class"][str(number)] for number in range(_N_CLASSES)]),
+            np.array([_median_share(of[f"class {number}"]) for number in range(_N_CLASSES)]),
             pa.array(list(of["word"]), pa.string()),
             np.array([*of["word"].values(), of["total"]["words"] - sum(of["word"].values())]),
         )
@@ -87,7 +91,9 @@ def language_profiles(documents: DataFrame, common_words: int = 24) -> dict[str,
     }
 
 
-def judge_quality(documents: DataFrame, profiles: Mapping[str, LanguageProfile], limits: Limits = Limits()) -> DataFrame:
+def judge_quality(
+    documents: DataFrame, profiles: Mapping[str, LanguageProfile], limits: Limits = Limits()
+) -> DataFrame:
     """One row of measures and a verdict per document (``doc_id``, ``text``, ``lang``), without a shuffle.
 
     Words are separated by ASCII white space. ``n_dup_lines`` counts lines with a word that equal an earlier line, and
@@ -117,16 +123,21 @@ def _entropy(shares: np.ndarray) -> np.ndarray:
     return -(shares * np.log2(np.where(shares > 0, shares, 1))).sum(axis=-1)
 
 
+def _median_share(documents_per_step: Mapping[str, int]) -> float:
+    counts = np.array([documents_per_step.get(str(step), 0) for step in range(_STEPS + 1)])
+    return (np.searchsorted(counts.cumsum(), counts.sum() / 2) + 0.5) / _STEPS
+
+
 def _tally(batch: pa.RecordBatch) -> Columns:
     parts = []
     for lang in pc.unique(batch["lang"]):
         strings = batch["text"].filter(pc.equal(batch["lang"], lang))
         words = lower_case_words(strings, LETTER).strings
-        for kind, (keys, counts) in {
-            "class": (np.arange(_N_CLASSES), _class_counts(Texts.of(strings)).sum(axis=0)),
-            "word": words.value_counts().flatten(),
-            "total": (["words"], [len(words)]),
-        }.items():
+        class_counts = _class_counts(Texts.of(strings.filter(pc.not_equal(strings, ""))))
+        steps = class_counts.T * _STEPS // class_counts.sum(axis=1)
+        tallies = {f"class {number}": pa.array(each).value_counts().flatten() for number, each in enumerate(steps)}
+        tallies |= {"word": words.value_counts().flatten(), "total": (["words"], [len(words)])}
+        for kind, (keys, counts) in tallies.items():
             columns = [pa.repeat(lang, len(keys)), pa.repeat(kind, len(keys)), keys, counts]
             parts.append(pa.record_batch(columns, names=_TALLY.names).cast(_TALLY))
     return dict(zip(_TALLY.names, pa.concat_batches(parts).columns))
@@ -169,7 +180,7 @@ def _distances(
         rows = np.flatnonzero(np.equal(languages, lang) | np.equal(languages, None))
         common = counts[np.ix_(rows, pc.index_in(profile.common_words, vocabulary).to_numpy())]
         word_counts = np.column_stack([common, words.counts[rows] - common.sum(axis=1)])
-        by_class = jensen_shannon_distance(class_counts[rows], profile.class_counts)
+        by_class = jensen_shannon_distance(class_counts[rows], profile.class_shares)
         by_word = jensen_shannon_distance(word_counts, profile.word_counts)
         is_further = by_class + by_word >= nearest[:, rows].sum(axis=0)
         nearest[:, rows] = np.where(is_further, nearest[:, rows], [by_class, by_word])

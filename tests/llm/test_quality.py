@@ -83,4 +83,4 @@ def test_without_profiles_only_the_counts_decide(spark):
 def test_the_verdicts_follow_the_labels_of_the_sample_corpus(spark, sample_dir):
     judged = quality_verdicts(spark, sample_dir).join(spark.read.parquet(f"{sample_dir}/labels.parquet"), "doc_id")
     kept = dict(judged.where("NOT base_failed").selectExpr("quality", "int(kept) AS kept").groupBy("quality").avg("kept").collect())
-    assert kept[1] > 0.99 and kept[0] < 0.5
+    assert kept[1] > 0.99 and kept[0] < 0.25
