@@ -7,6 +7,7 @@ the whole text, the false positives to be expected from each filter's fill are t
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from repomart.llm.arrays import GOLDEN, histograms, mix
-from repomart.llm.batches import Columns, map_texts, per_text, readable_text
+from repomart.llm.batches import Columns, map_partitions, per_text, readable_text, slices
 from repomart.llm.expressions import in_sample
 from repomart.llm.text import LETTER, Texts
 from repomart.operators.ranking import top_per_group
@@ -35,6 +36,8 @@ _SLOTS_PER_GRAM = 8
 _OUTNUMBERED = 3
 
 _CHARACTERS_PER_STEP = 2**15
+_STEPS_PER_COUNT = 64
+_COUNTS = "language long, gram long, count_all long"
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(float)
 
 
@@ -77,9 +80,9 @@ def train_filters(
     quotas = [(lang, number, documents_per_language / size) for number, (lang, size) in enumerate(sizes.items())]
     quotas = literal_table(labelled.sparkSession, quotas, "lang string, language long, share double")
     sample = labelled.join(F.broadcast(quotas), "lang").where(in_sample(F.col("share")))
-    counted = map_texts(sample.select("language", readable_text()), _count_grams, "language long, gram long, n long")
+    counted = map_partitions(sample.select("language", readable_text()), _count_grams, _COUNTS)
     frequent = top_per_group(
-        counted.groupBy("language", "gram").agg(F.sum("n").alias("n")),
+        counted.groupBy("language", "gram").agg(F.sum("count_all").alias("n")),
         ["language"],
         [F.desc("n"), "gram"],
         grams_per_language,
@@ -141,13 +144,13 @@ def _n_grams(strings: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             in_word = in_word[:-1] & (window[length - 1 : -1] > 0)
 
 
-def _count_grams(batch: pa.RecordBatch) -> Columns:
-    language = batch["language"].to_numpy()
-    steps = [(language[text], grams.view(np.int64)) for grams, text in _n_grams(batch["text"])]
-    columns = [pa.chunked_array([step[column] for step in steps], pa.int64()) for column in (0, 1)]
-    counts = pa.table(columns, ["language", "gram"]).group_by(["language", "gram"], use_threads=False)
-    counts = counts.aggregate([([], "count_all")]).rename_columns({"count_all": "n"})
-    return {name: counts[name].to_numpy() for name in counts.column_names}
+def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for batch in slices(batches):
+        for steps in batched(_n_grams(batch["text"]), _STEPS_PER_COUNT):
+            grams, text = map(np.concatenate, zip(*steps))
+            found = pa.table({"language": batch["language"].take(text), "gram": grams.view(np.int64)})
+            counts = found.group_by(found.column_names, use_threads=False).aggregate([([], "count_all")])
+            yield {name: counts[name].to_numpy() for name in counts.column_names}
 
 
 def _slots(grams: np.ndarray, n_slots: int) -> np.ndarray:

@@ -4,11 +4,14 @@ A store is a folder with ``frames/*.zst`` and a Parquet ``manifest``. Each docum
 little-endian ids, two bytes wide if the vocabulary allows it and four otherwise. Files in the order of their names,
 and frames within them, ascend by ``doc_id``. Every task attempt writes files of its own, and only those in the
 manifest count. Spark commits that table, so a failed or repeated task cannot add or lose a document.
+
+The folder must be on a file system that both Spark and Arrow can reach under the same address.
 """
 
 import struct
 from collections.abc import Iterator
 from itertools import count
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -69,12 +72,16 @@ def read_tokens(spark: SparkSession, folder: str, wanted: DataFrame | None = Non
     return map_partitions(spread.sortWithinPartitions("file"), lambda rows: _read_files(rows, folder), _DOCUMENTS)
 
 
+def _frames_folder(folder: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(quote(f"{folder}/frames", safe="/:@"))
+
+
 def _write_files(
     batches: Iterator[pa.RecordBatch], folder: str, vocabulary: Vocabulary, end_id: int, file_bytes: int
 ) -> Iterator[Columns]:
     width = 2 if max(vocabulary.largest_id(), end_id) < 2**16 else 4
     frames, task = _frames(batches, vocabulary, end_id, width), TaskContext.get()
-    file_system, path = FileSystem.from_uri(f"{folder}/frames")
+    file_system, path = _frames_folder(folder)
     file_system.create_dir(path)
     doc_id, content = next(frames, (None, None))
     for number in count():
@@ -120,7 +127,7 @@ def _requests(files: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def _read_files(requests: Iterator[pa.RecordBatch], folder: str) -> Iterator[Columns]:
-    file_system, path = FileSystem.from_uri(f"{folder}/frames")
+    file_system, path = _frames_folder(folder)
     for batch in requests:
         runs = run_bounds(batch["start"].to_numpy())
         for first, end in zip(runs, runs[1:]):

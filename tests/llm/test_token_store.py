@@ -56,21 +56,23 @@ def test_a_truncated_file_is_refused(length):
 @pytest.mark.parametrize("end_id", [0, 70_000], ids=["two_bytes", "four_bytes"])
 def test_all_and_chosen_documents_come_back_in_order(spark, tmp_path, configure, end_id):
     configure("spark.sql.adaptive.enabled", False)
+    store = tmp_path / "token store"
     rows = [*odd_documents(), *numbered(map(prose, range(100)))][::-1]
-    write_tokens(documents_frame(spark, rows), str(tmp_path), vocabulary(), end_id, file_bytes=2000)
+    write_tokens(documents_frame(spark, rows), str(store), vocabulary(), end_id, file_bytes=2000)
     # What a task attempt leaves behind when its executor is lost.
-    Path(tmp_path, "frames", "0000000-00000-0.zst").write_bytes(b"broken off")
+    Path(store, "frames", "0000000-00000-0.zst").write_bytes(b"broken off")
 
     expected, start = [], 0
     for row in sorted(rows, key=lambda row: (row["doc_id"] is not None, row["doc_id"])):
         ids = [*plain_encoding(row["text"]).ids, end_id]
         expected.append((row["doc_id"], start, len(ids), np.array(ids, "<u4").tobytes()))
         start += len(ids)
-    assert len(list(tmp_path.glob("frames/*.zst"))) > 20
-    assert rows_of(read_tokens(spark, str(tmp_path))) == expected
+    assert len(list(store.glob("frames/*.zst"))) > 20
+    assert rows_of(read_tokens(spark, str(store))) == expected
 
     wanted = literal_table(spark, [(doc_id,) for doc_id in (7, 7, 8, 99, 9103, 555, None, -(2**63))], "doc_id long")
-    assert rows_of(read_tokens(spark, str(tmp_path), wanted)) == [row for row in expected if row[0] in (7, 8, 99, 9103, -(2**63))]
+    chosen = [row for row in expected if row[0] in (7, 8, 99, 9103, -(2**63))]
+    assert rows_of(read_tokens(spark, str(store), wanted)) == chosen
 
 
 def test_an_empty_store_is_readable_and_no_store_is_overwritten(spark, tmp_path):
