@@ -26,7 +26,7 @@ _LOW_HALF = np.uint64(0xFFFFFFFF)
 
 @dataclass(frozen=True)
 class Bags:
-    """The sorted shingle hashes of several texts, with repeats. Bag ``i`` is ``shingles[bounds[i] : bounds[i + 1]]``."""
+    """The sorted shingle hashes of several texts, with repeats, and the bounds of the texts among them."""
 
     shingles: np.ndarray
     bounds: np.ndarray
@@ -70,9 +70,8 @@ class Bags:
         bits, sizes = self._shared_units(), self.sizes
         first = np.arange(len(sizes))
         for bag in range(1, len(sizes)):
-            apart = np.flatnonzero(np.minimum(sizes[:bag], sizes[bag]) >= threshold * sizes[bag] - 1)
-            overlap = np.bitwise_count(bits[apart] & bits[bag]).sum(axis=1, dtype=np.int64)
-            linked = first[apart[overlap / np.maximum(sizes[apart] + sizes[bag] - overlap, 1) >= threshold]]
+            overlap = np.bitwise_count(bits[:bag] & bits[bag]).sum(axis=1, dtype=np.int64)
+            linked = first[:bag][overlap / np.maximum(sizes[:bag] + sizes[bag] - overlap, 1) >= threshold]
             if len(linked):
                 first[np.isin(first, linked)] = first[bag] = linked.min()
         return first
@@ -91,7 +90,8 @@ class Bags:
         is_shared = np.bincount(code) > 1
         column = (np.cumsum(is_shared) - 1)[code][is_shared[code]]
         bits = np.zeros((len(self.sizes), np.count_nonzero(is_shared) // 64 + 1), np.uint64)
-        np.bitwise_or.at(bits, (owners(self.bounds)[is_shared[code]], column // 64), 1 << (column % 64).astype(np.uint64))
+        bag = owners(self.bounds)[is_shared[code]]
+        np.bitwise_or.at(bits, (bag, column // 64), 1 << (column % 64).astype(np.uint64))
         return bits
 
 

@@ -10,10 +10,11 @@ all documents, which are never shuffled.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
@@ -103,7 +104,11 @@ def _searches(documents: DataFrame, benchmark: DataFrame, retrieval: Retrieval)
     for number in range(n_blocks):
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == number)
         index = spark.sparkContext.broadcast(_Index(documents, block, retrieval))
-        yield per_text(spark, lambda texts, index=index: index.value.search(texts), from_arrow_type(_LEAKS), F.col("text"))
+        yield per_text(spark, partial(_search, index), from_arrow_type(_LEAKS), F.col("text"))
+
+
+def _search(index: Broadcast, texts: pa.Array) -> pa.Array:
+    return index.value.search(texts)
 
 
 class _Index:
@@ -135,7 +140,7 @@ class _Index:
             if item not in leaks[text]:
                 offset = int(passages.offset[passage])
                 if leak := self._confirmed(item, self._passages.offset[target], passages.terms_of_text(text), offset):
-                    leaks[text][item] = leak | {"item_id": self._item_ids[item], "word_offset": offset, "cosine": cosine}
+                    leaks[text][item] = dict(leak, item_id=self._item_ids[item], word_offset=offset, cosine=cosine)
         return pa.array([[found[item] for item in sorted(found)] for found in leaks], _LEAKS)
 
     def _candidates(self, passages: Passages) -> Iterator[tuple[float, int, int]]:
@@ -160,5 +165,7 @@ class _Index:
         if common < limits.min_common_words or overlap < min(limits.min_overlap, limits.min_overlap_with_answer):
             return None
         nearby = terms[start : end + _ANSWER_DISTANCE + len(answer)].tolist()
-        answer_found = any(nearby[at : at + len(answer)] == answer for at, term in enumerate(nearby) if term == answer[0])
-        return {"overlap": overlap, "answer_found": answer_found} if answer_found or overlap >= limits.min_overlap else None
+        answer_found = any(nearby[at : at + len(answer)] == answer for at in range(len(nearby)))
+        if overlap < limits.min_overlap and not answer_found:
+            return None
+        return {"overlap": overlap, "answer_found": answer_found}

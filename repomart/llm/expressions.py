@@ -1,4 +1,4 @@
-"""Column expressions for samples and for positions in texts. They use built-in functions only and never leave their row."""
+"""Column expressions for samples and for positions in texts, from built-in functions that stay within a row."""
 
 from collections.abc import Callable
 

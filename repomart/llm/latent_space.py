@@ -92,7 +92,8 @@ def fit_term_vectors(
             terms = passages.terms()[is_middle | is_target]
             return {"terms": pa.FixedSizeListArray.from_arrays(terms.ravel(), PASSAGE_WORDS)}
 
-        return map_texts(texts.select(readable_text()), cut, "terms array<long>").withColumn("is_target", F.lit(is_target))
+        passages = map_texts(texts.select(readable_text()), cut, "terms array<long>")
+        return passages.withColumn("is_target", F.lit(is_target))
 
     sample = documents.where(in_sample(sample_passages / max(documents.count(), 1)))
     with Scratch() as scratch:
@@ -104,7 +105,7 @@ def fit_term_vectors(
 
 
 def right_singular_vectors(matrix: DataFrame, idf: np.ndarray, rank: int, iterations: int) -> np.ndarray:
-    """The leading ones, as columns, of the matrix of TF-IDF rows of ``terms``, each with the squared length ``weight``."""
+    """The leading ones, as columns, of the TF-IDF rows of ``terms``, each scaled to the squared length ``weight``."""
     product = np.random.default_rng(0).standard_normal((len(idf), rank + _OVERSAMPLING))
     for _ in range(iterations + 1):
         basis, _ = np.linalg.qr(product)
@@ -136,7 +137,8 @@ def _gram_product(matrix: DataFrame, idf: np.ndarray, basis: np.ndarray) -> np.n
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         weights, columns = shared.value
         total = np.zeros(columns.shape)
-        for step in (batch.slice(at, _ROWS_PER_STEP) for batch in batches for at in range(0, len(batch), _ROWS_PER_STEP)):
+        steps = (batch.slice(at, _ROWS_PER_STEP) for batch in batches for at in range(0, len(batch), _ROWS_PER_STEP))
+        for step in steps:
             terms, column = np.unique(step["terms"].flatten().to_numpy(), return_inverse=True)
             dense = np.zeros((len(step), len(terms)))
             np.add.at(dense, (np.arange(len(column)) // PASSAGE_WORDS, column), weights[terms][column])

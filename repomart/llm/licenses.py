@@ -166,7 +166,8 @@ def _rarest_first(documents: DataFrame, vocabulary: pa.Array) -> pa.Array:
         counts = np.bincount(_words(batch["text"]).places_in(vocabulary))[: len(vocabulary)]
         return {"token": np.flatnonzero(counts), "n": counts[counts > 0]}
 
-    totals = map_texts(documents.select(readable_text()), count, "token long, n long").groupBy("token").sum("n").toArrow()
+    counts = map_texts(documents.select(readable_text()), count, "token long, n long")
+    totals = counts.groupBy("token").sum("n").toArrow()
     frequency = np.bincount(totals["token"].to_numpy(), totals["sum(n)"].to_numpy(), len(vocabulary))
     return vocabulary.take(np.argsort(frequency, kind="stable"))
 
@@ -197,7 +198,8 @@ def _blocks(documents: DataFrame, vocabulary: pa.Array, templates: list[_Templat
             pairs = np.sort(np.stack([own, np.maximum(own - stride, origin)]) * len(vocabulary) + tokens[known], None)
             start, token = np.divmod(pairs[run_bounds(pairs)[:-1]], len(vocabulary))
             bounds = run_bounds(start)
-            chosen = np.flatnonzero((np.diff(bounds) >= shortest) & np.logical_or.reduceat(in_prefix[token], bounds[:-1]))
+            has_prefix_word = np.logical_or.reduceat(in_prefix[token], bounds[:-1])
+            chosen = np.flatnonzero((np.diff(bounds) >= shortest) & has_prefix_word)
             strides.append(np.full(len(chosen), stride))
             starts.append(start[bounds[chosen]])
             sets.append(pa.ListArray.from_arrays(bounds, token).take(chosen))

@@ -48,8 +48,9 @@ class RandomnessModel:
 
 
 def train_model(samples: DataFrame) -> RandomnessModel:
-    """Learn from all rows of ``token`` and ``is_random``. Rows with a null are ignored; without rows, all ratios are 0."""
-    pairs = samples.where("is_random IS NOT NULL").select("is_random", F.explode(_transitions(F.col("token"))).alias("pair"))
+    """Learn from all rows of ``token`` and ``is_random`` that hold no null. Without any, all ratios are 0."""
+    pair = F.explode(_transitions(F.col("token"))).alias("pair")
+    pairs = samples.where("is_random IS NOT NULL").select("is_random", pair)
     counts = {True: {}, False: {}}
     for is_random, pair, count in pairs.groupBy("is_random", "pair").count().collect():  # Two rows per pair at most.
         counts[is_random][_PAIRS[pair]] = count

@@ -96,7 +96,9 @@ def _places(items: DataFrame, capacity: int, evolution: Evolution) -> DataFrame:
     """Run the epochs. Each is stored, so a lost executor repeats only its part of the current one."""
     with Scratch() as scratch:
         islands = _shards(items, evolution.pieces_per_shard).selectExpr(
-            "*", f"explode(sequence(0, {evolution.islands - 1})) AS island", "CAST(array() AS array<binary>) AS packings"
+            "*",
+            f"explode(sequence(0, {evolution.islands - 1})) AS island",
+            "CAST(array() AS array<binary>) AS packings",
         )
         for epoch in range(evolution.epochs):
             if epoch:

@@ -59,7 +59,7 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's secrets as ``kind:start:end``, with counts and a digest of those that the fixed patterns found."""
+    """Every document's secrets as ``kind:start:end``, with counts and a digest of those that the patterns found."""
     documents = DOCUMENTS.read(spark, data_dir)
     scanned = secret_scan.scan_secrets(documents, markov.train_model(markov.labelled_samples(documents)))
 

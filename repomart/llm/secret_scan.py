@@ -47,16 +47,17 @@ def secret_spans(text: Column, model: RandomnessModel, suspicion: Suspicion = Su
         return found["value"].rlike("[A-Za-z]") & (model.log_likelihood_ratio(found["value"]) >= needed)
 
     def numbered(kind: int, spans: Column) -> Column:
-        return F.transform(spans, lambda of: F.struct(of["start"].alias("start"), F.lit(kind).alias("kind"), of["end"].alias("end")))
+        return F.transform(spans, lambda span: _struct(start=span["start"], kind=F.lit(kind), end=span["end"]))
 
     def named(span: Column) -> Column:
-        return F.struct(F.lit(list(KINDS))[span["kind"]].alias("kind"), span["start"].alias("start"), span["end"].alias("end"))
+        return _struct(kind=F.lit(list(KINDS))[span["kind"]], start=span["start"], end=span["end"])
 
+    long_string = f"(?<!{ALPHABET_PATTERN}){ALPHABET_PATTERN}{{{suspicion.min_length},}}=*"
     by_kind = (
         F.filter(F.transform(matches(text, _ASSIGNMENT), value_of), lambda value: _length(value) >= _SHORTEST_ASSIGNED),
         matches(text, _ACCESS_KEY),
         matches(text, _HEXADECIMAL),
-        F.filter(matches(text, f"(?<!{ALPHABET_PATTERN}){ALPHABET_PATTERN}{{{suspicion.min_length},}}=*"), looks_random),
+        F.filter(matches(text, long_string), looks_random),
     )
     return F.transform(F.sort_array(F.concat(*map(numbered, range(len(KINDS)), by_kind))), named)
 
@@ -91,3 +92,7 @@ def _masked(text: Column, spans: Column) -> Column:
 
 def _length(span: Column) -> Column:
     return span["end"] - span["start"]
+
+
+def _struct(**fields: Column) -> Column:
+    return F.struct(*(value.alias(name) for name, value in fields.items()))

@@ -115,7 +115,8 @@ def _unmet_dependencies(calls: DataFrame, links: DataFrame) -> DataFrame:
     needs = calls.select("key", "conv_id", "turn", F.col("id").alias("caller"), F.explode("depends_on").alias("id"))
     unmet = needs.join(links.hint("shuffle_hash"), _LINK, "left").where("first_key IS NULL OR first_turn > turn")
     problem = F.when(F.col("first_key").isNull(), "needs unknown call").otherwise("needs later call")
-    return unmet.groupBy("key").agg(F.collect_set(_error(F.col("caller"), F.concat_ws(" ", problem, "id"))).alias("unmet"))
+    error = _error(F.col("caller"), F.concat_ws(" ", problem, "id"))
+    return unmet.groupBy("key").agg(F.collect_set(error).alias("unmet"))
 
 
 def _in_dependency_order(calls: Column) -> Column:

@@ -1,9 +1,11 @@
 """Documents for the tests. All prose here is made up from syllables, the damaged texts on purpose."""
 
+import os
 import random
 from collections.abc import Iterable, Mapping
 from functools import cache
 
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -72,9 +74,11 @@ def documents_frame(spark: SparkSession, rows: Iterable[Mapping]) -> DataFrame:
     return frame(spark, rows, DOCUMENTS.schema).withColumns({name: F.lit("extra") for name in CLASHING})
 
 
-def vocabulary() -> Vocabulary:
-    """The byte-level vocabulary of the ready-made queries."""
-    return Vocabulary.named(VOCABULARY_FILE)
+def vocabulary(file_name: str = VOCABULARY_FILE) -> Vocabulary:
+    """A vocabulary, by default the byte-level one of the ready-made queries."""
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR does not name the vocabulary files.")
+    return Vocabulary.named(file_name)
 
 
 @cache

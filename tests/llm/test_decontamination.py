@@ -98,6 +98,9 @@ def test_nothing_leaks_from_or_into_an_empty_table(spark):
 
 
 def test_every_verbatim_leak_of_the_sample_corpus_is_found(spark, sample_dir):
-    documents, items = ([(row[0], " ".join(words(row.text))) for row in table.read(spark, sample_dir).collect()] for table in (DOCUMENTS, BENCHMARK))
+    documents, items = (
+        [(row[0], " ".join(words(row.text))) for row in table.read(spark, sample_dir).collect()]
+        for table in (DOCUMENTS, BENCHMARK)
+    )
     expected = sorted((doc_id, item_id) for doc_id, text in documents for item_id, item in items if item in text)
     assert expected and rows_of(benchmark_leaks(spark, sample_dir).select("doc_id", "item_id")) == expected

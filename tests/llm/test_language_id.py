@@ -33,11 +33,12 @@ def test_short_unseen_texts_get_their_language(filters):
 
 def test_a_result_does_not_depend_on_the_neighbouring_texts(filters):
     texts = [prose(1, 9000), "ab", "", prose(2, 9000, "bb"), "c"]
-    assert filters.identify(pa.array(texts)).to_pylist() == [filters.identify(pa.array([text]))[0].as_py() for text in texts]
+    alone = [filters.identify(pa.array([text]))[0].as_py() for text in texts]
+    assert filters.identify(pa.array(texts)).to_pylist() == alone
 
 
 def test_false_positives_are_taken_off_in_full_filters_of_many_languages(spark):
-    alphabets = {f"l{number:02}": "".join(chr(0x4E00 + 10 * number + shift) for shift in range(10)) for number in range(11)}
+    alphabets = {f"l{no:02}": "".join(chr(0x4E00 + 10 * no + shift) for shift in range(10)) for no in range(11)}
     rows = [document(1, letters(alphabet, 1, 2000), lang) for lang, alphabet in alphabets.items()]
     crowded = train_filters(documents_frame(spark, rows), grams_per_language=2000)
     known = crowded.identify(pa.array([letters(alphabet, 2, 20) for alphabet in alphabets.values()]))
@@ -65,8 +66,10 @@ def test_without_labels_nothing_is_predicted_and_nothing_with_letters_is_rejecte
 
 def test_the_labels_of_held_out_documents_are_not_learned(spark, tmp_path):
     held_out = [zlib.crc32(str(doc_id).encode()) % 4 == 2 for doc_id in range(40)]
-    add_file(tmp_path, DOCUMENTS, [document(n, prose(n, 50, "bb" if is_out else "aa"), "bb" if is_out else "aa") for n, is_out in enumerate(held_out)])
-    assert rows_of(predicted_languages(spark, str(tmp_path)).drop("score")) == [(n, is_out, "aa") for n, is_out in enumerate(held_out)]
+    languages = ["bb" if is_out else "aa" for is_out in held_out]
+    add_file(tmp_path, DOCUMENTS, [document(no, prose(no, 50, lang), lang) for no, lang in enumerate(languages)])
+    predicted = predicted_languages(spark, str(tmp_path)).drop("score")
+    assert rows_of(predicted) == [(no, is_out, "aa") for no, is_out in enumerate(held_out)]
 
 
 def test_held_out_documents_of_the_sample_corpus_are_recognised(spark, sample_dir):

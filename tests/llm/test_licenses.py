@@ -30,7 +30,8 @@ def mentions(doc_id: int, text: str | None) -> tuple:
 @pytest.mark.parametrize("threshold", [0.5, 0.8, 1.0])
 def test_the_filters_lose_no_pair(spark, threshold):
     draw, tokens = random.Random(1), [f"w{number}" for number in range(40)]
-    templates, texts = ([draw.choices(tokens, range(1, 41), k=length) for length in lengths] for lengths in ([1, 3, 4, 5, 9, 17, 30], range(0, 150, 7)))
+    templates = [draw.choices(tokens, range(1, 41), k=length) for length in (1, 3, 4, 5, 9, 17, 30)]
+    texts = [draw.choices(tokens, range(1, 41), k=length) for length in range(0, 150, 7)]
     expected = []
     for number, template in enumerate(templates):
         stride = min(2**power for power in range(9) if 2**power >= len(template))
@@ -63,7 +64,8 @@ def cases() -> dict[str, list[str]]:
 def test_notices_and_phrases_are_labelled_among_odd_rows(spark, cases):
     rows = [*numbered(cases), *odd_documents()]
     found = scan_licenses(documents_frame(spark, rows).coalesce(1)).collect()
-    assert Counter((*row[:5], *row.base_labels) for row in found) == Counter(mentions(row["doc_id"], row["text"]) for row in rows)
+    expected = Counter(mentions(row["doc_id"], row["text"]) for row in rows)
+    assert Counter((*row[:5], *row.base_labels) for row in found) == expected
     by_id = {row.doc_id: row for row in found}
     assert [by_id[doc_id].labels for doc_id in range(len(cases))] == list(cases.values())
     assert [by_id[doc_id].score for doc_id in (0, 3, 9000)] == [1, 0, 0]

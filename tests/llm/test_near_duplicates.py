@@ -43,7 +43,8 @@ def texts() -> list[str]:
     at_threshold = [" ".join(long_text[300 : 300 + length]) for length in (44, 36, 29)]
     unrelated = [prose(seed) for seed in range(10, 30)]
     short = ["two words", "Two  words", "two others"]
-    return family + far_twins + chain + with_passage + same_set_other_counts + at_threshold + unrelated + short + [original] * 60
+    related = family + far_twins + chain + with_passage + same_set_other_counts + at_threshold
+    return related + unrelated + short + [original] * 60
 
 
 @pytest.mark.parametrize(
@@ -76,7 +77,8 @@ def test_classes_are_those_of_all_pairs(spark, configure, texts, block_documents
     if block_documents < 512:
         configure("spark.sql.autoBroadcastJoinThreshold", -1)
     found = near_duplicate_classes(documents_frame(spark, numbered(texts)), Similarity(block_documents=block_documents))
-    assert rows_of(found) == [(doc_id, first, doc_id != first) for doc_id, first in enumerate(classes_of_all_pairs(texts))]
+    expected = classes_of_all_pairs(texts)
+    assert rows_of(found) == [(doc_id, first, doc_id != first) for doc_id, first in enumerate(expected)]
 
 
 def test_odd_rows_stay_and_a_repeated_row_stays_once(spark):
@@ -84,7 +86,7 @@ def test_odd_rows_stay_and_a_repeated_row_stays_once(spark):
     documents = documents_frame(spark, rows)
     kept = without_near_duplicates(documents)
     assert kept.columns == documents.columns
-    assert Counter(row.doc_id for row in kept.select("doc_id").collect()) == Counter({row["doc_id"] for row in rows} - {3})
+    assert Counter(kept.toArrow()["doc_id"].to_pylist()) == Counter({row["doc_id"] for row in rows} - {3})
 
 
 def test_an_empty_table_has_no_classes(spark):

@@ -1,6 +1,7 @@
 """Cutting and packing: every token comes back, no sequence overflows, and evolution beats its starting point."""
 
 from collections import Counter, defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -36,7 +37,8 @@ def test_evolution_improves_on_best_fit_and_keeps_packings_valid():
 
 
 def test_islands_pack_many_shards_the_same_way_every_time(spark):
-    pieces = literal_table(spark, list(enumerate(HARD_SIZES * 20)), "key long, length long").selectExpr("*", "0 AS offset")
+    rows = [(no, size, 0) for no, size in enumerate(HARD_SIZES * 20)]
+    pieces = literal_table(spark, rows, "key long, length long, offset long")
     evolution = Evolution(pieces_per_shard=30, islands=2, epochs=2, children_per_epoch=150)
     packed = pack(pieces, 100, evolution)
     assert packed.columns == ["key", "length", "sequence_id", "offset"]
@@ -46,7 +48,8 @@ def test_islands_pack_many_shards_the_same_way_every_time(spark):
 
 
 def test_all_tokens_of_odd_rows_come_back_from_the_sequences(spark):
-    rows = [*odd_documents(), *numbered([" a" * length for length in (62, 63, 64, 127)] + [prose(n, n) for n in range(40)])]
+    around_the_capacity = [" a" * length for length in (62, 63, 64, 127)]
+    rows = [*odd_documents(), *numbered(around_the_capacity + [prose(n, n) for n in range(40)])]
     packed = pack(cut_into_pieces(documents_frame(spark, rows), vocabulary(), 64, end_id=2), 64)
     pieces = packed.drop("ids").collect()
     ids = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in sequences(packed).collect()}
@@ -54,9 +57,10 @@ def test_all_tokens_of_odd_rows_come_back_from_the_sequences(spark):
     expected = Counter()
     for row in rows:
         tokens = [*plain_encoding(row["text"]).ids, 2]
-        cuts = [0, *range(len(tokens), 0, -64)[::-1]]
-        expected.update((row["doc_id"], no, start, *tokens[start:end]) for no, (start, end) in enumerate(zip(cuts, cuts[1:])))
-    assert expected == Counter((of.doc_id, of.piece, of.start, *ids[of.sequence_id][of.offset :][: of.length]) for of in pieces)
+        spans = pairwise([0, *range(len(tokens), 0, -64)[::-1]])
+        expected.update((row["doc_id"], no, start, *tokens[start:end]) for no, (start, end) in enumerate(spans))
+    found = ((of.doc_id, of.piece, of.start, *ids[of.sequence_id][of.offset :][: of.length]) for of in pieces)
+    assert Counter(found) == expected
     assert_gapless(pieces, 64)
 
 

@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from repomart.llm.quality import jensen_shannon_distance, judge_quality, language_profiles
 from repomart.llm.queries import quality_verdicts
@@ -49,7 +50,8 @@ def test_the_measures_of_odd_rows_are_those_of_plain_python(spark):
     rows = [*odd_documents(), *numbered(texts)]
     documents = documents_frame(spark, rows)
     verdicts = judge_quality(documents, language_profiles(documents)).collect()
-    assert Counter(tuple(row[name] for name in MEASURES) for row in verdicts) == Counter(measured(row["doc_id"], row["text"] or "") for row in rows)
+    expected = Counter(measured(row["doc_id"], row["text"] or "") for row in rows)
+    assert Counter(tuple(row[name] for name in MEASURES) for row in verdicts) == expected
     assert not any(row.kept for row in verdicts if row.base_failed)
 
 
@@ -82,5 +84,5 @@ def test_without_profiles_only_the_counts_decide(spark):
 
 def test_the_verdicts_follow_the_labels_of_the_sample_corpus(spark, sample_dir):
     judged = quality_verdicts(spark, sample_dir).join(spark.read.parquet(f"{sample_dir}/labels.parquet"), "doc_id")
-    kept = dict(judged.where("NOT base_failed").selectExpr("quality", "int(kept) AS kept").groupBy("quality").avg("kept").collect())
+    kept = dict(judged.where("NOT base_failed").groupBy("quality").agg(F.expr("avg(int(kept))")).collect())
     assert kept[1] > 0.99 and kept[0] < 0.25

@@ -30,9 +30,10 @@ PIECES = [
 
 def pattern_spans(text: str) -> list[str]:
     assignment = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    rules = [(assignment, 2, 6), ("AKIA[A-Z0-9]+", 0, 20), ("[0-9a-f]+", 0, 24)]
     found = [
         (match.start(group), kind, match.end(group))
-        for kind, (pattern, group, shortest) in enumerate([(assignment, 2, 6), ("AKIA[A-Z0-9]+", 0, 20), ("[0-9a-f]+", 0, 24)])
+        for kind, (pattern, group, shortest) in enumerate(rules)
         for match in re.finditer(pattern, text)
         if len(match[group]) >= shortest
     ]
@@ -46,7 +47,8 @@ def model(spark):
 
 def test_the_patterns_find_what_python_finds(spark, tmp_path):
     draw = random.Random(1)
-    texts = ["".join(draw.choices(PIECES, k=30)) for _ in range(200)] + ["token:token:abcdefg", "é passwd=hunter22 " * 3000]
+    texts = ["".join(draw.choices(PIECES, k=30)) for _ in range(200)]
+    texts += ["token:token:abcdefg", "é passwd=hunter22 " * 3000]
     rows = [*odd_documents(), *numbered(texts)]
     add_file(tmp_path, DOCUMENTS, rows)
     expected = {row["doc_id"]: pattern_spans(row["text"] or "") for row in rows}
@@ -70,7 +72,7 @@ def test_the_model_tells_unseen_keys_from_unseen_identifiers(spark, model):
     nouns = "user value buffer index config stream window request handler element query object cache json".split()
     names = [
         style(draw.sample(nouns, 4))
-        for style in ["_".join, "/".join, lambda parts: "".join(map(str.title, parts)), lambda parts: "_".join(parts).upper()] * 75
+        for style in ["_".join, "/".join, lambda of: "".join(map(str.title, of)), lambda of: "_".join(of).upper()] * 75
     ]
     scanned = scan_secrets(documents_frame(spark, numbered(f"see {token} here" for token in keys + names)), model)
     flagged = [row.doc_id for row in scanned.where("array_contains(secrets.kind, 'random')").collect()]
@@ -81,9 +83,11 @@ def test_the_model_tells_unseen_keys_from_unseen_identifiers(spark, model):
 def test_a_model_learns_from_given_labels_and_from_none(spark):
     def bits(samples):
         learned = train_model(literal_table(spark, samples, "token string, is_random boolean"))
-        return spark.range(1).select(*(learned.log_likelihood_ratio(F.lit(token)) for token in ("xyxy", "abab", "é😀"))).first()
+        ratios = (learned.log_likelihood_ratio(F.lit(token)) for token in ("xyxy", "abab", "é😀"))
+        return spark.range(1).select(*ratios).first()
 
-    random_, ordinary, foreign = bits([("xyxyxy", True), ("ababab", False), (None, True), ("xy", None), ("", False)] * 20)
+    labelled = [("xyxyxy", True), ("ababab", False), (None, True), ("xy", None), ("", False)]
+    random_, ordinary, foreign = bits(labelled * 20)
     assert random_ > 0 > ordinary and foreign == 0
     assert bits([]) == (0, 0, 0)
 

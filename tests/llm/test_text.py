@@ -45,12 +45,12 @@ def test_remembered_parts_give_the_ids_of_the_whole_text(texts):
 def test_remembered_parts_give_the_offsets_of_the_whole_text(texts):
     starts, ends, _ = vocabulary().offsets(as_texts(texts))
     origins = accumulate((len(text or "") for text in texts), initial=0)
-    expected = [(at + start, at + end) for at, text in zip(origins, texts) for start, end in plain_encoding(text).offsets]
+    expected = [(at + low, at + high) for at, text in zip(origins, texts) for low, high in plain_encoding(text).offsets]
     assert list(zip(starts, ends)) == expected
 
 
 def test_another_kind_of_tokenizer_gets_whole_texts():
-    other, texts = Vocabulary.named("word_bpe_49k.json"), [prose(1), "", "It's  A\n\ntest."]
+    other, texts = vocabulary("word_bpe_49k.json"), [prose(1), "", "It's  A\n\ntest."]
     plain = Tokenizer.from_file(other.path)
     expected = [id_ for text in texts for id_ in [*plain.encode(text, add_special_tokens=False).ids, 0]]
     assert other.ids(as_texts(texts), end_id=0)[0].tolist() == expected

@@ -41,8 +41,9 @@ def test_crossing_tokens_go_where_the_rule_says(spark, rule):
 
 def test_unruly_spans_are_sorted_and_clipped(spark):
     spans = [("tail", 7, 99), None, ("head", -5, 3), ("overlap", 2, 7), ("reversed", 9, 1)]
-    rows = frame(spark, [{"doc_id": 1, "text": "one two six ten", "spans": spans}, {"doc_id": 2, "text": "a b"}], SECTIONED)
-    assert rows_of(tokens_per_section(rows, F.col("spans"), vocabulary()).select("doc_id", "section", "name", "n_tokens")) == [
+    rows = [{"doc_id": 1, "text": "one two six ten", "spans": spans}, {"doc_id": 2, "text": "a b"}]
+    counts = tokens_per_section(frame(spark, rows, SECTIONED), F.col("spans"), vocabulary())
+    assert rows_of(counts.select("doc_id", "section", "name", "n_tokens")) == [
         (1, None, None, 0),
         (1, 0, "tail", 2),
         (1, 1, None, 0),
@@ -54,14 +55,16 @@ def test_unruly_spans_are_sorted_and_clipped(spark):
 
 
 def test_fields_share_the_tokens_of_their_joined_text(spark):
-    rows = frame(spark, [{"doc_id": 1, "title": "A title", "body": "one two six"}], "doc_id long, title string, note string, body string")
+    schema = "doc_id long, title string, note string, body string"
+    rows = frame(spark, [{"doc_id": 1, "title": "A title", "body": "one two six"}], schema)
     joined = rows.withColumns(joined_fields(["title", "note", "body"], separator=";"))
     counts = tokens_per_section(joined, F.col("sections"), vocabulary())
     assert rows_of(counts.select("name", "n_tokens")) == [(None, 1), ("body", 3), ("note", 0), ("title", 2)]
 
 
 def test_the_counts_of_odd_rows_add_up_to_their_tokens(spark):
-    found = tokens_per_section(documents_frame(spark, odd_documents()), lead_and_paragraphs(F.col("text")), vocabulary())
+    documents = documents_frame(spark, odd_documents())
+    found = tokens_per_section(documents, lead_and_paragraphs(F.col("text")), vocabulary())
     expected = Counter()
     for row in odd_documents():
         expected[row["doc_id"]] += len(plain_encoding(row["text"]))

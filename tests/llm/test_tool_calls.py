@@ -45,6 +45,7 @@ def tools(spark):
 @pytest.fixture(scope="module")
 def formatted(spark, tools):
     arguments = '{ "query": "é\\n😀", "limit": 2.0, "filters": [{"z": 1.50, "by": 7}] }'
+    faulty = [call(None), None, call("u", name="teleport"), call("v", arguments="{oops"), call("w", name="broken")]
     rows = [
         calling(1, 0, call("a", name="search", arguments=arguments)),
         result(1, 1, "a", 'say "hi"'),
@@ -54,7 +55,7 @@ def formatted(spark, tools):
         calling(3, 0, call("x", "y"), call("y", "x"), call("z", "ghost", "late")),
         calling(3, 1, call("late")),
         *(result(3, 2, call_id) for call_id in ["late", *"xyz"]),
-        calling(4, 0, call(None), None, call("u", name="teleport"), call("v", arguments="{oops"), call("w", name="broken")),
+        calling(4, 0, *faulty),
         result(4, 1, "a"),
         *[calling(5, 0, call("a"))] * 2,
         result(5, 1, "a", "first"),
@@ -73,8 +74,10 @@ def formatted(spark, tools):
 def test_a_message_is_canonical_json_with_its_result_inside(formatted):
     [row] = formatted(1)
     arguments = {"query": "é\n😀", "limit": 2, "filters": [{"z": 1.5, "by": 7}]}
-    expected = {"role": "assistant", "tool_calls": [{"id": "a", "name": "search", "arguments": arguments, "result": 'say "hi"'}]}
-    assert (row.errors, row.message) == ([], json.dumps(expected, sort_keys=True, separators=(",", ":"), ensure_ascii=False))
+    linked = {"id": "a", "name": "search", "arguments": arguments, "result": 'say "hi"'}
+    expected = {"role": "assistant", "tool_calls": [linked]}
+    assert row.message == json.dumps(expected, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    assert row.errors == []
 
 
 def test_calls_come_after_those_they_depend_on(formatted):
@@ -86,12 +89,15 @@ def test_calls_come_after_those_they_depend_on(formatted):
 def test_impossible_dependencies_are_reported(formatted):
     row, _ = formatted(3)
     assert row.n_calls == 3
-    assert row.errors == ["x: depends on a cycle", "y: depends on a cycle", "z: needs later call late", "z: needs unknown call ghost"]
+    assert row.errors == [
+        "x: depends on a cycle", "y: depends on a cycle", "z: needs later call late", "z: needs unknown call ghost",
+    ]
 
 
 def test_faulty_calls_and_stray_results_are_kept_and_reported(formatted):
     calls, stray = formatted(4)
-    assert {"no id", "u: unknown tool", "u: no result", "v: arguments are not JSON", "w: schema is not JSON"} <= set(calls.errors)
+    expected = {"no id", "u: unknown tool", "u: no result", "v: arguments are not JSON", "w: schema is not JSON"}
+    assert expected <= set(calls.errors)
     assert calls.n_calls == 5 and '"arguments":"{oops"' in calls.message
     assert stray.errors == ["a: no call takes this result"]
 
@@ -111,7 +117,8 @@ def test_nulls_link_to_nothing_and_long_texts_stay_whole(formatted):
 @pytest.mark.parametrize("rows", [[], [(1, 0, "user", "")]], ids=["empty", "plain"])
 def test_chats_need_no_tool_columns(spark, tools, rows):
     messages = literal_table(spark, rows, "conv_id long, turn long, role string, text string")
-    assert [row.message for row in format_messages(messages, tools).collect()] == ['{"content":"","role":"user"}'] * len(rows)
+    lines = [row.message for row in format_messages(messages, tools).collect()]
+    assert lines == ['{"content":"","role":"user"}'] * len(rows)
 
 
 def test_arguments_are_held_against_every_level_of_their_schema(spark):
@@ -120,10 +127,13 @@ def test_arguments_are_held_against_every_level_of_their_schema(spark):
         '{"query": 5, "limit": "3"}': ["$.limit: type", "$.query: type"],
         '{"limit": 0.5, "page": 1}': ["$.limit: minimum", "$.limit: type", "$.page: not allowed", "$.query: required"],
         '{"query": "", "limit": 10}': ["$.limit: maximum"],
-        '{"query": "", "filters": [{"by": 7}, {"by": "7"}, {}]}': ["$.filters[1].by: enum", "$.filters[2].by: required"],
+        '{"query": "", "filters": [{"by": 7}, {"by": "7"}, {}]}': [
+            "$.filters[1].by: enum", "$.filters[2].by: required",
+        ],
         '{"query": "", "limit": null}': ["$.limit: type"],
         '"{}"': ["$: type"],
         "[true]": ["$: type"],
     }
     violations = schema_violations(F.parse_json("text"), F.parse_json(F.lit(json.dumps(SEARCH))))
-    assert dict(literal_table(spark, [(text,) for text in cases], "text string").select("text", violations).collect()) == cases
+    arguments = literal_table(spark, [(text,) for text in cases], "text string")
+    assert dict(arguments.select("text", violations).collect()) == cases
