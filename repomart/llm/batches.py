@@ -24,6 +24,9 @@ Columns = Mapping[str, np.ndarray | pa.Array | list]
 SLICE_BYTES = 2**20
 _BYTES_PER_ROW = 256
 
+# Spark holds several copies of an Arrow batch outside the heap, which at its default size add up to a gigabyte.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * SLICE_BYTES
+
 
 def readable_text(column: str | Column = "text") -> Column:
     """A column as ``text`` that every operator can decode: null is empty, and broken UTF-8 is replaced."""
@@ -71,6 +74,8 @@ def map_groups(rows: DataFrame, keys: list[str], function: Callable[[pa.Table],
 
 
 def _prepare(spark: SparkSession) -> None:
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     _ship_library(spark)
 
 
