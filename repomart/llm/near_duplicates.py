@@ -143,7 +143,7 @@ class _Verifier:
 
         def shingles(batch: pa.RecordBatch) -> Columns:
             bags = Bags.of(batch["text"], width)
-            return {"shingle": bags.shingles, "doc_id": batch["doc_id"].take(owners(bags.bounds))}
+            return {"shingle": bags.shingles.view(np.int64), "doc_id": batch["doc_id"].take(owners(bags.bounds))}
 
         texts = self._texts.join(members.hint("shuffle_hash"), "doc_id", "left_semi")
         holders = map_texts(texts, shingles, "shingle long, doc_id long").groupBy("shingle")
