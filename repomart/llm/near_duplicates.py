@@ -8,6 +8,9 @@
    emits one link per document, never its pairs. That settles all documents tied to the pivot, in linear time.
 5. In a neighbourhood of several blocks, the others may still have a partner in another block. Those that share too
    few shingles with the whole neighbourhood provably have none. The rest meet every block, so no link is lost.
+
+Whatever is known per bag, bucket or neighbourhood is aggregated map-side, stored, and joined back. Both sides of such
+a join are plain tables, so adaptive execution can split its hot keys.
 """
 
 from dataclasses import dataclass
@@ -21,7 +24,7 @@ from repomart.llm.arrays import owners
 from repomart.llm.bag_minhash import Bags, band_keys
 from repomart.llm.batches import Columns, map_groups, map_texts, readable_text
 from repomart.operators.components import connected_components
-from repomart.operators.joins import join_lookup, join_wide
+from repomart.operators.joins import join_wide
 from repomart.operators.ranking import first_per_group
 from repomart.sources.storage import Scratch, materialize
 
@@ -56,13 +59,13 @@ def near_duplicate_classes(documents: DataFrame, similarity: Similarity = Simila
     takes_part = F.expr("size > 0 AND doc_id IS NOT NULL")
     with Scratch() as scratch:
         signed = scratch.materialize(map_texts(texts, lambda batch: _sign(batch, similarity), _SIGNED))
-        of_all_copies = "min(doc_id) AS doc_id", "count(*) AS copies", "first(size) AS size", "first(buckets) AS buckets"
+        of_all_copies = "min(doc_id) AS doc_id", "first(size) AS size", "first(buckets) AS buckets"
         bags = scratch.materialize(signed.where(takes_part).groupBy("fingerprint").agg(*map(F.expr, of_all_copies)))
         links = _Verifier(texts, _neighbourhoods(bags, scratch), similarity, scratch).links()
         classes = bags.join(connected_components(links), F.col("doc_id") == F.col("node"), "left").select(
-            "fingerprint", "copies", F.coalesce("component", "doc_id").alias("class_id")
+            "fingerprint", F.coalesce("component", "doc_id").alias("class_id")
         )
-        classed = join_lookup(signed.where(takes_part), scratch.materialize(classes), ["fingerprint"], "copies")
+        classed = signed.where(takes_part).join(scratch.materialize(classes), "fingerprint")
         everyone = classed.select("doc_id", "class_id").union(signed.where(~takes_part).select("doc_id", "doc_id"))
         return materialize(everyone.withColumn("is_duplicate", F.expr("NOT doc_id <=> class_id")))
 
@@ -93,9 +96,9 @@ def _neighbourhoods(bags: DataFrame, scratch: Scratch) -> DataFrame:
     shared = scratch.materialize(entries.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"))
     # The window holds at most one row per band.
     centrality = F.sum("n").over(Window.partitionBy("doc_id")).alias("centrality")
-    entries = scratch.materialize(join_lookup(entries, shared, ["bucket"], "n").select("*", centrality))
-    pivots = entries.groupBy("bucket", "n").agg(F.max(F.struct("centrality", "doc_id"))["doc_id"].alias("pivot"))
-    members = join_lookup(entries.drop("n"), scratch.materialize(pivots), ["bucket"], "n")
+    entries = scratch.materialize(entries.join(shared.hint("shuffle_hash"), "bucket").select("*", centrality))
+    pivots = entries.groupBy("bucket").agg(F.max(F.struct("centrality", "doc_id"))["doc_id"].alias("pivot"))
+    members = entries.join(scratch.materialize(pivots), "bucket")
     return scratch.materialize(members.select("pivot", "doc_id", "size").distinct())
 
 
@@ -109,7 +112,7 @@ class _Verifier:
 
     def links(self) -> DataFrame:
         extents = self._members.groupBy("pivot").agg(F.ceil(F.sum(self._load)).alias("blocks"))
-        members = self._store(join_lookup(self._members, self._store(extents), ["pivot"], "blocks"))
+        members = self._store(self._members.join(self._store(extents), "pivot"))
         every_block, own_block = F.sequence(F.lit(0), F.col("blocks") - 1), F.array(_one_of(F.col("blocks")))
         block = F.explode(F.when(F.col("doc_id") == F.col("pivot"), every_block).otherwise(own_block))
         compared = self._compared(members.withColumn("tile", block))
@@ -122,15 +125,15 @@ class _Verifier:
 
     def _across_blocks(self, members: DataFrame) -> DataFrame:
         """Compare every block of unsettled documents with every block of their neighbourhood."""
-        unfinished = self._store(members.where("NOT settled").select("pivot", "blocks").distinct())
-        members = self._store(self._with_enough_in_common(join_lookup(members.drop("blocks"), unfinished, ["pivot"], "blocks")))
+        unfinished = self._store(members.where("NOT settled").select("pivot").distinct())
+        members = self._store(self._with_enough_in_common(members.join(unfinished, "pivot")))
         extents = members.groupBy("pivot").agg(
             F.ceil(F.sum(F.when(~F.col("settled"), self._load))).alias("open"),
             F.ceil(F.sum(F.when(F.col("settled"), self._load).otherwise(0))).alias("closed"),
         )
         n_open, n_closed, settled = F.col("open"), F.col("closed"), F.col("settled")
         tiled = (
-            join_lookup(members, self._store(extents.where("open > 0")), ["pivot"], "closed")
+            members.join(self._store(extents.where("open > 0")), "pivot")
             .withColumn("block", F.when(settled, n_open + _one_of(n_closed)).otherwise(_one_of(n_open)))
             .withColumn("other", F.explode(F.sequence(F.lit(0), n_open - 1 + F.when(settled, 0).otherwise(n_closed))))
             .withColumn("tile", F.greatest("block", "other") * n_open + F.least("block", "other"))
