@@ -37,16 +37,18 @@ class Leaf(NamedTuple):
         return float(self.total / self.size)
 
 
-def grow_tree(groups: DataFrame, features: Sequence[str], depth: int) -> list[Leaf]:
+def grow_tree(groups: DataFrame, features: Sequence[str], depth: int, min_size: int) -> list[Leaf]:
     """The leaves that most reduce the squared error, at most ``2 ** depth``; none for an empty input.
 
     Each row of the stored ``groups`` stands for ``size`` rows with the same non-null features. The ``total`` of their
-    targets is a decimal, so that the tree does not depend on the order of summation.
+    targets is a decimal, so that the tree does not depend on the order of summation. No cut leaves fewer than
+    ``min_size`` rows on a side, or a few outliers would get leaves of their own.
     """
     size, total = groups.selectExpr("sum(size)", "sum(total)").first()
     leaves = [Leaf((), size, total)] if size else []
     for _ in range(depth if leaves else 0):
-        cuts = {cut.leaf: cut for cut in _best_cuts(groups.withColumn("leaf", leaf_number(leaves)), features).collect()}
+        placed = groups.withColumn("leaf", leaf_number(leaves))
+        cuts = {cut.leaf: cut for cut in _best_cuts(placed, features, min_size).collect()}
         leaves = [part for number, leaf in enumerate(leaves) for part in _parts(leaf, cuts.get(number))]
     return leaves
 
@@ -60,7 +62,7 @@ def leaf_number(leaves: Sequence[Leaf]) -> Column:
     return number
 
 
-def _best_cuts(groups: DataFrame, features: Sequence[str]) -> DataFrame:
+def _best_cuts(groups: DataFrame, features: Sequence[str], min_size: int) -> DataFrame:
     values = [F.col(feature).cast("double") for feature in features]
     so_far = Window.partitionBy("leaf", "feature").orderBy("value")
     whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -71,7 +73,7 @@ def _best_cuts(groups: DataFrame, features: Sequence[str]) -> DataFrame:
         .withColumns({f"low_{name}": F.sum(name).over(so_far) for name in ("size", "total")})
         .withColumns({f"high_{name}": F.sum(name).over(whole) - F.col(f"low_{name}") for name in ("size", "total")})
         .withColumn("gap", F.expr("double(low_total) / low_size - try_divide(double(high_total), high_size)"))
-        .where("abs(gap) > 1e-9")
+        .where(f"abs(gap) > 1e-9 AND least(low_size, high_size) >= {min_size}")
         .withColumn("gain", F.expr("gap * gap * low_size * high_size / (low_size + high_size)"))
     )
     return first_per_group(cuts, ["leaf"], [F.desc("gain"), "feature", "value"])

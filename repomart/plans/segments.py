@@ -18,7 +18,7 @@ FEATURES = ("domain", *MODEL_FLAGS, *MODEL_NUMBERS)
 HOLD_OUT_EVERY = 5
 
 
-def segment_repos(repos: DataFrame, depth: int = 4) -> DataFrame:
+def segment_repos(repos: DataFrame, depth: int = 4, min_size: int = 20) -> DataFrame:
     """Each repository of known age with its segment, one of at most ``2 ** depth``, and that segment's prediction."""
     rows = with_log_stars(repos).withColumn("held_out", F.col("row_id") % HOLD_OUT_EVERY == 0)
     sums = F.count("*").alias("size"), F.sum(F.col("log_stars").cast("decimal(18, 15)")).alias("total")
@@ -26,7 +26,7 @@ def segment_repos(repos: DataFrame, depth: int = 4) -> DataFrame:
         profiles = scratch.materialize(rows.where("NOT held_out").groupBy(*FEATURES).agg(*sums))
         domains = materialize(profiles.groupBy("domain").sum("size", "total").toDF("domain", "size", "total"))
         training = scratch.materialize(_with_domain_mean(profiles, domains))
-        leaves = grow_tree(training, ["domain_mean", *MODEL_FLAGS, *MODEL_NUMBERS], depth)
+        leaves = grow_tree(training, ["domain_mean", *MODEL_FLAGS, *MODEL_NUMBERS], depth, min_size)
     rules = [" and ".join(map(_in_words, leaf.conditions)) or "all repositories" for leaf in leaves]
     return _with_domain_mean(rows, domains).withColumn("leaf", leaf_number(leaves)).select(
         "full_name",
