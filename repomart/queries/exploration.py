@@ -1,10 +1,12 @@
 """Exploratory queries: a first look at the catalogue, its leaders, and estimates for very large catalogues."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from repomart.plans import estimates, exploration, feed, leaderboards, score, topics
 from repomart.plans.figures import PLOTTED_TOPICS
-from repomart.queries.inputs import cleaned, enriched, processed, stored
+from repomart.plans.processing import process
+from repomart.queries.inputs import AS_OF, cleaned, enriched, stored
 from repomart.sources.tables import LISTINGS, SNAPSHOTS
 
 
@@ -15,7 +17,9 @@ def eda_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def eda_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of missing values in each column of the processed table that has any."""
-    return exploration.null_counts(processed(spark, data_dir))
+    # Only whether a description is there matters, so its text need not be shuffled.
+    listings = LISTINGS.read(spark, data_dir).withColumn("description", F.expr("left(description, 0)"))
+    return exploration.null_counts(process(listings, AS_OF))
 
 
 def eda_stars_by_domain(spark: SparkSession, data_dir: str) -> DataFrame:

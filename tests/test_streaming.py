@@ -69,15 +69,15 @@ def test_a_crash_after_any_write_loses_and_doubles_nothing(spark, warehouse, tmp
     rows = ROWS[table]()
     for part in range(2):
         source = add_file(tmp_path, table, rows[part::2])
-    merge, crashed = MergeTable.merge, set()
+    write, crashed = MergeTable._write, set()
 
-    def merge_then_crash_once(self, batch, version, **options):
-        merge(self, batch, version, **options)
+    def write_then_crash_once(self, batch, first, version):
+        write(self, batch, first, version)
         if version == 2 and self.name not in crashed:
             crashed.add(self.name)
             raise OSError("made-up crash")
 
-    monkeypatch.setattr(MergeTable, "merge", merge_then_crash_once)
+    monkeypatch.setattr(MergeTable, "_write", write_then_crash_once)
     live = job(warehouse)
     for _ in (each for each in vars(live).values() if isinstance(each, MergeTable)):
         with pytest.raises(StreamingQueryException, match="made-up crash"):
