@@ -26,11 +26,12 @@ from repomart.llm.batches import Columns, map_partitions, readable_text, slices
 from repomart.llm.encoding import TOKEN_ID, Vocabulary, as_binary
 from repomart.llm.seekable import FrameReader, FrameWriter
 from repomart.llm.text import Texts
+from repomart.operators.order_statistics import value_positions
 from repomart.sources.storage import qualified
 
 FILE_BYTES = 256 * 2**20
 
-_MANIFEST = "file string, last_doc_id long, n_documents long, n_tokens long"
+_MANIFEST = "task long, file string, last_doc_id long, n_tokens long"
 _DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
 
 # A file's metadata: the width of a token id, the number of leading documents without an id, then the other ids.
@@ -64,9 +65,7 @@ def read_tokens(spark: SparkSession, folder: str, wanted: DataFrame | None = Non
     frame fails the job.
     """
     folder = qualified(spark, folder)
-    in_order = Window.orderBy("file")  # One row per file.
-    files = spark.read.schema(_MANIFEST).parquet(f"{folder}/manifest")
-    files = files.withColumn("start", F.sum("n_tokens").over(in_order) - F.col("n_tokens"))
+    files = _with_starts(spark.read.schema(_MANIFEST).parquet(f"{folder}/manifest"))
     requests = files.select("file", "start") if wanted is None else _requests(files, wanted)
     spread = requests.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "file")
     return map_partitions(spread.sortWithinPartitions("file"), lambda rows: _read_files(rows, folder), _DOCUMENTS)
@@ -98,7 +97,7 @@ def _write_files(
                 doc_id, content = next(frames, (None, None))
             without_id = doc_ids.count(None)
             writer.finish(_HEADER.pack(width, without_id) + np.array(doc_ids[without_id:], _DOC_ID).tobytes())
-        yield {"file": [name], "last_doc_id": doc_ids[-1:], "n_documents": [len(doc_ids)], "n_tokens": [n_tokens]}
+        yield {"task": [task.partitionId()], "file": [name], "last_doc_id": doc_ids[-1:], "n_tokens": [n_tokens]}
 
 
 def _frames(
@@ -111,6 +110,13 @@ def _frames(
             yield doc_id, data[start:end]
 
 
+def _with_starts(files: DataFrame) -> DataFrame:
+    """Add the number of ids before each file: those of the earlier tasks, and of its own task's earlier files."""
+    tasks = value_positions(files, [], "task", weight="n_tokens").select("task", "rows_below")
+    so_far = F.sum("n_tokens").over(Window.partitionBy("task").orderBy("file"))
+    return files.join(tasks, "task").withColumn("start", F.col("rows_below") + so_far - F.col("n_tokens"))
+
+
 def _requests(files: DataFrame, wanted: DataFrame) -> DataFrame:
     """Each wanted id with the one file that can hold it, found by bisection in the manifest."""
     manifest = files.where("last_doc_id IS NOT NULL").orderBy("file").toArrow()

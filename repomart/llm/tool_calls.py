@@ -120,12 +120,12 @@ def _unmet_dependencies(calls: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _in_dependency_order(calls: Column) -> Column:
-    """Kahn's algorithm: in each round, the calls that need none of those still waiting. Cycles are left over."""
+    """Kahn's algorithm: in each wave, the calls that need none of those still waiting. Cycles are left over."""
 
     def state(done: Column, waiting: Column) -> Column:
         return F.struct(done.alias("done"), waiting.alias("waiting"))
 
-    def one_round(before: Column, _: Column) -> Column:
+    def next_wave(before: Column, _: Column) -> Column:
         def split(waiting_ids: Column) -> Column:
             def is_blocked(call: Column) -> Column:
                 return F.arrays_overlap(call["depends_on"], waiting_ids).eqNullSafe(True)
@@ -141,7 +141,7 @@ def _in_dependency_order(calls: Column) -> Column:
     return F.aggregate(
         calls,
         state(F.slice(calls, 1, 0), calls),
-        one_round,
+        next_wave,
         lambda last: F.concat(last["done"], F.transform(last["waiting"], in_cycle)),
     )
 
