@@ -1,10 +1,6 @@
 """Running array code over texts inside Spark tasks, a bounded slice of text at a time."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from functools import cache
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -14,9 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import repomart
 from repomart.llm.arrays import run_bounds
-from repomart.sources.storage import scratch_folder, write_bytes
+from repomart.session import ship_library
 
 Columns = Mapping[str, np.ndarray | pa.Array | list]
 
@@ -40,6 +35,7 @@ def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cuts = run_bounds((np.cumsum(sizes) - sizes) // SLICE_BYTES)
         for start, end in zip(cuts, cuts[1:]):
             yield batch.slice(start, end - start)
+            pa.default_memory_pool().release_unused()
 
 
 def map_texts(rows: DataFrame, function: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
@@ -76,23 +72,7 @@ def map_groups(rows: DataFrame, keys: list[str], function: Callable[[pa.Table],
 def _prepare(spark: SparkSession) -> None:
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
-    _ship_library(spark)
-
-
-@cache
-def _ship_library(spark: SparkSession) -> None:
-    """Let the executors import this library even if it is only on the path of the submitting process."""
-    package = Path(repomart.__file__).parent
-    if not package.is_dir():
-        return  # It is running from an archive that came through --py-files.
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in package.rglob("*.py"):
-            archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
-    folder = scratch_folder(spark)
-    path = f"{folder}/{folder.rpartition('/')[2]}.zip"
-    write_bytes(spark, path, content.getvalue())
-    spark.sparkContext.addPyFile(path)
+    ship_library(spark)
 
 
 def _arrow_schema(spark: SparkSession, schema: str) -> pa.Schema:

@@ -10,7 +10,6 @@ import os
 import string
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import islice
 from typing import Literal, Self
 
 import numpy as np
@@ -23,9 +22,9 @@ from repomart.llm.text import LETTER, SPACE, Texts, character_class
 
 TOKEN_ID = np.dtype("<u4")
 
-# What a worker process remembers: at most so many parts of at most so many characters.
-_REMEMBERED_PARTS = 500_000
-_LONGEST_REMEMBERED = 32
+# What a worker process remembers. Beyond this size, it forgets all long parts and the newest quarter of the others.
+_REMEMBERED_BYTES = 24 * 2**20
+_LONG_PART_BYTES = 64
 
 _PARTS_PER_CALL = 1024
 
@@ -88,7 +87,7 @@ class _Encoder:
         self._cuts_after = _safe_cuts(json.loads(self._tokenizer.to_str()))
         self._wanted, self._width = wanted, 2 if wanted == "offsets" else 1
         self._token_bytes = self._width * TOKEN_ID.itemsize
-        self._known: dict[str, bytes] = {}
+        self._parts, self._tokens = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
 
     def cut(self, texts: Texts) -> tuple[pa.Array, np.ndarray]:
         """The parts of all texts, and the bounds of the texts among them."""
@@ -101,31 +100,30 @@ class _Encoder:
     def encode(self, parts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The tokens of all parts, and the bounds of the parts among them."""
         coded = parts.dictionary_encode()
-        distinct = pa.array(self._look_up(coded.dictionary.to_numpy(False).tolist()), pa.large_binary())
-        _, offsets, data = distinct.take(coded.indices).buffers()
+        places = self._remember(coded.dictionary)
+        _, offsets, data = self._tokens.take(places).take(coded.indices).buffers()
         bounds = np.frombuffer(offsets, np.int64, len(parts) + 1) // self._token_bytes
         return np.frombuffer(data or b"", TOKEN_ID, bounds[-1] * self._width).reshape(-1, self._width), bounds
 
-    def _look_up(self, parts: list[str]) -> list[bytes]:
-        if len(self._known) > _REMEMBERED_PARTS:
+    def _remember(self, distinct: pa.Array) -> np.ndarray:
+        """Encode the parts that are new, and return the place of each part among the remembered ones."""
+        if self._parts.nbytes + self._tokens.nbytes > _REMEMBERED_BYTES:
             # Frequent parts turn up early, so the older ones are those worth keeping.
-            self._known = dict(islice(self._known.items(), _REMEMBERED_PARTS * 3 // 4))
-        found = list(map(self._known.get, parts))
-        missing = [place for place, tokens in enumerate(found) if tokens is None]
-        for first in range(0, len(missing), _PARTS_PER_CALL):
-            places = missing[first : first + _PARTS_PER_CALL]
-            for place, tokens in zip(places, self._encode_each([parts[place] for place in places])):
-                found[place] = tokens
-                if len(parts[place]) <= _LONGEST_REMEMBERED:
-                    self._known[parts[place]] = tokens
-        return found
-
-    def _encode_each(self, parts: list[str]) -> list[bytes]:
-        encoding = self._tokenizer.encode(parts, is_pretokenized=True, add_special_tokens=False)
+            short = np.flatnonzero(pc.binary_length(self._parts).to_numpy() < _LONG_PART_BYTES)
+            self._parts, self._tokens = (of.take(short[: len(short) * 3 // 4]) for of in (self._parts, self._tokens))
+        wanted_as = pc.index_in(self._parts, distinct)
+        places = np.full(len(distinct), -1)
+        places[wanted_as.drop_null().to_numpy()] = np.flatnonzero(wanted_as.is_valid())
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self._parts) + np.arange(len(new))
+        encoded = (self._encode_each(new[at : at + _PARTS_PER_CALL]) for at in range(0, len(new), _PARTS_PER_CALL))
+        self._parts, self._tokens = pa.concat_arrays([self._parts, new]), pa.concat_arrays([self._tokens, *encoded])
+        return places
+
+    def _encode_each(self, parts: pa.Array) -> pa.Array:
+        encoding = self._tokenizer.encode(parts.to_pylist(), is_pretokenized=True, add_special_tokens=False)
         lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(parts))
-        data = np.array(getattr(encoding, self._wanted), TOKEN_ID).tobytes()
-        cuts = (bounds_of(lengths) * self._token_bytes).tolist()
-        return [data[start:end] for start, end in zip(cuts, cuts[1:])]
+        return as_binary(np.array(getattr(encoding, self._wanted), TOKEN_ID), bounds_of(lengths * self._width))
 
 
 _encoder = lru_cache(maxsize=1)(_Encoder)

@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from repomart.llm import encoding
 from repomart.llm.encoding import Vocabulary
 from repomart.llm.expressions import matches, running_sums
 from repomart.llm.text import SPACE, Texts
@@ -45,10 +46,17 @@ def test_remembered_parts_give_the_ids_of_the_whole_text(texts):
 def test_remembered_parts_give_the_offsets_of_the_whole_text(texts):
     starts, ends, _ = vocabulary().offsets(as_texts(texts))
     origins = accumulate((len(text or "") for text in texts), initial=0)
-    expected = [(at + low, at + high) for at, text in zip(origins, texts) for low, high in plain_encoding(text).offsets]
+    plain = (plain_encoding(text).offsets for text in texts)
+    expected = [(origin + start, origin + end) for origin, spans in zip(origins, plain) for start, end in spans]
     assert list(zip(starts, ends)) == expected
 
 
+def test_forgetting_parts_changes_no_ids(monkeypatch):
+    monkeypatch.setattr(encoding, "_REMEMBERED_BYTES", 2_000)
+    for text in (f"{prose(seed % 5)} {'long' * 30}" for seed in range(20)):
+        assert vocabulary().ids(as_texts([text]), end_id=0)[0].tolist() == [*plain_encoding(text).ids, 0]
+
+
 def test_another_kind_of_tokenizer_gets_whole_texts():
     other, texts = vocabulary("word_bpe_49k.json"), [prose(1), "", "It's  A\n\ntest."]
     plain = Tokenizer.from_file(other.path)
