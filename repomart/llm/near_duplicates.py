@@ -6,8 +6,8 @@
    therefore compared once or twice, not thirty times.
 4. Neighbourhoods are cut into blocks of bounded size, each with the pivot. A block compares its bags exactly and
    emits one link per document, never its pairs. That settles all documents tied to the pivot, in linear time.
-5. In a neighbourhood of several blocks, the others may still have a partner in another block. Those that share too
-   few shingles with the whole neighbourhood provably have none. The rest meet every block, so no link is lost.
+5. In a neighbourhood of several blocks, the others may still have a partner in another block. Those with too many
+   shingles that nobody else has provably have none. The rest meet every block, so no link is lost.
 
 Whatever is known per bag, bucket or neighbourhood is aggregated map-side, stored, and joined back. Both sides of such
 a join are plain tables, so adaptive execution can split its hot keys.
@@ -78,7 +78,8 @@ def without_near_duplicates(documents: DataFrame, similarity: Similarity = Simil
     kept = join_wide(documents, affected.select("doc_id"), ["doc_id"], "left_anti")
     repeated = affected.where("NOT goes").select("doc_id")
     if not repeated.isEmpty():
-        rows = join_wide(documents, repeated, ["doc_id"], "left_semi").select("doc_id", "text", F.struct("*").alias("row"))
+        rows = join_wide(documents, repeated, ["doc_id"], "left_semi")
+        rows = rows.select("doc_id", "text", F.struct("*").alias("row"))
         kept = kept.union(first_per_group(rows, ["doc_id"], [F.desc_nulls_last("text")]).select("row.*"))
     return kept.to(documents.schema)
 
