@@ -2,12 +2,13 @@
 
 import argparse
 import inspect
+from collections.abc import Sequence
 
 from repomart.llm import queries
 from repomart.session import build_session
 
 
-def main() -> None:
+def main(argv: Sequence[str] | None = None) -> None:
     """Write the query's whole result as Parquet."""
     functions = inspect.getmembers(queries, inspect.isfunction)
     by_name = {name: query for name, query in functions if query.__module__ == queries.__name__}
@@ -15,7 +16,7 @@ def main() -> None:
     parser.add_argument("name", choices=by_name)
     parser.add_argument("--data", required=True, help="the folder with the input tables")
     parser.add_argument("--output", required=True, help="a new folder for the result")
-    arguments = parser.parse_args()
+    arguments = parser.parse_args(argv)
     by_name[arguments.name](build_session(f"repomart {arguments.name}"), arguments.data).write.parquet(arguments.output)
 
 

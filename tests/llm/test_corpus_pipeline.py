@@ -3,9 +3,11 @@
 from collections import defaultdict
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from repomart.llm.__main__ import main as run_query
 from repomart.llm.queries import BENCHMARK, DOCUMENTS
 from repomart.llm.secret_scan import MASK
 from repomart.sources.storage import materialize
@@ -46,7 +48,9 @@ def test_each_stage_acts_on_its_own_cases_and_clean_documents_reach_the_sequence
     assert tokenizer.decode(ids[104][:-1]) == f"{prose(105)} password={MASK} end"
 
 
-def test_empty_tables_pass_through_all_stages(spark, tmp_path):
+@pytest.mark.parametrize(("main", "names"), [(corpus_pipeline.main, []), (run_query, ["quality_verdicts"])])
+def test_empty_tables_pass_through_from_the_command_line(spark, tmp_path, main, names):
     for table in (DOCUMENTS, BENCHMARK):
         add_file(tmp_path, table, [])
-    assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+    main([*names, "--data", str(tmp_path), "--output", f"{tmp_path}/result"])
+    assert spark.read.parquet(f"{tmp_path}/result").isEmpty()
