@@ -18,7 +18,7 @@ def top(rows: DataFrame, order: Order, n: int, rank: str = "rank") -> DataFrame:
     return best.withColumn(rank, F.row_number().over(Window.orderBy(*order)))
 
 
-def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, n: int, rank: str = "rank") -> DataFrame:
+def top_per_group(rows: DataFrame, keys: Sequence[Column | str], order: Order, n: int, rank: str = "rank") -> DataFrame:
     """The first ``n`` rows of each group, numbered from 1. Null keys form a group like any other.
 
     Spark applies a limit on ``row_number`` before the shuffle too, so a task sends at most ``n`` rows per
