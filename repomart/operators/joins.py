@@ -1,6 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-All of them broadcast the smaller side if it measures small enough. They differ in what they do beyond that.
+``join_lookup`` and ``join_salted`` broadcast the smaller side if it measures small enough. They differ in what they do
+beyond that.
 """
 
 from collections.abc import Sequence
@@ -64,8 +65,11 @@ def join_salted(
 
 
 def join_wide(wide: DataFrame, narrow: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows with large values to a stored narrow table by a key without hot values. Nothing is sorted."""
-    return wide.join(F.broadcast(narrow) if fits_broadcast(narrow) else narrow.hint("shuffle_hash"), list(keys), how)
+    """Join rows with large values to a narrow table that grows with them, by a key without hot values.
+
+    The narrow side is hashed, so the large values are shuffled once and never sorted.
+    """
+    return wide.join(narrow.hint("shuffle_hash"), list(keys), how)
 
 
 def null_safe_key(*columns: Column | str) -> Column:
