@@ -126,7 +126,8 @@ class _Verifier:
 
     def _across_blocks(self, members: DataFrame) -> DataFrame:
         """Compare every block of unsettled documents with every block of their neighbourhood."""
-        unfinished = self._store(members.where("NOT settled").select("pivot").distinct())
+        crowds = members.groupBy("pivot").agg(F.every("settled").alias("finished"), F.min("size").alias("smallest"))
+        unfinished = self._store(crowds.where("NOT finished"))
         members = self._store(self._with_enough_in_common(members.join(unfinished, "pivot")))
         extents = members.groupBy("pivot").agg(
             F.ceil(F.sum(F.when(~F.col("settled"), self._load))).alias("open"),
@@ -153,8 +154,10 @@ class _Verifier:
         holders = map_texts(texts, shingles, "shingle long, doc_id long").groupBy("shingle")
         private = holders.agg(*map(F.expr, ("min(doc_id) AS doc_id", "max(doc_id) AS last", "count(*) AS n")))
         private = private.where("doc_id = last").groupBy("doc_id").agg(F.sum("n").alias("private"))
-        best_case = (F.col("size") - F.coalesce("private", F.lit(0))) / F.col("size")
-        return members.join(private, "doc_id", "left").where(best_case >= self._similarity.threshold)
+        # Private shingles are missing from every intersection, and enlarge the union with even the smallest member.
+        best_case = F.expr("(size - private) / greatest(size, smallest + private)")
+        counted = members.join(private, "doc_id", "left").fillna({"private": 0})
+        return counted.where(best_case >= self._similarity.threshold)
 
     def _compared(self, members: DataFrame) -> DataFrame:
         """For each member of each tile, the first document it is ``linked`` to, and whether the pivot is among them."""
