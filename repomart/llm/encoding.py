@@ -83,10 +83,13 @@ class _Encoder:
         self._tokenizer.encode_special_tokens = vocabulary.specials_as_text
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self.largest_id = max(self._tokenizer.get_vocab().values())
+        ids = self._tokenizer.get_vocab()
+        self.largest_id = max(ids.values())
+        # A byte-level vocabulary spells each byte with one character.
+        self._bytes_of_id = np.bincount(list(ids.values()), list(map(len, ids))).astype(np.int64)
         self._cuts_after = _safe_cuts(json.loads(self._tokenizer.to_str()))
         self._wanted, self._width = wanted, 2 if wanted == "offsets" else 1
-        self._token_bytes = self._width * TOKEN_ID.itemsize
+        self._row_bytes = self._width * TOKEN_ID.itemsize
         self._parts, self._tokens = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
 
     def cut(self, texts: Texts) -> tuple[pa.Array, np.ndarray]:
@@ -102,7 +105,7 @@ class _Encoder:
         coded = parts.dictionary_encode()
         places = self._remember(coded.dictionary)
         _, offsets, data = self._tokens.take(places).take(coded.indices).buffers()
-        bounds = np.frombuffer(offsets, np.int64, len(parts) + 1) // self._token_bytes
+        bounds = np.frombuffer(offsets, np.int64, len(parts) + 1) // self._row_bytes
         return np.frombuffer(data or b"", TOKEN_ID, bounds[-1] * self._width).reshape(-1, self._width), bounds
 
     def _remember(self, distinct: pa.Array) -> np.ndarray:
@@ -114,12 +117,29 @@ class _Encoder:
         wanted_as = pc.index_in(self._parts, distinct)
         places = np.full(len(distinct), -1)
         places[wanted_as.drop_null().to_numpy()] = np.flatnonzero(wanted_as.is_valid())
-        new = distinct.filter(places < 0)
-        places[places < 0] = len(self._parts) + np.arange(len(new))
-        encoded = (self._encode_each(new[at : at + _PARTS_PER_CALL]) for at in range(0, len(new), _PARTS_PER_CALL))
-        self._parts, self._tokens = pa.concat_arrays([self._parts, new]), pa.concat_arrays([self._tokens, *encoded])
+        is_new = places < 0
+        is_word = np.zeros_like(is_new)
+        if self._wanted == "ids" and self._cuts_after[ord(" ")]:
+            is_word[is_new] = pc.match_substring_regex(distinct.filter(is_new), r"\A \pL+\z")
+        parts, tokens = [self._parts], [self._tokens]
+        for chosen, encode in ((is_word, self._encode_words), (is_new & ~is_word, self._encode_each)):
+            new = distinct.filter(chosen)
+            places[chosen] = sum(map(len, parts)) + np.arange(len(new))
+            parts.append(new)
+            tokens += (encode(new[at : at + _PARTS_PER_CALL]) for at in range(0, len(new), _PARTS_PER_CALL))
+        self._parts, self._tokens = pa.concat_arrays(parts), pa.concat_arrays(tokens)
         return places
 
+    def _encode_words(self, parts: pa.Array) -> pa.Array:
+        """Words with a leading blank stay apart in one text, which the library encodes twice as fast."""
+        words = Texts.of(parts)
+        [encoding] = self._tokenizer.encode_batch_fast([words.data.tobytes().decode()], add_special_tokens=False)
+        ids = np.array(encoding.ids, TOKEN_ID)
+        token_bounds = bounds_of(self._bytes_of_id[ids])
+        if token_bounds[-1] != len(words.data):
+            return self._encode_each(parts)  # The vocabulary lacks some byte, or marks its tokens.
+        return as_binary(ids, np.searchsorted(token_bounds, words.bounds))
+
     def _encode_each(self, parts: pa.Array) -> pa.Array:
         encoding = self._tokenizer.encode(parts.to_pylist(), is_pretokenized=True, add_special_tokens=False)
         lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(parts))
