@@ -25,8 +25,9 @@ _ISLANDS = "shard long, island int, keys array<long>, sizes array<long>, packing
 _STORED = ("key", "length", "piece")
 _PLACES = "key long, sequence_id long, offset long"
 
-# Sizes are balanced among this many shards at a time, which bounds the rows that are numbered together.
+# Neighbouring pieces form a deck, which is dealt to the shards of one pool. Decks are small, so pools fill evenly.
 _SHARDS_PER_POOL = 16
+_DECKS_PER_SHARD = 8
 
 
 @dataclass(frozen=True)
@@ -111,13 +112,14 @@ def _places(items: DataFrame, capacity: int, evolution: Evolution) -> DataFrame:
 
 
 def _shards(items: DataFrame, pieces_per_shard: int) -> DataFrame:
-    """Deal the items of each length around like cards, so that every shard gets the same mix of lengths."""
+    """Deal each deck around in the order of its lengths, so that every shard gets the same mix."""
     count = max(items.count(), 1)
     pools = -(-count // (pieces_per_shard * _SHARDS_PER_POOL))
     shards_per_pool = -(-count // (pieces_per_shard * pools))
-    turn = F.row_number().over(Window.partitionBy("pool", "length").orderBy("key")) + F.hash("length").cast("long")
+    turn = F.row_number().over(Window.partitionBy("deck").orderBy("length", "key")) + F.hash("deck").cast("long")
     return (
-        items.withColumn("pool", F.pmod(F.xxhash64("key"), F.lit(pools)))
+        items.withColumn("deck", F.expr(f"key div {pieces_per_shard // _DECKS_PER_SHARD + 1}"))
+        .withColumn("pool", F.pmod(F.xxhash64("deck"), F.lit(pools)))
         .withColumn("shard", F.col("pool") * shards_per_pool + F.pmod(turn, F.lit(shards_per_pool)))
         .groupBy("shard")
         .agg(F.sort_array(F.collect_list(F.struct("key", "length"))).alias("items"))
