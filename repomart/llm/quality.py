@@ -75,11 +75,12 @@ def language_profiles(documents: DataFrame, common_words: int = 24) -> dict[str,
     labelled = documents.select("lang", readable_text()).where(F.col("lang").isin(list(languages_of(documents))))
     tallies = map_texts(labelled, _tally, "lang string, kind string, key string, n long")
     totals = tallies.groupBy("lang", "kind", "key").agg(F.sum("n").alias("n"))
-    leaders = top_per_group(totals, ["lang", "kind"], [F.desc("n"), "key"], max(common_words, _STEPS + 1))
+    # Only words compete with each other for a place.
+    contest = F.when(F.col("kind") != "word", F.col("key"))
+    leaders = top_per_group(totals, ["lang", "kind", contest], [F.desc("n"), "key"], common_words)
     counts = defaultdict(lambda: defaultdict(dict))
     for row in sorted(leaders.collect(), key=lambda row: row.rank):
-        if row.kind != "word" or row.rank <= common_words:
-            counts[row.lang][row.kind][row.key] = row.n
+        counts[row.lang][row.kind][row.key] = row.n
     return {
         lang: LanguageProfile(
             np.array([_median_share(of[f"class {number}"]) for number in range(_N_CLASSES)]),
