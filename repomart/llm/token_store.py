@@ -27,11 +27,16 @@ from repomart.llm.encoding import TOKEN_ID, Vocabulary, as_binary
 from repomart.llm.seekable import FrameReader, FrameWriter
 from repomart.llm.text import Texts
 from repomart.operators.order_statistics import value_positions
-from repomart.sources.storage import qualified
+from repomart.operators.ranking import top
+from repomart.sources.storage import materialize, qualified
 
 FILE_BYTES = 256 * 2**20
 
-_MANIFEST = "task long, file string, last_doc_id long, n_tokens long"
+# The most ids that are sent to every task to look wanted documents up, however many files there are.
+FENCES = 10_000
+
+_MANIFEST = "task long, file string, first_doc_id long, last_doc_id long, n_tokens long"
+_PLACED = "doc_id long, file string, start long, stretch long"
 _DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
 
 # A file's metadata: the width of a token id, the number of leading documents without an id, then the other ids.
@@ -97,7 +102,13 @@ def _write_files(
                 doc_id, content = next(frames, (None, None))
             without_id = doc_ids.count(None)
             writer.finish(_HEADER.pack(width, without_id) + np.array(doc_ids[without_id:], _DOC_ID).tobytes())
-        yield {"task": [task.partitionId()], "file": [name], "last_doc_id": doc_ids[-1:], "n_tokens": [n_tokens]}
+        yield {
+            "task": [task.partitionId()],
+            "file": [name],
+            "first_doc_id": [min(doc_ids[without_id:], default=None)],
+            "last_doc_id": doc_ids[-1:],
+            "n_tokens": [n_tokens],
+        }
 
 
 def _frames(
@@ -118,18 +129,27 @@ def _with_starts(files: DataFrame) -> DataFrame:
 
 
 def _requests(files: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Each wanted id with the one file that can hold it, found by bisection in the manifest."""
-    manifest = files.where("last_doc_id IS NOT NULL").orderBy("file").toArrow()
-    shared = files.sparkSession.sparkContext.broadcast(manifest)
+    """Each wanted id with the one file that can hold it: the first whose last id is not smaller.
 
-    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        last_ids = shared.value["last_doc_id"].to_numpy()
-        for batch in batches:
-            number = np.searchsorted(last_ids, batch["doc_id"].to_numpy())
-            in_range = number < len(last_ids)
-            yield shared.value.take(number[in_range]).to_pydict() | {"doc_id": batch["doc_id"].filter(in_range)}
+    The last ids of at most ``FENCES`` files cut the ids into stretches of whole files. Each stretch is walked
+    downwards on its own, so the manifest is neither collected nor broadcast.
+    """
+    files = materialize(files.where("last_doc_id IS NOT NULL"))
+    lowest, highest = files.selectExpr("min(first_doc_id)", "max(last_doc_id)").first()
+    ids = wanted.select(F.col("doc_id").cast("long")).where(F.col("doc_id").between(lowest, highest)).distinct()
+    ends = files.selectExpr("last_doc_id AS doc_id", "file", "start")
+    fences = np.sort(top(ends.select("doc_id"), [F.xxhash64("doc_id")], FENCES).toArrow()["doc_id"].to_numpy())
 
-    return map_partitions(wanted.select("doc_id").dropna().distinct(), locate, "file string, start long, doc_id long")
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            stretch = np.searchsorted(fences, batch["doc_id"].to_numpy())
+            yield dict(zip(batch.column_names, batch.columns), stretch=stretch)
+
+    placed = map_partitions(ends.unionByName(ids, allowMissingColumns=True), place, _PLACED)
+    downwards = Window.partitionBy("stretch").orderBy(F.desc("doc_id"), F.desc_nulls_last("file"))
+    own_file = F.when(F.col("file").isNotNull(), F.struct("file", "start"))
+    located = placed.withColumn("holder", F.last(own_file, ignorenulls=True).over(downwards))
+    return located.where("file IS NULL").select("holder.*", "doc_id")
 
 
 def _read_files(requests: Iterator[pa.RecordBatch], folder: str) -> Iterator[Columns]:

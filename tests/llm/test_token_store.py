@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 import zstandard
 
+from repomart.llm import token_store
 from repomart.llm.seekable import DamagedFile, FrameReader, FrameWriter
 from repomart.llm.token_store import read_tokens, write_tokens
 from repomart.sources.literals import literal_table
@@ -75,8 +76,21 @@ def test_all_and_chosen_documents_come_back_in_order(spark, tmp_path, configure,
     assert rows_of(read_tokens(spark, str(store), wanted)) == chosen
 
 
+def test_chosen_documents_are_found_among_more_files_than_fences(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(token_store, "FENCES", 3)
+    rows = numbered(prose(seed, 10) for seed in range(120))[::2]
+    write_tokens(documents_frame(spark, rows), str(tmp_path), vocabulary(), 0, file_bytes=150)
+    assert len(list(tmp_path.glob("frames/*.zst"))) > 15
+
+    chosen = read_tokens(spark, str(tmp_path), spark.range(-30, 150, 3).toDF("doc_id"))
+
+    expected = [(row["doc_id"], np.array([*plain_encoding(row["text"]).ids, 0], "<u4").tobytes()) for row in rows[::3]]
+    assert rows_of(chosen.select("doc_id", "ids")) == expected
+
+
 def test_an_empty_store_is_readable_and_no_store_is_overwritten(spark, tmp_path):
     write_tokens(documents_frame(spark, []), str(tmp_path), vocabulary(), 0)
     assert read_tokens(spark, str(tmp_path)).isEmpty()
+    assert read_tokens(spark, str(tmp_path), spark.range(3).toDF("doc_id")).isEmpty()
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
         write_tokens(documents_frame(spark, numbered(["a"])), str(tmp_path), vocabulary(), 0)
