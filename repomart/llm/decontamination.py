@@ -2,7 +2,7 @@
 
 Every passage of every document is projected into a latent semantic space and compared with the benchmark's passages
 by cosine. Around each candidate, the longest common subsequence of words with the item decides. A looser match is
-enough if the item's answer stands there too.
+enough if the item's answer stands there too, and a long verbatim excerpt counts however long the item is.
 
 The benchmark is the query set. It is taken in blocks of bounded size, and each block is broadcast and held against
 all documents, which are never shuffled.
@@ -29,6 +29,7 @@ _LEAK = {
     "cosine": pa.float64(),
     "overlap": pa.float64(),
     "answer_found": pa.bool_(),
+    "excerpt_found": pa.bool_(),
 }
 _LEAKS = pa.list_(pa.struct(_LEAK))
 
@@ -46,7 +47,7 @@ class Retrieval:
 
     A candidate needs ``min_cosine`` with a passage of the item, and must extend along that passage's vector for at
     least ``min_extent`` of its length, so that one shared word among unknown ones is not enough. An overlap is the
-    share of the item's words in the common subsequence.
+    share of the item's words in the common subsequence. An excerpt is ``excerpt_words`` of them in a row.
     """
 
     rank: int = 128
@@ -57,6 +58,7 @@ class Retrieval:
     min_overlap: float = 0.7
     min_overlap_with_answer: float = 0.5
     min_common_words: int = 8
+    excerpt_words: int = 20
     block_characters: int = 500_000
 
 
@@ -64,9 +66,10 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, retrieval: Retrieval
     """One row for each document (``doc_id``, ``text``) and item (``item_id``, ``text``, maybe ``answer``) in it.
 
     It gives the ``word_offset`` and ``cosine`` of the passage that led to the item, the ``overlap``, and whether the
-    answer was found. Case and punctuation are ignored. Null and empty texts match nothing, and neither do items of
-    fewer than ``min_common_words`` words, which occur by chance. Repeated items count once. Repeated documents and
-    null ids pass through, other columns are ignored, and an empty table on either side gives no rows.
+    answer or an excerpt was found there. Case and punctuation are ignored. Null and empty texts match nothing, and
+    neither do items of fewer than ``min_common_words`` words, which occur by chance. Repeated items count once.
+    Repeated documents and null ids pass through, other columns are ignored, and an empty table on either side gives
+    no rows.
     """
     documents = documents.select("doc_id", "text")
     found = [documents.select("doc_id", F.inline(leaks)) for leaks in _searches(documents, benchmark, retrieval)]
@@ -94,6 +97,16 @@ def longest_common_subsequence(first: Sequence[int], second: Sequence[int]) -> i
     return len(first) - unmatched.bit_count()
 
 
+def _share_a_run(first: Sequence[int], second: Sequence[int], length: int) -> bool:
+    runs = {tuple(first[at : at + length]) for at in range(len(first) - length + 1)}
+    return any(tuple(second[at : at + length]) in runs for at in range(len(second) - length + 1))
+
+
+def _around(offset: int, margin: int) -> slice:
+    """The passage that starts at this word, and a margin on both sides."""
+    return slice(max(offset - margin, 0), offset + PASSAGE_WORDS + margin)
+
+
 def _searches(documents: DataFrame, benchmark: DataFrame, retrieval: Retrieval) -> Iterator[Column]:
     """For each block of the benchmark, a column with the array of its items that the ``text`` holds."""
     spark = documents.sparkSession
@@ -161,11 +174,16 @@ class _Index:
         start = max(int(offset - _STRETCH * item_offset) - STRIDE, 0)
         end = offset + max(int(_STRETCH * (len(wanted) - item_offset)), PASSAGE_WORDS) + STRIDE
         common = longest_common_subsequence(wanted, terms[start:end].tolist())
-        overlap = common / len(wanted)
-        if common < limits.min_common_words or overlap < min(limits.min_overlap, limits.min_overlap_with_answer):
+        if common < limits.min_common_words:
+            return None
+        overlap, run = common / len(wanted), limits.excerpt_words
+        excerpt_found = common >= run and _share_a_run(
+            wanted[_around(item_offset, run)], terms[_around(offset, run)].tolist(), run
+        )
+        certain = excerpt_found or overlap >= limits.min_overlap
+        if not certain and overlap < limits.min_overlap_with_answer:
             return None
-        nearby = terms[start : end + _ANSWER_DISTANCE + len(answer)].tolist()
-        answer_found = any(nearby[at : at + len(answer)] == answer for at in range(len(nearby)))
-        if overlap < limits.min_overlap and not answer_found:
+        answer_found = _share_a_run(answer, terms[start : end + _ANSWER_DISTANCE + len(answer)].tolist(), len(answer))
+        if not certain and not answer_found:
             return None
-        return {"overlap": overlap, "answer_found": answer_found}
+        return {"overlap": overlap, "answer_found": answer_found, "excerpt_found": excerpt_found}

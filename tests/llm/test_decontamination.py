@@ -83,6 +83,20 @@ def test_a_loose_paraphrase_counts_only_with_its_answer_and_shuffled_words_never
     assert rows_of(leaks.select("doc_id", "item_id", "answer_found")) == [(0, 1, True)]
 
 
+def test_an_excerpt_of_a_long_item_counts_and_a_short_quotation_does_not(spark):
+    items = [prose(2000 + number, 200) for number in range(60)]
+    lengths = [20, 24, 32, 60, 12] * 60
+    excerpts = [items[doc_id // 5].split()[doc_id % 97 :][:length] for doc_id, length in enumerate(lengths)]
+    texts = [hidden(" ".join(excerpt), seed) for seed, excerpt in enumerate(excerpts)]
+
+    leaks = find_leaks(documents_frame(spark, numbered(texts)), benchmark(spark, items))
+
+    found = set(rows_of(leaks.select("doc_id", "item_id", "excerpt_found")))
+    expected = {(doc_id, doc_id // 5, True) for doc_id, length in enumerate(lengths) if length >= 20}
+    assert found <= expected and len(found) >= 0.95 * len(expected)
+    assert {leak for leak in expected if lengths[leak[0]] >= 32} <= found
+
+
 def test_odd_rows_and_a_benchmark_in_several_blocks(spark):
     leaking = [document(1, f"{prose(1, 100_000)} {ITEMS[3]}"), document(None, ITEMS[4]), *[document(2, ITEMS[9])] * 2]
     documents = documents_frame(spark, [*odd_documents(), *leaking])
