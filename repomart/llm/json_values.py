@@ -27,8 +27,9 @@ def canonical_json(**fields: Column) -> Column:
 def schema_violations(value: Column, schema: Column) -> Column:
     """The sorted array of ``path: keyword`` for each rule of a JSON Schema that a value breaks. Both are variants.
 
-    It checks ``type``, ``enum``, ``minimum``, ``maximum``, ``required``, ``properties``, ``additionalProperties``
-    and ``items`` at any depth, one level in each step. Other keywords are ignored.
+    It checks ``type``, ``enum``, ``const``, ``required``, ``properties``, ``additionalProperties``, ``items``,
+    ``uniqueItems``, and the bounds on numbers and on the lengths of strings and arrays, as draft 2020-12 defines them.
+    It does so at any depth, one level in each step. Other keywords, such as ``anyOf`` and ``pattern``, are ignored.
     """
 
     def state(nodes: Column, violations: Column) -> Column:
@@ -48,6 +49,9 @@ def _broken_rules(node: Column) -> Column:
 
     def broken(kind: Column) -> Column:
         number = F.when(kind == "number", _get(value, "$", "double"))
+        length = F.when(kind == "string", F.length(_get(value, "$", "string")))
+        items = F.when(kind == "array", _get(value, "$", "array<variant>"))
+        distinct_items = F.array_distinct(F.transform(items, lambda item: F.to_json(item)))
         kinds = F.array(kind, F.when(number == F.rint(number), "integer").otherwise(kind))
         allowed = F.coalesce(_get(schema, "$.type", "array<string>"), F.array(_get(schema, "$.type", "string")))
         choices = F.transform(_get(schema, "$.enum", "array<variant>"), lambda choice: F.to_json(choice))
@@ -55,8 +59,18 @@ def _broken_rules(node: Column) -> Column:
             "not allowed": ~_get(schema, "$", "boolean"),
             "type": ~F.arrays_overlap(allowed, kinds),
             "enum": ~F.array_contains(choices, F.to_json(value)),
+            "const": F.to_json(_get(schema, "$.const", "variant")) != F.to_json(value),
             "minimum": number < _get(schema, "$.minimum", "double"),
             "maximum": number > _get(schema, "$.maximum", "double"),
+            "exclusiveMinimum": number <= _get(schema, "$.exclusiveMinimum", "double"),
+            "exclusiveMaximum": number >= _get(schema, "$.exclusiveMaximum", "double"),
+            "minLength": length < _get(schema, "$.minLength", "long"),
+            "maxLength": length > _get(schema, "$.maxLength", "long"),
+            "minItems": F.array_size(items) < _get(schema, "$.minItems", "long"),
+            "maxItems": F.array_size(items) > _get(schema, "$.maxItems", "long"),
+            "uniqueItems": F.when(
+                _get(schema, "$.uniqueItems", "boolean"), F.array_size(distinct_items) < F.array_size(items)
+            ),
         }
         return F.array_compact(F.array(*(F.when(breaks, f": {keyword}") for keyword, breaks in rules.items())))
 

@@ -137,3 +137,31 @@ def test_arguments_are_held_against_every_level_of_their_schema(spark):
     violations = schema_violations(F.parse_json("text"), F.parse_json(F.lit(json.dumps(SEARCH))))
     arguments = literal_table(spark, [(text,) for text in cases], "text string")
     assert dict(arguments.select("text", violations).collect()) == cases
+
+
+def test_constants_and_bounds_apply_only_to_values_of_their_own_type(spark):
+    open_range, short_text = {"exclusiveMinimum": 0, "exclusiveMaximum": 1}, {"minLength": 1, "maxLength": 2}
+    small_set = {"minItems": 1, "maxItems": 2, "uniqueItems": True}
+    cases = [
+        ({"const": {"a": 1, "b": 2}}, {"b": 2.0, "a": 1}, []),
+        ({"const": 1}, "1", ["$: const"]),
+        ({"const": None}, None, []),
+        ({"const": None}, False, ["$: const"]),
+        (open_range, 0, ["$: exclusiveMinimum"]),
+        (open_range, 0.5, []),
+        (open_range, 1, ["$: exclusiveMaximum"]),
+        (open_range, "7", []),
+        (short_text, "", ["$: minLength"]),
+        (short_text, "😀😀", []),
+        (short_text, "abc", ["$: maxLength"]),
+        (short_text, 12345, []),
+        (small_set, [], ["$: minItems"]),
+        (small_set, [1, "1"], []),
+        (small_set, [1, 2, 1.0], ["$: maxItems", "$: uniqueItems"]),
+        (small_set, "aaa", []),
+        ({"uniqueItems": False}, [1, 1], []),
+    ]
+    rows = [(number, json.dumps(schema), json.dumps(value)) for number, (schema, value, _) in enumerate(cases)]
+    violations = schema_violations(F.parse_json("value"), F.parse_json("schema"))
+    found = literal_table(spark, rows, "number long, schema string, value string").select("number", violations)
+    assert dict(found.collect()) == {number: broken for number, (_, _, broken) in enumerate(cases)}
