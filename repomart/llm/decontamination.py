@@ -4,6 +4,9 @@ Every passage of every document is projected into a latent semantic space and co
 by cosine. Around each candidate, the longest common subsequence of words with the item decides. A looser match is
 enough if the item's answer stands there too, and a long verbatim excerpt counts however long the item is.
 
+The words around a short item dilute it, so such items are also compared with passages of about their own length.
+Passages that share a run of words are candidates whatever their cosine, so no verbatim copy or excerpt is missed.
+
 The benchmark is the query set. It is taken in blocks of bounded size, and each block is broadcast and held against
 all documents, which are never shuffled.
 """
@@ -19,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from repomart.llm.arrays import ranges
 from repomart.llm.batches import per_text, readable_text
 from repomart.llm.latent_space import PASSAGE_WORDS, STRIDE, Passages, fit_term_vectors, words_of
 from repomart.sources.storage import materialize
@@ -33,6 +37,9 @@ _LEAK = {
 }
 _LEAKS = pa.list_(pa.struct(_LEAK))
 
+# A cosine, the text and word offset of a passage, and the number of an item's passage, its target.
+_Candidate = tuple[float, int, int, int]
+
 # A paraphrase may be this much longer than the item, and its answer may stand this many words after it.
 _STRETCH = 1.5
 _ANSWER_DISTANCE = 64
@@ -40,14 +47,18 @@ _ANSWER_DISTANCE = 64
 # An item without an answer is a text to be completed, so its closing words serve as one.
 _CLOSING_WORDS = 8
 
+# The strides of the shorter passages. Each size serves the items that do not fill a passage of twice that size.
+_SHORT_STRIDES = (STRIDE // 2, STRIDE // 4)
+
 
 @dataclass(frozen=True)
 class Retrieval:
     """The latent space, what makes a passage a candidate, and what confirms it.
 
     A candidate needs ``min_cosine`` with a passage of the item, and must extend along that passage's vector for at
-    least ``min_extent`` of its length, so that one shared word among unknown ones is not enough. An overlap is the
-    share of the item's words in the common subsequence. An excerpt is ``excerpt_words`` of them in a row.
+    least ``min_extent`` of its length, so that one shared word among unknown ones is not enough. Sharing
+    ``min_common_words`` in a row with the item also makes a candidate. An overlap is the share of the item's words in
+    the common subsequence. An excerpt is ``excerpt_words`` of them in a row.
     """
 
     rank: int = 128
@@ -144,29 +155,57 @@ class _Index:
             vectors = np.vstack([step for _, step in self._passages.vectors(self._term_vectors)])
             self._lengths = np.maximum(np.linalg.norm(vectors, axis=1), 1e-12)
             self._directions = np.ascontiguousarray(vectors.T / self._lengths)
+            self._item_words = words.counts[self._passages.text]
+            hashes, targets = self._passages.runs(retrieval.min_common_words, len(self._vocabulary))
+            runs = np.unique(np.column_stack([hashes, targets.astype(np.uint64)]), axis=0)
+            self._run_hashes, self._run_targets = runs[:, 0].copy(), runs[:, 1].astype(np.int64)
 
     def search(self, texts: pa.Array) -> pa.Array:
         passages = Passages.of(words_of(texts), self._vocabulary)
         leaks: list[dict[int, dict]] = [{} for _ in range(len(texts))]
-        for cosine, passage, target in sorted(self._candidates(passages), key=lambda candidate: -candidate[0]):
-            text, item = passages.text[passage], self._passages.text[target]
+        for cosine, text, offset, target in self._candidates(passages):
+            item = self._passages.text[target]
             if item not in leaks[text]:
-                offset = int(passages.offset[passage])
                 if leak := self._confirmed(item, self._passages.offset[target], passages.terms_of_text(text), offset):
                     leaks[text][item] = dict(leak, item_id=self._item_ids[item], word_offset=offset, cosine=cosine)
         return pa.array([[found[item] for item in sorted(found)] for found in leaks], _LEAKS)
 
-    def _candidates(self, passages: Passages) -> Iterator[tuple[float, int, int]]:
-        """The cosine and the two numbers of all close pairs of a passage of the texts and one of the items."""
+    def _candidates(self, passages: Passages) -> Iterator[_Candidate]:
+        """Those of whole passages and then of ever shorter ones, each size from the highest cosine down."""
         if not len(self._passages.row):
             return
+        shortest = self._retrieval.min_common_words
+        sizes = [self._pairs(passages, np.arange(len(self._lengths)), passages.runs(shortest, len(self._vocabulary)))]
+        for stride in _SHORT_STRIDES:
+            targets = np.flatnonzero((self._item_words >= shortest) & (self._item_words < 4 * stride))
+            if len(targets):
+                sizes.append(self._pairs(passages.narrowed(stride), targets))
+        for pairs in sizes:
+            yield from sorted(pairs, key=lambda candidate: -candidate[0])
+
+    def _pairs(
+        self, passages: Passages, targets: np.ndarray, runs: tuple[np.ndarray, np.ndarray] | None = None
+    ) -> Iterator[_Candidate]:
+        """The pairs of a passage and a target that are close or, given all targets, share one of the ``runs``."""
+        directions, extents = self._directions[:, targets], self._retrieval.min_extent * self._lengths[targets]
         for first, vectors in passages.vectors(self._term_vectors):
-            along = vectors @ self._directions
-            far_enough = np.flatnonzero(along >= self._retrieval.min_extent * self._lengths)
-            passage, target = np.divmod(far_enough, len(self._lengths))
-            cosine = along[passage, target] / np.sqrt(np.einsum("ij,ij->i", vectors, vectors))[passage]
-            close = cosine >= self._retrieval.min_cosine
-            yield from zip(cosine[close].astype(float).round(4).tolist(), first + passage[close], target[close])
+            along = vectors @ directions
+            lengths = np.maximum(np.sqrt(np.einsum("ij,ij->i", vectors, vectors)), 1e-12)
+            pairs = np.flatnonzero(along >= extents)
+            pairs = pairs[along.take(pairs) / lengths[pairs // len(targets)] >= self._retrieval.min_cosine]
+            if runs:
+                pairs = np.union1d(pairs, self._sharing_runs(*runs, first, len(vectors)))
+            passage, target = np.divmod(pairs, len(targets))
+            cosine = (along.take(pairs) / lengths[passage]).astype(float).round(4)
+            columns = cosine, passages.text[first + passage], passages.offset[first + passage], targets[target]
+            yield from zip(*(column.tolist() for column in columns))
+
+    def _sharing_runs(self, hashes: np.ndarray, passage: np.ndarray, first: int, n_passages: int) -> np.ndarray:
+        """The pairs that share a run, as flat indices into a matrix of these passages by all targets."""
+        step = slice(*np.searchsorted(passage, [first, first + n_passages]))
+        low, high = (np.searchsorted(self._run_hashes, hashes[step], side) for side in ("left", "right"))
+        rows = np.repeat(passage[step] - first, high - low)
+        return rows * len(self._lengths) + self._run_targets[ranges(low, high - low)]
 
     def _confirmed(self, item: int, item_offset: int, terms: np.ndarray, offset: int) -> dict | None:
         """Compare an item with the words where it would stand if the two passages were aligned."""

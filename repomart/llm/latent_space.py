@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repomart.llm.arrays import bounds_of, owners, ranges
+from repomart.llm.arrays import bounds_of, mix, owners, ranges, window_hashes
 from repomart.llm.batches import Columns, map_groups, map_partitions, map_texts, readable_text
 from repomart.llm.expressions import in_sample
 from repomart.llm.text import DIGIT, LETTER, Words, lower_case_words
@@ -36,7 +36,7 @@ def words_of(texts: pa.Array) -> Words:
 
 @dataclass(frozen=True)
 class Passages:
-    """Texts as rows of ``STRIDE`` term numbers. Passage ``i`` is the rows ``row[i]`` and ``row[i] + 1``.
+    """Texts as rows of term numbers, a stride to a row. Passage ``i`` is the rows ``row[i]`` and ``row[i] + 1``.
 
     It starts at word ``offset[i]`` of text ``text[i]``. Unknown words and padding have the vocabulary's length.
     """
@@ -51,11 +51,28 @@ class Passages:
     def of(cls, words: Words, vocabulary: pa.Array) -> Self:
         """The passages that cover these texts. A text without words has none."""
         n_rows = np.where(words.counts > 0, np.maximum(-(-words.counts // STRIDE), 2), 0)
-        row_bounds, n_passages = bounds_of(n_rows), np.maximum(n_rows - 1, 0)
+        row_bounds = bounds_of(n_rows)
         terms = np.full(row_bounds[-1] * STRIDE, len(vocabulary))
         terms[ranges(row_bounds[:-1] * STRIDE, words.counts)] = words.places_in(vocabulary)
+        return cls._of_rows(terms.reshape(-1, STRIDE), row_bounds)
+
+    @classmethod
+    def _of_rows(cls, rows: np.ndarray, row_bounds: np.ndarray) -> Self:
+        n_passages = np.maximum(np.diff(row_bounds) - 1, 0)
         text, place = owners(bounds_of(n_passages)), ranges(0, n_passages)
-        return cls(terms.reshape(-1, STRIDE), row_bounds[text] + place, text, place * STRIDE, row_bounds)
+        return cls(rows, row_bounds[text] + place, text, place * rows.shape[1], row_bounds)
+
+    def narrowed(self, stride: int) -> Self:
+        """The same texts in shorter passages. The new stride must divide the present one."""
+        return self._of_rows(self.rows.reshape(-1, stride), self.row_bounds * (self.rows.shape[1] // stride))
+
+    def runs(self, length: int, unknown: int) -> tuple[np.ndarray, np.ndarray]:
+        """A hash of every ``length`` known words in a row, and the last passage that holds the first of them."""
+        terms, stride = self.rows.ravel(), self.rows.shape[1]
+        hashes, starts = window_hashes(mix(terms.astype(np.uint64)), self.row_bounds * stride, length)
+        n_unknown = bounds_of(terms == unknown)
+        known = n_unknown[starts] == n_unknown[starts + length]
+        return hashes[known], np.searchsorted(self.row, starts[known] // stride, "right") - 1
 
     def terms(self) -> np.ndarray:
         """A row of term numbers per passage."""

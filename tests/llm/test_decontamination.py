@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -97,6 +98,41 @@ def test_an_excerpt_of_a_long_item_counts_and_a_short_quotation_does_not(spark):
     assert {leak for leak in expected if lengths[leak[0]] >= 32} <= found
 
 
+def test_short_items_and_excerpts_are_found_in_a_full_block(spark):
+    short = [prose(10_000 + number, 8 + number % 12) for number in range(1200)]
+    items = short + [prose(20_000 + number, 60) for number in range(1000)]
+    assert 0.9 < sum(len(item) + 5 for item in items) / Retrieval().block_characters < 1
+    planted = [
+        *((f"copy of {len(item.split())}", number, item) for number, item in enumerate(short)),
+        *(("excerpt", number, " ".join(items[number].split()[number % 41 :][:20])) for number in range(1200, 1800)),
+        *(("reworded", number, reworded(item, 0.2, number)) for number, item in enumerate(short) if number % 12 > 1),
+    ]
+    # Only words that the benchmark knows dilute an item, so the words around it are drawn from there.
+    draw, known = random.Random(1), words(" ".join(items))
+    texts = [
+        " ".join([*draw.choices(known, k=draw.randrange(50)), text, *draw.choices(known, k=draw.randrange(50))])
+        for _, _, text in planted
+    ]
+
+    leaks = find_leaks(documents_frame(spark, numbered(texts)), benchmark(spark, items))
+
+    found = set(rows_of(leaks.select("doc_id", "item_id")))
+    expected = {(doc_id, item_id): kind for doc_id, (kind, item_id, _) in enumerate(planted)}
+    missed = Counter(kind for leak, kind in expected.items() if leak not in found)
+    assert not missed, str(sorted(missed.items()))
+    # An item made mostly of common words can also stand in a text by chance, but must then meet the same rule.
+    for doc_id, item_id in found - set(expected):
+        item = words(items[item_id])
+        assert longest_common_subsequence(item, words(texts[doc_id])) >= max(8, 0.7 * len(item))
+
+
+def test_copies_are_dropped_even_if_no_passage_is_close_enough(spark):
+    items = [prose(3000 + length, length) for length in range(7, 40)]
+    documents = documents_frame(spark, numbered(hidden(item, seed) for seed, item in enumerate(items)))
+    kept = without_leaks(documents, benchmark(spark, items), Retrieval(min_cosine=2))
+    assert rows_of(kept.select("doc_id")) == [(0,)]
+
+
 def test_odd_rows_and_a_benchmark_in_several_blocks(spark):
     leaking = [document(1, f"{prose(1, 100_000)} {ITEMS[3]}"), document(None, ITEMS[4]), *[document(2, ITEMS[9])] * 2]
     documents = documents_frame(spark, [*odd_documents(), *leaking])
