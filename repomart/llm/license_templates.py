@@ -1,6 +1,6 @@
 """The customary wording of common license notices, as (label, family, text).
 
-Labels of one family exclude each other, so a document gets the one that fits best.
+Labels of one family exclude each other, so each notice in a document gets the one that fits it best.
 """
 
 _GNU_NOTICE = (

@@ -8,20 +8,25 @@ The join follows PPJoin (Xiao et al., 2008). Words are numbered from the rarest
 pair needs ``n`` common words, then the block has at least ``n`` (length filter), both sets share a word before their
 last ``n - 1`` (prefix filter), and both have ``n`` left from their first shared word on (positional filter).
 No filter can lose a match, and the pairs that pass them are counted exactly.
+
+Templates of one family differ in a word or two, so a notice matches several. Each match is therefore aligned with its
+block to find the words where it stands, and competes only with the matches of its family that claim one of them.
 """
 
 import string
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from repomart.llm.arrays import owners, run_bounds
-from repomart.llm.batches import Columns, map_texts, readable_text
+from repomart.llm.arrays import bounds_of, owners, ranges, run_bounds
+from repomart.llm.batches import Columns, map_partitions, map_texts, readable_text
 from repomart.llm.license_templates import TEMPLATES
 from repomart.llm.text import NOT_ASCII, Texts, Words, character_class
 from repomart.sources.literals import literal_table
@@ -37,7 +42,14 @@ MAX_TEMPLATE_WORDS = 2_000_000
 
 _WORD_CHARACTERS = character_class(string.ascii_lowercase + string.digits) | NOT_ASCII
 
-_BLOCKS = "doc_id long, stride long, first_word long, tokens array<long>"
+# In an alignment, leaving out a word of the template costs as much as skipping this many words of the text.
+_OMISSION_COST = 2
+
+_BLOCKS = "doc_id long, text_hash long, stride long, first_word long, tokens array<long>, words array<long>"
+_PLACES = (
+    "doc_id long, text_hash long, label string, family string, containment double, "
+    "start long, end long, scattered boolean, share double, overlap long"
+)
 _TEMPLATES = "template long, label string, family string, wanted array<long>, needed long"
 _PREFIXES = "template long, stride long, token long, needed long"
 _MENTIONS = "doc_id long, n_words long, n_base long, first_word long, last_word long, base_labels array<string>"
@@ -48,6 +60,7 @@ class _Template:
     label: str
     family: str
     stride: int
+    words: list[int]
     tokens: list[int]
     needed: int
 
@@ -56,6 +69,14 @@ class _Template:
         return self.tokens[: len(self.tokens) - self.needed + 1]
 
 
+class _Place(NamedTuple):
+    start: int
+    end: int
+    scattered: bool
+    share: float
+    overlap: int
+
+
 def scan_licenses(
     documents: DataFrame,
     templates: Sequence[tuple[str, str, str]] = TEMPLATES,
@@ -64,18 +85,24 @@ def scan_licenses(
 ) -> DataFrame:
     """One row per document (``doc_id``, ``text``): its ``phrase_mentions``, all its ``labels``, and a ``score``.
 
-    The labels are those of the phrases and, for each family with a matching block, that of its best template. Ties go
-    to the template with more common words, then to the label that sorts first. The score is the highest containment
-    of any match, or 0. A null text counts as empty. Repeated rows are each returned, and rows with the same id, null
-    included, share their matches. Other columns are ignored, and an empty table gives no rows.
+    The labels are those of the phrases and of all notices. Where matches of one family claim the same word, one whose
+    words stand together beats one whose words are scattered. Then the larger share of the template wins, then more
+    common words, then the label that sorts first. The score is the highest containment of any match, or 0.
+    A null text counts as empty. Repeated rows are each returned, and rows with the same id, null included, share
+    their matches. Other columns are ignored, and an empty table gives no rows.
     """
-    order = F.struct(-F.col("containment"), -F.col("overlap"), "label")
+    rivals = ["doc_id", "text_hash", "family"]
     best = (
-        matching_blocks(documents, templates, min_containment)
-        .groupBy("doc_id", "family")
-        .agg(F.min(order)["label"].alias("label"), F.max("containment").alias("containment"))
+        _places(*_matches(documents, templates, min_containment))
+        .withColumn("rank", F.struct("scattered", -F.col("share"), -F.col("overlap"), "label"))
+        .groupBy(*rivals, "start", "end", "rank")
+        .agg(F.max("containment").alias("containment"))
+        .withColumn("word", F.explode(F.sequence("start", F.col("end") - 1)))
+        .withColumn("leads", F.col("rank") == F.min("rank").over(Window.partitionBy(*rivals, "word")))
+        .groupBy(*rivals, "start", "end", "rank")
+        .agg(F.every("leads").alias("wins"), F.max("containment").alias("containment"))
         .groupBy(F.col("doc_id").alias("matched_id"))
-        .agg(F.collect_set("label").alias("labels"), F.max("containment").alias("score"))
+        .agg(F.expr("collect_set(rank.label) FILTER (WHERE wins) AS labels"), F.max("containment").alias("score"))
     )
     labels = F.array_sort(F.array_union("base_labels", F.coalesce("labels", F.array())))
     scanned = phrase_mentions(documents, phrases).join(best, F.expr("doc_id <=> matched_id"), "left")
@@ -89,37 +116,8 @@ def matching_blocks(
 
     A block is the ``block_words`` words from ``first_word`` on. ``template`` is the index in the given list.
     """
-    if not 0 < min_containment <= 1:
-        raise ValueError("min_containment must be above 0 and at most 1.")
-    spark, words = documents.sparkSession, _words(pa.array([text for _, _, text in templates], pa.string()))
-    if not 0 < len(words.strings) <= MAX_TEMPLATE_WORDS or not words.counts.all():
-        raise ValueError(f"Every template needs a word, and all together may have {MAX_TEMPLATE_WORDS}.")
-    vocabulary = _rarest_first(documents, words.strings.unique())
-    sets = [
-        _as_set(label, family, tokens, min_containment)
-        for (label, family, _), tokens in zip(templates, np.split(words.places_in(vocabulary), words.bounds[1:-1]))
-    ]
-    prefixes = [(number, of.stride, token, of.needed) for number, of in enumerate(sets) for token in of.prefix]
-    details = [(number, of.label, of.family, of.tokens, of.needed) for number, of in enumerate(sets)]
-    probes = _blocks(documents, vocabulary, sets).select("*", F.posexplode("tokens").alias("position", "token"))
-    return (
-        probes.join(F.broadcast(literal_table(spark, prefixes, _PREFIXES)), ["stride", "token"])
-        .where("size(tokens) - position >= needed")
-        .join(F.broadcast(literal_table(spark, details, _TEMPLATES)), ["template", "needed"])
-        .withColumn("common", F.array_intersect("tokens", "wanted"))
-        # A pair that shares several prefix words counts only at the first of them.
-        .where("size(common) >= needed AND token = array_min(common)")
-        .selectExpr(
-            "doc_id",
-            "first_word",
-            "2 * stride AS block_words",
-            "template",
-            "label",
-            "family",
-            "size(common) AS overlap",
-            "size(common) / size(wanted) AS containment",
-        )
-    )
+    matches, _ = _matches(documents, templates, min_containment)
+    return matches.drop("text_hash", "words")
 
 
 def phrase_mentions(documents: DataFrame, phrases: Mapping[str, str] = PHRASES) -> DataFrame:
@@ -155,6 +153,46 @@ def phrase_mentions(documents: DataFrame, phrases: Mapping[str, str] = PHRASES)
     return map_texts(documents.select("doc_id", readable_text()), find, _MENTIONS)
 
 
+def _matches(
+    documents: DataFrame, templates: Sequence[tuple[str, str, str]], min_containment: float
+) -> tuple[DataFrame, list[_Template]]:
+    """The matching blocks with their ``words`` and a ``text_hash``, and the templates in the same word numbers."""
+    if not 0 < min_containment <= 1:
+        raise ValueError("min_containment must be above 0 and at most 1.")
+    spark, words = documents.sparkSession, _words(pa.array([text for _, _, text in templates], pa.string()))
+    if not 0 < len(words.strings) <= MAX_TEMPLATE_WORDS or not words.counts.all():
+        raise ValueError(f"Every template needs a word, and all together may have {MAX_TEMPLATE_WORDS}.")
+    vocabulary = _rarest_first(documents, words.strings.unique())
+    sets = [
+        _as_set(label, family, tokens, min_containment)
+        for (label, family, _), tokens in zip(templates, np.split(words.places_in(vocabulary), words.bounds[1:-1]))
+    ]
+    prefixes = [(number, of.stride, token, of.needed) for number, of in enumerate(sets) for token in of.prefix]
+    details = [(number, of.label, of.family, of.tokens, of.needed) for number, of in enumerate(sets)]
+    probes = _blocks(documents, vocabulary, sets).select("*", F.posexplode("tokens").alias("position", "token"))
+    matches = (
+        probes.join(F.broadcast(literal_table(spark, prefixes, _PREFIXES)), ["stride", "token"])
+        .where("size(tokens) - position >= needed")
+        .join(F.broadcast(literal_table(spark, details, _TEMPLATES)), ["template", "needed"])
+        .withColumn("common", F.array_intersect("tokens", "wanted"))
+        # A pair that shares several prefix words counts only at the first of them.
+        .where("size(common) >= needed AND token = array_min(common)")
+        .selectExpr(
+            "doc_id",
+            "text_hash",
+            "words",
+            "first_word",
+            "2 * stride AS block_words",
+            "template",
+            "label",
+            "family",
+            "size(common) AS overlap",
+            "size(common) / size(wanted) AS containment",
+        )
+    )
+    return matches, sets
+
+
 def _words(texts: pa.Array) -> Words:
     return Texts.of(pc.ascii_lower(texts)).words(_WORD_CHARACTERS)
 
@@ -175,11 +213,11 @@ def _rarest_first(documents: DataFrame, vocabulary: pa.Array) -> pa.Array:
 def _as_set(label: str, family: str, words: np.ndarray, min_containment: float) -> _Template:
     tokens = np.unique(words).tolist()
     needed = next(n for n in range(1, len(tokens) + 1) if n / len(tokens) >= min_containment)
-    return _Template(label, family, 1 << (len(words) - 1).bit_length(), tokens, needed)
+    return _Template(label, family, 1 << (len(words) - 1).bit_length(), words.tolist(), tokens, needed)
 
 
 def _blocks(documents: DataFrame, vocabulary: pa.Array, templates: list[_Template]) -> DataFrame:
-    """The sorted token sets of the blocks that are long enough for some template and hold a word of some prefix."""
+    """The sorted token sets and the words of the blocks that are long enough for a template and hold a prefix word."""
     filters: dict[int, tuple[int, np.ndarray]] = {}
     for template in templates:
         shortest, in_prefix = filters.get(template.stride) or (template.needed, np.zeros(len(vocabulary), bool))
@@ -205,11 +243,64 @@ def _blocks(documents: DataFrame, vocabulary: pa.Array, templates: list[_Templat
             sets.append(pa.ListArray.from_arrays(bounds, token).take(chosen))
         start = np.concatenate(starts)
         text = np.searchsorted(words.bounds, start, "right") - 1
+        lengths = np.minimum(2 * np.concatenate(strides), words.bounds[text + 1] - start)
         return {
             "doc_id": batch["doc_id"].take(text),
+            "text_hash": batch["text_hash"].take(text),
             "stride": np.concatenate(strides),
             "first_word": start - words.bounds[text],
             "tokens": pa.concat_arrays(sets),
+            "words": pa.ListArray.from_arrays(bounds_of(lengths), tokens[ranges(start, lengths)].astype(np.int64)),
         }
 
-    return map_texts(documents.select("doc_id", readable_text()), cut, _BLOCKS)
+    texts = documents.select("doc_id", readable_text()).withColumn("text_hash", F.xxhash64("text"))
+    return map_texts(texts, cut, _BLOCKS)
+
+
+def _places(matches: DataFrame, templates: list[_Template]) -> DataFrame:
+    """The words from ``start`` to before ``end`` that each match claims in its text, and how well it fits them."""
+    kept = ["doc_id", "text_hash", "label", "family", "containment"]
+
+    def locate(batch: pa.RecordBatch) -> Columns:
+        in_block = cache(lambda number, words: _places_in_block(templates[number], words))
+        found = list(map(in_block, batch["template"].to_pylist(), map(tuple, batch["words"].to_pylist())))
+        match = owners(bounds_of([len(places) for places in found]))
+        columns = {
+            name: [place[field] for places in found for place in places] for field, name in enumerate(_Place._fields)
+        }
+        for name in ("start", "end"):
+            columns[name] = batch["first_word"].to_numpy()[match] + np.array(columns[name], np.int64)
+        return columns | {name: batch[name].take(match) for name in kept}
+
+    matches = matches.select(*kept, "template", "first_word", "words")
+    return map_partitions(matches, lambda batches: map(locate, batches), _PLACES)
+
+
+def _places_in_block(template: _Template, words: Sequence[int]) -> list[_Place]:
+    """The best alignments that hold enough of the template or, if none does, the stretch of all its common words."""
+    wanted = set(template.tokens)
+
+    def place(start: int, end: int, scattered: bool) -> _Place:
+        overlap = len(wanted.intersection(words[start:end]))
+        return _Place(start, end, scattered, overlap / len(wanted), overlap)
+
+    aligned = (place(start, end, False) for start, end in _alignments(template.words, np.array(words)))
+    if together := [each for each in aligned if each.overlap >= template.needed]:
+        return together
+    common = [at for at, word in enumerate(words) if word in wanted]
+    return [place(common[0], common[-1] + 1, True)]
+
+
+def _alignments(wanted: Sequence[int], words: np.ndarray) -> list[tuple[int, int]]:
+    """The start and end of the stretches of ``words`` that are cheapest to reach by omitting and skipping words."""
+    # For each end, one number holds the cost so far, in multiples of ``unit``, and the start as the remainder.
+    unit = len(words) + 1
+    best = np.arange(unit)
+    skipped = unit * best
+    for word in wanted:
+        step = best + _OMISSION_COST * unit
+        np.minimum(step[1:], best[:-1], out=step[1:], where=words == word)
+        best = np.minimum.accumulate(step - skipped) + skipped
+    cost, start = np.divmod(best, unit)
+    ends = np.flatnonzero(cost == cost.min())
+    return list(zip(start[ends].tolist(), ends.tolist()))

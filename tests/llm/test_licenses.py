@@ -3,12 +3,14 @@
 import random
 import re
 from collections import Counter
+from itertools import product
 
 import pytest
 
+from repomart.llm.license_templates import TEMPLATES
 from repomart.llm.licenses import PHRASES, matching_blocks, scan_licenses
 from tests.compare import rows_of
-from tests.llm.corpus import documents_frame, numbered, odd_documents, prose
+from tests.llm.corpus import document, documents_frame, numbered, odd_documents, prose
 
 
 def words(text: str | None) -> list[str]:
@@ -71,6 +73,31 @@ def test_notices_and_phrases_are_labelled_among_odd_rows(spark, cases):
     assert [by_id[doc_id].score for doc_id in (0, 3, 9000)] == [1, 0, 0]
 
 
+@pytest.mark.parametrize("distance", [0, 3, 200])
+def test_two_notices_of_a_family_give_both_labels_and_no_other(spark, distance):
+    pairs = [(one, other) for one, other in product(TEMPLATES, repeat=2) if one[1] == other[1]]
+    cases = {
+        f"{prose(1, before)} {one[2]}\n{prose(2, distance)}\n{other[2]}": sorted({one[0], other[0]})
+        for (one, other), before in product(pairs, [*range(8), 19, 30])
+    }
+    found = scan_licenses(documents_frame(spark, numbered(cases)), phrases={"absent phrase": "none"})
+    labels = [row.labels for row in found.orderBy("doc_id").collect()]
+    wrong = [(text, given) for text, given in zip(cases, labels, strict=True) if given != cases[text]]
+    assert not wrong, f"{len(wrong)} of {len(cases)}: {wrong[:3]}"
+
+
+def test_a_notice_with_scattered_words_has_one_label_beside_a_distant_one(spark):
+    scattered = "4.0 International License, of the Attribution and NonCommercial kind, as written by Creative Commons"
+    texts = [scattered, f"{scattered} {prose(1)} Licensed under CC BY-SA 4.0"]
+    found = scan_licenses(documents_frame(spark, numbered(texts))).orderBy("doc_id").collect()
+    assert [row.labels for row in found] == [["cc-by-nc"], ["cc-by", "cc-by-nc", "cc-by-sa"]]
+
+
+def test_notices_in_different_texts_with_one_id_do_not_compete(spark):
+    rows = [document(None, f"Licensed under the GNU {kind} General Public License") for kind in ("Lesser", "Affero")]
+    assert [row.labels for row in scan_licenses(documents_frame(spark, rows)).collect()] == [["agpl", "lgpl"]] * 2
+
+
 def test_an_empty_table_has_no_findings_and_an_empty_template_is_refused(spark):
     assert scan_licenses(documents_frame(spark, [])).isEmpty()
     with pytest.raises(ValueError, match="needs a word"):
