@@ -32,29 +32,37 @@ class Suspicion:
 
 
 def secret_spans(text: Column, model: RandomnessModel, suspicion: Suspicion = Suspicion()) -> Column:
-    """An array of (``kind``, ``start``, ``end``) in code points, by start and then in the order of ``KINDS``.
+    """An array of (``kind``, ``start``, ``end``, ``value_start``) in code points, by start and then as in ``KINDS``.
 
-    The span of an assignment is its value. Spans of different kinds may overlap. A null or empty text has none.
+    A span is a whole match, so that of an assignment starts at its name. The secret itself runs from ``value_start``
+    to the end. Spans of different kinds may overlap. A null or empty text has none.
     """
     text = F.coalesce(text, F.lit(""))
 
-    def value_of(assignment: Column) -> Column:
-        length = F.length(F.regexp_extract(assignment["value"], _ASSIGNMENT, 2))
-        return assignment.withField("start", assignment["end"] - length)
+    def with_value(assignment: Column) -> Column:
+        return assignment.withField("value", F.regexp_extract(assignment["value"], _ASSIGNMENT, 2))
+
+    def long_enough(assignment: Column) -> Column:
+        return F.length(assignment["value"]) >= _SHORTEST_ASSIGNED
 
     def looks_random(found: Column) -> Column:
         needed = F.greatest(F.lit(suspicion.min_bits), _length(found) * suspicion.min_bits_per_character)
         return found["value"].rlike("[A-Za-z]") & (model.log_likelihood_ratio(found["value"]) >= needed)
 
     def numbered(kind: int, spans: Column) -> Column:
-        return F.transform(spans, lambda span: _struct(start=span["start"], kind=F.lit(kind), end=span["end"]))
+        def sortable(span: Column) -> Column:
+            value_start = span["end"] - F.length(span["value"])
+            return _struct(start=span["start"], kind=F.lit(kind), end=span["end"], value_start=value_start)
+
+        return F.transform(spans, sortable)
 
     def named(span: Column) -> Column:
-        return _struct(kind=F.lit(list(KINDS))[span["kind"]], start=span["start"], end=span["end"])
+        kind = F.lit(list(KINDS))[span["kind"]]
+        return _struct(kind=kind, start=span["start"], end=span["end"], value_start=span["value_start"])
 
     long_string = f"(?<!{ALPHABET_PATTERN}){ALPHABET_PATTERN}{{{suspicion.min_length},}}=*"
     by_kind = (
-        F.filter(F.transform(matches(text, _ASSIGNMENT), value_of), lambda value: _length(value) >= _SHORTEST_ASSIGNED),
+        F.filter(F.transform(matches(text, _ASSIGNMENT), with_value), long_enough),
         matches(text, _ACCESS_KEY),
         matches(text, _HEXADECIMAL),
         F.filter(matches(text, long_string), looks_random),
@@ -71,7 +79,7 @@ def scan_secrets(documents: DataFrame, model: RandomnessModel, suspicion: Suspic
 
 
 def mask_secrets(documents: DataFrame, model: RandomnessModel, suspicion: Suspicion = Suspicion()) -> DataFrame:
-    """Replace each stretch of touching or overlapping secrets in ``text`` by ``MASK``.
+    """Replace each stretch of touching or overlapping secrets in ``text`` by ``MASK``. Assignments keep their names.
 
     All rows and other columns are kept. A text without secrets is unchanged, and null stays null.
     """
@@ -83,7 +91,7 @@ def _masked(text: Column, spans: Column) -> Column:
     # With starts and ends sorted apart, text is outside all spans exactly between an end and the next start.
     gaps = F.arrays_zip(
         F.array_prepend(F.sort_array(spans["end"]), F.lit(0).cast("long")).alias("start"),
-        F.array_append(F.sort_array(spans["start"]), F.length(text).cast("long")).alias("end"),
+        F.array_append(F.sort_array(spans["value_start"]), F.length(text).cast("long")).alias("end"),
     )
     visible = F.filter(gaps, lambda gap, i: (_length(gap) > 0) | (i == 0) | (i == F.size(spans)))
     parts = F.transform(visible, lambda gap: F.substr(text, gap["start"] + 1, _length(gap)))

@@ -32,7 +32,7 @@ def pattern_spans(text: str) -> list[str]:
     assignment = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     rules = [(assignment, 2, 6), ("AKIA[A-Z0-9]+", 0, 20), ("[0-9a-f]+", 0, 24)]
     found = [
-        (match.start(group), kind, match.end(group))
+        (match.start(), kind, match.end())
         for kind, (pattern, group, shortest) in enumerate(rules)
         for match in re.finditer(pattern, text)
         if len(match[group]) >= shortest
@@ -65,6 +65,22 @@ def test_the_patterns_find_what_python_finds(spark, tmp_path):
     assert not any(node in plan_of(findings) for node in ("Python", "Arrow", "Exchange"))
 
 
+def test_an_assignment_spans_its_name_and_only_its_value_must_be_long(spark, tmp_path):
+    cases = {
+        '😀 Token = "hunter22"': "assign:2:19",
+        "password=short": "",
+        f"secret:{HEX}": "assign:0:39,hex:7:39",
+        f"{HEX}api_key={ACCESS_KEY}": "hex:0:33,assign:32:62,access:40:62",
+    }
+    add_file(tmp_path, DOCUMENTS, numbered(cases))
+
+    found = secret_findings(spark, str(tmp_path)).orderBy("doc_id").collect()
+
+    for row, spans in zip(found, cases.values(), strict=True):
+        assert ",".join(span for span in row.spans.split(",") if span.startswith(PATTERN_KINDS)) == spans
+        assert row.base_sha256 == hashlib.sha256(spans.encode()).hexdigest()
+
+
 def test_the_model_tells_unseen_keys_from_unseen_identifiers(spark, model):
     draw = random.Random(2)
     alphabets = ["0123456789abcdef", string.ascii_letters + string.digits, string.ascii_uppercase + string.digits]
