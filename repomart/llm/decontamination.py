@@ -11,7 +11,7 @@ The benchmark is the query set. It is taken in blocks of bounded size, and each
 all documents, which are never shuffled.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from repomart.llm.arrays import ranges
 from repomart.llm.batches import per_text, readable_text
-from repomart.llm.latent_space import PASSAGE_WORDS, STRIDE, Passages, fit_term_vectors, words_of
+from repomart.llm.latent_space import PASSAGE_WORDS, STRIDE, Passages, fit_term_vectors, vectors_by_size, words_of
 from repomart.sources.storage import materialize
 
 _LEAK = {
@@ -62,7 +62,6 @@ class Retrieval:
     """
 
     rank: int = 128
-    sample_passages: int = 20_000
     power_iterations: int = 1
     min_cosine: float = 0.45
     min_extent: float = 0.35
@@ -150,7 +149,7 @@ class _Index:
         self._answers = [answer or item[-_CLOSING_WORDS:] for item, answer in zip(self._items, given)]
         self._passages = Passages.of(words, self._vocabulary)
         if len(words.strings):
-            fit = retrieval.rank, retrieval.sample_passages, retrieval.power_iterations
+            fit = retrieval.rank, retrieval.power_iterations
             self._term_vectors = fit_term_vectors(documents, block, self._vocabulary, *fit)
             vectors = np.vstack([step for _, step in self._passages.vectors(self._term_vectors)])
             self._lengths = np.maximum(np.linalg.norm(vectors, axis=1), 1e-12)
@@ -175,20 +174,26 @@ class _Index:
         if not len(self._passages.row):
             return
         shortest = self._retrieval.min_common_words
-        sizes = [self._pairs(passages, np.arange(len(self._lengths)), passages.runs(shortest, len(self._vocabulary)))]
+        runs = passages.runs(shortest, len(self._vocabulary))
+        sizes, finders = [passages], [self._pair_finder(passages, np.arange(len(self._lengths)), runs)]
         for stride in _SHORT_STRIDES:
             targets = np.flatnonzero((self._item_words >= shortest) & (self._item_words < 4 * stride))
             if len(targets):
-                sizes.append(self._pairs(passages.narrowed(stride), targets))
-        for pairs in sizes:
+                sizes.append(passages.narrowed(stride))
+                finders.append(self._pair_finder(sizes[-1], targets))
+        found: list[list[_Candidate]] = [[] for _ in sizes]
+        for size, first, vectors in vectors_by_size(sizes, self._term_vectors):
+            found[size] += finders[size](first, vectors)
+        for pairs in found:
             yield from sorted(pairs, key=lambda candidate: -candidate[0])
 
-    def _pairs(
+    def _pair_finder(
         self, passages: Passages, targets: np.ndarray, runs: tuple[np.ndarray, np.ndarray] | None = None
-    ) -> Iterator[_Candidate]:
-        """The pairs of a passage and a target that are close or, given all targets, share one of the ``runs``."""
+    ) -> Callable[[int, np.ndarray], Iterator[_Candidate]]:
+        """Finds a step's pairs of a passage and a target that are close or, given all targets, share a run."""
         directions, extents = self._directions[:, targets], self._retrieval.min_extent * self._lengths[targets]
-        for first, vectors in passages.vectors(self._term_vectors):
+
+        def find(first: int, vectors: np.ndarray) -> Iterator[_Candidate]:
             along = vectors @ directions
             lengths = np.maximum(np.sqrt(np.einsum("ij,ij->i", vectors, vectors)), 1e-12)
             pairs = np.flatnonzero(along >= extents)
@@ -198,7 +203,9 @@ class _Index:
             passage, target = np.divmod(pairs, len(targets))
             cosine = (along.take(pairs) / lengths[passage]).astype(float).round(4)
             columns = cosine, passages.text[first + passage], passages.offset[first + passage], targets[target]
-            yield from zip(*(column.tolist() for column in columns))
+            return zip(*(column.tolist() for column in columns))
+
+        return find
 
     def _sharing_runs(self, hashes: np.ndarray, passage: np.ndarray, first: int, n_passages: int) -> np.ndarray:
         """The pairs that share a run, as flat indices into a matrix of these passages by all targets."""
@@ -212,7 +219,7 @@ class _Index:
         wanted, answer, limits = self._items[item], self._answers[item], self._retrieval
         start = max(int(offset - _STRETCH * item_offset) - STRIDE, 0)
         end = offset + max(int(_STRETCH * (len(wanted) - item_offset)), PASSAGE_WORDS) + STRIDE
-        common = longest_common_subsequence(wanted, terms[start:end].tolist())
+        common = longest_common_subsequence(wanted, list(filter(set(wanted).__contains__, terms[start:end].tolist())))
         if common < limits.min_common_words:
             return None
         overlap, run = common / len(wanted), limits.excerpt_words

@@ -1,11 +1,12 @@
-"""Latent semantic analysis of passages: TF-IDF weights from all documents, and a distributed randomised SVD.
+"""Latent semantic analysis of passages: TF-IDF weights and a distributed randomised SVD, both from all documents.
 
 A passage is 32 consecutive words, and one starts every 16 words. The SVD is the subspace iteration of Halko,
 Martinsson and Tropp (2011). The matrix stays in Spark; only its products with a thin basis are brought together.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched, pairwise
 from typing import Self
 
 import numpy as np
@@ -13,9 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repomart.llm.arrays import bounds_of, mix, owners, ranges, window_hashes
-from repomart.llm.batches import Columns, map_groups, map_partitions, map_texts, readable_text
-from repomart.llm.expressions import in_sample
+from repomart.llm.arrays import bounds_of, mix, owners, ranges, run_bounds, window_hashes
+from repomart.llm.batches import Columns, map_partitions, map_texts, readable_text
 from repomart.llm.text import DIGIT, LETTER, Words, lower_case_words
 from repomart.sources.storage import Scratch
 
@@ -25,8 +25,11 @@ PASSAGE_WORDS = 2 * STRIDE
 _WORD_CHARACTERS = LETTER | DIGIT
 _OVERSAMPLING = 8
 _ROWS_PER_STEP = 256
-_ROWS_PER_TASK = 4096
-_TERMS_PER_STRIPE = 1024
+_STEPS_PER_SUM = 48
+_PASSAGES_PER_STRETCH = 64
+_PACKED = np.dtype("<i4")
+_LONGEST_FLOAT32_SUM = 512
+_ROUNDING_NOISE = 1e-9
 
 
 def words_of(texts: pa.Array) -> Words:
@@ -56,6 +59,13 @@ class Passages:
         terms[ranges(row_bounds[:-1] * STRIDE, words.counts)] = words.places_in(vocabulary)
         return cls._of_rows(terms.reshape(-1, STRIDE), row_bounds)
 
+    @classmethod
+    def of_stretches(cls, stretches: pa.Array) -> Self:
+        """The passages of some ``stretches``, packed or as lists of numbers. Each counts as a text."""
+        lists = [np.frombuffer(terms, _PACKED) if isinstance(terms, bytes) else terms for terms in stretches.tolist()]
+        row_bounds = bounds_of([len(terms) // STRIDE for terms in lists])
+        return cls._of_rows(np.concatenate(lists).reshape(-1, STRIDE), row_bounds)
+
     @classmethod
     def _of_rows(cls, rows: np.ndarray, row_bounds: np.ndarray) -> Self:
         n_passages = np.maximum(np.diff(row_bounds) - 1, 0)
@@ -78,97 +88,158 @@ class Passages:
         """A row of term numbers per passage."""
         return np.hstack([self.rows[self.row], self.rows[self.row + 1]])
 
+    def stretches(self) -> list[bytes]:
+        """The term numbers in pieces of bounded length, which overlap so that each passage lies in exactly one.
+
+        They are packed, since Spark writes and reads bytes much faster than arrays.
+        """
+        opens = self.offset % (_PASSAGES_PER_STRETCH * STRIDE) == 0
+        rows, starts = self.rows.astype(_PACKED), self.row[opens]
+        ends = np.minimum(starts + _PASSAGES_PER_STRETCH + 1, self.row_bounds[self.text[opens] + 1])
+        return [rows[start:end].tobytes() for start, end in zip(starts.tolist(), ends.tolist())]
+
     def terms_of_text(self, number: int) -> np.ndarray:
         """The term numbers of one text, with its padding."""
         return self.rows[self.row_bounds[number] : self.row_bounds[number + 1]].ravel()
 
     def vectors(self, term_vectors: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """In steps, the number of a first passage, and the latent vectors of the passages from there on."""
-        for first in range(0, len(self.row), _ROWS_PER_STEP):
-            row = self.row[first : first + _ROWS_PER_STEP]
-            sums = np.zeros((row[-1] + 2 - row[0], term_vectors.shape[1]), np.float32)
-            for column in self.rows[row[0] : row[-1] + 2].T:
-                sums += term_vectors.take(column, axis=0)
-            yield first, (sums[:-1] + sums[1:])[row - row[0]]
+        return ((first, vectors) for _, first, vectors in vectors_by_size([self], term_vectors))
+
+
+def vectors_by_size(sizes: Sequence[Passages], term_vectors: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
+    """The ``vectors`` of some passages and of ever more ``narrowed`` ones, each step with the number of its size.
+
+    Words are looked up only for the shortest stride, whose sums add up to those of the longer ones.
+    """
+    whole = sizes[0]
+    for start, end in pairwise([*whole.row[::_ROWS_PER_STEP], len(whole.rows)]):
+        rows = whole.rows[start : end + 1]
+        columns = rows.reshape(-1, sizes[-1].rows.shape[1]).T
+        sums = term_vectors.take(columns[0], axis=0)
+        for column in columns[1:]:
+            sums += term_vectors.take(column, axis=0)
+        for size, passages in reversed(list(enumerate(sizes))):
+            per_row = rows.shape[1] // passages.rows.shape[1]
+            while len(sums) > per_row * len(rows):
+                sums = sums[::2] + sums[1::2]
+            first, last = np.searchsorted(passages.row, [start * per_row, end * per_row])
+            yield size, first, (sums[:-1] + sums[1:]).take(passages.row[first:last] - start * per_row, axis=0)
 
 
 def fit_term_vectors(
-    documents: DataFrame, targets: DataFrame, vocabulary: pa.Array, rank: int, sample_passages: int, iterations: int
+    documents: DataFrame, targets: DataFrame, vocabulary: pa.Array, rank: int, iterations: int
 ) -> np.ndarray:
     """A row per term, and a last one of zeros, whose sum over a passage is its TF-IDF vector in the latent space.
 
-    Inverse frequencies count every passage of every document. The space is fitted to all passages of the ``targets``
-    and to the middle passage of about ``sample_passages`` documents, with both kinds weighing the same in total.
+    Inverse frequencies count every passage of every document. The space is fitted to all of those and to all passages
+    of the ``targets``, with both kinds weighing the same in total.
     """
-    idf = _inverse_frequencies(documents, vocabulary)
-
-    def rows(texts: DataFrame, is_target: bool) -> DataFrame:
-        def cut(batch: pa.RecordBatch) -> Columns:
-            passages = Passages.of(words_of(batch["text"]), vocabulary)
-            is_middle = passages.offset == (np.diff(passages.row_bounds)[passages.text] - 1) // 2 * STRIDE
-            terms = passages.terms()[is_middle | is_target]
-            return {"terms": pa.FixedSizeListArray.from_arrays(terms.ravel(), PASSAGE_WORDS)}
 
-        passages = map_texts(texts.select(readable_text()), cut, "terms array<long>")
-        return passages.withColumn("is_target", F.lit(is_target))
+    def cut(batch: pa.RecordBatch) -> Columns:
+        return {"terms": Passages.of(words_of(batch["text"]), vocabulary).stretches()}
 
-    sample = documents.where(in_sample(sample_passages / max(documents.count(), 1)))
     with Scratch() as scratch:
-        both = rows(sample, is_target=False).union(rows(targets, is_target=True))
-        matrix = scratch.materialize(both.repartition(sample_passages // _ROWS_PER_TASK + 1))
-        n_targets, n_sampled = matrix.selectExpr("count_if(is_target)", "count_if(NOT is_target)").first()
-        weighted = matrix.withColumn("weight", 1 / F.when(F.col("is_target"), n_targets).otherwise(n_sampled))
-        return (idf[:, None] * right_singular_vectors(weighted, idf, rank, iterations)).astype(np.float32)
+        # Every pass reads the stored term numbers, so the texts are split into words only once.
+        corpus, wanted = (
+            scratch.materialize(map_texts(texts.select(readable_text()), cut, "terms binary"))
+            for texts in (documents, targets)
+        )
+        counts, n_passages = _passage_counts(corpus, len(vocabulary))
+        [n_wanted] = wanted.select(F.sum(F.length("terms") / (STRIDE * _PACKED.itemsize) - 1)).first()
+        idf = np.append(np.log1p((n_passages + 1) / (counts + 1)), 0)
+        matrix = corpus.withColumn("weight", F.lit(1 / (n_passages or 1))).union(
+            wanted.withColumn("weight", F.lit(1 / (n_wanted or 1)))
+        )
+        return (idf[:, None] * right_singular_vectors(matrix, idf, rank, iterations)).astype(np.float32)
 
 
 def right_singular_vectors(matrix: DataFrame, idf: np.ndarray, rank: int, iterations: int) -> np.ndarray:
-    """The leading ones, as columns, of the TF-IDF rows of ``terms``, each scaled to the squared length ``weight``."""
-    product = np.random.default_rng(0).standard_normal((len(idf), rank + _OVERSAMPLING))
-    for _ in range(iterations + 1):
-        basis, _ = np.linalg.qr(product)
-        product = _gram_product(matrix, idf, basis)
-    _, rotation = np.linalg.eigh(basis.T @ product)
+    """The leading ones, as columns, of the TF-IDF rows of all passages in the stretches ``terms``.
+
+    Each row is scaled to the squared length ``weight``. Columns beyond the rank of the matrix are zero.
+    """
+    basis, _ = np.linalg.qr(np.random.default_rng(0).standard_normal((len(idf), rank + _OVERSAMPLING)))
+    for _ in range(iterations):
+        basis, _ = np.linalg.qr(_gram_product(matrix, idf, basis))
+    values, rotation = np.linalg.eigh(_gram_product(matrix, idf, basis, projected=True))
+    rotation *= values > _ROUNDING_NOISE * values[-1]
     return basis @ rotation[:, ::-1][:, :rank]
 
 
-def _inverse_frequencies(documents: DataFrame, vocabulary: pa.Array) -> np.ndarray:
-    unknown = len(vocabulary)
+def _passage_counts(stretches: DataFrame, unknown: int) -> tuple[np.ndarray, int]:
+    """For each known term the number of passages that hold it, and the number of all passages."""
 
-    def count(batch: pa.RecordBatch) -> Columns:
-        terms = np.sort(Passages.of(words_of(batch["text"]), vocabulary).terms().astype(np.int32), axis=1)
-        counts = np.bincount(terms[np.diff(terms, axis=1, append=np.int32(unknown)) > 0], minlength=unknown + 1)
-        counts[unknown] = len(terms)  # The spare entry carries the number of passages.
-        return {"term": np.flatnonzero(counts), "n": counts[counts > 0]}
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        counts = np.zeros(unknown + 1, np.int64)
+        for batch in batches:
+            terms = np.sort(Passages.of_stretches(batch["terms"]).terms(), axis=1)
+            counts += np.bincount(terms[np.diff(terms, axis=1, append=np.int32(unknown)) > 0], minlength=unknown + 1)
+            counts[unknown] += len(terms)  # The spare entry carries the number of passages.
+        yield {"term": np.flatnonzero(counts), "n": counts[counts > 0]}
 
-    totals = map_texts(documents.select(readable_text()), count, "term long, n long").groupBy("term").sum("n").toArrow()
+    totals = map_partitions(stretches, count, "term long, n long").groupBy("term").sum("n").toArrow()
     counts = np.bincount(totals["term"].to_numpy(), totals["sum(n)"].to_numpy(), unknown + 1)
-    idf = np.log1p((counts[unknown] + 1) / (counts + 1))
-    idf[unknown] = 0
-    return idf
+    return counts[:unknown], int(counts[unknown])
+
 
+def _gram_product(matrix: DataFrame, idf: np.ndarray, basis: np.ndarray, projected: bool = False) -> np.ndarray:
+    """AᵀA times the basis or, if ``projected``, its coordinates in that basis, which need no sums by term.
 
-def _gram_product(matrix: DataFrame, idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """AᵀA times the basis. Each task sums over its rows, and stripes of those sums are added up in a shuffle."""
-    shared = matrix.sparkSession.sparkContext.broadcast((idf, basis))
+    Each task sums over its passages, and Spark adds those sums up row by row.
+    """
+    width = basis.shape[1]
+    shape = (width, width) if projected else basis.shape
+    shared = matrix.sparkSession.sparkContext.broadcast((idf, np.ascontiguousarray(idf[:, None] * basis, np.float32)))
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        weights, columns = shared.value
-        total = np.zeros(columns.shape)
-        steps = (batch.slice(at, _ROWS_PER_STEP) for batch in batches for at in range(0, len(batch), _ROWS_PER_STEP))
-        for step in steps:
-            terms, column = np.unique(step["terms"].flatten().to_numpy(), return_inverse=True)
-            dense = np.zeros((len(step), len(terms)))
-            np.add.at(dense, (np.arange(len(column)) // PASSAGE_WORDS, column), weights[terms][column])
-            scale = step["weight"].to_numpy() / np.maximum((dense**2).sum(axis=1), 1e-12)
-            total[terms] += dense.T @ (scale[:, None] * (dense @ columns[terms]))
-        starts = range(0, len(total), _TERMS_PER_STRIPE)
-        yield {"stripe": list(starts), "sums": [total[start : start + _TERMS_PER_STRIPE].tobytes() for start in starts]}
-
-    def add(parts: pa.Table) -> Columns:
-        sums = sum(np.frombuffer(part) for part in sorted(parts["sums"].to_pylist()))
-        return {"stripe": parts["stripe"].to_pylist()[:1], "sums": [sums.tobytes()]}
-
-    schema = "stripe long, sums binary"
-    stripes = map_groups(map_partitions(matrix, multiply, schema), ["stripe"], add, schema).toArrow().sort_by("stripe")
+        weights, term_vectors = shared.value
+        total = np.zeros(shape)
+        for batch in batches:
+            passages = Passages.of_stretches(batch["terms"])
+            terms, weight = passages.terms(), batch["weight"].to_numpy()[passages.text]
+            for steps in batched(passages.vectors(term_vectors), _STEPS_PER_SUM):
+                firsts, parts = zip(*steps)
+                vectors = np.vstack(parts)
+                these = slice(firsts[0], firsts[0] + len(vectors))
+                scale = weight[these] / np.maximum(_squared_lengths(terms[these], weights), 1e-12)
+                if projected:
+                    vectors *= np.sqrt(scale).astype(np.float32)[:, None]
+                    total += vectors.T @ vectors
+                else:
+                    vectors *= scale.astype(np.float32)[:, None]
+                    _add_by_term(total, vectors, passages.rows, passages.row[these], weights)
+        seen = np.flatnonzero(total.any(axis=1))
+        yield {"row": seen, "sums": pa.FixedSizeListArray.from_arrays(total[seen].ravel(), width)}
+
+    sums = F.array(*(F.sum(F.col("sums")[column]) for column in range(width))).alias("sums")
+    totals = map_partitions(matrix, multiply, "row long, sums array<double>").groupBy("row").agg(sums).toArrow()
     shared.unpersist()
-    return np.frombuffer(b"".join(stripes["sums"].to_pylist())).reshape(basis.shape)
+    product = np.zeros(shape)
+    product[totals["row"].to_numpy()] = totals["sums"].combine_chunks().flatten().to_numpy().reshape(-1, width)
+    return product if projected else idf[:, None] * product
+
+
+def _squared_lengths(terms: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """Those of the TF-IDF vectors of passages, given as rows of term numbers."""
+    terms = np.sort(terms, axis=1)
+    ends = np.flatnonzero(np.diff(terms, axis=1, append=np.int32(-1)) != 0)
+    entries = np.diff(ends, prepend=-1) * idf.take(terms.take(ends))
+    return np.bincount(ends // PASSAGE_WORDS, entries**2)
+
+
+def _add_by_term(total: np.ndarray, vectors: np.ndarray, rows: np.ndarray, row: np.ndarray, idf: np.ndarray) -> None:
+    """Add the vector of each passage, which starts at ``rows[row]``, to the total of each of its known words."""
+    terms, row = rows[row[0] : row[-1] + 2].ravel(), row - row[0]
+    by_row = np.zeros((row[-1] + 3, vectors.shape[1]), vectors.dtype)
+    by_row[row + 1] = vectors
+    by_row = by_row[:-1] + by_row[1:]
+    places = np.flatnonzero(idf.take(terms) != 0)
+    terms, owner = np.divmod(np.sort(terms[places] * np.int64(len(by_row)) + places // STRIDE), len(by_row))
+    bounds = run_bounds(terms)
+    counts = np.diff(bounds)
+    # Terms that occur equally often are summed as one block, which is much faster than np.add.at or reduceat.
+    for count in np.unique(counts):
+        starts = bounds[:-1][counts == count]
+        block = by_row.take(owner[starts + np.arange(count)[:, None]], axis=0)
+        total[terms[starts]] += block.sum(axis=0, dtype=np.float32 if count <= _LONGEST_FLOAT32_SUM else np.float64)

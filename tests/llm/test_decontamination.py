@@ -5,10 +5,11 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from repomart.llm.decontamination import Retrieval, find_leaks, longest_common_subsequence, without_leaks
-from repomart.llm.latent_space import PASSAGE_WORDS, right_singular_vectors
+from repomart.llm.latent_space import PASSAGE_WORDS, STRIDE, fit_term_vectors, right_singular_vectors
 from repomart.llm.queries import BENCHMARK, DOCUMENTS, benchmark_leaks
 from repomart.sources.literals import literal_table
 from tests.compare import plan_of, rows_of
@@ -54,6 +55,32 @@ def test_the_randomised_svd_finds_the_leading_subspace(spark):
     assert np.linalg.svd(exact @ found).S == pytest.approx(1, abs=1e-3)
 
 
+@pytest.mark.parametrize("lengths", [[0, 1, 16, 32, 33, 100, 1040, 1041, 70_000], [3] * 25_000], ids=["long", "many"])
+def test_the_latent_space_is_that_of_every_passage_of_every_document(spark, lengths):
+    draw, vocabulary = random.Random(1), list("abcdefghij")
+    texts, items = (
+        [" ".join(draw.choices([*vocabulary, "unknown"], range(1, 12), k=length)) for length in of]
+        for of in (lengths, [20, 50])
+    )
+
+    def counts(of: list[str]) -> np.ndarray:
+        starts = ((text, at) for text in map(words, of) if text for at in range(0, max(len(text) - STRIDE, 1), STRIDE))
+        return np.array([[text[at : at + PASSAGE_WORDS].count(term) for term in vocabulary] for text, at in starts])
+
+    corpus = counts(texts)
+    idf = np.log1p((len(corpus) + 1) / ((corpus > 0).sum(axis=0) + 1))
+    both = corpus * idf, counts(items) * idf
+    matrix = np.vstack([of / np.linalg.norm(of, axis=1, keepdims=True).clip(1e-9) / len(of) ** 0.5 for of in both])
+    exact = idf[:, None] * np.linalg.svd(matrix, full_matrices=False).Vh[:3].T
+    documents = documents_frame(spark, numbered([*texts, None])).repartition(3)
+
+    # With so few terms, the randomised SVD is exact.
+    found = fit_term_vectors(documents, benchmark(spark, items), pa.array(vocabulary), rank=3, iterations=1)
+
+    assert found[:-1] @ found[:-1].T == pytest.approx(exact @ exact.T, abs=1e-5)
+    assert not found[-1].any()
+
+
 def test_retrieval_finds_what_comparing_everything_finds(spark):
     planted = [reworded(item, share).upper() for item, share in zip(ITEMS, [0, 0.1, 0.2, 0.25] * 100)]
     texts = [hidden(text, seed) for seed, text in enumerate(planted)] + [prose(seed, 150) for seed in range(400, 500)]
